@@ -21,8 +21,11 @@ def wall_clock(text: str) -> Column:
 
 
 def whole_seconds(time: ColumnOrName) -> Column:
-    """Seconds since 1970, without the fraction."""
-    return F.unix_timestamp(time)
+    """Seconds from 1970 to the start of the second in which a time lies."""
+    seconds = F.unix_timestamp(time)
+    # Spark cuts towards 1970, which moves an earlier time with a fraction into the next second.
+    overshoots = (seconds <= 0) & (from_whole_seconds(seconds) > column(time))
+    return F.when(overshoots, seconds - 1).otherwise(seconds)
 
 
 def from_whole_seconds(seconds: ColumnOrName) -> Column:

@@ -45,6 +45,11 @@ def in_months(months: Iterable[Month], columns: tuple[str, str] = SOURCE_MONTH)
     )
 
 
+def filed_under(rows: DataFrame, month: Month) -> DataFrame:
+    """Record that all rows came in the file of one month."""
+    return rows.withColumns({name: F.lit(number) for name, number in zip(SOURCE_MONTH, month)})
+
+
 def months_of(rows: DataFrame, columns: tuple[str, str] = SOURCE_MONTH) -> list[Month]:
     """The months that occur in ``rows``. The list follows the calendar, not the number of rows."""
     return sorted(Month(*row) for row in rows.select(*columns).distinct().collect())

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import revenue, trip_count
-from meterhouse.months import Month, in_months, months_of
+from meterhouse.months import Month, describe, in_months, months_of
 from meterhouse.operators import cleaning, revisions
 from meterhouse.operators.features import with_pickup_month
 from meterhouse.operators.joins import unseen
-from meterhouse.plans.lake import Warehouse
-from meterhouse.plans.stages import load_directly
+from meterhouse.plans import stages
+from meterhouse.plans.lake import Lake, Warehouse
 from meterhouse.schema import CORE, CORE_COLUMNS, DATE, DOUBLE, INT, LONG, PICKUP, PICKUP_MONTH, RIDE, layout
-from meterhouse.sources.month_table import MonthTable
+from meterhouse.sources.month_table import MissingMonthsError, MonthTable
 
 
 def newest_files(reissues: DataFrame) -> tuple[DataFrame, list[Month]]:
@@ -28,10 +28,26 @@ def newest_files(reissues: DataFrame) -> tuple[DataFrame, list[Month]]:
 def replace_reissued_months(reissues: DataFrame, warehouse: Warehouse) -> list[Month]:
     """Replace each reissued month of the fact with its newest file, even if that leaves it empty."""
     rows, months = newest_files(reissues)
-    load_directly(rows, warehouse, months)
+    stages.load_directly(rows, warehouse, months)
     return months
 
 
+def reissue_months(delivery: DataFrame, lake: Lake, months: Collection[Month]) -> None:
+    """Replace months in every layer, so that a later rerun from the raw layer keeps the correction.
+
+    Of a delivery with a ``revision`` column, only each month's highest revision is used. A month
+    that the delivery lacks is an error, lest a wrong path wipe it out.
+    """
+    offered = delivery.where(in_months(months))
+    rows, found = newest_files(offered) if "revision" in offered.columns else (offered, months_of(offered))
+    if missing := set(months) - set(found):
+        raise MissingMonthsError(f"The delivery has no rows for {describe(missing)}")
+    lake.raw.replace(rows, months)
+    raw = lake.raw.read(months)
+    stages.quarantine(raw, lake, lake.quarantine.months() & set(months))
+    stages.run_months(raw, lake, months)
+
+
 def distinct_trips_table(spark: SparkSession, root: str) -> MonthTable:
     """The table that :func:`append_new_trips` maintains."""
     return MonthTable(spark, root, layout(*CORE, first_revision=INT))

@@ -64,6 +64,10 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
         return self.spark.sql(statement, args=dict(parameters or {}))
 
+    def unfinished(self, months: Collection[Month]) -> list[Month]:
+        """Those of ``months`` that were never loaded, or whose load did not run to its end."""
+        return sorted(set(months) - self.fact.finished_months())
+
     def load(self, curated: DataFrame, months: Collection[Month]) -> None:
         """Replace ``months`` of the fact with the given curated trips, and add their dimension keys.
 

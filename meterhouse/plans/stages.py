@@ -54,11 +54,14 @@ def clean(raw: DataFrame, lake: Lake, months: Collection[Month]) -> RowCounts:
     return _write_layer(raw, cleaning.clean, lake.processed, months)
 
 
+def quarantine(raw: DataFrame, lake: Lake, months: Collection[Month]) -> RowCounts:
+    """Write the rows that cleaning drops from some raw months to the quarantine, with their reasons."""
+    return _write_layer(raw, cleaning.rejected, lake.quarantine, months)
+
+
 def clean_with_quarantine(raw: DataFrame, lake: Lake, months: Collection[Month]) -> RowCounts:
-    """Like :func:`clean`, and keep the dropped rows with their reasons in the quarantine."""
-    keep = partial(clean, raw, lake, months)
-    set_aside = partial(_write_layer, raw, cleaning.rejected, lake.quarantine, months)
-    return concurrently(raw.sparkSession, [keep, set_aside])[0]
+    """Run :func:`clean` and :func:`quarantine` side by side, and return the counts of the former."""
+    return concurrently(raw.sparkSession, (partial(stage, raw, lake, months) for stage in (clean, quarantine)))[0]
 
 
 def transform(lake: Lake, months: Collection[Month]) -> RowCounts:
@@ -108,7 +111,7 @@ def load_unfinished(raw: DataFrame, warehouse: Warehouse, months: Collection[Mon
 
     This resumes a load that stopped, or backfills history, without rewriting what is there.
     """
-    pending = sorted(set(months) - warehouse.fact.finished_months())
+    pending = warehouse.unfinished(months)
     if pending:
         load_directly(raw, warehouse, pending)
     log.info("Completed %s", describe(pending))
@@ -137,6 +140,8 @@ def _write_layer(
     source: DataFrame, step: Callable[[DataFrame], DataFrame], layer: MonthTable, months: Collection[Month]
 ) -> RowCounts:
     """Apply a step to some months and store them. Rows are counted as they pass, not by extra scans."""
+    if not months:
+        return RowCounts(0, 0)
     before, after = Observation(), Observation()
     size = F.count("*").alias("n_rows")
     layer.replace(step(source.where(in_months(months)).observe(before, size)).observe(after, size), months)

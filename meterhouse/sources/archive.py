@@ -5,9 +5,8 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterhouse.months import Month
+from meterhouse.months import Month, filed_under
 from meterhouse.schema import RAW
 from meterhouse.session import concurrently
 from meterhouse.sources import files
@@ -39,5 +38,4 @@ def read_archive(spark: SparkSession, root: str, months: Collection[Month] | Non
 
 
 def _read_folder(spark: SparkSession, folder: str, month: Month) -> DataFrame:
-    delivered = spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True)
-    return conform(delivered).withColumns({"src_year": F.lit(month.year), "src_month": F.lit(month.month)})
+    return filed_under(conform(spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True)), month)

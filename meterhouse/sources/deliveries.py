@@ -1,9 +1,29 @@
-"""The tables of a data folder, read with their declared schemas."""
+"""What the publisher delivers: single deliveries, and the tables of a data folder."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import schema
-from meterhouse.sources.layouts import conform
+from meterhouse.months import Month, filed_under
+from meterhouse.sources.archive import month_folders, read_archive
+from meterhouse.sources.layouts import LayoutError, conform
+
+
+def read_delivery(spark: SparkSession, path: str, months: Collection[Month]) -> DataFrame:
+    """Raw trips for ``months`` from a path, whichever way it says what month its rows are filed under.
+
+    The path may be a tree of month folders, data with ``src_year`` and ``src_month`` columns, or,
+    if only one month is asked for, simply that month's file.
+    """
+    if month_folders(spark, path):
+        return read_archive(spark, path, months)
+    delivered = spark.read.parquet(path, mergeSchema=True)
+    if set(schema.SOURCE_MONTH) <= {name.lower() for name in delivered.columns}:
+        return conform(delivered)
+    if len(months) != 1:
+        raise LayoutError(f"{path} has neither month folders nor month columns, so it can be only one month")
+    return filed_under(conform(delivered), *months)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -65,11 +65,15 @@ class MonthTable:
         position = {name: index for index, name in enumerate(self.schema.names)}
         return rows.select(*map(named, sorted(rows.columns, key=lambda name: position.get(name, len(position)))))
 
-    def read_finished(self, months: Collection[Month]) -> DataFrame:
-        """The rows of months that must all be finished."""
+    def require_finished(self, months: Collection[Month]) -> None:
+        """Raise :class:`MissingMonthsError` unless all of ``months`` are finished."""
         missing = set(months) - self.finished_months()
         if missing:
             raise MissingMonthsError(f"{self.root} has no finished data for {describe(missing)}")
+
+    def read_finished(self, months: Collection[Month]) -> DataFrame:
+        """The rows of months that must all be finished."""
+        self.require_finished(months)
         return self.read(months)
 
     def replace(self, rows: DataFrame, months: Collection[Month]) -> None:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from meterhouse import Lake
+from meterhouse.operators import joins
 from meterhouse.session import start_session
 from tests import awkward
 
@@ -51,3 +52,13 @@ def data_dir(request):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Run a test as usual, and once more as if every table were too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterhouse.schema import RAW
+from meterhouse.statements import with_shared_tables
 
 TABLES = ("trips", "trip_reissues", "legacy_trips", "source_files", "zones")
 NAN, INF = math.nan, math.inf
@@ -83,6 +85,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def kept_trips(data_dir: str) -> pd.DataFrame:
+    """The cleaned first deliveries of a data folder, computed without Spark."""
+    return run_sql(data_dir, with_shared_tables("SELECT * FROM kept_trips")).to_pandas()
+
+
 def _sort_key(row: tuple) -> tuple:
     def key(value) -> tuple:
         if value is None or value != value:
