@@ -1,25 +1,47 @@
-"""Records that repeat or cancel others. Both audits take raw trips.
+"""Records that repeat or cancel others. All audits take raw trips.
 
 They count within groups and never pair records, so a flood of copies shrinks before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
-from meterhouse.functions.numbers import is_finite
-from meterhouse.schema import CORE_COLUMNS, DROPOFF, PICKUP, RIDE, SOURCE_MONTH
+from meterhouse.functions.numbers import is_finite, money_sum, revenue
+from meterhouse.months import Month, months_of
+from meterhouse.operators.cleaning import is_kept
+from meterhouse.operators.features import with_pickup_month
+from meterhouse.schema import CORE_COLUMNS, DROPOFF, PICKUP, PICKUP_MONTH, RIDE
+
+_MONTHS_PER_MASK = 63
 
 
 def duplicate_trips(raw: DataFrame) -> DataFrame:
     """Each record that was delivered more than once, with its number of copies and of monthly files."""
     return (
         raw.groupBy(*CORE_COLUMNS)
-        .agg(F.count("*").alias("n_copies"), F.count_distinct(*SOURCE_MONTH).alias("n_files"))
+        .agg(F.count("*").alias("n_copies"), _count_files(months_of(raw)).alias("n_files"))
         .where(F.col("n_copies") > 1)
     )
 
 
+def _count_files(months: Sequence[Month]) -> Column:
+    """An aggregate that counts the distinct source months of a group by setting one bit for each.
+
+    ``count_distinct`` would shuffle every record a second time.
+    """
+    total = F.lit(0).cast("long")
+    for start in range(0, len(months), _MONTHS_PER_MASK):
+        bits = (
+            F.when((F.col("src_year") == year) & (F.col("src_month") == month), 1 << bit)
+            for bit, (year, month) in enumerate(months[start : start + _MONTHS_PER_MASK])
+        )
+        total += F.bit_count(F.bit_or(F.coalesce(*bits, F.lit(0))))
+    return total
+
+
 def match_refunds(raw: DataFrame) -> DataFrame:
     """For each refunded ride and amount, how many refunds found a charge to cancel and how many did not.
 
@@ -34,3 +56,36 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     )
     matched = F.least("n_refunds", "n_charges")
     return rides.withColumns({"n_matched": matched, "n_orphans": F.col("n_refunds") - matched})
+
+
+def net_revenue(raw: DataFrame) -> DataFrame:
+    """Each month's trips and revenue as the warehouse reports them, and net of repeats and refunds.
+
+    A charge is a ride with its fare. It counts once, at its highest total, however many kept
+    records state it. It does not count at all if any file holds a refund of that fare.
+    """
+    fare, kept, stands = F.col("fare_amount"), is_kept(), ~F.col("is_refunded")
+    total = F.when(kept, F.col("total_amount"))
+    charges = (
+        raw.where(kept | (fare < 0))
+        .groupBy(*RIDE, F.abs(fare))
+        .agg(
+            F.count_if(kept).alias("records"),
+            money_sum(total).alias("stated"),
+            F.max(total).alias("charged"),
+            F.bool_or(fare < 0).alias("is_refunded"),
+        )
+        .where(F.col("records") > 0)
+    )
+    return (
+        with_pickup_month(charges)
+        .groupBy(*PICKUP_MONTH)
+        .agg(
+            F.sum("records").alias("trip_count"),
+            revenue("stated"),
+            F.sum(F.col("records") - 1).alias("n_repeats"),
+            F.count_if("is_refunded").alias("n_refunded"),
+            F.count_if(stands).alias("net_trips"),
+            revenue(F.when(stands, F.col("charged"))).alias("net_revenue"),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.sql.types import NumericType
 from meterhouse.functions.clock import DAY, from_whole_seconds, whole_seconds
 from meterhouse.functions.logic import present
 from meterhouse.operators.cleaning import is_on_time
+from meterhouse.operators.features import trip_ends
 from meterhouse.operators.quality import delivered_names, missing_names
 from meterhouse.operators.sequences import with_previous
 from meterhouse.schema import CORE, DOUBLE, LONG, PICKUP, SOURCE_MONTH
@@ -91,3 +92,19 @@ def vendor_silences(trips: DataFrame, top: int = 10) -> DataFrame:
         from_whole_seconds("until").alias("silent_until"),
         "gap_seconds",
     )
+
+
+def unlisted_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zone ids that trips use and the list of zones lacks, with how often and over what time."""
+    used = (
+        trip_ends(trips)
+        .where(present("location_id"))
+        .groupBy("location_id")
+        .agg(
+            F.count_if("is_pickup").alias("departures"),
+            F.count_if(~F.col("is_pickup")).alias("arrivals"),
+            F.min("time").alias("first_seen"),
+            F.max("time").alias("last_seen"),
+        )
+    )
+    return used.join(zones, "location_id", "left_anti")

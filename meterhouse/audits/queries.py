@@ -4,74 +4,144 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.audits import amounts, copies, feeds, reissues, rejects, resends
 from meterhouse.operators.queries import curated_trips
-from meterhouse.sources.deliveries import read_file_register, read_reissues, read_trips
+from meterhouse.sources.deliveries import read_file_register, read_reissues, read_trips, read_zones
 
 
 def check_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, added and dropped columns of each delivered file."""
+    """Notice when the publisher changes the layout of its files.
+
+    Returns one row per file: the required columns that are ``missing``, and those ``added`` and
+    ``dropped`` since the file before, each as a sorted, comma-separated list.
+    """
     return feeds.schema_changes(read_file_register(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and range of the numeric columns of each raw month."""
+    """Spot a column that goes blank, constant or out of range in some month.
+
+    Returns one row per source month and numeric core column, over the raw records.
+    """
     return feeds.column_profile(read_trips(spark, data_dir))
 
 
 def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's ten longest stretches without a pickup."""
+    """Locate outages and truncated files by the gaps between a vendor's pickups.
+
+    Returns each vendor's ten longest gaps, ranked, with their start, end and length in seconds.
+    """
     return feeds.vendor_silences(curated_trips(spark, data_dir))
 
 
+def unlisted_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the list of zones is out of date, which would hide trips from district reports.
+
+    Returns one row per zone id that kept trips use and the list lacks.
+    """
+    return feeds.unlisted_zones(curated_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each month that are left after each cleaning rule."""
+    """Explain why a month shrinks in cleaning.
+
+    Returns one row per source month, with the rows still left as the rules apply one by one.
+    """
     return rejects.cleaning_funnel(read_trips(spark, data_dir))
 
 
 def rejects_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults in the records of each vendor and month."""
+    """Trace bad records to the vendor that sent them.
+
+    Returns one row per source month, vendor and ``reason``, with its count and its share of the
+    vendor's records.
+    """
     return rejects.faults_by_vendor(read_trips(spark, data_dir))
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late and early records in each monthly file."""
+    """Put a price on the rule that drops records of another month than their file's.
+
+    Returns one row per source month and pickup month, with the revenue of the otherwise sound records.
+    """
     return rejects.misfiled_trips(read_trips(spark, data_dir))
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that were delivered more than once."""
+    """Expose exact repeats, which cleaning keeps and which inflate every total.
+
+    Returns the core columns of each repeated raw record, with ``n_copies`` and ``n_files``.
+    """
     return copies.duplicate_trips(read_trips(spark, data_dir))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunds, and the charges that they cancel."""
+    """Find the charges that were paid back, and the refunds for which no charge is known.
+
+    Returns one row per refunded ride and amount, with its refunds, charges, matches and orphans.
+    """
     return copies.match_refunds(read_trips(spark, data_dir))
 
 
+def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by how much repeats and refunded rides overstate the reported revenue.
+
+    Returns one row per pickup month, with trips and revenue as reported and as corrected.
+    """
+    return copies.net_revenue(read_trips(spark, data_dir))
+
+
 def resent_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides that were sent several times with slightly different clocks."""
+    """Catch the repeats that an exact comparison misses, because their times are up to a minute off.
+
+    Returns one row per group of such kept trips: what they share, their time span and ``n_records``.
+    """
     return resends.resent_groups(curated_trips(spark, data_dir))
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each reissued file adds and withdraws."""
+    """See what a correction really changes before it is loaded.
+
+    Returns one row per reissued file and changed record. ``delta`` is the copies gained or, if
+    negative, withdrawn.
+    """
     return reissues.changed_records(read_trips(spark, data_dir), read_reissues(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell those who have already reported a month how far each correction moves its figures.
+
+    Returns one row per reissued file, with its trips and revenue and the change in both.
+    """
+    return reissues.restatements(read_trips(spark, data_dir), read_reissues(spark, data_dir))
+
+
 def stale_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dimension keys that only displaced revisions use."""
+    """List the dead weight that replaced months leave behind in the ever-growing dimensions.
+
+    Returns one row per key that only displaced files use, with the name of its ``dimension``.
+    """
     return reissues.stale_dimension_keys(read_trips(spark, data_dir), read_reissues(spark, data_dir))
 
 
 def total_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals that differ from the sum of their parts, by month and vendor."""
+    """Detect meters whose totals are not the sum of fare, tip, surcharge and tolls.
+
+    Returns one row per pickup month and vendor: the trips charged too much and too little, and the
+    money involved.
+    """
     return amounts.reconcile_totals(curated_trips(spark, data_dir))
 
 
 def fare_outliers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept trips whose fare is unusual for their route."""
+    """Pick out likely overcharges and meter faults among the kept trips.
+
+    Returns each trip whose fare is outside the Tukey fences of its route, with the route's quartiles.
+    """
     return amounts.fare_outliers(curated_trips(spark, data_dir))
 
 
 def fare_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each month's fares moved from those of the month before."""
+    """Notice a new tariff or a damaged file by the shape of the fares.
+
+    Returns one row per month that follows another, with a ``drift`` from 0 (alike) to 1 (disjoint).
+    """
     return amounts.fare_drift(curated_trips(spark, data_dir))

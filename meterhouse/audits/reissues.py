@@ -1,9 +1,10 @@
-"""What changes when a month is delivered again. Both audits take raw first deliveries and reissues."""
+"""What changes when a month is delivered again. All audits take raw first deliveries and reissues."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
+from meterhouse.functions.numbers import revenue, to_cents
 from meterhouse.months import in_months, months_of
 from meterhouse.operators import cleaning, revisions, star
 from meterhouse.operators.joins import broadcast_if_small
@@ -39,6 +40,29 @@ def changed_records(first: DataFrame, reissues: DataFrame) -> DataFrame:
     return ledger.groupBy(*FILE_KEY, *CORE_COLUMNS).agg(F.sum("copies").alias("delta")).where(F.col("delta") != 0)
 
 
+def restatements(first: DataFrame, reissues: DataFrame) -> DataFrame:
+    """The kept trips and revenue of each reissued file, and how far they moved from the version before.
+
+    A version without kept trips, like a month that had no first delivery, stands at zero.
+    """
+    displaced = revisions.as_first_delivery(first.where(in_months(months_of(reissues))))
+    records = displaced.withColumn("is_reissue", F.lit(False)).unionByName(
+        reissues.withColumn("is_reissue", F.lit(True))
+    )
+    kept = cleaning.is_kept()
+    files = records.groupBy(*FILE_KEY, "is_reissue").agg(
+        F.count_if(kept).alias("trip_count"),
+        F.zeroifnull(revenue(F.when(kept, F.col("total_amount")))).alias("revenue"),
+    )
+    versions = Window.partitionBy(*SOURCE_MONTH).orderBy("is_reissue", "revision")
+
+    def change(figure: str) -> Column:
+        return F.col(figure) - F.lag(figure, default=0).over(versions)
+
+    changes = {"trip_change": change("trip_count"), "revenue_change": to_cents(change("revenue"))}
+    return files.withColumns(changes).where("is_reissue").drop("is_reissue")
+
+
 def stale_dimension_keys(first: DataFrame, reissues: DataFrame) -> DataFrame:
     """The keys that some delivery put into a dimension, but that no month's newest file still uses."""
     latest = revisions.latest_revisions(reissues)

@@ -25,7 +25,6 @@ SHARED = ("VendorID", *ROUTE, "trip_distance", "fare_amount")
 _CELL = (*SHARED, "x", "y")
 # Steps to four of a cell's neighbours. The other four take the same steps to reach it.
 _STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
-_COLUMNS_PER_SLICE = 1_000
 
 
 def resent_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
@@ -38,13 +37,10 @@ def resent_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
         period_number(DROPOFF, tolerance_seconds).alias("y"),
     )
     tolerance = F.lit(timedelta(seconds=tolerance_seconds))
+    points = store(_with_company(records).groupBy(*_CELL, "pickup", "dropoff").count())
     # The ids are stored before they are used, so a task that runs again cannot change them.
-    cells = store(_cells_with_company(records).withColumn("node", F.monotonically_increasing_id()))
-    members = store(
-        join_null_safe(records, broadcast_if_small(cells).select(*_CELL, "node"), _CELL)
-        .groupBy("node", *SHARED, "pickup", "dropoff")
-        .count()
-    ).rows
+    cells = store(_bounding_boxes(points.rows).withColumn("node", F.monotonically_increasing_id()))
+    members = join_null_safe(points.rows, broadcast_if_small(cells).select(*_CELL, "node"), _CELL)
 
     borders = store(_close_neighbours(cells.rows, tolerance)).rows
     across_sides = borders.where(F.col("slope") == 0).select("a", "b")
@@ -66,22 +62,26 @@ def resent_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     )
 
 
-def _cells_with_company(records: DataFrame) -> DataFrame:
-    """The occupied cells with their bounding boxes, except lone records that nothing can be linked to.
+def _with_company(records: DataFrame) -> DataFrame:
+    """The records that have a like one in their own column of cells or in an adjoining column.
 
-    Nearly all trips are such lone records, so the later steps see a small part of the data.
+    Nearly all trips have none, so the later steps see a small part of the data. Finding that out
+    shuffles only a hash of the shared values; a collision merely lets a lone record through.
     """
-    cells = records.groupBy(*_CELL).agg(
-        F.count("*").alias("size"),
+    hashed = records.withColumn("kind", F.xxhash64(*SHARED))
+    # Strip number n covers the columns n - 1 and n.
+    strips = hashed.select("kind", F.explode(F.array("x", F.col("x") + 1)).alias("strip"))
+    crowded = strips.groupBy("kind", "strip").count().where(F.col("count") > 1)
+    columns = store(crowded.select("kind", F.explode(F.array(F.col("strip") - 1, "strip")).alias("x")))
+    return hashed.join(broadcast_if_small(columns), ["kind", "x"], "left_semi")
+
+
+def _bounding_boxes(points: DataFrame) -> DataFrame:
+    """The earliest and latest pickup and dropoff in each occupied cell."""
+    return points.groupBy(*_CELL).agg(
         *(F.min(time).alias(f"min_{time}") for time in ("pickup", "dropoff")),
         *(F.max(time).alias(f"max_{time}") for time in ("pickup", "dropoff")),
     )
-    x = F.col("x")
-    in_slice = Window.partitionBy(*SHARED, F.floor(x / _COLUMNS_PER_SLICE)).orderBy(x)
-    nearest = F.least(x - F.lag(x).over(in_slice), F.lead(x).over(in_slice) - x)
-    at_slice_edge = F.pmod(x, F.lit(_COLUMNS_PER_SLICE)).isin(0, _COLUMNS_PER_SLICE - 1)
-    has_company = (F.col("size") > 1) | (nearest <= 1) | at_slice_edge
-    return cells.withColumn("has_company", has_company).where("has_company").drop("has_company", "size")
 
 
 def _close_neighbours(cells: DataFrame, tolerance: Column) -> DataFrame:
@@ -119,7 +119,8 @@ def _touching_corners(corners: DataFrame, members: DataFrame, tolerance: Column)
     sides = corners.select("*", F.explode(F.array("a", "b")).alias("node")).join(members, "node")
     in_a = F.col("node") == F.col("a")
     height = since_epoch("dropoff") * F.col("slope")
-    sweep = sides.groupBy("a", "b", F.when(in_a, F.col("pickup") + tolerance).otherwise(F.col("pickup")).alias("at")).agg(
+    moved_pickup = F.when(in_a, F.col("pickup") + tolerance).otherwise(F.col("pickup"))
+    sweep = sides.groupBy("a", "b", moved_pickup.alias("at")).agg(
         F.max(F.when(in_a, height + tolerance)).alias("reach"), F.min(F.when(~in_a, height)).alias("lowest")
     )
     sweep = sweep.withColumns({"linked": F.col("lowest") <= F.col("reach"), "second": whole_seconds("at")})

@@ -5,169 +5,133 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from meterhouse.catalog import all_queries
+from meterhouse import catalog, commands
+from meterhouse.errors import MeterhouseError
 from meterhouse.months import parse_months
-from meterhouse.operators.quality import QualityError
-from meterhouse.plans import corrections, stages
-from meterhouse.plans.lake import Lake
 from meterhouse.session import start_session
-from meterhouse.sources.database import SETTING_PREFIX, Database, LoadError, configured_database
-from meterhouse.sources.deliveries import read_delivery
-from meterhouse.sources.layouts import LayoutError
-from meterhouse.sources.month_table import MissingMonthsError
 
 log = logging.getLogger("meterhouse")
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
-
-
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land months in the raw layer, unless they are there already."""
-    lake = Lake(spark, args.lake)
-    stages.ingest(read_delivery(spark, args.source, args.months), lake, args.months)
-    lake.raw.require_finished(args.months)
-
+_SOURCE_HELP = "folders such as 2024/01/, or Parquet data with src_year and src_month, or one month's file"
+_MONTH_HELP = "1 to 12; a leading zero is fine"
 
-def validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the quality checks on one file, and fail on its first error."""
-    stages.validate_file(spark, args.file, args.year)
 
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 1 if the data, the storage or the settings are not as they must be."""
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if "months" in args:
+        try:
+            args.months = None if args.year is None else parse_months(args.year, args.months or range(1, 13))
+        except ValueError as error:
+            parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        args.command(start_session(dict(args.conf)), args)
+    except MeterhouseError as error:
+        log.error("%s", error)
+        return 1
+    return 0
 
-def clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean raw months into the processed layer."""
-    lake = Lake(spark, args.lake)
-    stage = stages.clean_with_quarantine if args.quarantine else stages.clean
-    stage(lake.raw.read_finished(args.months), lake, args.months)
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-def transform(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn processed months into curated ones."""
-    stages.transform(Lake(spark, args.lake), args.months)
+    def add(command: Callable, *argument_groups: Callable) -> argparse.ArgumentParser:
+        added = subparsers.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        added.set_defaults(command=command)
+        added.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+        for add_arguments in argument_groups:
+            add_arguments(added)
+        return added
 
+    add(commands.run, _lake, _months, _run_options)
+    add(commands.ingest, _lake, _source, _months)
+    add(commands.validate, _file_and_year)
+    add(commands.clean, _lake, _months).add_argument("--quarantine", action="store_true", help="keep the dropped rows")
+    add(commands.transform, _lake, _months)
+    add(commands.star, _lake, _months)
+    add(commands.publish, _lake)
+    add(commands.reissue, _lake, _source, _months)
+    add(commands.merge, _lake, _source, _merge_options, _months)
+    add(commands.recover, _lake)
+    add(commands.summarise, _lake, _months)
+    add(commands.verify, _lake, _optional_months)
+    add(commands.compact, _lake)
+    add(commands.stream, _lake, _stream_options)
+    add(commands.sql, _lake, _result).add_argument("statement")
+    add(commands.report, _lake, _report_name, _optional_months, _result)
+    add(commands.query, _query_and_folder, _result)
+    return parser
 
-def star(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load curated months into the fact table and the dimensions."""
-    stages.build_star(Lake(spark, args.lake), args.months)
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the five tables of a SQL database with the whole warehouse."""
-    stages.publish(Lake(spark, args.lake).warehouse, _database(spark))
 
+def _lake(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="root folder of the layers")
 
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean, transform and load months; on request also ingest, validate and publish."""
-    lake, months = Lake(spark, args.lake), args.months
-    database = _database(spark) if args.publish else None
-    if args.source:
-        ingest(spark, args)
-    if args.resume:
-        months = lake.warehouse.unfinished(months)
-    if args.validate:
-        _, months = stages.screen_months(lake.raw.read_finished(months))
-    stages.run_months(lake.raw.read_finished(months), lake, months)
-    if database:
-        stages.publish(lake.warehouse, database)
 
+def _source(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help=_SOURCE_HELP)
 
-def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace months in every layer with a newer delivery."""
-    corrections.reissue_months(read_delivery(spark, args.source, args.months), Lake(spark, args.lake), args.months)
 
+def _months(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("year", type=int)
+    parser.add_argument("months", type=int, nargs="+", metavar="month", help=_MONTH_HELP)
 
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL over fact_trip and the four dimensions."""
-    _deliver(Lake(spark, args.lake).warehouse.sql(args.statement), args)
 
+def _optional_months(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("year", type=int, nargs="?", help="by default, all years")
+    parser.add_argument("months", type=int, nargs="*", metavar="month", help=f"{_MONTH_HELP}; by default, all")
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made report, audit, model or dry run on a data folder."""
-    _deliver(all_queries()[args.name](spark, args.data_dir), args)
 
+def _result(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--show", type=int, default=50, help="rows to print if there is no --output")
 
-def _database(spark: SparkSession) -> Database:
-    database = configured_database(spark)
-    if database is None:
-        raise LoadError(f"Name the database with --conf {SETTING_PREFIX}url=...")
-    return database
 
+def _run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--source", help=f"ingest first, from {_SOURCE_HELP}")
+    parser.add_argument("--validate", action="store_true", help="hold back months that fail a quality check")
+    parser.add_argument("--resume", action="store_true", help="skip months that the warehouse has finished")
+    parser.add_argument("--publish", action="store_true", help="load the SQL database afterwards")
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=40)
 
+def _file_and_year(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("file")
+    parser.add_argument("year", type=int)
 
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError("expected KEY=VALUE")
-    return key, value
 
+def _merge_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--into", required=True, choices=commands.MERGES)
+    parser.add_argument("--revision", type=int, default=0, help="for a source without a revision column")
 
-def _parser() -> argparse.ArgumentParser:
-    session, lake, months, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    session.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
-    lake.add_argument("--lake", required=True, help="root folder of the layers")
-    months.add_argument("year", type=int)
-    months.add_argument("months", type=int, nargs="+", metavar="month", help="1 to 12; a leading zero is fine")
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=50, help="rows to print if there is no --output")
-    source_help = "folders such as 2024/01/, or Parquet data with src_year and src_month, or one month's file"
 
-    parser = argparse.ArgumentParser(prog="meterhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=commands.STREAMS)
+    parser.add_argument("--source", required=True, help="folder of Parquet files with src_year and src_month")
+    parser.add_argument("--zones", help="Parquet list of zones, for demand_updates")
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
 
-    def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(
-            command.__name__,
-            parents=[session, *parents],
-            help=command.__doc__,
-            description=command.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        added.set_defaults(command=command)
-        return added
 
-    add(ingest, lake, months).add_argument("--source", required=True, help=source_help)
-    checking = add(validate)
-    checking.add_argument("file")
-    checking.add_argument("year", type=int)
-    add(clean, lake, months).add_argument("--quarantine", action="store_true", help="keep the dropped rows")
-    add(transform, lake, months)
-    add(star, lake, months)
-    add(publish, lake)
-    running = add(run, lake, months)
-    running.add_argument("--source", help=f"ingest first, from {source_help}")
-    running.add_argument("--validate", action="store_true", help="hold back months that fail a quality check")
-    running.add_argument("--resume", action="store_true", help="skip months that the warehouse has finished")
-    running.add_argument("--publish", action="store_true", help="load the SQL database afterwards")
-    add(reissue, lake, months).add_argument("--source", required=True, help=source_help)
-    add(sql, lake, result).add_argument("statement")
-    asking = add(query, result)
-    asking.add_argument("name", choices=all_queries(), metavar="name")
-    asking.add_argument("data_dir", help="folder with trips.parquet and the other delivered tables")
-    asking.epilog = "\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in all_queries().items())
-    return parser
+def _report_name(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=catalog.lake_report_names(), metavar="name", help="one of: %(choices)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if the data or the database is not as it must be."""
-    parser = _parser()
-    args = parser.parse_args(arguments)
-    if "months" in args:
-        try:
-            args.months = parse_months(args.year, args.months)
-        except ValueError as error:
-            parser.error(str(error))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        args.command(start_session(dict(args.conf)), args)
-    except (QualityError, LayoutError, MissingMonthsError, LoadError) as error:
-        log.error("%s", error)
-        return 1
-    return 0
+def _query_and_folder(parser: argparse.ArgumentParser) -> None:
+    queries = catalog.all_queries()
+    parser.add_argument("name", choices=queries, metavar="name")
+    parser.add_argument("data_dir", help="folder with trips.parquet and the other delivered tables")
+    parser.epilog = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())

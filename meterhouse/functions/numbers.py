@@ -5,7 +5,13 @@ import math
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.logic import ColumnOrName
+from meterhouse.functions.logic import ColumnOrName, column
+
+# Below this, a double times 100 is off by far less than the margin that is kept from a tie.
+_MAX_QUICKLY_ROUNDED = 1e9
+_SAFELY_BELOW_HALF = 0.499
+# Below this, a double still tells one cent from the next.
+_MAX_COUNTED_IN_CENTS = 1e13
 
 # Bands per factor of e, from coarse to fine. Each resolution cuts a band of the one before into
 # 65,536 parts, and a band of the last one holds about that many doubles.
@@ -18,18 +24,42 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < math.inf
 
 
+def round_to_hundredths(value: Column) -> Column:
+    """The same result as ``round(value, 2)`` at a fraction of the cost, for use on every trip.
+
+    Spark rounds a double by way of its decimal text. Only values that are huge or close to a tie
+    need that; for all others, plain arithmetic finds the same number.
+    """
+    hundredths = value * 100
+    nearest = F.rint(hundredths)
+    is_clear = (F.abs(value) < _MAX_QUICKLY_ROUNDED) & (F.abs(hundredths - nearest) < _SAFELY_BELOW_HALF)
+    return F.when(is_clear, nearest / 100).otherwise(F.round(value, 2))
+
+
+def money_sum(amount: ColumnOrName) -> Column:
+    """A ``sum`` of money that is right to the cent however many amounts it adds, in whatever order.
+
+    A plain sum of doubles drifts by whole cents over billions of rows. Whole numbers of cents add
+    up without error, so they are summed apart from the rest: fractions of a cent, huge amounts,
+    NaN and infinities.
+    """
+    amount = column(amount)
+    cents = F.when(F.abs(amount) < _MAX_COUNTED_IN_CENTS, F.rint(amount * 100)).otherwise(0.0)
+    return F.sum(cents) / 100 + F.sum(amount - cents / 100)
+
+
 def to_cents(amount: ColumnOrName, reliable_places: int = 6) -> Column:
     """Round a sum or mean of money half up to two places.
 
-    The last bits of a sum of doubles depend on the order in which tasks finish. Dropping what lies
-    beyond ``reliable_places`` first keeps a true half cent from falling on either side at random.
+    The last bits of such a figure are rounding error. Dropping what lies beyond ``reliable_places``
+    first keeps a true half cent from falling on either side at random.
     """
     return F.round(F.round(amount, reliable_places), 2)
 
 
 def revenue(amount: ColumnOrName = "total_amount") -> Column:
     """The aggregate ``revenue``: the sum of the amounts, in whole cents."""
-    return to_cents(F.sum(amount)).alias("revenue")
+    return to_cents(money_sum(amount)).alias("revenue")
 
 
 def trip_count() -> Column:

@@ -1,11 +1,12 @@
 """Trips whose distance, duration, fare and route do not fit together.
 
-Ordinary trips are modelled as a Gaussian over the logarithms of the route's usual distance and the
-trip's distance, duration and fare. Whitening by the Cholesky factor splits a trip's Mahalanobis
-distance into three surprises, each in standard deviations: the distance given the route, the
-duration given the distance, and the fare given both.
+A trip is judged by three surprises, each in standard deviations of a logarithm: its distance given
+its route, its duration given its distance, and its fare given both. The first comes from the
+route's mean. The other two come from a Gaussian over the three logarithms, whitened by its
+Cholesky factor. The model needs only sums per route, so each fit is a single pass.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -16,77 +17,98 @@ from pyspark.sql import functions as F
 from meterhouse.functions.logic import present
 from meterhouse.models.training import is_plausible
 from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.operators.ranks import nearest_rank, values_at
 from meterhouse.schema import ROUTE
 from meterhouse.sources.scratch import Stored, store
 
 ANOMALY_SCORE = 6.0
 
 _MEASURES = {"distance": "trip_distance", "duration": "trip_duration_minutes", "fare": "fare_amount"}
-_LOGS = ("log_route", *(f"log_{name}" for name in _MEASURES))
+_LOGS = tuple(f"log_{name}" for name in _MEASURES)
+_PAIRS = tuple(combinations_with_replacement(range(len(_LOGS)), 2))
 _MIN_ROUTE_TRIPS = 5
 # Values are held within this range, so zero, NaN and infinity get high but finite scores.
-_VALUE_RANGE = (1e-3, 1e9)
+_LEAST_VALUE, _GREATEST_VALUE = 1e-3, 1e9
 # No measure is taken to be more exact than one percent, even if the training trips are all alike.
 _MIN_VARIANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class OrdinaryTrips:
-    """What :func:`learn_ordinary_trips` found: each route's usual distance, and the Gaussian."""
+    """What :func:`learn_ordinary_trips` found.
+
+    ``routes`` holds the ``usual_log_distance`` of every familiar route, and ``route_spread`` how far
+    trips stray from it. ``mean`` and ``whitening`` describe the Gaussian.
+    """
 
     routes: Stored
+    route_spread: float
     mean: np.ndarray
     whitening: np.ndarray
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add the three surprises, the ``anomaly_score``, ``is_anomaly`` and the ``main_reason``.
 
-        A surprise is positive where the value is higher than expected.
+        A surprise is positive where the value is higher than expected. On an unfamiliar route, no
+        distance is a surprise.
         """
-        centred = [F.col(name) - mean for name, mean in zip(_LOGS, self.mean.tolist())]
+        detour = F.zeroifnull(F.col("log_distance") - F.col("usual_log_distance")) / self.route_spread
         surprises = {
-            f"{name}_surprise": sum(value * weight for value, weight in zip(centred, weights))
-            for name, weights in zip(_MEASURES, self.whitening[1:].tolist())
+            "distance_surprise": detour,
+            "duration_surprise": self._whitened("log_duration"),
+            "fare_surprise": self._whitened("log_fare"),
         }
         score = F.sqrt(sum(F.col(name) * F.col(name) for name in surprises))
         largest = F.greatest(*map(F.abs, surprises))
         reason = F.coalesce(*(F.when(F.abs(f"{name}_surprise") == largest, name) for name in _MEASURES))
         return (
-            _with_logs(trips, self.routes)
-            .withColumns(surprises)
+            _with_logs(trips)
+            .join(broadcast_if_small(self.routes), list(ROUTE), "left")
+            .select(*trips.columns, *(surprise.alias(name) for name, surprise in surprises.items()))
             .withColumns({"anomaly_score": score, "is_anomaly": score > ANOMALY_SCORE, "main_reason": reason})
-            .drop(*_LOGS)
         )
 
+    def _whitened(self, log: str) -> Column:
+        """How far a logarithm is from what the ones before it predict."""
+        weights = self.whitening[_LOGS.index(log)].tolist()
+        return sum((F.col(name) - mean) * weight for name, mean, weight in zip(_LOGS, self.mean.tolist(), weights))
+
 
 def learn_ordinary_trips(trips: DataFrame) -> OrdinaryTrips:
     """Fit the model to the plausible cleaned trips, and then once more without its own anomalies."""
     plausible = trips.where(is_plausible())
-    medians = values_at(plausible.where(present(*ROUTE)), ROUTE, "trip_distance", {"usual_miles": nearest_rank(0.5)})
-    routes = store(medians.where(F.col("n_values") >= _MIN_ROUTE_TRIPS).drop("n_values"))
-    draft = _fit_gaussian(plausible, routes)
-    return _fit_gaussian(draft.score(plausible).where(~F.col("is_anomaly")), routes)
-
-
-def _with_logs(trips: DataFrame, routes: Stored) -> DataFrame:
-    """On an unfamiliar route, a trip's own distance is taken as usual and so causes no surprise."""
-
-    def log(value: Column) -> Column:
-        return F.log(F.least(F.greatest(value, F.lit(_VALUE_RANGE[0])), F.lit(_VALUE_RANGE[1])))
-
-    values = [F.coalesce("usual_miles", "trip_distance"), *map(F.col, _MEASURES.values())]
-    joined = trips.join(broadcast_if_small(routes), list(ROUTE), "left")
-    return joined.withColumns({name: log(value) for name, value in zip(_LOGS, values)}).drop("usual_miles")
-
-
-def _fit_gaussian(trips: DataFrame, routes: Stored) -> OrdinaryTrips:
-    pairs = list(combinations_with_replacement(range(len(_LOGS)), 2))
-    covariances = F.array(*(F.zeroifnull(F.covar_pop(_LOGS[i], _LOGS[j])) for i, j in pairs))
-    means = F.array(*(F.zeroifnull(F.avg(name)) for name in _LOGS))
-    mean, entries = _with_logs(trips, routes).agg(means, covariances).first()
-    covariance = np.zeros((len(_LOGS), len(_LOGS)))
-    for (i, j), entry in zip(pairs, entries):
-        covariance[i, j] = covariance[j, i] = entry
-    factor = np.linalg.cholesky(covariance + _MIN_VARIANCE * np.eye(len(_LOGS)))
-    return OrdinaryTrips(routes, np.array(mean), np.linalg.inv(factor))
+    draft = _fit(plausible, weight=F.lit(1))
+    # A filter would be pushed down and recompute the logarithms for every use; a weight is not.
+    return _fit(draft.score(plausible), weight=F.when(F.col("is_anomaly"), 0).otherwise(1))
+
+
+def _with_logs(trips: DataFrame) -> DataFrame:
+    held = (F.least(F.greatest(name, F.lit(_LEAST_VALUE)), F.lit(_GREATEST_VALUE)) for name in _MEASURES.values())
+    return trips.withColumns({name: F.log(value) for name, value in zip(_LOGS, held)})
+
+
+def _fit(trips: DataFrame, weight: Column) -> OrdinaryTrips:
+    """Sum the logarithms and their products per route, and derive the model from the sums."""
+    terms = {
+        "trips": weight,
+        **{name: weight * F.col(name) for name in _LOGS},
+        **{f"product_{i}_{j}": weight * F.col(_LOGS[i]) * F.col(_LOGS[j]) for i, j in _PAIRS},
+    }
+    is_familiar = present(*ROUTE) & (F.col("trips") >= _MIN_ROUTE_TRIPS)
+    usual = F.col("log_distance") / F.col("trips")
+    squared_detours = F.col("product_0_0") - usual * F.col("log_distance")
+    sums = store(
+        _with_logs(trips).groupBy(*ROUTE).agg(*(F.sum(term).alias(name) for name, term in terms.items())),
+        route_variance=F.sum(F.when(is_familiar, squared_detours)) / F.sum(F.when(is_familiar, F.col("trips") - 1)),
+        **{name: F.zeroifnull(F.try_divide(F.sum(name), F.sum("trips"))) for name in terms},
+    )
+
+    mean = np.array([sums.metrics[name] for name in _LOGS])
+    covariance = _MIN_VARIANCE * np.eye(len(_LOGS)) - np.outer(mean, mean)
+    for i, j in _PAIRS:
+        covariance[i, j] = covariance[j, i] = covariance[i, j] + sums.metrics[f"product_{i}_{j}"]
+    return OrdinaryTrips(
+        routes=sums.derive(sums.rows.where(is_familiar).select(*ROUTE, usual.alias("usual_log_distance"))),
+        route_spread=math.sqrt((sums.metrics["route_variance"] or 0) + _MIN_VARIANCE),
+        mean=mean,
+        whitening=np.linalg.inv(np.linalg.cholesky(covariance)),
+    )

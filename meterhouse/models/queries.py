@@ -14,39 +14,58 @@ FORECAST_MONTH = Month(2025, 2)
 
 
 def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's base fare, price per mile and price per minute."""
+    """Recover the tariff from the metered fares, which also dates its changes.
+
+    Returns one row per pickup month: base fare, price per mile and per minute, and the fit's ``rmse``.
+    """
     return tariff.fit_tariffs(curated_trips(spark, data_dir))
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str, scored_from: Month = FIRST_SCORED_MONTH) -> DataFrame:
-    """The real and the predicted minutes of every trip from ``scored_from`` on."""
+    """Quote a travel time at the moment of pickup.
+
+    Returns every kept trip from ``scored_from`` on, with its real and its ``predicted_minutes``.
+    """
     earlier, later = _split(curated_trips(spark, data_dir), scored_from)
     scored = duration.predict_minutes(duration.fit_pace(earlier), later)
     return scored.select("VendorID", PICKUP, *ROUTE, "trip_distance", "trip_duration_minutes", "predicted_minutes")
 
 
 def predict_card_tip(spark: SparkSession, data_dir: str, scored_from: Month = FIRST_SCORED_MONTH) -> DataFrame:
-    """Whether each card trip from ``scored_from`` on was tipped, and how likely that was."""
+    """Estimate the chance of a tip before the rider pays.
+
+    Returns every card trip from ``scored_from`` on, with whether it was ``tipped`` and its
+    ``tip_probability``.
+    """
     earlier, later = _split(tipping.card_trips(curated_trips(spark, data_dir)), scored_from)
     scored = tipping.predict_tipping(tipping.fit_tipping(earlier), later)
     return scored.select(*RIDE, "trip_distance", "fare_amount", "tipped", "tip_probability")
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str, month: Month = FORECAST_MONTH) -> DataFrame:
-    """Forecast and actual pickups of every zone on each date of ``month``."""
+    """Plan next month's supply of cabs, and see how good the plan would have been.
+
+    Returns one row per known pickup zone and date of ``month``, with forecast and actual trips.
+    """
     return forecast.forecast_pickups(curated_trips(spark, data_dir), month)
 
 
 def cluster_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of pickup zones with a similar daily rhythm."""
+    """Sort the pickup zones into four kinds by the hours in which they are busy.
+
+    Returns one row per zone, with its ``cluster_id`` and its distance from the cluster's centre.
+    """
     return rhythms.cluster_zones(curated_trips(spark, data_dir))
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kept trip with a score for how odd it is, and the measure that is most to blame."""
+    """Rank trips for review that pass every rule and still make no sense as a whole.
+
+    Returns every kept trip with its three surprises, its ``anomaly_score``, ``is_anomaly`` and the
+    ``main_reason``.
+    """
     trips = curated_trips(spark, data_dir).select(*RIDE, "trip_distance", "trip_duration_minutes", "fare_amount")
-    scored = anomalies.learn_ordinary_trips(trips).score(trips)
-    return scored.select(*trips.columns, *(name for name in scored.columns if name not in trips.columns))
+    return anomalies.learn_ordinary_trips(trips).score(trips)
 
 
 def _split(trips: DataFrame, month: Month) -> tuple[DataFrame, DataFrame]:

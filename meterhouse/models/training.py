@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.features import speed_mph
-from meterhouse.sources.scratch import store
+from meterhouse.sources.scratch import cached, store
 
 # Beyond these limits, a record is taken for a meter fault and nothing is learned from it.
 MAX_MILES = 100
@@ -24,7 +24,8 @@ SPEED_RANGE_MPH = (0.5, 90)
 # Stands in for a distance that cannot be believed.
 TYPICAL_MILES = 3.0
 
-# Only this many category values get a coefficient, which bounds the size of a model.
+# Only this many category values get a coefficient, which bounds the size of a model. Trips with a
+# rarer value are still learned from and scored.
 _MAX_CATEGORY_VALUES = 1_500
 
 
@@ -100,9 +101,13 @@ def fit(
     )
     if cells.metrics["lowest"] == cells.metrics["highest"]:
         return CellModel(inputs, None, cells.metrics["lowest"] if cells.size else default)
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=_MAX_CATEGORY_VALUES),
-        VectorAssembler(inputCols=[*inputs.numbers, "indicators"], outputCol="features"),
-        estimator_for(cells.metrics["trips"]).setWeightCol("weight"),
-    ]
-    return CellModel(inputs, Pipeline(stages=stages).fit(cells.rows.withColumn("tokens", inputs.tokens())), default)
+    tokenised = cells.rows.withColumn("tokens", inputs.tokens())
+    encoder = Pipeline(
+        stages=[
+            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=_MAX_CATEGORY_VALUES),
+            VectorAssembler(inputCols=[*inputs.numbers, "indicators"], outputCol="features"),
+        ]
+    ).fit(tokenised)
+    with cached(encoder.transform(tokenised).select("features", "label", "weight")) as encoded:
+        model = estimator_for(cells.metrics["trips"]).setWeightCol("weight").fit(encoded)
+    return CellModel(inputs, PipelineModel([encoder, model]), default)

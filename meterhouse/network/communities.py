@@ -1,13 +1,16 @@
 """Service areas: groups of zones that keep as many trips inside as modularity allows.
 
-The districts are the first draft. Zones then move to the neighbouring area that suits them best,
-and areas merge, until no single move or merger is worth making.
+Modularity is the share of trips that stay within their area, less the share that would stay by
+chance. The districts are the first draft. Zones then move to the neighbouring area that suits them
+best, and areas merge, until no single move or merger is worth making. This is the local search of
+the Louvain method (Blondel et al., 2008), with all moves of a step made at once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import broadcast_if_small, with_district
+from meterhouse.schema import ROUTE
 from meterhouse.sources.scratch import Stored, store
 
 _ZONE, _AREA = "location_id", "community"
@@ -21,32 +24,35 @@ def service_areas(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) ->
     areas would raise it by more than ``min_gain``.
     """
     links = store(_links(trips), ends=F.sum("trips"))
-    sizes = links.rows.groupBy(_ZONE).agg(F.sum("trips").alias("ends"))
-    areas = store(_regroup(with_district(sizes, zones, _ZONE, "district"), F.col("district"))).rows
+    sizes = links.rows.groupBy(_ZONE).agg((F.sum("trips") / links.metrics["ends"]).alias("ends"))
+    areas = store(_regroup(with_district(sizes, zones, _ZONE, "district"), F.col("district")))
     merged = bool(links.size)
     while merged:
         areas, _ = _climb(links, areas, _ZONE, min_gain)
         areas, merged = _climb(links, areas, _AREA, min_gain)
-    return areas.select(_ZONE, _AREA)
+    return areas.rows.select(_ZONE, _AREA)
 
 
 def _links(trips: DataFrame) -> DataFrame:
     """The trips between each zone and each ``neighbour``, in either direction, listed from both sides."""
-    ends = ("PULocationID", "DOLocationID")
-    pairs = trips.where(F.col(ends[0]) != F.col(ends[1]))
-    pairs = pairs.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).agg(F.count("*").alias("trips"))
+    pairs = (
+        trips.where(F.col("PULocationID") != F.col("DOLocationID"))
+        .groupBy(F.least(*ROUTE).alias("low"), F.greatest(*ROUTE).alias("high"))
+        .agg(F.count("*").alias("trips"))
+    )
     sides = pairs.withColumn(_ZONE, F.explode(F.array("low", "high")))
     neighbour = F.when(F.col(_ZONE) == F.col("low"), F.col("high")).otherwise(F.col("low"))
     return sides.select(_ZONE, neighbour.alias("neighbour"), "trips")
 
 
 def _regroup(zones: DataFrame, label: Column) -> DataFrame:
-    """Form an area of the zones that share a label, and total the trip ends in it."""
+    """Form an area of the zones that share a label, and total their shares of all trip ``ends``."""
     area = Window.partitionBy(label)
-    return zones.select(_ZONE, "ends", F.min(_ZONE).over(area).alias(_AREA), F.sum("ends").over(area).alias("area_ends"))
+    name, area_ends = F.min(_ZONE).over(area), F.sum("ends").over(area)
+    return zones.select(_ZONE, "ends", name.alias(_AREA), area_ends.alias("area_ends"))
 
 
-def _climb(links: Stored, areas: DataFrame, mover: str, min_gain: float) -> tuple[DataFrame, bool]:
+def _climb(links: Stored, areas: Stored, mover: str, min_gain: float) -> tuple[Stored, bool]:
     """Move single zones or whole areas while that pays. Also says whether anything moved.
 
     Moves that are each good can spoil one another, so a step is kept only if it delivers. If it
@@ -56,50 +62,63 @@ def _climb(links: Stored, areas: DataFrame, mover: str, min_gain: float) -> tupl
     while (best := current.metrics["best"]).gain is not None and best.gain > min_gain:
         attempt += 1
         drawn = F.abs(F.xxhash64(mover, F.lit(attempt)) / _HASH_RANGE) <= share
-        moves = (F.col("gain") > min_gain) & (drawn | (F.col(mover) == best.mover))
+        # Within a step all go to higher names or all to lower ones, so no two merely trade places.
+        with_the_tide = (F.col("target") > F.col(_AREA)) == best.upwards
+        moves = (F.col("gain") > min_gain) & with_the_tide & (drawn | (F.col(mover) == best.mover))
         label = F.when(moves, F.col("target")).otherwise(F.col(_AREA))
-        trial = _appraise(links, _regroup(current.rows, label), mover)
+        trial = _appraise(links, current.derive(_regroup(current.rows.coalesce(current.tasks), label)), mover)
         if trial.metrics["modularity"] >= current.metrics["modularity"] + best.gain / 2:
             current, moved, share = trial, True, min(1.0, 1.5 * share)
         else:
             share /= 2
-    return current.rows.drop("gain", "target", "modularity"), moved
+    return current.derive(current.rows.drop("gain", "target", "modularity")), moved
+
 
+def _appraise(links: Stored, areas: Stored, mover: str) -> Stored:
+    """Give every zone the best move of its mover, and measure the modularity and the ``best`` move of all."""
+    zones = broadcast_if_small(areas)
+    upwards = F.col("target") > F.col(_AREA)
+    return store(
+        _best_moves(_ties(links, zones, mover), mover).join(zones, mover),
+        modularity=F.sum(F.when(F.col(_ZONE) == F.col(mover), F.col("modularity"))),
+        best=F.max(F.struct("gain", F.col(mover).alias("mover"), upwards.alias("upwards"))),
+    )
 
-def _appraise(links: Stored, areas: DataFrame, mover: str) -> Stored:
-    """Find each mover's best ``target`` area and the ``gain`` of going there; measure the modularity.
 
-    Leaving to stand alone need not be tried: some adjoining area is always better than that.
-    """
-    all_ends = float(links.metrics["ends"])
+def _ties(links: Stored, zones: DataFrame, mover: str) -> DataFrame:
+    """The ``tie`` of each mover to each ``target`` area: the share of all trip ends that lead there from it."""
     mover_ends = "ends" if mover == _ZONE else "area_ends"
-    near = areas.select(_ZONE, F.col(mover).alias("mover"), F.col(mover_ends).alias("mover_ends"), _AREA, "area_ends")
-    far = areas.select(F.col(_ZONE).alias("neighbour"), F.col(_AREA).alias("target"), F.col("area_ends").alias("target_ends"))
-    ties = (
-        links.rows.join(near, _ZONE)
+    near = zones.withColumns({"mover": F.col(mover), "mover_ends": F.col(mover_ends)})
+    far = zones.select(_ZONE, _AREA, "area_ends").toDF("neighbour", "target", "target_ends")
+    return (
+        links.rows.coalesce(links.tasks)
+        .join(near, _ZONE)
         .join(far, "neighbour")
         .groupBy("mover", "mover_ends", _AREA, "area_ends", "target", "target_ends")
-        .agg((F.sum("trips") / all_ends).alias("tie"))
+        .agg((F.sum("trips") / links.metrics["ends"]).alias("tie"))
     )
 
-    def by_chance(ends: Column) -> Column:
-        return F.col("mover_ends") / all_ends * ends / all_ends
+
+def _best_moves(ties: DataFrame, mover: str) -> DataFrame:
+    """Each mover's best ``target``, the ``gain`` of going there, and its part of the ``modularity``.
+
+    Leaving to stand alone need not be tried: some adjoining area is always better than that.
+    """
+
+    def beyond_chance(tie: str, ends: Column) -> Column:
+        return F.col(tie) - F.col("mover_ends") * ends
 
     at_home = F.col("target") == F.col(_AREA)
+    offer = F.struct(beyond_chance("tie", F.col("target_ends")).alias("pull"), "target")
     options = ties.groupBy("mover", "mover_ends", "area_ends").agg(
         F.sum(F.when(at_home, F.col("tie")).otherwise(0.0)).alias("home_tie"),
-        F.max(F.when(~at_home, F.struct((F.col("tie") - by_chance(F.col("target_ends"))).alias("pull"), "target"))).alias("away"),
+        F.max(F.when(~at_home, offer)).alias("away"),
     )
     # A whole area takes its inner trips along, so it leaves nothing behind.
-    hold = F.col("home_tie") - by_chance(F.col("area_ends") - F.col("mover_ends")) if mover == _ZONE else F.lit(0.0)
-    verdicts = options.select(
+    hold = beyond_chance("home_tie", F.col("area_ends") - F.col("mover_ends")) if mover == _ZONE else 0
+    return options.select(
         F.col("mover").alias(mover),
         (2 * (F.col("away.pull") - hold)).alias("gain"),
         "away.target",
-        (F.col("home_tie") - by_chance(F.col("area_ends"))).alias("modularity"),
-    )
-    return store(
-        areas.join(verdicts, mover),
-        modularity=F.sum(F.when(F.col(_ZONE) == F.col(mover), F.col("modularity"))),
-        best=F.max(F.struct("gain", F.col(mover).alias("mover"))),
+        beyond_chance("home_tie", F.col("area_ends")).alias("modularity"),
     )

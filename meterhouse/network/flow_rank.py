@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.logic import present
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.schema import ROUTE
-from meterhouse.sources.scratch import store
+from meterhouse.sources.scratch import Stored, store
 
 _STEPS_PER_JOB = 8
 
@@ -20,23 +20,14 @@ def rank_zones(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    moves = broadcast_if_small(store(_moves(trips)))
-    stays = F.col("location_id") == F.col("target")
-    zones = moves.where(stays).select("location_id", F.lit(1.0).alias("cabs"))
-    # Cabs that jump into each zone per step. Holding this fixed within a job keeps each step at
-    # one shuffle. The limit is the same up to scale, and updating it between jobs gets there sooner.
+    moves = store(_moves(trips))
+    zones = moves.rows.where(_is_stay()).select("location_id", F.lit(1.0).alias("cabs"))
+    # Cabs that jump into each zone per step. Holding this fixed within a job spares each step a sum
+    # over all zones. The limit is the same up to scale, and updating it between jobs gets there sooner.
     jumping_in = 1 - damping
     while True:
-        arrivals = [
-            (jumping_in + damping * F.zeroifnull(F.sum(F.col("cabs") * F.col("share")))).alias("cabs"),
-            F.max(F.when(stays, F.col("cabs"))).alias("cabs_before"),
-            F.bool_or(F.isnull("share")).alias("is_dead_end"),
-        ]
-        for _ in range(_STEPS_PER_JOB):
-            zones = zones.join(moves, "location_id").groupBy("target").agg(*arrivals)
-            zones = zones.withColumnRenamed("target", "location_id")
         state = store(
-            zones,
+            _drive(zones, moves, damping, jumping_in),
             total=F.sum("cabs"),
             riding=F.sum(F.when(~F.col("is_dead_end"), F.col("cabs") * damping)),
             change=F.sum(F.abs(F.col("cabs") - F.col("cabs_before"))),
@@ -47,6 +38,23 @@ def rank_zones(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         jumping_in = (total - state.metrics["riding"]) / state.size
 
 
+def _drive(zones: DataFrame, moves: Stored, damping: float, jumping_in: float) -> DataFrame:
+    """The ``cabs`` in every zone several steps later, and the ``cabs_before`` the last step."""
+    arrivals = [
+        (jumping_in + damping * F.zeroifnull(F.sum(F.col("cabs") * F.col("share")))).alias("cabs"),
+        F.max(F.when(_is_stay(), F.col("cabs"))).alias("cabs_before"),
+        F.bool_or(F.isnull("share")).alias("is_dead_end"),
+    ]
+    zones, ways_out = zones.coalesce(moves.tasks), broadcast_if_small(moves)
+    for _ in range(_STEPS_PER_JOB):
+        zones = zones.join(ways_out, "location_id").groupBy(F.col("target").alias("location_id")).agg(*arrivals)
+    return zones
+
+
+def _is_stay() -> Column:
+    return F.col("location_id") == F.col("target")
+
+
 def _moves(trips: DataFrame) -> DataFrame:
     """The ``share`` of each zone's departures that go to each ``target``; null if it has none.
 

@@ -55,10 +55,11 @@ def _extend(paths: Stored, reach: int) -> DataFrame:
     bits = (2 * reach).bit_length()
     seconds, legs = F.col("head_seconds") + F.col("total_seconds"), F.col("head_legs") + F.col("n_legs")
     best = F.min(seconds * (1 << bits) + legs)
+    best_seconds, best_legs = F.shiftright(best, bits), best.bitwiseAND((1 << bits) - 1).cast("int")
     return (
         heads.join(broadcast_if_small(paths), "from_zone")
         .where(F.col("origin") != F.col("to_zone"))
         .groupBy("origin", "to_zone")
-        .agg(F.shiftright(best, bits).alias("total_seconds"), best.bitwiseAND((1 << bits) - 1).cast("int").alias("n_legs"))
+        .agg(best_seconds.alias("total_seconds"), best_legs.alias("n_legs"))
         .withColumnRenamed("origin", "from_zone")
     )

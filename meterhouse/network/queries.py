@@ -8,15 +8,25 @@ from meterhouse.sources.deliveries import read_zones
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where cabs that follow the riders spend their time."""
+    """Find the zones in which cabs gather if each simply takes the next rider.
+
+    Returns one row per zone with its PageRank ``score``. The scores add up to 1.
+    """
     return flow_rank.rank_zones(curated_trips(spark, data_dir))
 
 
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fastest chain of observed routes between any two zones."""
+    """Estimate travel times also between zones with too few direct trips to measure.
+
+    Returns one row per connected pair of zones, with the seconds and legs of the fastest chain of
+    routes.
+    """
     return paths.fastest_paths(paths.observed_legs(curated_trips(spark, data_dir)))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service areas that riders mostly stay within."""
+    """Propose dispatch areas whose borders few trips cross.
+
+    Returns one row per zone with its ``community``, which is named after its lowest zone.
+    """
     return communities.service_areas(curated_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = store(edges.select("a", "b"))
     contractions = []
     while remaining.size or not contractions:
-        contraction = store(_lowest_neighbours(remaining.rows, seed=len(contractions)))
+        links = remaining.rows.coalesce(remaining.tasks)
+        contraction = store(_lowest_neighbours(links, seed=len(contractions)))
         contractions.append(contraction)
-        ends = _relabel(_relabel(remaining.rows, "a", contraction), "b", contraction).where(F.col("a") != F.col("b"))
+        ends = _relabel(_relabel(links, "a", contraction), "b", contraction).where(F.col("a") != F.col("b"))
         remaining = store(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     labels = contractions.pop()
     while contractions:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.numbers import round_to_hundredths
 from meterhouse.operators.cleaning import clean
-from meterhouse.schema import PICKUP, PICKUP_MONTH
+from meterhouse.schema import DROPOFF, PICKUP, PICKUP_MONTH
 
 
 def date_parts(time: str = PICKUP) -> dict[str, Column]:
@@ -32,10 +33,26 @@ def with_pickup_month(trips: DataFrame, time: str = PICKUP) -> DataFrame:
 
 def add_features(cleaned: DataFrame) -> DataFrame:
     """Add the date parts, ``revenue_per_mile`` and ``avg_speed_mph``. No row comes or goes."""
-    ratios = {"revenue_per_mile": F.round(fare_per_mile(), 2), "avg_speed_mph": F.round(speed_mph(), 2)}
-    return cleaned.withColumns({**date_parts(), **ratios})
+    return cleaned.withColumns(
+        {
+            **date_parts(),
+            "revenue_per_mile": round_to_hundredths(fare_per_mile()),
+            "avg_speed_mph": round_to_hundredths(speed_mph()),
+        }
+    )
 
 
 def curate(raw: DataFrame) -> DataFrame:
     """Clean raw trips and add the features, without a shuffle. Works on streams too."""
     return add_features(clean(raw))
+
+
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Two rows per trip, its pickup and its dropoff, as ``location_id``, ``time`` and ``is_pickup``."""
+
+    def end(zone: str, time: str) -> Column:
+        return F.struct(
+            F.col(zone).alias("location_id"), F.col(time).alias("time"), F.lit(time == PICKUP).alias("is_pickup")
+        )
+
+    return trips.select(F.inline(F.array(end("PULocationID", PICKUP), end("DOLocationID", DROPOFF))))

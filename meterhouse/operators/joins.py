@@ -2,13 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import all_of
 from meterhouse.sources.scratch import Stored
 
-# Lookup tables hold a few numbers per row, so this is some tens of megabytes per executor.
+# Lookup tables hold a dozen numbers per row at most, so this is well within an executor's memory.
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -19,9 +19,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Collection[str], how
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def unseen(incoming: DataFrame, known: DataFrame, keys: Collection[str]) -> DataFrame:
-    """The incoming rows whose key is not among the known ones."""
-    return join_null_safe(incoming, known.select(*keys), keys, "left_anti")
+def unseen(incoming: DataFrame, known: DataFrame, keys: Collection[str], *aggregates: Column) -> DataFrame:
+    """Each key of ``incoming`` that ``known`` lacks, once, with ``aggregates`` over its rows.
+
+    This is ``distinct`` and a null-safe anti join in a single aggregate: one shuffle instead of
+    three, no sort, and copies of a key are reduced in the tasks that read them.
+    """
+    marked = known.select(*keys, F.lit(True).alias("is_known"))
+    return (
+        incoming.unionByName(marked, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count("is_known").alias("times_known"), *aggregates)
+        .where(F.col("times_known") == 0)
+        .drop("times_known")
+    )
 
 
 def broadcast_if_small(table: Stored) -> DataFrame:
@@ -32,6 +43,16 @@ def broadcast_if_small(table: Stored) -> DataFrame:
     return F.broadcast(table.rows) if table.size <= MAX_BROADCAST_ROWS else table.rows
 
 
+def narrow_to(rows: DataFrame, wanted: Stored, keys: Collection[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose key is not wanted, if the wanted keys are few enough to broadcast.
+
+    Otherwise all rows are returned, because dropping some would itself take a shuffle.
+    """
+    if wanted.size > MAX_BROADCAST_ROWS:
+        return rows
+    return join_null_safe(rows, F.broadcast(wanted.rows.select(*keys)), keys, "left_semi")
+
+
 def with_district(rows: DataFrame, zones: DataFrame, zone_column: str, name: str) -> DataFrame:
     """Add the district of a zone as ``name``; null where the zone is null or not listed.
 

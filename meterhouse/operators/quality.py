@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from meterhouse.errors import QualityError
 from meterhouse.schema import PICKUP, REQUIRED_COLUMNS, SOURCE_MONTH
 
 log = logging.getLogger(__name__)
@@ -21,14 +22,6 @@ MIN_EXPECTED_ROWS = 100_000
 FILE_KEY = (*SOURCE_MONTH, "revision")
 
 
-class QualityError(ValueError):
-    """A file failed the check named by ``check``."""
-
-    def __init__(self, check: str, detail: str):
-        super().__init__(f"{check}: {detail}")
-        self.check = check
-
-
 def measure(raw: DataFrame, keys: Sequence[str] = SOURCE_MONTH) -> DataFrame:
     """Everything the checks need to know about each group of raw rows. Works on streams too."""
     return raw.groupBy(*keys).agg(

@@ -55,12 +55,19 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quality check of every raw month."""
+    """Show how close each month comes to the limits of an acceptable file.
+
+    Returns one row per source month and check, with its severity, the ``observed`` value, the
+    ``threshold`` and whether it ``passed``.
+    """
     return quality.quality_report(read_trips(spark, data_dir))
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first error and the warnings of every delivered file, in any layout and revision."""
+    """Decide which delivered files are fit to load, in any layout and revision.
+
+    Returns one row per file in the register: its size, its ``first_error`` and its two warnings.
+    """
     first = union_all([read_trips(spark, data_dir), read_legacy_trips(spark, data_dir)])
     records = union_all([revisions.as_first_delivery(first), read_reissues(spark, data_dir)])
     return quality.file_verdicts(read_file_register(spark, data_dir), records)

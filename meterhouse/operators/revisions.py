@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import any_of
 from meterhouse.months import Month, in_months
-from meterhouse.schema import CORE_COLUMNS, RIDE, SOURCE_MONTH
+from meterhouse.schema import RIDE, SOURCE_MONTH
 
 # Among versions of one ride, the greatest in this order wins.
 PRECEDENCE = ("revision", "total_amount", "fare_amount", "tip_amount")
@@ -33,11 +33,6 @@ def in_revisions(revisions: Mapping[Month, int]) -> Column:
     return any_of((F.col("revision") == revision) & in_months(months) for revision, months in months_at.items())
 
 
-def first_sightings(trips: DataFrame) -> DataFrame:
-    """Each distinct record once, with the lowest revision that holds it as ``first_revision``."""
-    return trips.groupBy(*CORE_COLUMNS).agg(F.min("revision").alias("first_revision"))
-
-
 def newest_versions(trips: DataFrame) -> DataFrame:
     """One row per ride, with the amounts of its winning version.
 

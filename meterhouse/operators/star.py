@@ -34,9 +34,13 @@ class Dimension:
         """The key of every trip, under the dimension's column names."""
         return trips.select(*(F.col(source).alias(key) for key, source in self.keys.items()))
 
+    def describe(self, keys: DataFrame) -> DataFrame:
+        """Turn keys into rows of the dimension by adding their attributes."""
+        return keys.withColumns(self.attributes()).select(*self.schema.names)
+
     def build(self, trips: DataFrame) -> DataFrame:
         """One row per key in use. Only keys are shuffled; the attributes are derived afterwards."""
-        return self.keys_in(trips).distinct().withColumns(self.attributes()).select(*self.schema.names)
+        return self.describe(self.keys_in(trips).distinct())
 
 
 def vendor_name(code: str) -> Column:
@@ -60,6 +64,7 @@ LOCATION = Dimension(
 
 # The dimensions whose keys the fact carries. They hold codes and stay small; dim_date does not.
 CODE_DIMENSIONS = (PAYMENT, VENDOR, LOCATION)
+CODE_KEYS = {key: source for dimension in CODE_DIMENSIONS for key, source in dimension.keys.items()}
 DIMENSIONS = (DATE, *CODE_DIMENSIONS)
 
 
@@ -78,8 +83,8 @@ def by_dimension_key(
     sources = {key: source for dimension in dimensions for key, source in dimension.keys.items()}
     key_sets = [list(dimension.keys) for dimension in dimensions]
     names = (F.when(F.grouping(keys[0]) == 0, dimension.name) for dimension, keys in zip(dimensions, key_sets))
-    grouped = trips.withColumnsRenamed({source: key for key, source in sources.items()}).groupingSets(key_sets, *sources)
-    result = grouped.agg(*aggregates, F.coalesce(*names).alias("dimension"))
+    keyed = trips.withColumnsRenamed({source: key for key, source in sources.items()})
+    result = keyed.groupingSets(key_sets, *sources).agg(*aggregates, F.coalesce(*names).alias("dimension"))
     return result.select("dimension", *result.columns[:-1])
 
 

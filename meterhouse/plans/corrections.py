@@ -5,18 +5,21 @@ Each reads and writes only the months that a delivery touches, and running it tw
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.errors import MissingMonthsError
 from meterhouse.functions.numbers import revenue, trip_count
 from meterhouse.months import Month, describe, in_months, months_of
 from meterhouse.operators import cleaning, revisions
 from meterhouse.operators.features import with_pickup_month
-from meterhouse.operators.joins import unseen
+from meterhouse.operators.joins import narrow_to, unseen
 from meterhouse.plans import stages
-from meterhouse.plans.lake import Lake, Warehouse
-from meterhouse.schema import CORE, CORE_COLUMNS, DATE, DOUBLE, INT, LONG, PICKUP, PICKUP_MONTH, RIDE, layout
-from meterhouse.sources.month_table import MissingMonthsError, MonthTable
+from meterhouse.plans.lake import Lake
+from meterhouse.plans.warehouse import Warehouse
+from meterhouse.schema import CORE_COLUMNS, PICKUP, PICKUP_MONTH
+from meterhouse.sources.month_table import MonthTable
+from meterhouse.sources.scratch import store
 
 
 def newest_files(reissues: DataFrame) -> tuple[DataFrame, list[Month]]:
@@ -44,13 +47,10 @@ def reissue_months(delivery: DataFrame, lake: Lake, months: Collection[Month]) -
         raise MissingMonthsError(f"The delivery has no rows for {describe(missing)}")
     lake.raw.replace(rows, months)
     raw = lake.raw.read(months)
-    stages.quarantine(raw, lake, lake.quarantine.months() & set(months))
     stages.run_months(raw, lake, months)
-
-
-def distinct_trips_table(spark: SparkSession, root: str) -> MonthTable:
-    """The table that :func:`append_new_trips` maintains."""
-    return MonthTable(spark, root, layout(*CORE, first_revision=INT))
+    # These two tables are optional, and are corrected only for the months that they already have.
+    stages.quarantine(raw, lake, lake.quarantine.months() & set(months))
+    refresh_daily_summary(raw, lake.daily_summary, lake.daily_summary.months() & set(months))
 
 
 def append_new_trips(delivery: DataFrame, table: MonthTable) -> None:
@@ -58,14 +58,8 @@ def append_new_trips(delivery: DataFrame, table: MonthTable) -> None:
 
     A delivery may mix revisions; the outcome is that of loading them one by one, oldest first.
     """
-    incoming = revisions.first_sightings(cleaning.clean(delivery))
-    append_unseen(incoming, table, months_of(delivery))
-
-
-def current_rides_table(spark: SparkSession, root: str) -> MonthTable:
-    """The table that :func:`upsert_trips` maintains."""
-    columns = (*RIDE, "fare_amount", "tip_amount", "total_amount")
-    return MonthTable(spark, root, layout(*(CORE[name] for name in columns), revision=INT))
+    stored, first_revision = table.read(months_of(delivery)), F.min("revision").alias("first_revision")
+    table.append(with_pickup_month(unseen(cleaning.clean(delivery), stored, CORE_COLUMNS, first_revision)))
 
 
 def upsert_trips(delivery: DataFrame, table: MonthTable) -> None:
@@ -75,11 +69,6 @@ def upsert_trips(delivery: DataFrame, table: MonthTable) -> None:
     table.replace(with_pickup_month(revisions.newest_versions(versions)), months)
 
 
-def late_trips_table(spark: SparkSession, root: str) -> MonthTable:
-    """The table that :func:`recover_late_trips` maintains."""
-    return MonthTable(spark, root, layout(*CORE, months_late=INT))
-
-
 def recover_late_trips(raw: DataFrame, table: MonthTable) -> None:
     """Store, under their pickup month, sound trips that came only in the files of later months.
 
@@ -87,16 +76,16 @@ def recover_late_trips(raw: DataFrame, table: MonthTable) -> None:
     trip was delivered on time as well.
     """
     months = months_of(raw)
-    on_time, lateness = cleaning.is_on_time(), cleaning.months_late()
-    sound = with_pickup_month(raw.where(cleaning.is_sound())).where(in_months(months, PICKUP_MONTH))
-    # An on-time copy is 0 months late, so one aggregate both removes repeats and finds such copies.
-    arrivals = sound.where(on_time | (lateness > 0)).groupBy(*CORE_COLUMNS).agg(F.min(lateness).alias("months_late"))
-    append_unseen(arrivals.where(F.col("months_late") > 0), table, months)
-
-
-def daily_summary_table(spark: SparkSession, root: str) -> MonthTable:
-    """The table that :func:`refresh_daily_summary` maintains."""
-    return MonthTable(spark, root, layout(pickup_date=DATE, PULocationID=LONG, trip_count=LONG, revenue=DOUBLE))
+    late = store(
+        with_pickup_month(raw.where(cleaning.is_sound() & (cleaning.months_late() > 0)))
+        .where(in_months(months, PICKUP_MONTH))
+        .groupBy(*CORE_COLUMNS)
+        .agg(F.min(cleaning.months_late()).alias("months_late"))
+    )
+    on_time = narrow_to(raw.where(cleaning.is_kept()), late, CORE_COLUMNS)
+    counted_already = on_time.select(*CORE_COLUMNS).unionByName(table.read(months).select(*CORE_COLUMNS))
+    recovered = unseen(late.rows, counted_already, CORE_COLUMNS, F.min("months_late").alias("months_late"))
+    table.append(with_pickup_month(recovered))
 
 
 def refresh_daily_summary(raw: DataFrame, table: MonthTable, months: Collection[Month]) -> None:
@@ -104,8 +93,3 @@ def refresh_daily_summary(raw: DataFrame, table: MonthTable, months: Collection[
     trips = cleaning.clean(raw.where(in_months(months)))
     summary = trips.groupBy(F.to_date(PICKUP).alias("pickup_date"), "PULocationID").agg(trip_count(), revenue())
     table.replace(with_pickup_month(summary, "pickup_date").hint("rebalance", *PICKUP_MONTH), months)
-
-
-def append_unseen(distinct_trips: DataFrame, table: MonthTable, months: Collection[Month]) -> None:
-    """Append the trips that ``months`` of a table lack. Neither side has copies, so no key is hot."""
-    table.append(with_pickup_month(unseen(distinct_trips, table.read(months), CORE_COLUMNS)))

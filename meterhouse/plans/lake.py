@@ -1,106 +1,17 @@
-"""Where the layers are stored."""
+"""Where the batch jobs keep their tables."""
 
-from collections.abc import Collection, Mapping
 from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from meterhouse import schema
-from meterhouse.months import Month, in_months
-from meterhouse.operators import star
-from meterhouse.operators.features import with_pickup_month
-from meterhouse.operators.joins import unseen
+from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schema import PICKUP_MONTH, SOURCE_MONTH
-from meterhouse.session import concurrently
-from meterhouse.sources import files
-from meterhouse.sources.layouts import no_rows, union_all
 from meterhouse.sources.month_table import MonthTable
-from meterhouse.sources.scratch import store
-
-
-class Warehouse:
-    """The stored star schema. Months of the fact are replaced; dimensions only ever grow.
-
-    One job at a time may write to a warehouse.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.fact = MonthTable(spark, f"{root}/{star.FACT}", schema.FACT_TRIP)
-        # dim_date grows with the trips. Stored by month, a load need only consult its own months.
-        dates_by_month = schema.layout(*schema.DIM_DATE, pickup_year=schema.INT)
-        self.dates = MonthTable(spark, f"{root}/{star.DATE.name}", dates_by_month)
-
-    def dimension(self, dimension: star.Dimension) -> DataFrame:
-        """The stored rows of one dimension."""
-        if dimension is star.DATE:
-            return self.dates.read().select(*dimension.schema.names)
-        path = f"{self.root}/{dimension.name}"
-        if not files.exists(self.spark, path):
-            return no_rows(self.spark, dimension.schema)
-        return self.spark.read.schema(dimension.schema).parquet(path)
-
-    def tables(self) -> dict[str, DataFrame]:
-        """All five tables by name: the dimensions, then the fact."""
-        dimensions = {dimension.name: self.dimension(dimension) for dimension in star.DIMENSIONS}
-        return {**dimensions, star.FACT: self.fact.read()}
-
-    def dimension_keys(self) -> DataFrame:
-        """The keys of all dimensions in one table, one row per stored row."""
-        return union_all(
-            self.dimension(dimension).select(F.lit(dimension.name).alias("dimension"), *dimension.keys)
-            for dimension in star.DIMENSIONS
-        )
-
-    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL over the five tables, which become temporary views under their own names.
-
-        ``parameters`` fill markers such as ``:year``.
-        """
-        for name, rows in self.tables().items():
-            rows.createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=dict(parameters or {}))
-
-    def unfinished(self, months: Collection[Month]) -> list[Month]:
-        """Those of ``months`` that were never loaded, or whose load did not run to its end."""
-        return sorted(set(months) - self.fact.finished_months())
-
-    def load(self, curated: DataFrame, months: Collection[Month]) -> None:
-        """Replace ``months`` of the fact with the given curated trips, and add their dimension keys.
-
-        The dimensions go first, so no fact row is ever without its keys, and a month that the fact
-        lists as finished is finished in all five tables.
-        """
-        trips = curated.where(in_months(months))
-        self.add_dimension_keys(trips, months)
-        self.fact.replace(star.fact_trip(trips), months)
-
-    def add_dimension_keys(self, trips: DataFrame, months: Collection[Month]) -> None:
-        """Append the keys that the dimensions lack. ``months`` must cover all pickups of ``trips``."""
-        concurrently(self.spark, [partial(self._add_dates, trips, months), partial(self._add_codes, trips)])
-
-    def _add_dates(self, trips: DataFrame, months: Collection[Month]) -> None:
-        new = unseen(star.DATE.build(trips), self.dates.read(months), star.DATE.keys)
-        self.dates.append(with_pickup_month(new, "pickup_datetime").hint("rebalance", *PICKUP_MONTH))
-
-    def _add_codes(self, trips: DataFrame) -> None:
-        """One pass over the trips finds the combinations in use, which serve all three dimensions."""
-        columns = [source for dimension in star.CODE_DIMENSIONS for source in dimension.keys.values()]
-        combinations = store(trips.select(*columns).distinct()).rows
-
-        def add(dimension: star.Dimension) -> None:
-            new = unseen(dimension.build(combinations), self.dimension(dimension), dimension.keys)
-            if not new.isEmpty():
-                new.write.parquet(f"{self.root}/{dimension.name}", "append")
-
-        concurrently(self.spark, (partial(add, dimension) for dimension in star.CODE_DIMENSIONS))
 
 
 class Lake:
-    """All layers below one root folder, from the files as delivered to the star schema."""
+    """All tables below one root folder. A table has no folder until a job first writes to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         layer = partial(MonthTable, spark, further_columns=True)
@@ -109,3 +20,12 @@ class Lake:
         self.quarantine = layer(f"{root}/quarantine", schema.QUARANTINED, SOURCE_MONTH)
         self.curated = layer(f"{root}/curated", schema.CURATED, PICKUP_MONTH)
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
+
+        self.distinct_trips = MonthTable(spark, f"{root}/distinct_trips", schema.DISTINCT_TRIPS)
+        self.current_rides = MonthTable(spark, f"{root}/current_rides", schema.CURRENT_RIDES)
+        self.late_trips = MonthTable(spark, f"{root}/late_trips", schema.LATE_TRIPS)
+        self.daily_summary = MonthTable(spark, f"{root}/daily_summary", schema.DAILY_SUMMARY)
+
+    def appended_tables(self) -> list[MonthTable]:
+        """The tables to which every run adds files, and which therefore need compacting now and then."""
+        return [self.warehouse.dates, self.distinct_trips, self.late_trips]

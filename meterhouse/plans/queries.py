@@ -1,33 +1,41 @@
 """The batch jobs from end to end: each runs on a data folder and returns what it stored.
 
-They start from empty layers in scratch space, which makes them a dry run of a delivery. To keep
-the layers, call :mod:`meterhouse.plans.stages` and :mod:`meterhouse.plans.corrections` with a lake
-of your own.
+They start from an empty lake in scratch space, which makes them a dry run of a delivery. To keep
+the layers, use the command line, or call :mod:`~meterhouse.plans.stages` and
+:mod:`~meterhouse.plans.corrections` with a lake of your own.
 """
 
+from collections.abc import Collection
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.numbers import revenue, trip_count
+from meterhouse.functions.numbers import money_sum, revenue, trip_count
 from meterhouse.months import Month, in_months, months_of
 from meterhouse.operators import cleaning, revisions, star
 from meterhouse.operators.joins import join_null_safe
-from meterhouse.plans import corrections, stages
-from meterhouse.plans.lake import Lake, Warehouse
+from meterhouse.plans import corrections, reconciliation, stages
+from meterhouse.plans.lake import Lake
+from meterhouse.plans.warehouse import Warehouse
+from meterhouse.reports.scorecard import VENDOR_SCORECARD
 from meterhouse.schema import FACT_TRIP, PICKUP_MONTH, ROUTE, SOURCE_MONTH
-from meterhouse.sources.database import Database, configured_database, trial_database
+from meterhouse.sources.database import Database, configured_database
 from meterhouse.sources.deliveries import read_legacy_trips, read_reissues, read_trips
 from meterhouse.sources.layouts import union_all
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import new_folder, store
+from meterhouse.sources.trial_database import trial_database
 
 FIRST_TWO_MONTHS = (Month(2024, 1), Month(2024, 2))
 
 
 def ingest_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw layer after it was offered the first deliveries, and then the newest reissues."""
+    """Fill the raw layer, in which the first file of a month wins and nothing is altered.
+
+    The first deliveries are offered, and then the newest reissues, of which only new months land.
+    Returns every stored record.
+    """
     lake = _empty_lake(spark)
     stages.ingest(read_trips(spark, data_dir), lake)
     reissued, months = corrections.newest_files(read_reissues(spark, data_dir))
@@ -36,21 +44,31 @@ def ingest_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed layer of all months."""
+    """Store the records that describe a real ride and came in the right file.
+
+    Returns the processed layer: the raw columns of every kept trip, and ``trip_duration_minutes``.
+    """
     lake, trips = _empty_lake(spark), read_trips(spark, data_dir)
     stages.clean(trips, lake, months_of(trips))
     return lake.processed.read()
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine after cleaning all months: every dropped row, with its reasons."""
+    """Clean all months without throwing anything away, so that rejects can be taken up with the vendor.
+
+    Returns the quarantine: every dropped record as it came, with its ``reasons``.
+    """
     lake, trips = _empty_lake(spark), read_trips(spark, data_dir)
     stages.clean_with_quarantine(trips, lake, months_of(trips))
     return lake.quarantine.read()
 
 
 def transform_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated layer of all months, built from the stored processed layer."""
+    """Derive, once and for all, the columns that analysts group and filter by.
+
+    Returns the curated layer, built from the stored processed one: every kept trip with its date
+    parts, ``revenue_per_mile`` and ``avg_speed_mph``.
+    """
     lake, trips = _empty_lake(spark), read_trips(spark, data_dir)
     months = months_of(trips)
     stages.clean(trips, lake, months)
@@ -59,19 +77,28 @@ def transform_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after storing the star schema of all months."""
+    """Store all months as ``fact_trip`` with its date, payment, vendor and location dimensions.
+
+    Returns the stored fact table, which has one row per kept trip.
+    """
     return _loaded_warehouse(spark, data_dir).fact.read()
 
 
-def run_listed_months(spark: SparkSession, data_dir: str, months: tuple[Month, ...] = FIRST_TWO_MONTHS) -> DataFrame:
-    """The fact table after only the listed months went through clean, transform and star schema."""
+def run_listed_months(spark: SparkSession, data_dir: str, months: Collection[Month] = FIRST_TWO_MONTHS) -> DataFrame:
+    """Do the regular monthly run: clean, transform and load some months, and read no others.
+
+    Returns the stored fact table.
+    """
     lake = _empty_lake(spark)
     stages.run_months(read_trips(spark, data_dir), lake, months)
     return lake.warehouse.fact.read()
 
 
 def rerun_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each warehouse table before and after the latest month is run a second time."""
+    """Show that a repeated run is harmless, by loading all months and then the latest one again.
+
+    Returns the size of each warehouse table before and after the repeat.
+    """
     lake, trips = _empty_lake(spark), read_trips(spark, data_dir)
     months = months_of(trips)
     stages.run_months(trips, lake, months)
@@ -80,29 +107,45 @@ def rerun_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(_table_sizes(lake.warehouse, "rows_after"), "table_name")
 
 
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all months through every layer, and check that no trip, cent or key went missing.
+
+    Returns one row per month with the size of each layer, and whether they are ``balanced``.
+    """
+    lake = _empty_lake(spark)
+    months = stages.ingest(read_trips(spark, data_dir), lake)
+    stages.run_months(lake.raw.read(), lake, months)
+    return reconciliation.reconcile(lake)
+
+
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per table, and the fact's revenue, in a database to which the warehouse went twice."""
+    """Copy the star schema to a SQL database for BI tools, twice, to show that a load replaces.
+
+    The database is the one in the session's settings, or else one in memory. Returns the rows that
+    it counts in each of the five tables, and the revenue in its fact table.
+    """
     with _database(spark) as database:
         warehouse = _loaded_warehouse(spark, data_dir)
         stages.publish(warehouse, database)
         counts = stages.publish(warehouse, database)
-        sizes = F.array(
-            *(F.struct(F.lit(name).alias("table_name"), F.lit(n).cast("long").alias("n_rows")) for name, n in counts.items())
-        )
-        tables = database.read(spark, star.FACT, FACT_TRIP).agg(revenue()).select(F.inline(sizes), "revenue")
+        sizes = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())).cast("array<long>"))
+        fact_total = database.read(spark, star.FACT, FACT_TRIP).agg(revenue())
+        tables = fact_total.select(F.explode(sizes).alias("table_name", "n_rows"), "revenue")
         return store(tables.withColumn("revenue", F.when(F.col("table_name") == star.FACT, F.col("revenue")))).rows
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals of the published fact table after all months went through all five stages."""
+    """Take all months from the delivered files through every layer into a SQL database.
+
+    The database is the one in the session's settings, or else one in memory. Returns the trips,
+    minutes, routes and revenue of each month in the published fact table.
+    """
     trips = read_trips(spark, data_dir)
     with _database(spark) as database:
         stages.run_all(trips, _empty_lake(spark), database, months_of(trips))
-        routes = (
-            database.read(spark, star.FACT, FACT_TRIP)
-            .groupBy(*PICKUP_MONTH, *ROUTE)
-            .agg(trip_count(), F.sum("trip_duration_minutes").alias("minutes"), F.sum("total_amount").alias("amount"))
-        )
+        minutes, amount = F.sum("trip_duration_minutes").alias("minutes"), money_sum("total_amount").alias("amount")
+        fact = database.read(spark, star.FACT, FACT_TRIP)
+        routes = fact.groupBy(*PICKUP_MONTH, *ROUTE).agg(trip_count(), minutes, amount)
         totals = routes.groupBy(*PICKUP_MONTH).agg(
             F.sum("trip_count").alias("trip_count"),
             F.sum("minutes").alias("total_minutes"),
@@ -113,7 +156,11 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_validated_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw month's verdict, and what the warehouse holds of it once the passing ones are loaded."""
+    """Keep bad files out of the warehouse without letting them hold up the good ones.
+
+    Returns one row per source month: as ``status`` either ``loaded`` or the check that it failed,
+    and its rows in the raw file, the fact and ``dim_date``.
+    """
     warehouse, trips = _empty_lake(spark).warehouse, read_trips(spark, data_dir)
     verdicts, passed = stages.screen_months(trips)
     stages.load_directly(trips, warehouse, passed)
@@ -127,7 +174,10 @@ def load_validated_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_legacy_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals of a loaded warehouse after the missing months of the old layout were added."""
+    """Extend a loaded warehouse into the past with files of the old layout.
+
+    Returns trips, passengers and revenue per stored month, and whether it was ``backfilled``.
+    """
     warehouse, legacy = _loaded_warehouse(spark, data_dir), read_legacy_trips(spark, data_dir)
     added = stages.load_unfinished(legacy, warehouse, months_of(legacy))
     return (
@@ -138,14 +188,20 @@ def backfill_legacy_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after every reissued month was replaced by its newest file."""
+    """Bring a loaded warehouse up to date by swapping each reissued month for its newest file.
+
+    Returns the stored fact table.
+    """
     warehouse = _loaded_warehouse(spark, data_dir)
     corrections.replace_reissued_months(read_reissues(spark, data_dir), warehouse)
     return warehouse.fact.read()
 
 
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored dimension keys after the reissues were merged in twice, with the new ones marked."""
+    """Grow the dimensions by the keys of the reissues, twice, to show that no key is stored again.
+
+    Returns one row per stored key, with its ``dimension`` and whether the reissues ``added`` it.
+    """
     warehouse = _empty_lake(spark).warehouse
     trips, reissues = read_trips(spark, data_dir), read_reissues(spark, data_dir)
     warehouse.add_dimension_keys(cleaning.clean(trips), months_of(trips))
@@ -158,66 +214,54 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_trips_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct kept trip once, after the first deliveries and then the reissues were appended."""
-    table = corrections.distinct_trips_table(spark, new_folder(spark, "distinct-trips"))
+    """Collect every trip that any version of any file has held, without ever rewriting a row.
+
+    Returns the core columns of each distinct kept trip, and the ``first_revision`` that had it.
+    """
+    table = _empty_lake(spark).distinct_trips
     for delivery in _deliveries(spark, data_dir):
         corrections.append_new_trips(delivery, table)
     return table.read()
 
 
 def upsert_corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ride with its newest amounts, after the reissues were merged into the first deliveries."""
-    table = corrections.current_rides_table(spark, new_folder(spark, "current-rides"))
+    """Apply corrections ride by ride, for users who must not lose rides that a reissue leaves out.
+
+    Returns one row per ride, with the amounts and the ``revision`` of its newest version.
+    """
+    table = _empty_lake(spark).current_rides
     for delivery in _deliveries(spark, data_dir):
         corrections.upsert_trips(delivery, table)
     return table.read()
 
 
 def recover_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound trips that cleaning would lose because they came only in a later month's file."""
-    table = corrections.late_trips_table(spark, new_folder(spark, "late-trips"))
+    """Save the real rides that cleaning loses only because they came in a later month's file.
+
+    Returns the core columns of each such trip that was not also on time, and its ``months_late``.
+    """
+    table = _empty_lake(spark).late_trips
     corrections.recover_late_trips(read_trips(spark, data_dir), table)
     return table.read()
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary by day and pickup zone after its reissued months were refreshed."""
-    table, trips = corrections.daily_summary_table(spark, new_folder(spark, "summary")), read_trips(spark, data_dir)
+    """Store a small summary for dashboards, and recompute only its reissued months.
+
+    Returns trips and revenue per pickup date and zone.
+    """
+    table, trips = _empty_lake(spark).daily_summary, read_trips(spark, data_dir)
     corrections.refresh_daily_summary(trips, table, months_of(trips))
     reissued, months = corrections.newest_files(read_reissues(spark, data_dir))
     corrections.refresh_daily_summary(reissued, table, months)
     return table.read()
 
 
-VENDOR_SCORECARD = """
-    WITH route_use AS (
-        SELECT pickup_year, pickup_month, VendorID, payment_type, PULocationID, DOLocationID,
-               count(*) AS trips, sum(total_amount) AS amount
-        FROM fact_trip
-        GROUP BY ALL
-    ),
-    calendar AS (
-        SELECT year(pickup_datetime) AS pickup_year, pickup_month,
-               count(DISTINCT day(pickup_datetime)) AS service_days
-        FROM dim_date
-        GROUP BY ALL
-    )
-    SELECT pickup_year, pickup_month, v.vendor_name, p.payment_type,
-           sum(trips) AS trip_count,
-           sum(trips) / max(service_days) AS trips_per_day,
-           sum(if(l.pickup_location_id = l.dropoff_location_id, trips, 0)) AS same_zone_trips,
-           round(round(sum(amount), 6), 2) AS revenue
-    FROM route_use r
-    JOIN dim_vendor v ON r.VendorID <=> v.vendor_id
-    JOIN dim_payment p ON r.payment_type <=> p.payment_type
-    JOIN dim_location l ON r.PULocationID <=> l.pickup_location_id AND r.DOLocationID <=> l.dropoff_location_id
-    JOIN calendar USING (pickup_year, pickup_month)
-    GROUP BY ALL
-"""
-
-
 def adhoc_warehouse_sql(spark: SparkSession, data_dir: str, statement: str = VENDOR_SCORECARD) -> DataFrame:
-    """Any Spark SQL over the stored star schema; by default a scorecard that uses all five tables."""
+    """Answer a question of one's own in Spark SQL, with the five stored tables as views.
+
+    By default it returns a monthly scorecard of vendors and payment types that uses all five.
+    """
     return _loaded_warehouse(spark, data_dir).sql(statement)
 
 

@@ -11,9 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.errors import MissingMonthsError
 from meterhouse.months import Month, describe, in_months, months_of
 from meterhouse.operators import cleaning, features, quality, star
-from meterhouse.plans.lake import Lake, Warehouse
+from meterhouse.plans.lake import Lake
+from meterhouse.plans.warehouse import Warehouse
 from meterhouse.session import concurrently
 from meterhouse.sources.database import Database
 from meterhouse.sources.month_table import MonthTable
@@ -78,8 +80,11 @@ def build_star(lake: Lake, months: Collection[Month]) -> None:
 def publish(warehouse: Warehouse, database: Database) -> dict[str, int]:
     """Replace the five tables of a SQL database with all stored months, dimensions first.
 
-    Returns the row count of each table, as confirmed by the database.
+    Returns the row count of each table, as confirmed by the database. Nothing is published while a
+    month is half-written, since analysts would take its figures for final.
     """
+    if half_written := warehouse.fact.half_written_months():
+        raise MissingMonthsError(f"Finish loading {describe(half_written)} before publishing {warehouse.root}")
     counts = {}
     for name, rows in warehouse.tables().items():
         counts[name] = database.replace(name, rows if name == star.FACT else rows.distinct())
@@ -103,7 +108,8 @@ def run_all(offered: DataFrame, lake: Lake, database: Database, months: Collecti
 
 def load_directly(raw: DataFrame, warehouse: Warehouse, months: Collection[Month] | None = None) -> None:
     """Load raw months, by default all of them, without storing the layers in between."""
-    warehouse.load(features.curate(raw), months_of(raw) if months is None else months)
+    months = months_of(raw) if months is None else months
+    warehouse.load(features.curate(raw), months)
 
 
 def load_unfinished(raw: DataFrame, warehouse: Warehouse, months: Collection[Month]) -> list[Month]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import HOUR, period_start
 from meterhouse.functions.logic import present
-from meterhouse.functions.numbers import is_finite, to_cents, trip_count
+from meterhouse.functions.numbers import is_finite, money_sum, to_cents, trip_count
 from meterhouse.schema import PICKUP
 from meterhouse.sources.scratch import store
 
@@ -66,7 +66,7 @@ def zone_rolling_revenue(trips: DataFrame) -> DataFrame:
     daily = store(
         trips.where(present("PULocationID"))
         .groupBy("PULocationID", F.unix_date(F.to_date(PICKUP)).alias("busy_day"))
-        .agg(trip_count(), F.sum(amount).alias("amount")),
+        .agg(trip_count(), money_sum(amount).alias("amount")),
         first_day=F.min("busy_day"),
         last_day=F.max("busy_day"),
     )

@@ -10,25 +10,14 @@ from pyspark.sql import functions as F
 from meterhouse.functions import clock
 from meterhouse.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE
 from meterhouse.functions.logic import present
-from meterhouse.operators.features import with_pickup_month
+from meterhouse.operators.features import trip_ends, with_pickup_month
 from meterhouse.operators.sequences import running_extremes, total_before
-from meterhouse.schema import DROPOFF, PICKUP, PICKUP_MONTH, ROUTE
+from meterhouse.schema import PICKUP, PICKUP_MONTH, ROUTE
 
 # A slice this many reaches long copies a sixth of its pickups into the slices beside it.
 _REACHES_PER_SLICE = 12
 
 
-def trip_ends(trips: DataFrame) -> DataFrame:
-    """Two rows per trip, its pickup and its dropoff, as ``location_id``, ``time`` and ``is_pickup``."""
-
-    def end(zone: str, time: str) -> Column:
-        return F.struct(
-            F.col(zone).alias("location_id"), F.col(time).alias("time"), F.lit(time == PICKUP).alias("is_pickup")
-        )
-
-    return trips.select(F.inline(F.array(end("PULocationID", PICKUP), end("DOLocationID", DROPOFF))))
-
-
 def _zone_traffic(trips: DataFrame, period: Column) -> DataFrame:
     """``departures`` and ``arrivals`` per known zone and period of ``time``."""
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import month_number
-from meterhouse.functions.numbers import is_finite, revenue, share_of_trips, to_cents, trip_count
+from meterhouse.functions.numbers import is_finite, money_sum, revenue, share_of_trips, to_cents, trip_count
 from meterhouse.operators.ranks import nearest_rank, values_at
 from meterhouse.schema import PICKUP_MONTH, ROUTE
 from meterhouse.sources.scratch import store
@@ -45,7 +45,7 @@ def peak_hours(fact: DataFrame, top: int = 5) -> DataFrame:
 
 def avg_fare_by_weekday(fact: DataFrame) -> DataFrame:
     """The mean fare on each day of the week, from Sunday."""
-    avg_fare = to_cents(F.avg("fare_amount"), reliable_places=10).alias("avg_fare")
+    avg_fare = to_cents(money_sum("fare_amount") / F.count("fare_amount"), reliable_places=10).alias("avg_fare")
     return fact.groupBy("pickup_weekday").agg(avg_fare).orderBy("pickup_weekday")
 
 
@@ -72,7 +72,7 @@ def revenue_cube(fact: DataFrame) -> DataFrame:
     flags = {"month_start": "all_months", "VendorID": "all_vendors", "payment_type": "all_payments"}
     routes = (
         fact.groupBy(*PICKUP_MONTH, "VendorID", "payment_type", *ROUTE)
-        .agg(trip_count(), F.sum("total_amount").alias("amount"))
+        .agg(trip_count(), money_sum("total_amount").alias("amount"))
         .withColumn("month_start", F.make_date(*PICKUP_MONTH, F.lit(1)))
     )
     return routes.cube(*flags).agg(

@@ -9,116 +9,194 @@ from meterhouse.sources.deliveries import read_zones
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per month of the year."""
+    """Show the seasons in revenue.
+
+    Returns one row per month of the year, from January; the same month of all years shares a row.
+    """
     return marts.revenue_by_month(curated_trips(spark, data_dir))
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per month of the year."""
+    """Show the seasons in demand, and at a glance whether a month is missing.
+
+    Returns one row per month of the year, from January; the same month of all years shares a row.
+    """
     return marts.trips_by_month(curated_trips(spark, data_dir))
 
 
 def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per vendor name."""
+    """Compare the market shares of the meter providers.
+
+    Returns one row per ``vendor_name``, the largest first. Trips without a vendor code are left out.
+    """
     trips = curated_trips(spark, data_dir)
     return marts.trips_by_vendor(star.fact_trip(trips), star.VENDOR.build(trips))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five busiest hours of the day."""
+    """Name the rush hours.
+
+    Returns the five hours of the day with the most trips, the busiest first.
+    """
     return marts.peak_hours(curated_trips(spark, data_dir))
 
 
 def avg_fare_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean fare on each day of the week."""
+    """Compare what a ride costs on different days of the week.
+
+    Returns the mean fare to the cent for each weekday, from 1 for Sunday.
+    """
     return marts.avg_fare_by_weekday(curated_trips(spark, data_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per calendar month, with its growth and its sum for the year so far."""
+    """Follow the growth of the business.
+
+    Returns one row per calendar month: its revenue, that as a multiple of the month before and of the
+    same month a year ago, and the sum for the year so far.
+    """
     return marts.monthly_revenue_trend(curated_trips(spark, data_dir))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, routes and revenue by month, vendor and payment type, with subtotals."""
+    """Precompute every slice that a dashboard can ask for.
+
+    Returns trips, distinct routes and revenue for each combination of month, vendor and payment type,
+    and for every subtotal of them.
+    """
     return marts.revenue_cube(curated_trips(spark, data_dir))
 
 
 def payment_and_tip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment types and tipping, month by month."""
+    """Track the shift between card and cash, and what it means for tips.
+
+    Returns one row per pickup month and payment type, with its share of the trips, the share of them
+    that were tipped, and tips as a fraction of fares.
+    """
     return marts.payment_and_tip_mix(curated_trips(spark, data_dir))
 
 
 def fares_by_distance_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fares for each tenth of the trips by distance."""
+    """Show how much better short trips pay per mile than long ones.
+
+    Returns one row per tenth of the trips by distance, with exact borders.
+    """
     return marts.fares_by_distance_decile(curated_trips(spark, data_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, fare and duration for each hour of the week."""
+    """Draw the weekly pattern by which shifts are planned.
+
+    Returns all 168 hours of the week, with their trips in total and per day, mean fare and mean
+    minutes.
+    """
     return demand.weekday_hour_demand(curated_trips(spark, data_dir))
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred zone hours that most exceeded their usual demand."""
+    """Surface events, such as a concert letting out, by the demand that they cause.
+
+    Returns the hundred zone hours that most exceeded the zone's ``expected`` pickups, ranked.
+    """
     return demand.demand_spikes(curated_trips(spark, data_dir))
 
 
 def zone_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and seven-day trips and revenue of each pickup zone."""
+    """Give each pickup zone an unbroken daily series, with the weekly rhythm smoothed out.
+
+    Returns one row per zone and date, quiet dates included, with daily and seven-day trips and revenue.
+    """
     return demand.zone_rolling_revenue(curated_trips(spark, data_dir))
 
 
 def top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten busiest routes."""
+    """Name the routes that matter most in each month.
+
+    Returns ten ranked routes per pickup month, with their trips, share of the month and revenue.
+    """
     return routes.top_routes_by_month(curated_trips(spark, data_dir))
 
 
 def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue from district to district."""
+    """Condense all routes into a matrix of origins and destinations.
+
+    Returns trips and revenue per pair of districts, and the pair's share of its origin's trips.
+    """
     return routes.district_flows(curated_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usual and slow travel times of each route."""
+    """Tell riders how long a route usually takes, and how long on a bad day.
+
+    Returns one row per route, with the exact median and 90th percentile of its minutes and its median
+    miles.
+    """
     return routes.route_travel_times(curated_trips(spark, data_dir))
 
 
 def zone_speed_and_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median speed and fare per mile by pickup zone and hour."""
+    """Map congestion, and what it does to the fare per mile.
+
+    Returns one row per pickup zone and hour of the day, with exact medians and a ``speed_index``.
+    """
     return routes.zone_speed_and_yield(curated_trips(spark, data_dir))
 
 
 def zone_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cabs gained or lost by each zone, hour by hour."""
+    """Show which zones drain of cabs over the day, and which fill up.
+
+    Returns one row per zone and clock hour with traffic: departures, arrivals, and their balance for
+    the hour and since midnight.
+    """
     return fleet.zone_hourly_net_flow(curated_trips(spark, data_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's greatest number of trips under way."""
+    """Size the fleet: no date can be served by fewer cabs than it had trips at once.
+
+    Returns one row per date, with that number and the instant when it was first reached.
+    """
     return fleet.peak_concurrent_trips(curated_trips(spark, data_dir))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that began within five minutes of another on the same route."""
+    """Gauge the market for pooled rides.
+
+    Returns one row per pickup month and zone, counting the trips that began within five minutes of
+    another on the same route, and their partners.
+    """
     return fleet.shareable_trips(curated_trips(spark, data_dir))
 
 
 def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time from a dropoff to the next pickup in its zone."""
+    """Tell cabbies where it pays to wait after a dropoff.
+
+    Returns one row per dropoff zone and hour of the day, with the mean and longest time to the next
+    pickup.
+    """
     return fleet.wait_for_next_pickup(curated_trips(spark, data_dir))
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated monthly quantiles of fare, distance and duration."""
+    """Get a month's typical and extreme trips in a single pass.
+
+    Returns one row per pickup month and ``measure``, with the estimated ``p50``, ``p90`` and ``p99``.
+    """
     return estimates.trip_quantiles(curated_trips(spark, data_dir))
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated monthly growth of the date and location dimensions."""
+    """Plan storage for ``dim_date`` and ``dim_location`` without building them.
+
+    Returns one row per pickup month, with its estimated distinct pickup times and routes, and the
+    routes of all months so far.
+    """
     return estimates.dimension_sizes(curated_trips(spark, data_dir))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that carry a thousandth of all trips or more."""
+    """Find the few routes that carry much of the traffic.
+
+    Returns each route with a thousandth of all trips or more, and its trips as ``est_trips``.
+    """
     return estimates.heavy_routes(curated_trips(spark, data_dir))

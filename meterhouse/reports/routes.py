@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
-from meterhouse.functions.numbers import is_finite, revenue, share_of_trips, trip_count
+from meterhouse.functions.numbers import is_finite, money_sum, revenue, share_of_trips, trip_count
 from meterhouse.operators.features import fare_per_mile, speed_mph
 from meterhouse.operators.joins import with_district
 from meterhouse.operators.ranks import quantiles
@@ -31,7 +31,7 @@ def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Districts are looked up per route and not per trip, so a busy zone cannot skew the joins.
     """
     districts = ("pickup_district", "dropoff_district")
-    routes = trips.groupBy(*ROUTE).agg(trip_count(), F.sum("total_amount").alias("amount"))
+    routes = trips.groupBy(*ROUTE).agg(trip_count(), money_sum("total_amount").alias("amount"))
     for zone, district in zip(ROUTE, districts):
         routes = with_district(routes, zones, zone, district)
     flows = routes.groupBy(*districts).agg(F.sum("trip_count").alias("trip_count"), revenue("amount"))

@@ -60,6 +60,7 @@ CORE = layout(
 )
 CORE_COLUMNS = tuple(CORE.names)
 
+# The layers, from the files as delivered to the trips with their features.
 RAW = layout(
     *CORE,
     surcharge_amount=DOUBLE,
@@ -83,6 +84,7 @@ CURATED = layout(
     avg_speed_mph=DOUBLE,
 )
 
+# The star schema.
 DIM_DATE = layout(pickup_datetime=WALL_CLOCK, pickup_month=INT, pickup_hour=INT, pickup_weekday=INT)
 DIM_PAYMENT = layout(payment_type=INT)
 DIM_VENDOR = layout(vendor_id=INT, vendor_name=TEXT)
@@ -104,6 +106,27 @@ FACT_TRIP = layout(
     pickup_year=INT,
 )
 
+# Tables that corrections are merged into.
+DISTINCT_TRIPS = layout(*CORE, first_revision=INT)
+LATE_TRIPS = layout(*CORE, months_late=INT)
+CURRENT_RIDES = layout(*(CORE[name] for name in (*RIDE, "fare_amount", "tip_amount", "total_amount")), revision=INT)
+DAILY_SUMMARY = layout(pickup_date=DATE, PULocationID=LONG, trip_count=LONG, revenue=DOUBLE)
+
+# Summaries that streams keep current.
+MONTH_STATUS = layout(
+    src_year=INT,
+    src_month=INT,
+    n_rows=LONG,
+    n_null_pickup=LONG,
+    n_negative_fare=LONG,
+    first_pickup=WALL_CLOCK,
+    status=TEXT,
+)
+DAILY_TOTALS = layout(pickup_date=DATE, revision=INT, trip_count=LONG, revenue=DOUBLE)
+BUSY_SPELLS = layout(PULocationID=LONG, first_pickup=WALL_CLOCK, last_pickup=WALL_CLOCK, trip_count=LONG)
+DEMAND_UPDATES = layout(period_start=WALL_CLOCK, district=TEXT, trip_count=LONG, revenue=DOUBLE, batch_id=LONG)
+
+# What the publisher delivers beside the trips.
 FILE_REGISTER = layout(
     file_path=TEXT,
     src_year=INT,

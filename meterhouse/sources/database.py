@@ -1,20 +1,17 @@
 """SQL databases, reached over JDBC."""
 
 import logging
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.errors import LoadError, SettingError
 from meterhouse.functions.logic import any_of
 from meterhouse.functions.numbers import is_finite
 from meterhouse.schema import DOUBLE
-from meterhouse.session import is_local
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +20,10 @@ NON_FINITE_COLUMN = "non_finite_values"
 
 # Databases whose floating-point columns refuse NaN and infinity.
 _FINITE_ONLY = ("jdbc:derby:", "jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlserver:", "jdbc:db2:")
-_DERBY_DATABASE_DROPPED = "08006"
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_INSERT = 10_000
 
 
-class LoadError(RuntimeError):
-    """A database table does not hold the rows that were sent to it."""
-
-
 @dataclass(frozen=True)
 class Database:
     """Where to publish, and how.
@@ -46,6 +38,10 @@ class Database:
     connections: int = 8
     namespace: str | None = None
 
+    def __post_init__(self) -> None:
+        if "numpartitions" in map(str.lower, self.options):
+            raise SettingError("Limit the parallelism with connections, not with the option numPartitions")
+
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of a table, and return how many they are.
 
@@ -53,10 +49,10 @@ class Database:
         insert them twice. The table is therefore counted, and loaded anew if the count is off.
         """
         encoded = _set_non_finite_aside(rows) if self.url.startswith(_FINITE_ONLY) else rows
-        sent = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            self._overwrite(table, encoded)
-            arrived = self.count(rows.sparkSession, table)
+            written = Observation()
+            self._overwrite(table, encoded.coalesce(self.connections).observe(written, F.count("*").alias("n_rows")))
+            sent, arrived = written.get["n_rows"], self.count(rows.sparkSession, table)
             if arrived == sent:
                 return sent
             log.warning("%s holds %d rows, but %d were sent", table, arrived, sent)
@@ -80,8 +76,9 @@ class Database:
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
     def _overwrite(self, table: str, rows: DataFrame) -> None:
-        options = {"batchsize": _ROWS_PER_INSERT, "numPartitions": self.connections, **self.options}
-        rows.write.format("jdbc").options(**options).save(mode="overwrite", url=self.url, dbtable=self._qualified(table))
+        options = {"batchsize": _ROWS_PER_INSERT, **self.options}
+        writer = rows.write.format("jdbc").options(url=self.url, **options)
+        writer.save(mode="overwrite", dbtable=self._qualified(table))
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": _ROWS_PER_INSERT, "preferTimestampNTZ": True, **self.options}
@@ -105,28 +102,6 @@ def configured_database(spark: SparkSession) -> Database | None:
     return Database(url, settings, connections, namespace)
 
 
-@contextmanager
-def trial_database(spark: SparkSession) -> Iterator[Database]:
-    """A fresh in-memory Derby database that lasts as long as the ``with`` block.
-
-    Derby ships with Spark and needs no server, but only tasks of the same process can see it.
-    """
-    if not is_local(spark):
-        raise RuntimeError(f"Executors cannot reach an in-memory database; set {SETTING_PREFIX}url")
-    address = f"jdbc:derby:memory:meterhouse_{uuid.uuid4().hex}"
-    connect = spark._jvm.java.sql.DriverManager.getConnection
-    connect(f"{address};create=true").close()
-    try:
-        yield Database(address)
-    finally:
-        try:
-            connect(f"{address};drop=true")
-        except Py4JJavaError as outcome:
-            # Derby reports even a successful drop as an exception.
-            if outcome.java_exception.getSQLState() != _DERBY_DATABASE_DROPPED:
-                raise
-
-
 def _doubles(rows: DataFrame) -> StructType:
     return StructType([f for f in rows.schema if f.dataType == DOUBLE])
 

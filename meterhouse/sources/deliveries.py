@@ -5,9 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import schema
+from meterhouse.errors import LayoutError
 from meterhouse.months import Month, filed_under
 from meterhouse.sources.archive import month_folders, read_archive
-from meterhouse.sources.layouts import LayoutError, conform
+from meterhouse.sources.layouts import conform
 
 
 def read_delivery(spark: SparkSession, path: str, months: Collection[Month]) -> DataFrame:

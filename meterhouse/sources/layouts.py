@@ -7,13 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from meterhouse.errors import LayoutError
 from meterhouse.schema import RAW, REQUIRED_COLUMNS
 
 
-class LayoutError(ValueError):
-    """A file's columns cannot be mapped to the raw layout."""
-
-
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

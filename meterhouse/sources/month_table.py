@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.months import Month, describe, in_months
+from meterhouse.errors import MissingMonthsError, MixedWritersError
+from meterhouse.months import Month, describe, in_months, months_of
 from meterhouse.schema import PICKUP_MONTH
 from meterhouse.session import concurrently
 from meterhouse.sources import files
 from meterhouse.sources.layouts import named, no_rows
 
 BATCH_ID = "batch_id"
+
+# Marker files. Parquet readers skip names that begin with an underscore.
 _FINISHED = "_FINISHED"
 _REPLACING = "_REPLACING"
 _STREAMED = "_STREAMED"
 
-
-class MissingMonthsError(LookupError):
-    """A job needs months that the layer before it has not finished."""
+_SMALL_FILE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,26 @@ class MonthTable:
         """The months whose last replacement ran to its end."""
         return self._months_with(f"/{_FINISHED}") - self._months_with(f"/{_REPLACING}")
 
+    def half_written_months(self) -> set[Month]:
+        """The months that a batch job began and did not finish. A stream's months are never among them."""
+        return set() if self._is_streamed() else self.months() - self.finished_months()
+
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """All rows, or those of some months. The files of other months are not even listed."""
         stored = self.months() if months is None else self.months() & set(months)
         if not stored:
             return no_rows(self.spark, self.schema)
-        paths = [self.root] if months is None else [self.folder(month) for month in sorted(stored)]
         reader = self.spark.read.option("basePath", self.root)
+        reader = reader.option("mergeSchema", True) if self.further_columns else reader.schema(self.schema)
+        if months is None:
+            rows = reader.parquet(self.root)
+        elif self._is_streamed():
+            # Only a read from the root consults the stream's log, which hides files it never committed.
+            rows = reader.parquet(self.root).where(in_months(stored, self.partition))
+        else:
+            rows = reader.parquet(*map(self.folder, sorted(stored)))
         if not self.further_columns:
-            return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
-        rows = reader.parquet(*paths, mergeSchema=True)
+            return rows.select(*self.schema.names)
         position = {name: index for index, name in enumerate(self.schema.names)}
         return rows.select(*map(named, sorted(rows.columns, key=lambda name: position.get(name, len(position)))))
 
@@ -77,31 +88,59 @@ class MonthTable:
         return self.read(months)
 
     def replace(self, rows: DataFrame, months: Collection[Month]) -> None:
-        """Make ``rows`` the whole content of ``months`` in one job, and leave other months alone.
+        """Make ``rows`` the whole content of ``months``, which then count as finished."""
+        self.overwrite(rows, months)
+        self.mark_finished(months)
+
+    def overwrite(self, rows: DataFrame, months: Collection[Month]) -> None:
+        """Write ``months`` anew in one job and leave other months alone. They are not finished yet.
 
         Spark swaps the folders only after every task has succeeded. It skips a month for which
         there are no rows, so such a month is overwritten with an empty file afterwards.
         """
         self._refuse_streamed()
         months = set(months)
+        if not months:
+            return
         self._mark(months & self.months(), _REPLACING)
         self._overwrite_partitions(rows.where(in_months(months, self.partition)), *self.partition)
+        # The marker went away with every folder that was swapped.
         swapped = self.months() - self._months_with(f"/{_REPLACING}")
         for month in months - swapped:
             no_rows(self.spark, rows.drop(*self.partition).schema).write.parquet(self.folder(month), "overwrite")
-        self._mark(months, _FINISHED)
+
+    def mark_finished(self, months: Collection[Month]) -> None:
+        """Record that everything which belongs to ``months`` has been written."""
+        self._mark(set(months), _FINISHED)
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the months of ``rows``. Stored files stay as they are."""
         self._refuse_streamed()
         rows.write.partitionBy(*self.partition).parquet(self.root, "append")
 
+    def compact(self) -> list[Month]:
+        """Rewrite the months that appends have left in many small files, and return them.
+
+        The rows stay the same. No other job may write to the table meanwhile.
+        """
+        if not self.months():
+            return []
+        listing = self.spark.read.load(self.root, format="binaryFile", pathGlobFilter="*.parquet")
+        is_splintered = (F.count("*") > 1) & (F.avg("length") < _SMALL_FILE_BYTES)
+        verdicts = listing.groupBy(*self.partition).agg(is_splintered.alias("is_splintered"))
+        months = months_of(verdicts.where("is_splintered"), self.partition)
+        if months:
+            finished = self.finished_months().intersection(months)
+            rows = self.spark.read.option("basePath", self.root).parquet(*map(self.folder, months), mergeSchema=True)
+            self.overwrite(rows.hint("rebalance", *self.partition), months)
+            self.mark_finished(finished)
+        return months
+
     def reserve_for_stream(self) -> None:
         """Declare that a stream feeds this table, which then no batch job may write."""
-        marker = f"{self.root}/{_STREAMED}"
-        if self.months() and not files.exists(self.spark, marker):
-            raise RuntimeError(f"{self.root} is fed by batch jobs; give the stream a table of its own")
-        files.touch(self.spark, marker)
+        if self.months() and not self._is_streamed():
+            raise MixedWritersError(f"{self.root} is fed by batch jobs; give the stream a table of its own")
+        files.touch(self.spark, f"{self.root}/{_STREAMED}")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch in subfolders of its own, which a replay overwrites."""
@@ -111,10 +150,13 @@ class MonthTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*columns).parquet(self.root, "overwrite")
 
+    def _is_streamed(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/{_STREAMED}")
+
     def _refuse_streamed(self) -> None:
         """Files put beside a stream's output would be invisible, or make the table unreadable."""
-        if files.exists(self.spark, f"{self.root}/{_STREAMED}"):
-            raise RuntimeError(f"{self.root} is fed by a stream; batch jobs may only read it")
+        if self._is_streamed():
+            raise MixedWritersError(f"{self.root} is fed by a stream; batch jobs may only read it")
 
     def _subfolder(self, year: int | str, month: int | str) -> str:
         return f"{self.partition[0]}={year}/{self.partition[1]}={month}"

@@ -11,7 +11,10 @@ _TABLE_OF_LAYOUT = {"current": "trips", "legacy": "legacy_trips"}
 
 
 def read_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old and new monthly files as one raw table; ``layout`` says which kind a row came from."""
+    """Query the whole history at once, although the file layout changed along the way.
+
+    Returns every raw record in the current columns and types, with the ``layout`` that it came in.
+    """
     return union_all(
         conform(spark.read.parquet(table_path(data_dir, table))).select(*RAW.names, F.lit(layout).alias("layout"))
         for layout, table in _TABLE_OF_LAYOUT.items()

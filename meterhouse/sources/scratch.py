@@ -9,11 +9,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.errors import SettingError
 from meterhouse.session import is_local
 from meterhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_TASK = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise SettingError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
     return spark.sparkContext.getCheckpointDir()
 
@@ -39,6 +42,19 @@ class Stored:
     size: int
     metrics: dict[str, Any]
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks these rows keep busy.
+
+        An iteration over a small table spends its time setting up shuffles. Coalesced to this number
+        of partitions, such a table needs none, while a large one stays spread over the cluster.
+        """
+        return self.size // _ROWS_PER_TASK + 1
+
+    def derive(self, rows: DataFrame) -> "Stored":
+        """Pass the size on, as an upper bound, to rows that were selected or computed one to one from these."""
+        return Stored(rows, self.size, {})
+
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write ``rows`` to the shared folder and continue from the copy.

@@ -1,13 +1,16 @@
 """Streams that store trips. None keeps state, and a replayed batch adds nothing twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterhouse.months import months_of
-from meterhouse.operators import cleaning, features, star
-from meterhouse.plans.corrections import append_unseen
-from meterhouse.plans.lake import Warehouse
-from meterhouse.schema import CORE, CORE_COLUMNS, FACT_TRIP, PICKUP, PICKUP_MONTH
+from meterhouse.functions.clock import wall_clock
+from meterhouse.functions.logic import any_of
+from meterhouse.months import Month
+from meterhouse.operators import cleaning, features
+from meterhouse.operators.joins import unseen
+from meterhouse.plans.warehouse import Warehouse
+from meterhouse.schema import CORE_COLUMNS, FACT_TRIP, PICKUP, PICKUP_MONTH
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import cached
 
@@ -20,31 +23,37 @@ def curate(arrivals: DataFrame, curated: MonthTable) -> DataStreamWriter:
 
 
 def feed_warehouse(arrivals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add the keys of arriving trips to the dimensions, and then the trips to the fact."""
+    """Add arriving trips to the fact, and their keys to the dimensions."""
     warehouse.fact.reserve_for_stream()
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as trips:
-            warehouse.add_dimension_keys(trips, months_of(trips, PICKUP_MONTH))
-            warehouse.fact.append_batch(star.fact_trip(trips), batch_id)
+            warehouse.append_batch(trips, batch_id)
 
     return features.curate(arrivals).select(PICKUP, *FACT_TRIP.names).writeStream.foreachBatch(load)
 
 
-def unique_trips_table(spark: SparkSession, root: str) -> MonthTable:
-    """The table that :func:`deduplicate` feeds."""
-    return MonthTable(spark, root, CORE)
-
-
 def deduplicate(arrivals: DataFrame, table: MonthTable) -> DataStreamWriter:
     """Store each kept trip once, however much later it is sent again.
 
     Without a limit on lateness, ``dropDuplicates`` would hold every trip in its state for ever.
-    The table itself is the memory instead, and a batch consults only its own months of it.
+    The table itself is the memory instead. A batch consults only its own months of it, and of
+    each only the stretch from the batch's first pickup to its last.
     """
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as trips:
-            append_unseen(trips.distinct(), table, months_of(features.with_pickup_month(trips), PICKUP_MONTH))
+        spans = _pickup_spans(batch)
+        stored = table.read(spans.keys()).where(any_of(spans.values()))
+        table.append(features.with_pickup_month(unseen(batch, stored, CORE_COLUMNS)))
 
     return cleaning.clean(arrivals).select(*CORE_COLUMNS).writeStream.foreachBatch(append)
+
+
+def _pickup_spans(trips: DataFrame) -> dict[Month, Column]:
+    """For each pickup month, a condition on the pickup time that all of its trips meet."""
+    bounds = (extreme(PICKUP).cast("string") for extreme in (F.min, F.max))
+    months = features.with_pickup_month(trips).groupBy(*PICKUP_MONTH).agg(*bounds)
+    return {
+        Month(year, month): F.col(PICKUP).between(wall_clock(first), wall_clock(last))
+        for year, month, first, last in months.collect()
+    }

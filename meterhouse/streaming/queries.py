@@ -1,81 +1,104 @@
-"""The streams, run on the files of a data folder until none is left. Each returns what it stored."""
+"""The streams, run on the files of a data folder until none is left. Each returns what it stored.
+
+They write to scratch space. For tables that last, use ``meterhouse stream``, or start the jobs of
+:mod:`~meterhouse.streaming.layers` and :mod:`~meterhouse.streaming.summaries` yourself. No result
+depends on the order of the files or on how they are cut into batches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.operators import star
 from meterhouse.operators.joins import join_null_safe
-from meterhouse.plans.lake import Lake, Warehouse
 from meterhouse.schema import CORE_COLUMNS, CURATED, RAW, REISSUED
 from meterhouse.sources.deliveries import read_zones, table_path
-from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import new_folder
-from meterhouse.sources.snapshots import Snapshots
 from meterhouse.streaming import layers, summaries
 from meterhouse.streaming.arrivals import catch_up, read_arrivals
+from meterhouse.streaming.tables import LiveTables
 
 
 def stream_curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core columns and features of the curated layer."""
-    output, checkpoint = _folders(spark)
-    curated = Lake(spark, output).curated
-    catch_up(layers.curate(_arriving_trips(spark, data_dir), curated), checkpoint)
-    return curated.read().select(*CORE_COLUMNS, *(name for name in CURATED.names if name not in RAW.names))
+    """Fill the curated layer file by file, so that analysts need not wait for the month's end.
+
+    Returns one row per kept trip: its core columns, its duration and its features.
+    """
+    tables = _empty_tables(spark)
+    catch_up(layers.curate(_arriving_trips(spark, data_dir), tables.curated), tables.checkpoint("curated"))
+    return tables.curated.read().select(*CORE_COLUMNS, *(name for name in CURATED.names if name not in RAW.names))
 
 
 def stream_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored dimension key with its number of fact rows; the fact has no key into ``dim_date``."""
-    output, checkpoint = _folders(spark)
-    warehouse = Warehouse(spark, output)
-    catch_up(layers.feed_warehouse(_arriving_trips(spark, data_dir), warehouse), checkpoint)
+    """Feed the fact table and the dimensions from arriving files.
+
+    Returns one row per stored dimension key, with the ``fact_rows`` that use it. That count is null
+    for ``dim_date``, to which the fact has no key.
+    """
+    tables = _empty_tables(spark)
+    warehouse = tables.warehouse
+    catch_up(layers.feed_warehouse(_arriving_trips(spark, data_dir), warehouse), tables.checkpoint("warehouse"))
     usage = star.key_usage(warehouse.fact.read())
     return join_null_safe(warehouse.dimension_keys(), usage, usage.drop("fact_rows").columns, "left")
 
 
 def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct kept trip, once."""
-    output, checkpoint = _folders(spark)
-    table = layers.unique_trips_table(spark, output)
-    catch_up(layers.deduplicate(_arriving_trips(spark, data_dir), table), checkpoint)
-    return table.read()
+    """Shield consumers from records that a vendor sends again, even months later.
+
+    Returns the core columns of every distinct kept trip, once.
+    """
+    tables = _empty_tables(spark)
+    job = layers.deduplicate(_arriving_trips(spark, data_dir), tables.unique_trips)
+    catch_up(job, tables.checkpoint("unique_trips"))
+    return tables.unique_trips.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality measures and status of each month."""
-    output, checkpoint = _folders(spark)
-    status = Snapshots(spark, output, summaries.MONTH_STATUS)
-    catch_up(summaries.monitor_quality(_arriving_trips(spark, data_dir), status), checkpoint)
-    return status.read()
+    """Give early warning of a month that is going to fail validation.
+
+    Returns one row per source month: the counts behind the checks, and as ``status`` the first
+    failing check or ``ok``.
+    """
+    tables = _empty_tables(spark)
+    job = summaries.monitor_quality(_arriving_trips(spark, data_dir), tables.month_status)
+    catch_up(job, tables.checkpoint("month_status"))
+    return tables.month_status.read()
 
 
 def stream_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily trips and revenue according to each reissued month's newest revision."""
-    output, checkpoint = _folders(spark)
-    totals = Snapshots(spark, output, summaries.DAILY_TOTALS)
+    """Let daily figures follow the publisher's corrections as they come in.
+
+    Returns one row per pickup date of a reissued month: the newest ``revision``, its trips and revenue.
+    """
+    tables = _empty_tables(spark)
     reissues = read_arrivals(spark, table_path(data_dir, "trip_reissues"), REISSUED)
-    catch_up(summaries.track_reissues(reissues, totals), checkpoint)
-    return totals.read()
+    catch_up(summaries.track_reissues(reissues, tables.daily_totals), tables.checkpoint("daily_totals"))
+    return tables.daily_totals.read()
 
 
 def stream_district_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue per district over sliding hours."""
-    output, checkpoint = _folders(spark)
-    updates, zones = MonthTable(spark, output, summaries.DEMAND_UPDATES), read_zones(spark, data_dir)
-    catch_up(summaries.track_district_demand(_arriving_trips(spark, data_dir), zones, updates), checkpoint)
-    return summaries.current_demand(updates.read())
+    """Show dispatchers where demand is, over hours that begin every 15 minutes.
+
+    Returns trips and revenue per ``period_start`` and pickup district; unknown zones share the null one.
+    """
+    tables, zones = _empty_tables(spark), read_zones(spark, data_dir)
+    job = summaries.track_district_demand(_arriving_trips(spark, data_dir), zones, tables.demand_updates)
+    catch_up(job, tables.checkpoint("demand_updates"))
+    return summaries.current_demand(tables.demand_updates.read())
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's spells of pickups with no pause of more than half an hour."""
-    output, checkpoint = _folders(spark)
-    spells = Snapshots(spark, output, summaries.BUSY_SPELLS)
-    catch_up(summaries.track_busy_spells(_arriving_trips(spark, data_dir), spells), checkpoint)
-    return spells.read()
+    """Find out when each zone is active: its runs of pickups with no pause of over half an hour.
+
+    Returns one row per spell, with its first and last pickup and its number of trips.
+    """
+    tables = _empty_tables(spark)
+    job = summaries.track_busy_spells(_arriving_trips(spark, data_dir), tables.busy_spells)
+    catch_up(job, tables.checkpoint("busy_spells"))
+    return tables.busy_spells.read()
 
 
 def _arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_arrivals(spark, table_path(data_dir, "trips"))
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    folder = new_folder(spark, "stream")
-    return f"{folder}/output", f"{folder}/checkpoint"
+def _empty_tables(spark: SparkSession) -> LiveTables:
+    return LiveTables(spark, new_folder(spark, "stream"))

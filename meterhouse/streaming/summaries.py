@@ -17,23 +17,10 @@ from meterhouse.operators import cleaning, quality
 from meterhouse.operators.features import with_pickup_month
 from meterhouse.operators.joins import with_district
 from meterhouse.operators.sequences import merge_spells
-from meterhouse.schema import DATE, DOUBLE, INT, LONG, PICKUP, SOURCE_MONTH, TEXT, WALL_CLOCK, layout
+from meterhouse.schema import BUSY_SPELLS, PICKUP, SOURCE_MONTH
 from meterhouse.sources.month_table import BATCH_ID, MonthTable
 from meterhouse.sources.snapshots import Snapshots
 
-MONTH_STATUS = layout(
-    src_year=INT,
-    src_month=INT,
-    n_rows=LONG,
-    n_null_pickup=LONG,
-    n_negative_fare=LONG,
-    first_pickup=WALL_CLOCK,
-    status=TEXT,
-)
-DAILY_TOTALS = layout(pickup_date=DATE, revision=INT, trip_count=LONG, revenue=DOUBLE)
-BUSY_SPELLS = layout(PULocationID=LONG, first_pickup=WALL_CLOCK, last_pickup=WALL_CLOCK, trip_count=LONG)
-DEMAND_UPDATES = layout(period_start=WALL_CLOCK, district=TEXT, trip_count=LONG, revenue=DOUBLE, **{BATCH_ID: LONG})
-
 
 def monitor_quality(arrivals: DataFrame, status: Snapshots) -> DataStreamWriter:
     """Keep a table of ``MONTH_STATUS``: each month's quality measures and its first error, or ``ok``."""
@@ -66,7 +53,8 @@ def track_district_demand(arrivals: DataFrame, zones: DataFrame, updates: MonthT
     """
     trips = with_district(cleaning.clean(arrivals), zones, "PULocationID", "district")
     periods = trips.groupBy(F.window(PICKUP, "60 minutes", "15 minutes"), "district").agg(trip_count(), revenue())
-    changes = with_pickup_month(periods.withColumn("period_start", F.col("window.start")).drop("window"), "period_start")
+    totals = periods.withColumn("period_start", F.col("window.start")).drop("window")
+    changes = with_pickup_month(totals, "period_start")
     return changes.writeStream.outputMode("update").foreachBatch(updates.append_batch)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.audits import feeds, resends
+from meterhouse.audits import copies, feeds, resends
 from meterhouse.functions.numbers import value_bands
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.features import curate
@@ -150,3 +150,10 @@ def test_peaks_at_and_around_midnight(spark):
 def test_the_profile_tells_huge_neighbouring_ids_apart(spark):
     raw = frame(spark, [trip(PULocationID=2**60), trip(PULocationID=2**60 + 1)])
     assert_rows(feeds.column_profile(raw, ("PULocationID",)).select("n_distinct"), [(2,)])
+
+
+def test_copies_are_counted_over_many_years_of_files(spark):
+    files = [{"src_year": 2010 + number // 12, "src_month": number % 12 + 1} for number in range(140)]
+    everywhere, far_apart = files + files[:5], files[::63]
+    raw = frame(spark, [trip(**file) for file in everywhere] + [trip(VendorID=2, **file) for file in far_apart])
+    assert_rows(copies.duplicate_trips(raw).select("VendorID", "n_copies", "n_files"), [(1, 145, 140), (2, 3, 3)])

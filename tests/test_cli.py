@@ -5,7 +5,8 @@ import pytest
 from meterhouse import Month
 from meterhouse.cli import main
 from meterhouse.schema import CORE
-from meterhouse.sources.database import SETTING_PREFIX, trial_database
+from meterhouse.sources.database import SETTING_PREFIX
+from meterhouse.sources.trial_database import trial_database
 from tests.support import assert_rows, data_files, trip, write_file
 
 
@@ -34,8 +35,9 @@ def test_stage_by_stage(cli, lake, archive, capsys):
 def test_one_run_from_archive_to_database(spark, cli, archive):
     with trial_database(spark) as database:
         setting = f"{SETTING_PREFIX}url"
+        publishing = ["--publish", "--conf", f"{setting}={database.url}"]
         try:
-            assert cli("run", "--source", archive, "--publish", "--conf", f"{setting}={database.url}", "2024", "2", "01") == 0
+            assert cli("run", "--source", archive, *publishing, "2024", "2", "01") == 0
         finally:
             spark.conf.unset(setting)
         assert database.count(spark, "fact_trip") == 2
@@ -51,12 +53,44 @@ def test_validating_and_resuming(cli, lake, archive):
 
 def test_a_reissue_reaches_every_layer(cli, lake, archive, tmp_path):
     assert cli("ingest", "--source", archive, "2024", "1") == cli("clean", "--quarantine", "2024", "1") == 0
+    assert cli("summarise", "2024", "1") == 0
     corrected = write_file(tmp_path / "corrected.parquet", [trip(total_amount=31.0)], CORE)
     assert cli("reissue", "--source", archive, "2024", "3") == 1
     assert cli("reissue", "--source", corrected, "2024", "1") == 0
     for layer in (lake.raw, lake.processed, lake.curated, lake.warehouse.fact):
         assert_rows(layer.read().select("total_amount"), [(31.0,)])
     assert lake.quarantine.read().count() == 0
+    assert_rows(lake.daily_summary.read().select("revenue"), [(31.0,)])
+
+
+def test_merging_recovering_and_compacting(cli, lake, tmp_path):
+    for revision, total in enumerate([30.0, 31.0]):
+        delivery = write_file(tmp_path / f"{revision}.parquet", [trip(total_amount=total)], CORE)
+        for table in ("distinct_trips", "current_rides"):
+            assert cli("merge", "--source", delivery, "--into", table, "--revision", str(revision), "2024", "1") == 0
+        assert cli("ingest", "--source", delivery, "2024", str(revision + 1)) == 0
+    assert cli("recover") == cli("compact") == 0
+    assert_rows(lake.distinct_trips.read().select("total_amount", "first_revision"), [(30.0, 0), (31.0, 1)])
+    assert_rows(lake.current_rides.read().select("total_amount", "revision"), [(31.0, 1)])
+    assert_rows(lake.late_trips.read().select("total_amount", "months_late"), [(31.0, 1)])
+    assert len(data_files(lake.distinct_trips.root)) == 1
+
+
+def test_verifying_and_reporting(spark, cli, archive, tmp_path):
+    assert cli("verify") == 1
+    assert cli("ingest", "--source", archive, "2024", "1", "2") == cli("run", "2024", "2") == 0
+    assert (cli("verify", "2024", "2"), cli("verify", "2024")) == (0, 1)
+    assert cli("report", "stage_counts", "2024", "1", "--output", str(tmp_path / "result")) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "result")).select("src_month", "kept_rows"), [(1, 1)])
+
+
+def test_a_stream_takes_up_where_it_left_off(cli, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number in (1, 2):
+        write_file(inbox / f"{number}.parquet", [trip(VendorID=number)])
+        assert cli("stream", "curated", "--source", str(inbox)) == 0
+    assert_rows(lake.curated.read().select("VendorID"), [(1,), (2,)])
+    assert cli("stream", "demand_updates", "--source", str(inbox)) == 1
 
 
 def test_failures_set_the_exit_code(cli, archive, caplog):

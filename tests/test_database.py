@@ -5,8 +5,10 @@ from dataclasses import replace
 import pytest
 
 from meterhouse import Database
+from meterhouse.errors import LoadError
 from meterhouse.plans import stages
-from meterhouse.sources.database import SETTING_PREFIX, LoadError, configured_database, trial_database
+from meterhouse.sources.database import SETTING_PREFIX, configured_database
+from meterhouse.sources.trial_database import trial_database
 from tests.support import INF, NAN, assert_rows, frame, trip
 
 

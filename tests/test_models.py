@@ -34,8 +34,13 @@ def test_tariffs_equal_least_squares(spark, data_dir):
 
 
 def test_an_exact_tariff_is_recovered_and_an_ambiguous_one_is_not(spark):
-    exact = [trip(seconds=60 * (n % 4 + 1), trip_distance=n / 10, fare_amount=3 + n / 4 + (n % 4 + 1) / 2) for n in range(1, 11)]
-    in_step = [trip("2024-02-02 08:00:00", 60 + 30 * n, trip_distance=n / 10, fare_amount=5.0 + n) for n in range(1, 21)]
+    exact = [
+        trip(seconds=60 * (n % 4 + 1), trip_distance=n / 10, fare_amount=3 + n / 4 + (n % 4 + 1) / 2)
+        for n in range(1, 11)
+    ]
+    in_step = [
+        trip("2024-02-02 08:00:00", 60 + 30 * n, trip_distance=n / 10, fare_amount=5.0 + n) for n in range(1, 21)
+    ]
     fitted = tariff.fit_tariffs(curate(frame(spark, exact + in_step)))
     assert_rows(fitted, [(2024, 1, 10, 3.0, 2.5, 0.5, 0.0), (2024, 2, 20, None, None, None, None)])
 
@@ -52,7 +57,8 @@ def test_predicted_durations_beat_a_constant_pace(spark, sample_dir):
 def test_tip_probabilities_rank_and_are_calibrated(spark, sample_dir):
     scored = result_of(queries.predict_card_tip, spark, sample_dir)
     tipped, untipped = scored.tipped.sum(), (~scored.tipped).sum()
-    area_under_curve = (scored.tip_probability.rank()[scored.tipped].sum() - tipped * (tipped + 1) / 2) / tipped / untipped
+    rank_total = scored.tip_probability.rank()[scored.tipped].sum()
+    area_under_curve = (rank_total - tipped * (tipped + 1) / 2) / tipped / untipped
     assert area_under_curve >= 0.75
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.03)
 
@@ -97,7 +103,8 @@ def test_the_forecast_covers_every_known_zone_and_date(spark, data_dir):
     found = result.to_pandas()
     daily_mean = found.PULocationID.map(earlier.PULocationID.value_counts() / earlier.day.nunique())
     assert (found.forecast_trips >= 0).all()
-    assert np.linalg.norm(found.forecast_trips - found.actual_trips) <= 1.02 * np.linalg.norm(daily_mean - found.actual_trips)
+    error = np.linalg.norm(found.forecast_trips - found.actual_trips)
+    assert error <= 1.02 * np.linalg.norm(daily_mean - found.actual_trips)
 
 
 def test_the_forecast_learns_the_week_and_ignores_a_flood_and_the_future(spark):
@@ -125,7 +132,8 @@ def test_zone_clusters_are_settled(spark, data_dir):
     pooled = counts.groupby(found.cluster_id.to_numpy()).sum()
     distances = np.linalg.norm(profiles(counts)[:, None] - profiles(pooled), axis=2)
     assert len(pooled) == 4
-    assert found.centre_distance.tolist() == pytest.approx(distances[range(len(found)), pooled.index.get_indexer(found.cluster_id)])
+    own_centres = pooled.index.get_indexer(found.cluster_id)
+    assert found.centre_distance.tolist() == pytest.approx(distances[range(len(found)), own_centres])
     assert found.centre_distance.tolist() == pytest.approx(distances.min(axis=1), abs=1e-6)
 
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse import Month
-from meterhouse.operators.quality import QualityError, validate
+from meterhouse.errors import QualityError
+from meterhouse.operators.quality import validate
 from meterhouse.plans import stages
 from tests.support import NAN, frame, trip
 

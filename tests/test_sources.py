@@ -8,13 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterhouse import Month
+from meterhouse.errors import LayoutError, MissingMonthsError
 from meterhouse.months import in_months, parse_months
 from meterhouse.schema import CORE, RAW, SOURCE_MONTH, TEXT, layout
 from meterhouse.sources import scratch
 from meterhouse.sources.archive import read_archive
 from meterhouse.sources.deliveries import read_delivery
-from meterhouse.sources.layouts import LayoutError, conform
-from meterhouse.sources.month_table import MissingMonthsError
+from meterhouse.sources.layouts import conform
 from meterhouse.sources.snapshots import Snapshots
 from tests.awkward import LEGACY
 from tests.support import INF, NAN, assert_rows, data_files, frame, table, trip, write_file

@@ -3,10 +3,10 @@
 import pytest
 
 from meterhouse import Lake, Month
+from meterhouse.errors import MissingMonthsError
 from meterhouse.operators import features, star
 from meterhouse.plans import corrections, stages
 from meterhouse.schema import PICKUP_MONTH, RAW, REISSUED, TEXT, layout
-from meterhouse.sources.month_table import MissingMonthsError
 from tests.support import NAN, assert_rows, data_files, frame, rows_of, trip
 
 JANUARY, FEBRUARY, MARCH = MONTHS = [Month(2024, 1), Month(2024, 2), Month(2024, 3)]
@@ -110,8 +110,8 @@ def test_the_newest_revision_replaces_a_month_even_with_nothing(spark, lake, tri
     assert data_files(warehouse.fact.folder(JANUARY)) == january
 
 
-def test_appending_adds_each_trip_once_and_rewrites_nothing(spark, tmp_path):
-    table = corrections.distinct_trips_table(spark, str(tmp_path))
+def test_appending_adds_each_trip_once_and_rewrites_nothing(spark, lake, tmp_path):
+    table = lake.distinct_trips
     odd = trip(VendorID=None, tip_amount=NAN)
     corrections.append_new_trips(frame(spark, [odd | {"revision": 0}] * 2, REISSUED), table)
     stored = data_files(tmp_path)
@@ -122,31 +122,33 @@ def test_appending_adds_each_trip_once_and_rewrites_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 2, 1)])
-def test_upserts_agree_in_any_order(spark, tmp_path, order):
+def test_upserts_agree_in_any_order(spark, lake, order):
     files = {
         0: [trip(VendorID=None, total_amount=99.0), trip(VendorID=2)],
         1: [trip(VendorID=None, total_amount=50.0), trip(total_amount=NAN), trip(total_amount=7.0)],
         2: [trip(VendorID=None, total_amount=None), trip(VendorID=None, total_amount=-1.0)],
     }
-    table = corrections.current_rides_table(spark, str(tmp_path))
+    table = lake.current_rides
     corrections.upsert_trips(frame(spark, [trip(IN_MARCH, VendorID=3, revision=0)], REISSUED), table)
     march = data_files(table.folder(MARCH))
     for revision in order:
-        corrections.upsert_trips(frame(spark, [row | {"revision": revision} for row in files[revision]], REISSUED), table)
+        delivery = [row | {"revision": revision} for row in files[revision]]
+        corrections.upsert_trips(frame(spark, delivery, REISSUED), table)
     winners = [(None, -1.0, 2), (1, NAN, 1), (2, 30.0, 0), (3, 30.0, 0)]
     assert_rows(table.read().select("VendorID", "total_amount", "revision"), winners)
     assert data_files(table.folder(MARCH)) == march
 
 
-def test_late_trips_are_stored_once_under_their_pickup_month(spark, trips, tmp_path):
-    table = corrections.late_trips_table(spark, str(tmp_path))
+def test_late_trips_are_stored_once_under_their_pickup_month(spark, trips, lake, either_join):
+    table = lake.late_trips
+    also_on_time = frame(spark, [trip(VendorID=None, PULocationID=None, src_month=2)])
     for _ in range(2):
-        corrections.recover_late_trips(trips, table)
+        corrections.recover_late_trips(trips.union(also_on_time), table)
     assert_rows(spark.read.parquet(table.root).select(*PICKUP_MONTH, "months_late"), [(2024, 2, 1)])
 
 
-def test_a_refresh_drops_withdrawn_days_and_spares_other_months(spark, trips, tmp_path):
-    table = corrections.daily_summary_table(spark, str(tmp_path))
+def test_a_refresh_drops_withdrawn_days_and_spares_other_months(spark, trips, lake):
+    table = lake.daily_summary
     corrections.refresh_daily_summary(trips, table, MONTHS)
     january = data_files(table.folder(JANUARY))
     corrections.refresh_daily_summary(frame(spark, [trip(IN_MARCH, PULocationID=5)]), table, [FEBRUARY, MARCH])

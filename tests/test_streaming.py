@@ -1,23 +1,23 @@
 """Streams give the batch answer when files come in any order, over restarts and replayed batches."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterhouse import Month
+from meterhouse import LiveTables, Month
+from meterhouse.errors import MixedWritersError
 from meterhouse.plans import stages
 from meterhouse.schema import RAW, REISSUED
 from meterhouse.sources.deliveries import read_zones
-from meterhouse.sources.month_table import MonthTable
-from meterhouse.sources.snapshots import Snapshots
 from meterhouse.statements import statement
 from meterhouse.streaming import layers, summaries
 from meterhouse.streaming.arrivals import catch_up, follow, read_arrivals
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, at, frame, run_sql, trip, write_file
+from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, run_sql, trip, write_file
 
 
 class Inbox:
@@ -38,6 +38,11 @@ class Inbox:
         catch_up(job(self.arrivals(), *arguments), self.checkpoint)
 
 
+@pytest.fixture
+def tables(spark, tmp_path):
+    return LiveTables(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def feed_roughly(spark, tmp_path, monkeypatch):
     """Feed a job shuffled rows in three files, stopping it between writing and committing the second."""
@@ -71,33 +76,27 @@ def test_star_schema(feed_roughly, lake, awkward_dir):
         assert_matches_sql(rows, awkward_dir, statement("build_star_schema" if name == "fact_trip" else name))
 
 
-def test_deduplication(spark, feed_roughly, awkward_dir, tmp_path):
-    table = layers.unique_trips_table(spark, str(tmp_path / "output"))
-    feed_roughly(awkward.first_deliveries(), RAW, layers.deduplicate, table)
-    assert_matches_sql(table.read(), awkward_dir, statement("stream_deduplicate_trips"))
-
-
 @pytest.mark.parametrize(
-    ("job", "layout", "name"),
+    ("job", "table", "name"),
     [
-        (summaries.monitor_quality, summaries.MONTH_STATUS, "stream_quality_monitor"),
-        (summaries.track_busy_spells, summaries.BUSY_SPELLS, "stream_zone_busy_spells"),
+        (layers.deduplicate, "unique_trips", "stream_deduplicate_trips"),
+        (summaries.monitor_quality, "month_status", "stream_quality_monitor"),
+        (summaries.track_busy_spells, "busy_spells", "stream_zone_busy_spells"),
     ],
 )
-def test_summaries(spark, feed_roughly, awkward_dir, tmp_path, job, layout, name):
-    snapshots = Snapshots(spark, str(tmp_path / "output"), layout)
-    feed_roughly(awkward.first_deliveries(), RAW, job, snapshots)
-    assert_matches_sql(snapshots.read(), awkward_dir, statement(name))
+def test_single_tables(feed_roughly, tables, awkward_dir, job, table, name):
+    output = getattr(tables, table)
+    feed_roughly(awkward.first_deliveries(), RAW, job, output)
+    assert_matches_sql(output.read(), awkward_dir, statement(name))
 
 
-def test_reissues(spark, feed_roughly, awkward_dir, tmp_path):
-    totals = Snapshots(spark, str(tmp_path / "output"), summaries.DAILY_TOTALS)
-    feed_roughly(awkward.reissues(), REISSUED, summaries.track_reissues, totals)
-    assert_matches_sql(totals.read(), awkward_dir, statement("stream_corrected_months"))
+def test_reissues(feed_roughly, tables, awkward_dir):
+    feed_roughly(awkward.reissues(), REISSUED, summaries.track_reissues, tables.daily_totals)
+    assert_matches_sql(tables.daily_totals.read(), awkward_dir, statement("stream_corrected_months"))
 
 
-def test_district_demand(spark, feed_roughly, awkward_dir, tmp_path):
-    updates, zones = MonthTable(spark, str(tmp_path / "output"), summaries.DEMAND_UPDATES), read_zones(spark, awkward_dir)
+def test_district_demand(spark, feed_roughly, tables, awkward_dir):
+    updates, zones = tables.demand_updates, read_zones(spark, awkward_dir)
     feed_roughly(awkward.first_deliveries(), RAW, summaries.track_district_demand, zones, updates)
     assert_matches_sql(summaries.current_demand(updates.read()), awkward_dir, statement("stream_district_demand"))
 
@@ -111,16 +110,26 @@ def test_curating_over_restarts(spark, lake, awkward_dir, tmp_path):
     assert_rows(lake.curated.read().select(*expected.column_names), expected)
 
 
-def test_an_older_revision_does_not_displace_a_newer_one(spark, tmp_path):
-    inbox, totals = Inbox(spark, tmp_path, REISSUED), Snapshots(spark, str(tmp_path / "output"), summaries.DAILY_TOTALS)
+def test_files_that_a_stream_never_committed_are_not_read(spark, tables, lake, tmp_path):
+    inbox, january = Inbox(spark, tmp_path), Month(2024, 1)
+    inbox.deliver([trip(), trip("2024-02-02 08:00:00")])
+    inbox.run(layers.curate, tables.curated)
+    (committed,) = data_files(tables.curated.folder(january))
+    shutil.copy(committed, committed.with_name("left-by-a-lost-task.parquet"))
+    for curated in (tables.curated, lake.curated):
+        assert (curated.read([january]).count(), curated.read().count()) == (1, 2)
+
+
+def test_an_older_revision_does_not_displace_a_newer_one(spark, tables, tmp_path):
+    inbox, totals = Inbox(spark, tmp_path, REISSUED), tables.daily_totals
     for row, expected in [(trip(revision=2), [(2, 1)]), (trip(revision=1), [(2, 1)]), (trip(None, revision=3), [])]:
         inbox.deliver([row])
         inbox.run(summaries.track_reissues, totals)
         assert_rows(totals.read().select("revision", "trip_count"), expected)
 
 
-def test_a_late_pickup_unites_two_spells_while_the_stream_runs(spark, tmp_path):
-    inbox, spells = Inbox(spark, tmp_path), Snapshots(spark, str(tmp_path / "output"), summaries.BUSY_SPELLS)
+def test_a_late_pickup_unites_two_spells_while_the_stream_runs(spark, tables, tmp_path):
+    inbox, spells = Inbox(spark, tmp_path), tables.busy_spells
     first, last = at("2024-01-31 23:30:00"), at("2024-02-01 00:30:00")
     running = follow(summaries.track_busy_spells(inbox.arrivals(), spells), inbox.checkpoint, "0 seconds")
     try:
@@ -138,8 +147,8 @@ def test_streams_and_batch_jobs_do_not_write_the_same_table(spark, lake, tmp_pat
     inbox, trips, months = Inbox(spark, tmp_path), frame(spark, [trip()]), [Month(2024, 1)]
     stages.clean(trips, lake, months)
     stages.transform(lake, months)
-    with pytest.raises(RuntimeError, match="fed by batch jobs"):
+    with pytest.raises(MixedWritersError, match="fed by batch jobs"):
         layers.curate(inbox.arrivals(), lake.curated)
     layers.feed_warehouse(inbox.arrivals(), lake.warehouse)
-    with pytest.raises(RuntimeError, match="fed by a stream"):
+    with pytest.raises(MixedWritersError, match="fed by a stream"):
         stages.build_star(lake, months)
