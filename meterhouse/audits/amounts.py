@@ -1,14 +1,14 @@
 """Amounts that pass cleaning and still look wrong. All audits take curated trips."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import month_number
 from meterhouse.functions.logic import present
-from meterhouse.functions.numbers import is_finite, to_cents, value_bands
+from meterhouse.functions.numbers import is_finite, money_sum, to_cents, value_bands
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.ranks import nearest_rank, values_at
-from meterhouse.operators.sequences import running_extremes
+from meterhouse.operators.sequences import calendar_order, running_extremes
 from meterhouse.schema import PICKUP_MONTH, RIDE, ROUTE
 from meterhouse.sources.scratch import store
 
@@ -28,7 +28,7 @@ def reconcile_totals(trips: DataFrame) -> DataFrame:
             F.count("*").alias("n_checked"),
             F.count_if(gap > HALF_A_CENT).alias("n_over"),
             F.count_if(gap < -HALF_A_CENT).alias("n_under"),
-            to_cents(F.sum(F.when(F.abs(gap) > HALF_A_CENT, F.abs(gap)).otherwise(0.0))).alias("gap_amount"),
+            to_cents(money_sum(F.when(F.abs(gap) > HALF_A_CENT, F.abs(gap)).otherwise(0.0))).alias("gap_amount"),
         )
     )
 
@@ -63,7 +63,7 @@ def fare_drift(trips: DataFrame) -> DataFrame:
         .agg(F.sum("share").alias("step"))
     )
     curves = running_extremes(steps, ["month"], value_bands("fare_amount"), "fare_amount", "step")
-    month_before = Window.orderBy("month").rangeBetween(-1, -1)
+    month_before = calendar_order("month").rangeBetween(-1, -1)
     pairs = sizes.withColumn("prev_count", F.max("trip_count").over(month_before)).where(present("prev_count"))
     drift = F.least(F.greatest(F.abs("highest"), F.abs("lowest")), F.lit(1.0))
     return pairs.join(curves, "month").select(*PICKUP_MONTH, "trip_count", "prev_count", drift.alias("drift"))

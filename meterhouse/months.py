@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.clock import wall_clock
 from meterhouse.functions.logic import any_of
 from meterhouse.schema import SOURCE_MONTH
 
@@ -55,6 +56,26 @@ def months_of(rows: DataFrame, columns: tuple[str, str] = SOURCE_MONTH) -> list[
     return sorted(Month(*row) for row in rows.select(*columns).distinct().collect())
 
 
+class Span(NamedTuple):
+    """The first and the last time that some rows have within a month, as text."""
+
+    month: Month
+    first: str
+    last: str
+
+
+def spans_of(rows: DataFrame, time: str) -> list[Span]:
+    """The stretch of each month that ``rows`` cover. A stream's batch usually covers only minutes."""
+    bounds = (extreme(time).cast("string") for extreme in (F.min, F.max))
+    months = rows.groupBy(F.year(time), F.month(time)).agg(*bounds)
+    return [Span(Month(year, month), first, last) for year, month, first, last in months.collect()]
+
+
+def in_spans(spans: Iterable[Span], time: str) -> Column:
+    """True for times within the spans, in a form that lets Parquet skip row groups."""
+    return any_of(F.col(time).between(wall_clock(span.first), wall_clock(span.last)) for span in spans)
+
+
 def describe(months: Iterable[Month]) -> str:
     """Months as text for logs and error messages."""
     return ", ".join(str(Month(*month)) for month in sorted(months)) or "no month"

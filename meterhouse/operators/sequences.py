@@ -10,6 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from meterhouse.functions.logic import ColumnOrName
+
+
+def calendar_order(*columns: ColumnOrName) -> WindowSpec:
+    """A window over a whole table, and so in one task. Only for tables with one row per month or date."""
+    return Window.orderBy(*columns)
+
 
 def total_before(amount: str, order: WindowSpec) -> Column:
     """The sum of ``amount`` over all earlier rows of a window; 0 for its first row."""

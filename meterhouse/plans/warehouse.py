@@ -4,20 +4,22 @@ from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse import schema
-from meterhouse.months import Month, in_months, months_of
+from meterhouse.months import Month, in_months, in_spans, spans_of
 from meterhouse.operators import star
 from meterhouse.operators.features import with_pickup_month
 from meterhouse.operators.joins import unseen
-from meterhouse.schema import PICKUP_MONTH
+from meterhouse.schema import PICKUP
 from meterhouse.session import concurrently
 from meterhouse.sources import files
 from meterhouse.sources.layouts import no_rows, union_all
 from meterhouse.sources.month_table import MonthTable
-from meterhouse.sources.scratch import store
+from meterhouse.sources.scratch import stored_briefly
+
+_DATE_KEY = "pickup_datetime"
 
 
 class Warehouse:
@@ -81,31 +83,33 @@ class Warehouse:
 
     def append_batch(self, curated: DataFrame, batch_id: int) -> None:
         """Add the curated trips of a stream's micro-batch. Replaying the batch adds nothing twice."""
-        write_fact = partial(self.fact.append_batch, star.fact_trip(curated), batch_id)
-        add_keys = partial(self.add_dimension_keys, curated, months_of(curated, PICKUP_MONTH))
-        concurrently(self.spark, [write_fact, add_keys])
+        spans = spans_of(curated, PICKUP)
+        jobs = [
+            partial(self.fact.append_batch, star.fact_trip(curated), batch_id),
+            partial(self._add_dates, curated, [span.month for span in spans], in_spans(spans, _DATE_KEY)),
+            partial(self._add_codes, curated),
+        ]
+        concurrently(self.spark, jobs)
 
     def add_dimension_keys(self, trips: DataFrame, months: Collection[Month]) -> None:
         """Append the keys that the dimensions lack. ``months`` must cover all pickups of ``trips``."""
         concurrently(self.spark, [partial(self._add_dates, trips, months), partial(self._add_codes, trips)])
 
-    def _add_dates(self, trips: DataFrame, months: Collection[Month]) -> None:
-        new = unseen(star.DATE.keys_in(trips), self.dates.read(months), star.DATE.keys)
+    def _add_dates(self, trips: DataFrame, months: Collection[Month], may_match: Column | bool = True) -> None:
+        new = unseen(star.DATE.keys_in(trips), self.dates.read(months).where(F.lit(may_match)), [_DATE_KEY])
         if len(months) > 1:
             # Otherwise every task would write a small file into every month.
-            new = new.repartitionByRange(*star.DATE.keys)
-        self.dates.append(with_pickup_month(star.DATE.describe(new), *star.DATE.keys))
+            new = new.repartitionByRange(_DATE_KEY)
+        self.dates.append(with_pickup_month(star.DATE.describe(new), _DATE_KEY))
 
     def _add_codes(self, trips: DataFrame) -> None:
         """One pass over the trips finds the new keys of all three dimensions."""
         used = star.by_dimension_key(trips.select(*star.CODE_KEYS.values()), dimensions=star.CODE_DIMENSIONS)
-        new = store(
-            unseen(used, self.dimension_keys(star.CODE_DIMENSIONS), used.columns), growing=F.collect_set("dimension")
-        )
-
-        def append(dimension: star.Dimension) -> None:
-            rows = dimension.describe(new.rows.where(F.col("dimension") == dimension.name))
-            rows.write.parquet(f"{self.root}/{dimension.name}", "append")
-
-        growing = (dimension for dimension in star.CODE_DIMENSIONS if dimension.name in new.metrics["growing"])
-        concurrently(self.spark, (partial(append, dimension) for dimension in growing))
+        missing = unseen(used, self.dimension_keys(star.CODE_DIMENSIONS), used.columns)
+        with stored_briefly(missing, growing=F.collect_set("dimension")) as new:
+            growing = (dimension for dimension in star.CODE_DIMENSIONS if dimension.name in new.metrics["growing"])
+            concurrently(self.spark, (partial(self._append_codes, dimension, new.rows) for dimension in growing))
+
+    def _append_codes(self, dimension: star.Dimension, keys: DataFrame) -> None:
+        rows = dimension.describe(keys.where(F.col("dimension") == dimension.name))
+        rows.write.parquet(f"{self.root}/{dimension.name}", "append")

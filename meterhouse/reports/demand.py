@@ -54,6 +54,7 @@ def demand_spikes(trips: DataFrame, top: int = 100) -> DataFrame:
         "PULocationID", "hour_start", "trip_count", (all_weeks / F.col("dates")).alias("expected")
     )
     order = [(F.col("trip_count") - F.col("expected")).desc(), "hour_start", "PULocationID"]
+    # Each task picks its own best rows, and only the winners among those meet in the ranking window.
     return rated.orderBy(*order).limit(top).withColumn("spike_rank", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -1,10 +1,11 @@
 """Quick answers from one pass over curated trips, with a shuffle that does not grow with them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
 from meterhouse.functions.numbers import is_finite, trip_count
+from meterhouse.operators.sequences import calendar_order
 from meterhouse.schema import PICKUP, PICKUP_MONTH, ROUTE
 
 MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
@@ -37,7 +38,7 @@ def dimension_sizes(trips: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(PICKUP), _SKETCH_BITS)).alias("pickup_times"),
         F.hll_sketch_agg(route, _SKETCH_BITS).alias("sketch"),
     )
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy(*PICKUP_MONTH))
+    so_far = F.hll_union_agg("sketch").over(calendar_order(*PICKUP_MONTH))
     sizes = {"routes": F.hll_sketch_estimate("sketch"), "routes_to_date": F.hll_sketch_estimate(so_far)}
     return months.withColumns(sizes).drop("sketch")
 

@@ -11,7 +11,7 @@ from meterhouse.functions import clock
 from meterhouse.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE
 from meterhouse.functions.logic import present
 from meterhouse.operators.features import trip_ends, with_pickup_month
-from meterhouse.operators.sequences import running_extremes, total_before
+from meterhouse.operators.sequences import calendar_order, running_extremes, total_before
 from meterhouse.schema import PICKUP, PICKUP_MONTH, ROUTE
 
 # A slice this many reaches long copies a sixth of its pickups into the slices beside it.
@@ -47,7 +47,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     )
 
     # From here on there is one row per date. Each also stands for the eventless dates after it.
-    calendar = Window.orderBy("date")
+    calendar = calendar_order("date")
     days = days.withColumns({"carried_in": total_before("total", calendar), "next": F.lead("date").over(calendar)})
     carried_out = F.col("carried_in") + F.col("total")
     last_date = F.when(carried_out > 0, F.date_sub("next", 1)).otherwise(F.col("date"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import month_number
 from meterhouse.functions.numbers import is_finite, money_sum, revenue, share_of_trips, to_cents, trip_count
 from meterhouse.operators.ranks import nearest_rank, values_at
+from meterhouse.operators.sequences import calendar_order
 from meterhouse.schema import PICKUP_MONTH, ROUTE
 from meterhouse.sources.scratch import store
 
@@ -51,7 +52,7 @@ def avg_fare_by_weekday(fact: DataFrame) -> DataFrame:
 
 def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
     """Revenue per calendar month: against the month before, against a year before, and year to date."""
-    calendar = Window.orderBy(month_number(*PICKUP_MONTH))
+    calendar = calendar_order(month_number(*PICKUP_MONTH))
 
     def relative_to(months_ago: int) -> Column:
         return F.try_divide("revenue", F.max("revenue").over(calendar.rangeBetween(-months_ago, -months_ago)))

@@ -2,12 +2,15 @@
 
 import re
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -36,10 +39,18 @@ def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Write an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file; by default an empty marker."""
     system, located = _locate(spark, path)
-    system.create(located, True).close()
+    with closing(system.create(located, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
@@ -55,10 +66,16 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return False
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a random name. It, and nothing else, is removed when the JVM exits."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, created = _locate(spark, folder)
-    system.mkdirs(created)
-    system.deleteOnExit(created)
-    return folder
+class TemporaryFolder:
+    """A new folder with a random name. It, and nothing else, is removed on request or when the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._created = _locate(spark, self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Give the space back now."""
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

@@ -11,14 +11,14 @@ from meterhouse.errors import LayoutError
 from meterhouse.schema import RAW, REQUIRED_COLUMNS
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    """An empty table that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -39,13 +39,13 @@ def conform(delivered: DataFrame) -> DataFrame:
     if missing:
         raise LayoutError(f"The layout lacks required columns: {', '.join(missing)}")
     declared = [_convert(found.pop(field.name.lower(), None), field).alias(field.name) for field in RAW]
-    return delivered.select(*declared, *(named(field.name) for field in found.values()))
+    return delivered.select(*declared, *(quoted(field.name) for field in found.values()))
 
 
 def _convert(source: StructField | None, target: StructField) -> Column:
     if source is None:
         return F.lit(None).cast(target.dataType)
-    value = named(source.name)
+    value = F.col(quoted(source.name))
     if source.dataType == target.dataType:
         return value
     converted = value.try_cast(target.dataType)

@@ -1,6 +1,8 @@
 """Parquet tables with one folder per year and month."""
 
+import json
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +16,14 @@ from meterhouse.months import Month, describe, in_months, months_of
 from meterhouse.schema import PICKUP_MONTH
 from meterhouse.session import concurrently
 from meterhouse.sources import files
-from meterhouse.sources.layouts import named, no_rows
+from meterhouse.sources.layouts import no_rows, quoted, union_all
 
 BATCH_ID = "batch_id"
 
 # Marker files. Parquet readers skip names that begin with an underscore.
 _FINISHED = "_FINISHED"
 _REPLACING = "_REPLACING"
+_SCHEMA = "_SCHEMA"
 _STREAMED = "_STREAMED"
 
 _SMALL_FILE_BYTES = 8 * 2**20
@@ -31,8 +34,10 @@ class MonthTable:
     """A Hive-partitioned table that any Parquet reader can open.
 
     :meth:`replace` leaves a marker file in each month that it has written in full, so a later run
-    can tell finished months from half-written ones. With ``further_columns``, columns beyond
-    ``schema`` are read back too.
+    can tell finished months from half-written ones.
+
+    With ``further_columns``, columns beyond ``schema`` are read back too. They may come and go or
+    change their type over the years, so each month notes the schema that it was written with.
     """
 
     spark: SparkSession
@@ -57,30 +62,23 @@ class MonthTable:
         """The months that a batch job began and did not finish. A stream's months are never among them."""
         return set() if self._is_streamed() else self.months() - self.finished_months()
 
+    def require_finished(self, months: Collection[Month]) -> None:
+        """Raise :class:`MissingMonthsError` unless all of ``months`` are finished."""
+        if missing := set(months) - self.finished_months():
+            raise MissingMonthsError(f"{self.root} has no finished data for {describe(missing)}")
+
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
-        """All rows, or those of some months. The files of other months are not even listed."""
+        """All rows, or those of some months. The files of other months are not opened."""
         stored = self.months() if months is None else self.months() & set(months)
         if not stored:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.option("basePath", self.root)
-        reader = reader.option("mergeSchema", True) if self.further_columns else reader.schema(self.schema)
-        if months is None:
-            rows = reader.parquet(self.root)
-        elif self._is_streamed():
+        if self._is_streamed():
             # Only a read from the root consults the stream's log, which hides files it never committed.
-            rows = reader.parquet(self.root).where(in_months(stored, self.partition))
-        else:
-            rows = reader.parquet(*map(self.folder, sorted(stored)))
-        if not self.further_columns:
-            return rows.select(*self.schema.names)
-        position = {name: index for index, name in enumerate(self.schema.names)}
-        return rows.select(*map(named, sorted(rows.columns, key=lambda name: position.get(name, len(position)))))
-
-    def require_finished(self, months: Collection[Month]) -> None:
-        """Raise :class:`MissingMonthsError` unless all of ``months`` are finished."""
-        missing = set(months) - self.finished_months()
-        if missing:
-            raise MissingMonthsError(f"{self.root} has no finished data for {describe(missing)}")
+            return self._scan(self.schema, self.root).where(in_months(stored, self.partition))
+        return union_all(
+            self._scan(StructType.fromJson(json.loads(schema)), *folders)
+            for schema, folders in self._folders_by_schema(stored).items()
+        )
 
     def read_finished(self, months: Collection[Month]) -> DataFrame:
         """The rows of months that must all be finished."""
@@ -108,6 +106,8 @@ class MonthTable:
         swapped = self.months() - self._months_with(f"/{_REPLACING}")
         for month in months - swapped:
             no_rows(self.spark, rows.drop(*self.partition).schema).write.parquet(self.folder(month), "overwrite")
+        if self.further_columns:
+            self._mark(months, _SCHEMA, rows.schema.toNullable().json())
 
     def mark_finished(self, months: Collection[Month]) -> None:
         """Record that everything which belongs to ``months`` has been written."""
@@ -119,7 +119,7 @@ class MonthTable:
         rows.write.partitionBy(*self.partition).parquet(self.root, "append")
 
     def compact(self) -> list[Month]:
-        """Rewrite the months that appends have left in many small files, and return them.
+        """Rewrite the months that appends have left in several small files, and return them.
 
         The rows stay the same. No other job may write to the table meanwhile.
         """
@@ -140,12 +140,26 @@ class MonthTable:
         """Declare that a stream feeds this table, which then no batch job may write."""
         if self.months() and not self._is_streamed():
             raise MixedWritersError(f"{self.root} is fed by batch jobs; give the stream a table of its own")
-        files.touch(self.spark, f"{self.root}/{_STREAMED}")
+        files.write_text(self.spark, f"{self.root}/{_STREAMED}")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch in subfolders of its own, which a replay overwrites."""
         self._overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), *self.partition, BATCH_ID)
 
+    def _scan(self, schema: StructType, *paths: str) -> DataFrame:
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _folders_by_schema(self, months: Collection[Month]) -> dict[str, list[str]]:
+        """The folders of some months, grouped by their schema as JSON."""
+        noted = self.finished_months() if self.further_columns else set()
+        groups = defaultdict(list)
+        for month in sorted(months):
+            folder = self.folder(month)
+            schema = files.read_text(self.spark, f"{folder}/{_SCHEMA}") if month in noted else self.schema.json()
+            groups[schema].append(folder)
+        return groups
+
     def _overwrite_partitions(self, rows: DataFrame, *columns: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*columns).parquet(self.root, "overwrite")
@@ -165,6 +179,6 @@ class MonthTable:
         found = files.find(self.spark, self.root, self._subfolder("*", "*") + suffix)
         return {Month(*map(int, re.findall(r"=(-?\d+)", path))) for path in found}
 
-    def _mark(self, months: Collection[Month], marker: str) -> None:
+    def _mark(self, months: Collection[Month], marker: str, text: str = "") -> None:
         paths = (f"{self.folder(month)}/{marker}" for month in months)
-        concurrently(self.spark, (partial(files.touch, self.spark, path) for path in paths))
+        concurrently(self.spark, (partial(files.write_text, self.spark, path, text) for path in paths))

@@ -1,7 +1,7 @@
 """Working space for intermediate results, in storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder inside the shared one, which lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"meterhouse-{purpose}")
+    return _temporary_folder(spark, purpose).path
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,17 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     This cuts the lineage: later steps neither recompute the rows nor lose them with an executor.
     The row count and the aggregates in ``metrics`` are observed during the write, at no extra pass.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'step')}/rows"
-    observation = Observation()
-    measured = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("stored_rows"), *measured).write.parquet(path)
-    observed = observation.get
-    return Stored(spark.read.schema(rows.schema).parquet(path), observed.pop("stored_rows"), observed)
+    return _write(rows, new_folder(rows.sparkSession, "step"), metrics)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, **metrics: Column) -> Iterator[Stored]:
+    """Like :func:`store`, but only for the length of a ``with`` block, as a job that never ends must do."""
+    folder = _temporary_folder(rows.sparkSession, "step")
+    try:
+        yield _write(rows, folder.path, metrics)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -78,3 +82,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _temporary_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, shared_folder(spark), f"meterhouse-{purpose}")
+
+
+def _write(rows: DataFrame, folder: str, metrics: Mapping[str, Column]) -> Stored:
+    path, observation = f"{folder}/rows", Observation()
+    measured = [metric.alias(name) for name, metric in metrics.items()]
+    rows.observe(observation, F.count("*").alias("stored_rows"), *measured).write.parquet(path)
+    observed = observation.get
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), observed.pop("stored_rows"), observed)

@@ -29,7 +29,7 @@ class Snapshots:
         """Store the table as it stands after a batch. Fits ``foreachBatch``."""
         folder = f"{self.root}/copy-{batch_id % _COPIES}"
         rows.select(*self.schema.names).write.parquet(folder, "overwrite")
-        files.touch(self.spark, f"{folder}/{_MARKER}{batch_id}")
+        files.write_text(self.spark, f"{folder}/{_MARKER}{batch_id}")
 
     def read(self, before_batch: float = math.inf) -> DataFrame:
         """The newest complete copy, or the newest one from before a batch."""

@@ -1,16 +1,13 @@
 """Streams that store trips. None keeps state, and a replayed batch adds nothing twice."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterhouse.functions.clock import wall_clock
-from meterhouse.functions.logic import any_of
-from meterhouse.months import Month
+from meterhouse.months import in_spans, spans_of
 from meterhouse.operators import cleaning, features
 from meterhouse.operators.joins import unseen
 from meterhouse.plans.warehouse import Warehouse
-from meterhouse.schema import CORE_COLUMNS, FACT_TRIP, PICKUP, PICKUP_MONTH
+from meterhouse.schema import CORE_COLUMNS, FACT_TRIP, PICKUP
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import cached
 
@@ -42,18 +39,8 @@ def deduplicate(arrivals: DataFrame, table: MonthTable) -> DataStreamWriter:
     """
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        spans = _pickup_spans(batch)
-        stored = table.read(spans.keys()).where(any_of(spans.values()))
+        spans = spans_of(batch, PICKUP)
+        stored = table.read([span.month for span in spans]).where(in_spans(spans, PICKUP))
         table.append(features.with_pickup_month(unseen(batch, stored, CORE_COLUMNS)))
 
     return cleaning.clean(arrivals).select(*CORE_COLUMNS).writeStream.foreachBatch(append)
-
-
-def _pickup_spans(trips: DataFrame) -> dict[Month, Column]:
-    """For each pickup month, a condition on the pickup time that all of its trips meet."""
-    bounds = (extreme(PICKUP).cast("string") for extreme in (F.min, F.max))
-    months = features.with_pickup_month(trips).groupBy(*PICKUP_MONTH).agg(*bounds)
-    return {
-        Month(year, month): F.col(PICKUP).between(wall_clock(first), wall_clock(last))
-        for year, month, first, last in months.collect()
-    }

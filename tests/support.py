@@ -1,7 +1,9 @@
 """Building test rows, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -76,6 +78,12 @@ def data_files(root: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*.parquet")}
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterhouse import Month
-from meterhouse.errors import LayoutError, MissingMonthsError
+from meterhouse.errors import LayoutError, MissingMonthsError, SettingError
 from meterhouse.months import in_months, parse_months
-from meterhouse.schema import CORE, RAW, SOURCE_MONTH, TEXT, layout
+from meterhouse.schema import CORE, DOUBLE, LONG, RAW, SOURCE_MONTH, TEXT, layout
 from meterhouse.sources import scratch
 from meterhouse.sources.archive import read_archive
 from meterhouse.sources.deliveries import read_delivery
@@ -109,6 +109,12 @@ def test_a_column_that_only_some_months_have_is_read_back(spark, raw):
     assert_rows(raw.read().select("src_month", "extra"), [(1, None), (2, None), (3, "x")])
 
 
+def test_an_undeclared_column_may_change_its_type_and_case_between_runs(spark, raw):
+    raw.replace(frame(spark, [trip(Fee=2)], layout(*RAW, Fee=LONG)), [JANUARY])
+    raw.replace(frame(spark, [trip(src_month=3, fee=1.5)], layout(*RAW, fee=DOUBLE)), [MARCH])
+    assert_rows(raw.read().select("src_month", "fee"), [(1, 2.0), (2, None), (3, 1.5)])
+
+
 def test_snapshots_skip_half_written_and_replayed_batches(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path), spark.range(0).schema)
     assert_rows(snapshots.read(), [])
@@ -127,7 +133,17 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in stored.rows.inputFiles())
 
 
+def test_briefly_stored_rows_leave_the_shared_folder_as_it_was(spark):
+    lasting = scratch.store(spark.range(2))
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    with scratch.stored_briefly(spark.range(3)) as brief:
+        assert brief.rows.count() == brief.size == 3
+    assert set(shared.iterdir()) == before
+    assert lasting.rows.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+    with pytest.raises(SettingError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,15 +1,19 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+import re
+
 import pytest
 
 from meterhouse.catalog import all_queries
 from meterhouse.statements import statement, statement_names
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 @pytest.mark.parametrize("name", statement_names())
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, statement(name))
+    result = all_queries()[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, statement(name))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
 
 
 @pytest.mark.parametrize(
