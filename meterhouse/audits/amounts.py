@@ -53,7 +53,7 @@ def fare_drift(trips: DataFrame) -> DataFrame:
         .groupBy(*PICKUP_MONTH, "fare_amount")
         .count()
         .withColumn("month", month_number(*PICKUP_MONTH))
-    ).rows
+    ).right_sized()
     sizes = frequencies.groupBy("month", *PICKUP_MONTH).agg(F.sum("count").alias("trip_count"))
     share = F.col("count") / F.col("trip_count")
     steps = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
 from meterhouse.functions.numbers import is_finite, money_sum, revenue
-from meterhouse.months import Month, months_of
+from meterhouse.months import Month, in_months, months_of
 from meterhouse.operators.cleaning import is_kept
 from meterhouse.operators.features import with_pickup_month
 from meterhouse.schema import CORE_COLUMNS, DROPOFF, PICKUP, PICKUP_MONTH, RIDE
@@ -34,10 +34,8 @@ def _count_files(months: Sequence[Month]) -> Column:
     """
     total = F.lit(0).cast("long")
     for start in range(0, len(months), _MONTHS_PER_MASK):
-        bits = (
-            F.when((F.col("src_year") == year) & (F.col("src_month") == month), 1 << bit)
-            for bit, (year, month) in enumerate(months[start : start + _MONTHS_PER_MASK])
-        )
+        in_mask = months[start : start + _MONTHS_PER_MASK]
+        bits = (F.when(in_months([month]), 1 << bit) for bit, month in enumerate(in_mask))
         total += F.bit_count(F.bit_or(F.coalesce(*bits, F.lit(0))))
     return total
 

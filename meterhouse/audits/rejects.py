@@ -1,8 +1,5 @@
 """What cleaning drops, and why. All audits take raw trips."""
 
-import operator
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +11,10 @@ from meterhouse.schema import PICKUP_MONTH, SOURCE_MONTH
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """For each month, how many rows are left as the cleaning rules apply one after the other."""
-    rules = cleaning.record_rules() | cleaning.filing_rules()
-    names = [f"after_{rule}" for rule in rules][:-1] + ["kept_rows"]
-    survivors = accumulate(rules.values(), operator.and_)
-    return raw.groupBy(*SOURCE_MONTH).agg(
-        F.count("*").alias("raw_rows"), *(F.count_if(left).alias(name) for name, left in zip(names, survivors))
-    )
+    rules = list(cleaning.RULES)
+    names = [f"after_{rule}" for rule in rules[:-1]] + ["kept_rows"]
+    survivors = (F.count_if(cleaning.passes(*rules[:applied])).alias(name) for applied, name in enumerate(names, 1))
+    return raw.groupBy(*SOURCE_MONTH).agg(F.count("*").alias("raw_rows"), *survivors)
 
 
 def faults_by_vendor(raw: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def resent_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     tolerance = F.lit(timedelta(seconds=tolerance_seconds))
     points = store(_with_company(records).groupBy(*_CELL, "pickup", "dropoff").count())
     # The ids are stored before they are used, so a task that runs again cannot change them.
-    cells = store(_bounding_boxes(points.rows).withColumn("node", F.monotonically_increasing_id()))
-    members = join_null_safe(points.rows, broadcast_if_small(cells).select(*_CELL, "node"), _CELL)
+    cells = store(_bounding_boxes(points.right_sized()).withColumn("node", F.monotonically_increasing_id()))
+    members = join_null_safe(points.right_sized(), broadcast_if_small(cells).select(*_CELL, "node"), _CELL)
 
     borders = store(_close_neighbours(cells.rows, tolerance)).rows
     across_sides = borders.where(F.col("slope") == 0).select("a", "b")

@@ -104,7 +104,7 @@ def _result(parser: argparse.ArgumentParser) -> None:
 
 def _run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", help=f"ingest first, from {_SOURCE_HELP}")
-    parser.add_argument("--validate", action="store_true", help="hold back months that fail a quality check")
+    parser.add_argument("--validate", action="store_true", help="load only months that pass; exit 1 if any fails")
     parser.add_argument("--resume", action="store_true", help="skip months that the warehouse has finished")
     parser.add_argument("--publish", action="store_true", help="load the SQL database afterwards")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse import catalog, schema
-from meterhouse.errors import SettingError
+from meterhouse.errors import MissingMonthsError, SettingError
 from meterhouse.months import describe, in_months
 from meterhouse.plans import corrections, reconciliation, stages
 from meterhouse.plans.lake import Lake
@@ -76,11 +76,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
         ingest(spark, args)
     if args.resume:
         months = lake.warehouse.unfinished(months)
-    if args.validate:
-        _, months = stages.screen_months(lake.raw.read_finished(months))
-    stages.run_months(lake.raw.read_finished(months), lake, months)
+    passed = stages.screen_months(lake.raw.read_finished(months)).passed if args.validate else months
+    stages.run_months(lake.raw.read_finished(passed), lake, passed)
     if database:
         stages.publish(lake.warehouse, database)
+    if held := set(months) - set(passed):
+        raise MissingMonthsError(f"Held back {describe(held)} for quality; loaded {describe(passed)}")
 
 
 def reissue(spark: SparkSession, args: Namespace) -> None:

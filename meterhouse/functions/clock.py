@@ -12,7 +12,7 @@ from meterhouse.functions.logic import ColumnOrName, column
 
 MICROS_PER_SECOND = 1_000_000
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
-_EPOCH = "1970-01-01"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def wall_clock(text: str) -> Column:
@@ -20,40 +20,39 @@ def wall_clock(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def whole_seconds(time: ColumnOrName) -> Column:
+def whole_seconds(time: str) -> Column:
     """Seconds from 1970 to the start of the second in which a time lies."""
-    seconds = F.unix_timestamp(time)
     # Spark cuts towards 1970, which moves an earlier time with a fraction into the next second.
-    overshoots = (seconds <= 0) & (from_whole_seconds(seconds) > column(time))
-    return F.when(overshoots, seconds - 1).otherwise(seconds)
+    overshoots = f"{time} < {_EPOCH} AND extract(SECOND FROM {time}) > second({time})"
+    return F.expr(f"unix_timestamp({time}) - if({overshoots}, 1, 0)")
 
 
 def from_whole_seconds(seconds: ColumnOrName) -> Column:
     """The inverse of :func:`whole_seconds`."""
-    return wall_clock(_EPOCH) + column(seconds).cast("interval second")
+    return F.expr(_EPOCH) + column(seconds).cast("interval second")
 
 
-def since_epoch(time: ColumnOrName) -> Column:
+def since_epoch(time: str) -> Column:
     """The interval from the start of 1970 to a time."""
-    return column(time) - wall_clock(_EPOCH)
+    return F.expr(f"{time} - {_EPOCH}")
 
 
-def microseconds(time: ColumnOrName) -> Column:
+def microseconds(time: str) -> Column:
     """Microseconds since 1970."""
     return (since_epoch(time).cast("decimal(20, 6)") * MICROS_PER_SECOND).cast("long")
 
 
-def period_number(time: ColumnOrName, seconds: int) -> Column:
+def period_number(time: str, seconds: int) -> Column:
     """Number the consecutive periods of the given length, and say in which one a time lies."""
     return F.floor(whole_seconds(time) / seconds)
 
 
-def period_start(time: ColumnOrName, seconds: int) -> Column:
+def period_start(time: str, seconds: int) -> Column:
     """The start of the minute, hour or other period in which a time lies."""
     return from_whole_seconds(period_number(time, seconds) * seconds)
 
 
-def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def minutes_between(start: str, end: str) -> Column:
     """Minutes from one time to another, after cutting each to whole seconds."""
     return (whole_seconds(end) - whole_seconds(start)) / 60
 

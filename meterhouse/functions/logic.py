@@ -27,7 +27,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def fails(condition: Column) -> Column:

@@ -24,16 +24,16 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < math.inf
 
 
-def round_to_hundredths(value: Column) -> Column:
-    """The same result as ``round(value, 2)`` at a fraction of the cost, for use on every trip.
+def round_to_hundredths(expression: str) -> Column:
+    """The same result as SQL's ``round(expression, 2)`` at a fraction of the cost, for use on every trip.
 
     Spark rounds a double by way of its decimal text. Only values that are huge or close to a tie
     need that; for all others, plain arithmetic finds the same number.
     """
-    hundredths = value * 100
-    nearest = F.rint(hundredths)
-    is_clear = (F.abs(value) < _MAX_QUICKLY_ROUNDED) & (F.abs(hundredths - nearest) < _SAFELY_BELOW_HALF)
-    return F.when(is_clear, nearest / 100).otherwise(F.round(value, 2))
+    hundredths = f"({expression}) * 100"
+    is_ordinary = f"abs({expression}) < {_MAX_QUICKLY_ROUNDED}"
+    is_clear_of_tie = f"abs({hundredths} - rint({hundredths})) < {_SAFELY_BELOW_HALF}"
+    return F.expr(f"if({is_ordinary} AND {is_clear_of_tie}, rint({hundredths}) / 100, round({expression}, 2))")
 
 
 def money_sum(amount: ColumnOrName) -> Column:
@@ -72,11 +72,11 @@ def share_of_trips(*keys: str) -> Column:
     return F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy(*keys))
 
 
-def value_bands(value: ColumnOrName) -> list[Column]:
+def value_bands(value: str) -> list[Column]:
     """Ever finer bands of the number line, each numbered in the order of the values it holds.
 
     Sorting band by band replaces sorting a whole group. The bands need no knowledge of the data,
     yet however the values are distributed, no band has more than about 100,000 parts.
     """
-    height = F.log(F.abs(value)) - _BELOW_LOG_OF_SMALLEST_DOUBLE
-    return [F.coalesce(F.signum(value) * F.rint(height * bands), F.lit(0.0)) for bands in _BAND_RESOLUTIONS]
+    height = f"(ln(abs({value})) - ({_BELOW_LOG_OF_SMALLEST_DOUBLE}))"
+    return [F.expr(f"coalesce(signum({value}) * rint({height} * {bands}), 0)") for bands in _BAND_RESOLUTIONS]

@@ -28,7 +28,7 @@ def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
     A cluster is named after its lowest zone. There are fewer clusters only if there are fewer
     distinct profiles. ``centre_distance`` says how unusual a zone is within its cluster.
     """
-    zones = store(hourly_profiles(trips)).rows
+    zones = store(hourly_profiles(trips)).right_sized()
     points = store(zones.groupBy("profile").agg(F.sum("trip_count").alias("weight")).sortWithinPartitions("profile"))
     if points.size <= clusters:
         placed = zones.withColumns({"cluster": F.col("profile"), "centre_distance": F.lit(0.0)})

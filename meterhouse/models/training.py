@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.features import speed_mph
+from meterhouse.operators.features import SPEED_MPH
 from meterhouse.sources.scratch import cached, store
 
 # Beyond these limits, a record is taken for a meter fault and nothing is learned from it.
@@ -40,7 +40,7 @@ def is_within_limits() -> Column:
 
 def is_plausible() -> Column:
     """True for cleaned trips within the limits whose distance and duration also fit each other."""
-    return is_within_limits() & speed_mph().between(*SPEED_RANGE_MPH)
+    return is_within_limits() & F.expr(SPEED_MPH).between(*SPEED_RANGE_MPH)
 
 
 def believable_miles() -> Column:
@@ -88,14 +88,18 @@ class CellModel:
 
 
 def fit(
-    trips: DataFrame, inputs: Inputs, label: Column, estimator_for: Callable[[int], Estimator], default: float
+    trips: DataFrame, inputs: Inputs, label: Column, estimator_for: Callable[[float], Estimator], default: float
 ) -> CellModel:
-    """Fit the estimator that ``estimator_for`` returns for the number of training trips."""
+    """Fit the estimator that ``estimator_for`` returns for the total weight of the cells.
+
+    A cell weighs the square root of its trips. Busy cells count for more, but a record that was
+    sent a million times cannot outvote the rest of the city.
+    """
     cells = store(
         trips.groupBy(*(value.alias(name) for name, value in inputs.columns().items())).agg(
-            F.avg(label).alias("label"), F.count("*").alias("weight")
+            F.avg(label).alias("label"), F.sqrt(F.count("*")).alias("weight")
         ),
-        trips=F.sum("weight"),
+        weight=F.sum("weight"),
         lowest=F.min("label"),
         highest=F.max("label"),
     )
@@ -109,5 +113,5 @@ def fit(
         ]
     ).fit(tokenised)
     with cached(encoder.transform(tokenised).select("features", "label", "weight")) as encoded:
-        model = estimator_for(cells.metrics["trips"]).setWeightCol("weight").fit(encoded)
+        model = estimator_for(cells.metrics["weight"]).setWeightCol("weight").fit(encoded)
     return CellModel(inputs, PipelineModel([encoder, model]), default)

@@ -40,10 +40,11 @@ def in_months(months: Iterable[Month], columns: tuple[str, str] = SOURCE_MONTH)
     year_column, month_column = columns
     by_year = defaultdict(list)
     for year, month in sorted(set(months)):
-        by_year[year].append(month)
-    return any_of(
-        (F.col(year_column) == year) & F.col(month_column).isin(numbers) for year, numbers in by_year.items()
+        by_year[year].append(f"{month:d}")
+    years = (
+        f"({year_column} = {year:d} AND {month_column} IN ({', '.join(numbers)}))" for year, numbers in by_year.items()
     )
+    return F.expr(" OR ".join(years) or "false")
 
 
 def filed_under(rows: DataFrame, month: Month) -> DataFrame:

@@ -66,7 +66,7 @@ def _climb(links: Stored, areas: Stored, mover: str, min_gain: float) -> tuple[S
         with_the_tide = (F.col("target") > F.col(_AREA)) == best.upwards
         moves = (F.col("gain") > min_gain) & with_the_tide & (drawn | (F.col(mover) == best.mover))
         label = F.when(moves, F.col("target")).otherwise(F.col(_AREA))
-        trial = _appraise(links, current.derive(_regroup(current.rows.coalesce(current.tasks), label)), mover)
+        trial = _appraise(links, current.derive(_regroup(current.right_sized(), label)), mover)
         if trial.metrics["modularity"] >= current.metrics["modularity"] + best.gain / 2:
             current, moved, share = trial, True, min(1.0, 1.5 * share)
         else:
@@ -91,7 +91,7 @@ def _ties(links: Stored, zones: DataFrame, mover: str) -> DataFrame:
     near = zones.withColumns({"mover": F.col(mover), "mover_ends": F.col(mover_ends)})
     far = zones.select(_ZONE, _AREA, "area_ends").toDF("neighbour", "target", "target_ends")
     return (
-        links.rows.coalesce(links.tasks)
+        links.right_sized()
         .join(near, _ZONE)
         .join(far, "neighbour")
         .groupBy("mover", "mover_ends", _AREA, "area_ends", "target", "target_ends")

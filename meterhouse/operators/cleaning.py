@@ -4,40 +4,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import minutes_between, month_number, wall_clock
-from meterhouse.functions.logic import all_of, fails
+from meterhouse.functions.logic import fails
 from meterhouse.months import Month
 from meterhouse.schema import DROPOFF, PICKUP, SOURCE_MONTH
 
-
-def record_rules() -> dict[str, Column]:
-    """What a record must satisfy to describe a real ride. Null fails; NaN is above zero in Spark."""
-    return {
-        "fare": F.col("fare_amount") > 0,
-        "distance": F.col("trip_distance") > 0,
-        "pickup": F.col(PICKUP).isNotNull(),
-        "dropoff": F.col(DROPOFF).isNotNull(),
-        "order": F.col(DROPOFF) > F.col(PICKUP),
-    }
+# What a record must satisfy to describe a real ride. Null fails; NaN is above zero in Spark.
+RECORD_RULES = {
+    "fare": "fare_amount > 0",
+    "distance": "trip_distance > 0",
+    "pickup": f"{PICKUP} IS NOT NULL",
+    "dropoff": f"{DROPOFF} IS NOT NULL",
+    "order": f"{DROPOFF} > {PICKUP}",
+}
+# What it must satisfy to belong in the monthly file that it came in.
+FILING_RULES = {
+    "year": f"year({PICKUP}) = src_year",
+    "month": f"month({PICKUP}) = src_month",
+}
+RULES = RECORD_RULES | FILING_RULES
 
 
-def filing_rules() -> dict[str, Column]:
-    """What a record must satisfy to belong in the monthly file that it came in."""
-    return {"year": F.year(PICKUP) == F.col("src_year"), "month": F.month(PICKUP) == F.col("src_month")}
+def passes(*rules: str) -> Column:
+    """True for records that satisfy all the named ``RULES``."""
+    return F.expr(" AND ".join(RULES[rule] for rule in rules))
 
 
 def is_sound() -> Column:
     """True for records that describe a real ride, whichever file they came in."""
-    return all_of(record_rules().values())
+    return passes(*RECORD_RULES)
 
 
 def is_on_time() -> Column:
     """True for records that came in the file of their pickup month."""
-    return all_of(filing_rules().values())
+    return passes(*FILING_RULES)
 
 
 def is_kept() -> Column:
     """True for the records that :func:`clean` keeps."""
-    return is_sound() & is_on_time()
+    return passes(*RULES)
 
 
 def months_late() -> Column:
@@ -58,19 +62,18 @@ def clean(raw: DataFrame, month: Month | None = None) -> DataFrame:
     cleaned in one pass. For a single file without those columns, name its ``month``. Records of
     another month are dropped, not moved. All other columns pass through.
     """
-    belongs = is_on_time() if month is None else picked_up_in(month)
-    return raw.where(is_sound() & belongs).withColumn("trip_duration_minutes", minutes_between(PICKUP, DROPOFF))
+    kept = is_kept() if month is None else is_sound() & picked_up_in(month)
+    return raw.where(kept).withColumn("trip_duration_minutes", minutes_between(PICKUP, DROPOFF))
 
 
 def faults() -> dict[str, Column]:
     """Every reason to reject a record. A missing time is not also blamed for order or month."""
-    rules = record_rules()
     return {
-        "fare": fails(rules["fare"]),
-        "distance": fails(rules["distance"]),
-        "no_pickup": ~rules["pickup"],
-        "no_dropoff": ~rules["dropoff"],
-        "time_order": ~rules["order"],
+        "fare": fails(passes("fare")),
+        "distance": fails(passes("distance")),
+        "no_pickup": ~passes("pickup"),
+        "no_dropoff": ~passes("dropoff"),
+        "time_order": ~passes("order"),
         "wrong_month": ~is_on_time(),
     }
 

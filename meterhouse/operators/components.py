@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = store(edges.select("a", "b"))
     contractions = []
     while remaining.size or not contractions:
-        links = remaining.rows.coalesce(remaining.tasks)
+        links = remaining.right_sized()
         contraction = store(_lowest_neighbours(links, seed=len(contractions)))
         contractions.append(contraction)
         ends = _relabel(_relabel(links, "a", contraction), "b", contraction).where(F.col("a") != F.col("b"))

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import round_to_hundredths
 from meterhouse.operators.cleaning import clean
-from meterhouse.schema import DROPOFF, PICKUP, PICKUP_MONTH
+from meterhouse.schema import DROPOFF, PICKUP
+
+# Both ratios, unrounded. They are null for a distance of zero, and for a trip within one second.
+FARE_PER_MILE = "try_divide(fare_amount, trip_distance)"
+SPEED_MPH = "if(trip_duration_minutes > 0, trip_distance / (trip_duration_minutes / 60), NULL)"
 
 
 def date_parts(time: str = PICKUP) -> dict[str, Column]:
@@ -14,21 +18,9 @@ def date_parts(time: str = PICKUP) -> dict[str, Column]:
     return {f"pickup_{name}": part(time) for name, part in parts.items()}
 
 
-def fare_per_mile() -> Column:
-    """Fare over distance; null for a distance of zero."""
-    return F.try_divide("fare_amount", "trip_distance")
-
-
-def speed_mph() -> Column:
-    """Distance over time; null for a trip that began and ended within one second."""
-    hours = F.col("trip_duration_minutes") / 60
-    return F.when(hours > 0, F.col("trip_distance") / hours)
-
-
 def with_pickup_month(trips: DataFrame, time: str = PICKUP) -> DataFrame:
     """Add only the two columns by which tables of trips are partitioned."""
-    parts = date_parts(time)
-    return trips.withColumns({name: parts[name] for name in PICKUP_MONTH})
+    return trips.withColumns({"pickup_year": F.year(time), "pickup_month": F.month(time)})
 
 
 def add_features(cleaned: DataFrame) -> DataFrame:
@@ -36,8 +28,8 @@ def add_features(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns(
         {
             **date_parts(),
-            "revenue_per_mile": round_to_hundredths(fare_per_mile()),
-            "avg_speed_mph": round_to_hundredths(speed_mph()),
+            "revenue_per_mile": round_to_hundredths(FARE_PER_MILE),
+            "avg_speed_mph": round_to_hundredths(SPEED_MPH),
         }
     )
 

@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.logic import all_of
 from meterhouse.sources.scratch import Stored
 
 # Lookup tables hold a dozen numbers per row at most, so this is well within an executor's memory.
@@ -15,7 +14,7 @@ MAX_BROADCAST_ROWS = 500_000
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Collection[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, matching null with null. The keys of ``left`` are kept."""
     renamed = {key: f"matched_{key}" for key in keys}
-    equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 

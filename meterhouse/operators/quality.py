@@ -5,6 +5,7 @@ One aggregate measures any number of files; every check is then a condition on t
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,46 +23,48 @@ MIN_EXPECTED_ROWS = 100_000
 FILE_KEY = (*SOURCE_MONTH, "revision")
 
 
+class Check(NamedTuple):
+    """One check. All but ``severity`` are SQL expressions over the columns of :func:`measure`."""
+
+    severity: str
+    observed: str
+    threshold: str
+    passed: str
+
+
+def _share_check(count: str, max_percent: int) -> Check:
+    """Whole numbers are compared, so that rounding cannot push a share over its limit."""
+    percent = f"try_divide(100 * {count}, n_rows)"
+    return Check("error", percent, f"{max_percent}", f"100 * {count} <= {max_percent} * n_rows")
+
+
+CHECKS = {
+    "not_empty": Check("error", "n_rows", "0", "n_rows > 0"),
+    "min_rows": Check("warning", "n_rows", f"{MIN_EXPECTED_ROWS}", f"n_rows >= {MIN_EXPECTED_ROWS}"),
+    "null_pickup": _share_check("n_null_pickup", MAX_NULL_PICKUP_PERCENT),
+    "negative_fare": _share_check("n_negative_fare", MAX_NEGATIVE_FARE_PERCENT),
+    "pickup_year": Check("warning", "year(first_pickup)", "src_year", "year(first_pickup) <=> src_year"),
+}
+
+
 def measure(raw: DataFrame, keys: Sequence[str] = SOURCE_MONTH) -> DataFrame:
     """Everything the checks need to know about each group of raw rows. Works on streams too."""
     return raw.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col(PICKUP).isNull()).alias("n_null_pickup"),
+        F.count_if(F.isnull(PICKUP)).alias("n_null_pickup"),
         F.count_if(F.col("fare_amount") < 0).alias("n_negative_fare"),
         F.min(PICKUP).alias("first_pickup"),
     )
 
 
-def _checks() -> dict[str, Column]:
-    """Each check as a struct over the columns of :func:`measure`."""
-
-    def check(severity: str, observed: Column, threshold: Column | int, passed: Column) -> Column:
-        return F.struct(
-            F.lit(severity).alias("severity"),
-            observed.cast("double").alias("observed"),
-            F.lit(threshold).cast("double").alias("threshold"),
-            passed.alias("passed"),
-        )
-
-    def share(count: str, limit: int) -> Column:
-        hundredfold = F.col(count) * 100
-        return check("error", F.try_divide(hundredfold, n_rows), limit, hundredfold <= n_rows * limit)
-
-    n_rows, first_year, year = F.col("n_rows"), F.year("first_pickup"), F.col("src_year")
-    return {
-        "not_empty": check("error", n_rows, 0, n_rows > 0),
-        "min_rows": check("warning", n_rows, MIN_EXPECTED_ROWS, n_rows >= MIN_EXPECTED_ROWS),
-        "null_pickup": share("n_null_pickup", MAX_NULL_PICKUP_PERCENT),
-        "negative_fare": share("n_negative_fare", MAX_NEGATIVE_FARE_PERCENT),
-        "pickup_year": check("warning", first_year, year, first_year.eqNullSafe(year)),
-    }
-
-
 def quality_report(raw: DataFrame) -> DataFrame:
     """One row per source month and check, with the observed value beside its threshold."""
-    checks = F.create_map(*(part for name, check in _checks().items() for part in (F.lit(name), check)))
-    results = measure(raw).select(*SOURCE_MONTH, F.explode(checks).alias("check_name", "result"))
-    return results.select(*SOURCE_MONTH, "check_name", "result.*")
+    rows = ", ".join(
+        f"'{name}', '{check.severity}', double({check.observed}), double({check.threshold}), {check.passed}"
+        for name, check in CHECKS.items()
+    )
+    results = f"stack({len(CHECKS)}, {rows}) AS (check_name, severity, observed, threshold, passed)"
+    return measure(raw).selectExpr(*SOURCE_MONTH, results)
 
 
 def with_verdict(measured: DataFrame, has_columns: Column | bool = True) -> DataFrame:
@@ -70,7 +73,7 @@ def with_verdict(measured: DataFrame, has_columns: Column | bool = True) -> Data
     Adds ``first_error`` and the warnings ``low_volume`` and ``year_mismatch``. A warning is null
     if an error stopped the checks before its turn.
     """
-    failed = {name: ~check["passed"] for name, check in _checks().items()}
+    failed = {name: F.expr(f"NOT ({check.passed})") for name, check in CHECKS.items()}
     unusable = F.when(~F.lit(has_columns), "schema").when(failed["not_empty"], "empty")
     dirty = F.when(failed["null_pickup"], "null_pickup").when(failed["negative_fare"], "negative_fare")
     first_error = F.coalesce(unusable, dirty)

@@ -3,36 +3,37 @@
 Spark's exact ``percentile`` gathers all values of a group in the memory of one task, and a ranking
 window sorts them in one task. Here a histogram first tells which narrow bands of values hold the
 wanted positions, and only the distinct values of those bands are sorted.
+
+A position counts from 1 in ascending order. It is a SQL expression over ``n_values``, the size of
+the group, such as ``ceil(n_values / 2)``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.logic import any_of
+from meterhouse.functions.logic import present
 from meterhouse.functions.numbers import value_bands
 from meterhouse.operators.joins import broadcast_if_small, join_null_safe
+from meterhouse.operators.sequences import total_before
 from meterhouse.sources.scratch import store
 
-# From the size of a group to a position in it, counted from 1 in ascending order.
-Position = Callable[[Column], Column]
-
 MAX_VALUES_PER_SORT = 1_000_000
 
 
-def nearest_rank(share: float) -> Position:
+def nearest_rank(share: float) -> str:
     """The first position that has at least ``share`` of the group at or below it."""
     exact = Fraction(str(share))
-    return lambda size: F.ceil(size * exact.numerator / exact.denominator)
+    return f"ceil(n_values * {exact.numerator} / {exact.denominator})"
 
 
 def values_at(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    positions: Mapping[str, Position],
+    positions: Mapping[str, str],
     weight: str | None = None,
     max_values_per_sort: int = MAX_VALUES_PER_SORT,
 ) -> DataFrame:
@@ -43,12 +44,8 @@ def values_at(
     stored copy of its distinct values.
     """
     group = [*keys, "n_values"]
-    remaining = rows.where(F.col(value).isNotNull()).select(
-        *keys,
-        F.col(value).alias("value"),
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        F.lit(None).cast("long").alias("n_values"),
-        F.lit(0).alias("below"),
+    remaining = rows.where(present(value)).selectExpr(
+        *keys, f"{value} AS value", f"{weight or 1} AS weight", "bigint(NULL) AS n_values", "0 AS below"
     )
     for band in value_bands("value"):
         banded = remaining.withColumn("band", band)
@@ -58,37 +55,29 @@ def values_at(
         if (wanted.metrics["fullest"] or 0) <= max_values_per_sort:
             break
         remaining = store(remaining.groupBy(*group, "below", "value").agg(F.sum("weight").alias("weight"))).rows
-    picks = (F.max(F.when(_holds(position), F.col("value"))).alias(name) for name, position in positions.items())
+    picks = (F.expr(f"max(value) FILTER (WHERE {_holds(position)}) AS {name}") for name, position in positions.items())
     return _steps_holding(remaining, keys, "value", positions).groupBy(*group).agg(*picks)
 
 
 def quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """Per group, ``n_values`` and each named quantile, linear between the two nearest values."""
-    exact = {name: Fraction(str(share)) for name, share in shares.items()}
-    positions = {}
-    for name, share in exact.items():
-        positions[f"{name}_low"] = _neighbour(share, F.floor)
-        positions[f"{name}_high"] = _neighbour(share, F.ceil)
-
-    def interpolated(name: str, share: Fraction) -> Column:
-        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
-        way = (F.col("n_values") - 1) * share.numerator % share.denominator / share.denominator
-        return F.when(low == high, low).otherwise(low + (high - low) * way).alias(name)
-
-    neighbours = values_at(rows, keys, value, positions)
-    return neighbours.select(*keys, "n_values", *(interpolated(name, share) for name, share in exact.items()))
-
-
-def _neighbour(share: Fraction, to_whole: Callable[[Column], Column]) -> Position:
-    return lambda size: to_whole((size - 1) * share.numerator / share.denominator) + 1
-
-
-def _holds(position: Position) -> Column:
+    positions, interpolated = {}, []
+    for name, share in shares.items():
+        exact, low, high = Fraction(str(share)), f"{name}_low", f"{name}_high"
+        scaled = f"(n_values - 1) * {exact.numerator}"
+        positions[low] = f"floor({scaled} / {exact.denominator}) + 1"
+        positions[high] = f"ceil({scaled} / {exact.denominator}) + 1"
+        way = f"({scaled} % {exact.denominator} / {exact.denominator})"
+        interpolated.append(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * {way}) AS {name}")
+    return values_at(rows, keys, value, positions).selectExpr(*keys, "n_values", *interpolated)
+
+
+def _holds(position: str) -> str:
     """True for the step that has ``below`` values under it, ``weight`` in it, and the position among them."""
-    return (position(F.col("n_values")) - F.col("below")).between(1, F.col("weight"))
+    return f"({position}) - below BETWEEN 1 AND weight"
 
 
-def _steps_holding(rows: DataFrame, keys: Sequence[str], step: str, positions: Mapping[str, Position]) -> DataFrame:
+def _steps_holding(rows: DataFrame, keys: Sequence[str], step: str, positions: Mapping[str, str]) -> DataFrame:
     """Count values per ``step``, a band or a single value, and keep the steps that hold a position.
 
     On the way in, ``below`` counts the values under the enclosing band, and so identifies it.
@@ -96,10 +85,12 @@ def _steps_holding(rows: DataFrame, keys: Sequence[str], step: str, positions: M
     counted = rows.groupBy(*keys, "n_values", "below", step).agg(
         F.sum("weight").alias("weight"), F.count("*").alias("entries")
     )
+    if keys:
+        # A group has few bands left. Keeping them together spares the caller's aggregate a shuffle.
+        counted = counted.repartition(*keys)
     enclosing = Window.partitionBy(*keys, "below").orderBy(step)
     total = F.sum("weight").over(enclosing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    running = F.sum("weight").over(enclosing.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = counted.withColumns(
-        {"n_values": F.coalesce("n_values", total), "below": F.col("below") + running - F.col("weight")}
+        {"n_values": F.coalesce("n_values", total), "below": F.col("below") + total_before("weight", enclosing)}
     )
-    return placed.where(any_of(map(_holds, positions.values())))
+    return placed.where(" OR ".join(map(_holds, positions.values())))

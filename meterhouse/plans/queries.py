@@ -205,7 +205,8 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _empty_lake(spark).warehouse
     trips, reissues = read_trips(spark, data_dir), read_reissues(spark, data_dir)
     warehouse.add_dimension_keys(cleaning.clean(trips), months_of(trips))
-    before = store(warehouse.dimension_keys()).rows
+    # A DataFrame reads the files that were there when it was made, and merges only add others.
+    before = warehouse.dimension_keys()
     reissued_months = months_of(reissues)
     for _ in range(2):
         warehouse.add_dimension_keys(cleaning.clean(reissues), reissued_months)

@@ -31,6 +31,13 @@ class RowCounts(NamedTuple):
     written: int
 
 
+class Screening(NamedTuple):
+    """The quality verdict on each month, one per row, and the months that may be loaded."""
+
+    verdicts: DataFrame
+    passed: list[Month]
+
+
 def ingest(offered: DataFrame, lake: Lake, months: Collection[Month] | None = None) -> list[Month]:
     """Land the offered months, or only those among ``months``, and return the ones that were new.
 
@@ -124,11 +131,8 @@ def load_unfinished(raw: DataFrame, warehouse: Warehouse, months: Collection[Mon
     return pending
 
 
-def screen_months(raw: DataFrame) -> tuple[DataFrame, list[Month]]:
-    """Check every raw month, and log its warnings and errors.
-
-    Returns the verdicts, one row per month, and the months that may be loaded.
-    """
+def screen_months(raw: DataFrame) -> Screening:
+    """Check every raw month, and log its warnings and errors."""
     quality.require_columns(raw)
     verdicts = store(quality.with_verdict(quality.measure(raw))).rows
     passed = []
@@ -139,7 +143,7 @@ def screen_months(raw: DataFrame) -> tuple[DataFrame, list[Month]]:
             log.error("%s is held back by %s", month, error)
         else:
             passed.append(month)
-    return verdicts, passed
+    return Screening(verdicts, passed)
 
 
 def _write_layer(

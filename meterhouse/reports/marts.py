@@ -109,7 +109,7 @@ def fares_by_distance_decile(fact: DataFrame) -> DataFrame:
         fact.where(is_finite("fare_amount") & is_finite("trip_distance"))
         .groupBy("trip_distance")
         .agg(trip_count(), F.sum("fare_amount").alias("fares"))
-    ).rows
+    ).right_sized()
     positions = {f"border_{tenths}": nearest_rank(tenths / 10) for tenths in range(1, 10)}
     borders = values_at(per_distance, [], "trip_distance", positions, weight="trip_count").select(*positions).first()
     distance = F.col("trip_distance")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
 from meterhouse.functions.numbers import is_finite, money_sum, revenue, share_of_trips, trip_count
-from meterhouse.operators.features import fare_per_mile, speed_mph
+from meterhouse.operators.features import FARE_PER_MILE, SPEED_MPH
 from meterhouse.operators.joins import with_district
 from meterhouse.operators.ranks import quantiles
 from meterhouse.schema import PICKUP_MONTH, ROUTE
@@ -66,7 +66,7 @@ def zone_speed_and_yield(trips: DataFrame) -> DataFrame:
     timed = F.col("trip_duration_minutes") > 0
     usable = trips.where(present("PULocationID") & is_finite("fare_amount") & is_finite("trip_distance") & timed)
     zone_hour = ["PULocationID", "pickup_hour"]
-    values = [speed_mph().alias("speed"), fare_per_mile().alias("yield"), speed_mph().alias("all_day")]
+    values = [F.expr(f"{SPEED_MPH} AS speed"), F.expr(f"{FARE_PER_MILE} AS yield"), F.expr(f"{SPEED_MPH} AS all_day")]
     measures = usable.unpivot(zone_hour, values, "measure", "value").withColumn(
         "pickup_hour", F.when(F.col("measure") != "all_day", F.col("pickup_hour"))
     )

@@ -12,10 +12,14 @@ Result = TypeVar("Result")
 # None of these changes a result, so the library works as well in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The layers take a quarter less space than with the default, and are as quick to write and read.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A task keeps one file open per month and need not sort its rows before writing them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Only needed where several users share a session's JVM; it slows the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _MAX_CONCURRENT_JOBS = 8
 

@@ -3,9 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from meterhouse.errors import LayoutError
 from meterhouse.schema import RAW, REQUIRED_COLUMNS
@@ -38,15 +38,16 @@ def conform(delivered: DataFrame) -> DataFrame:
     missing = sorted(name for name in REQUIRED_COLUMNS if name.lower() not in found)
     if missing:
         raise LayoutError(f"The layout lacks required columns: {', '.join(missing)}")
-    declared = [_convert(found.pop(field.name.lower(), None), field).alias(field.name) for field in RAW]
-    return delivered.select(*declared, *(quoted(field.name) for field in found.values()))
+    declared = [f"{_conversion(found.pop(field.name.lower(), None), field.dataType)} AS {field.name}" for field in RAW]
+    return delivered.selectExpr(*declared, *(quoted(field.name) for field in found.values()))
 
 
-def _convert(source: StructField | None, target: StructField) -> Column:
+def _conversion(source: StructField | None, target: DataType) -> str:
+    """The SQL expression that gives a delivered column its declared type."""
     if source is None:
-        return F.lit(None).cast(target.dataType)
-    value = F.col(quoted(source.name))
-    if source.dataType == target.dataType:
+        return f"CAST(NULL AS {target.simpleString()})"
+    value = quoted(source.name)
+    if source.dataType == target:
         return value
-    converted = value.try_cast(target.dataType)
-    return F.when(converted == value, converted) if isinstance(target.dataType, IntegralType) else converted
+    converted = f"try_cast({value} AS {target.simpleString()})"
+    return f"if({converted} = {value}, {converted}, NULL)" if isinstance(target, IntegralType) else converted

@@ -44,12 +44,16 @@ class Stored:
 
     @property
     def tasks(self) -> int:
-        """How many tasks these rows keep busy.
+        """How many tasks these rows keep busy."""
+        return self.size // _ROWS_PER_TASK + 1
+
+    def right_sized(self) -> DataFrame:
+        """The rows in no more partitions than they keep busy.
 
-        An iteration over a small table spends its time setting up shuffles. Coalesced to this number
-        of partitions, such a table needs none, while a large one stays spread over the cluster.
+        A chain of steps over a small summary spends its time setting up shuffles. Read this way it
+        needs none, while a large one stays spread over the cluster.
         """
-        return self.size // _ROWS_PER_TASK + 1
+        return self.rows.coalesce(self.tasks)
 
     def derive(self, rows: DataFrame) -> "Stored":
         """Pass the size on, as an upper bound, to rows that were selected or computed one to one from these."""

@@ -43,8 +43,9 @@ def test_one_run_from_archive_to_database(spark, cli, archive):
         assert database.count(spark, "fact_trip") == 2
 
 
-def test_validating_and_resuming(cli, lake, archive):
-    assert cli("run", "--source", archive, "--validate", "2024", "1", "2") == 0
+def test_validating_and_resuming(cli, lake, archive, caplog):
+    assert cli("run", "--source", archive, "--validate", "2024", "1", "2") == 1
+    assert "Held back 2024-02 for quality; loaded 2024-01" in caplog.text
     assert lake.warehouse.fact.months() == {Month(2024, 1)}
     loaded = data_files(lake.warehouse.fact.root)
     assert cli("run", "--resume", "2024", "1", "2") == 0

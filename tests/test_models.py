@@ -6,11 +6,13 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meterhouse import Month
 from meterhouse.models import anomalies, duration, forecast, queries, rhythms, tariff, tipping
 from meterhouse.operators.features import curate
 from meterhouse.schema import PICKUP, PICKUP_MONTH
+from meterhouse.sources.deliveries import read_trips
 from tests.support import INF, NAN, assert_rows, at, frame, kept_trips, rows_of, trip
 
 
@@ -54,8 +56,7 @@ def test_predicted_durations_beat_a_constant_pace(spark, sample_dir):
     assert error <= 0.5 * (pace * scored.trip_distance - scored.trip_duration_minutes).abs().median()
 
 
-def test_tip_probabilities_rank_and_are_calibrated(spark, sample_dir):
-    scored = result_of(queries.predict_card_tip, spark, sample_dir)
+def assert_tips_are_well_predicted(scored):
     tipped, untipped = scored.tipped.sum(), (~scored.tipped).sum()
     rank_total = scored.tip_probability.rank()[scored.tipped].sum()
     area_under_curve = (rank_total - tipped * (tipped + 1) / 2) / tipped / untipped
@@ -63,6 +64,19 @@ def test_tip_probabilities_rank_and_are_calibrated(spark, sample_dir):
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.03)
 
 
+def test_tip_probabilities_rank_and_are_calibrated(spark, sample_dir):
+    assert_tips_are_well_predicted(result_of(queries.predict_card_tip, spark, sample_dir))
+
+
+@pytest.mark.parametrize("tip", [0.0, 5.0])
+def test_a_flood_of_copies_does_not_spoil_the_tip_model(spark, sample_dir, tip):
+    trips = read_trips(spark, sample_dir)
+    flood = frame(spark, [trip(tip_amount=tip)]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+    history = tipping.card_trips(curate(trips.where("src_year < 2025").unionByName(flood.drop("copy"))))
+    later = tipping.card_trips(curate(trips.where("src_year >= 2025")))
+    assert_tips_are_well_predicted(tipping.predict_tipping(tipping.fit_tipping(history), later).toArrow().to_pandas())
+
+
 def test_every_awkward_trip_gets_usable_predictions(spark, awkward_dir):
     later = kept_trips(awkward_dir).query("pickup_year >= 2025")
     minutes = result_of(queries.predict_trip_duration, spark, awkward_dir).predicted_minutes

@@ -16,7 +16,7 @@ def test_quick_rounding_equals_sparks_own(spark):
     others = [rng.lognormvariate(0, 12) for _ in range(20_000)] + [0.0, 5e-324, 1.7e308, INF, NAN]
     values = [(sign * value,) for value in ties + beside_ties + others for sign in (1, -1)]
     rows = table(spark, [*values, (None,)], "x double")
-    assert_rows(rows.where(~round_to_hundredths(F.col("x")).eqNullSafe(F.round("x", 2))), [])
+    assert_rows(rows.where(~round_to_hundredths("x").eqNullSafe(F.round("x", 2))), [])
 
 
 def test_a_long_sum_of_money_keeps_every_cent(spark):
