@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import month_number
 from meterhouse.functions.logic import present
 from meterhouse.functions.numbers import is_finite, money_sum, to_cents, value_bands
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.ranks import nearest_rank, values_at
 from meterhouse.operators.sequences import calendar_order, running_extremes
 from meterhouse.schema import PICKUP_MONTH, RIDE, ROUTE
@@ -39,7 +39,7 @@ def fare_outliers(trips: DataFrame, reach: float = 1.5) -> DataFrame:
     quartiles = store(values_at(priced, ROUTE, "fare_amount", {"q1": nearest_rank(0.25), "q3": nearest_rank(0.75)}))
     q1, q3 = F.col("q1"), F.col("q3")
     usual = F.col("fare_amount").between(q1 - reach * (q3 - q1), q3 + reach * (q3 - q1))
-    return priced.join(broadcast_if_small(quartiles), list(ROUTE)).where(~usual).select(*RIDE, "fare_amount", q1, q3)
+    return look_up(priced, quartiles, ROUTE).where(~usual).select(*RIDE, "fare_amount", q1, q3)
 
 
 def fare_drift(trips: DataFrame) -> DataFrame:

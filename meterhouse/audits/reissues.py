@@ -7,7 +7,7 @@ from meterhouse.functions.logic import present
 from meterhouse.functions.numbers import revenue, to_cents
 from meterhouse.months import in_months, months_of
 from meterhouse.operators import cleaning, revisions, star
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.quality import FILE_KEY
 from meterhouse.schema import CORE_COLUMNS, SOURCE_MONTH
 from meterhouse.sources.scratch import store
@@ -25,7 +25,7 @@ def changed_records(first: DataFrame, reissues: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"successor": F.lead("revision").over(versions), "is_oldest": F.row_number().over(versions) == 1})
     )
-    files = broadcast_if_small(succession)
+    oldest = succession.derive(succession.rows.where("is_oldest"))
 
     def entry(revision: str, copies: int) -> Column:
         return F.struct(F.col(revision).alias("revision"), F.lit(copies).alias("copies"))
@@ -33,9 +33,9 @@ def changed_records(first: DataFrame, reissues: DataFrame) -> DataFrame:
     def booked(records: DataFrame, *entries: Column) -> DataFrame:
         return records.select(*SOURCE_MONTH, *CORE_COLUMNS, F.inline(F.array(*entries))).where(present("revision"))
 
-    displaced = first.where(in_months(months_of(succession.rows))).join(files.where("is_oldest"), list(SOURCE_MONTH))
+    displaced = look_up(first.where(in_months(months_of(oldest.rows))), oldest, SOURCE_MONTH)
     ledger = booked(displaced, entry("revision", -1)).unionByName(
-        booked(reissues.join(files, list(FILE_KEY)), entry("revision", 1), entry("successor", -1))
+        booked(look_up(reissues, succession, FILE_KEY), entry("revision", 1), entry("successor", -1))
     )
     return ledger.groupBy(*FILE_KEY, *CORE_COLUMNS).agg(F.sum("copies").alias("delta")).where(F.col("delta") != 0)
 

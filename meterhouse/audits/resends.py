@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import period_number, since_epoch, whole_seconds
 from meterhouse.operators.components import connected_components
-from meterhouse.operators.joins import broadcast_if_small, join_null_safe
+from meterhouse.operators.joins import join_null_safe, look_up
 from meterhouse.schema import DROPOFF, PICKUP, ROUTE
 from meterhouse.sources.scratch import store
 
@@ -40,16 +40,18 @@ def resent_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     points = store(_with_company(records).groupBy(*_CELL, "pickup", "dropoff").count())
     # The ids are stored before they are used, so a task that runs again cannot change them.
     cells = store(_bounding_boxes(points.right_sized()).withColumn("node", F.monotonically_increasing_id()))
-    members = join_null_safe(points.right_sized(), broadcast_if_small(cells).select(*_CELL, "node"), _CELL)
+    members = look_up(points.right_sized(), cells.derive(cells.rows.select(*_CELL, "node")), _CELL)
 
-    borders = store(_close_neighbours(cells.rows, tolerance)).rows
-    across_sides = borders.where(F.col("slope") == 0).select("a", "b")
-    across_corners = _touching_corners(borders.where(F.col("slope") != 0), members, tolerance)
+    # Each border is listed under both of its cells, so that their members can look it up.
+    borders = store(_close_neighbours(cells.rows, tolerance).withColumn("node", F.explode(F.array("a", "b"))))
+    across_sides = borders.rows.where("slope = 0 AND node = a").select("a", "b")
+    at_corners = look_up(members, borders.derive(borders.rows.where("slope != 0")), ["node"])
+    across_corners = _touching_corners(at_corners, tolerance)
     components = connected_components(across_sides.unionByName(across_corners))
 
     first = F.min(F.struct("pickup", "dropoff"))
     return (
-        members.join(components, "node", "left")
+        look_up(members, components, ["node"], "left")
         .groupBy(*SHARED, F.coalesce("component", "node").alias("group"))
         .agg(
             first["pickup"].alias("first_pickup"),
@@ -73,7 +75,7 @@ def _with_company(records: DataFrame) -> DataFrame:
     strips = hashed.select("kind", F.explode(F.array("x", F.col("x") + 1)).alias("strip"))
     crowded = strips.groupBy("kind", "strip").count().where(F.col("count") > 1)
     columns = store(crowded.select("kind", F.explode(F.array(F.col("strip") - 1, "strip")).alias("x")))
-    return hashed.join(broadcast_if_small(columns), ["kind", "x"], "left_semi")
+    return look_up(hashed, columns, ["kind", "x"], "left_semi")
 
 
 def _bounding_boxes(points: DataFrame) -> DataFrame:
@@ -109,18 +111,17 @@ def _close_neighbours(cells: DataFrame, tolerance: Column) -> DataFrame:
     return join_null_safe(probes, cells, _CELL).where(within_reach).select("a", F.col("node").alias("b"), "slope")
 
 
-def _touching_corners(corners: DataFrame, members: DataFrame, tolerance: Column) -> DataFrame:
+def _touching_corners(at_corners: DataFrame, tolerance: Column) -> DataFrame:
     """The corners across which some record of cell ``b`` is within reach of some record of cell ``a``.
 
     Move the records of ``a`` by the tolerance towards ``b``, and flip the dropoff axis if the slope
     falls. There is a link if a record of ``b`` then lies neither after nor above one of ``a``. A
     sweep along the pickups finds out: within each second first, and then from second to second.
     """
-    sides = corners.select("*", F.explode(F.array("a", "b")).alias("node")).join(members, "node")
     in_a = F.col("node") == F.col("a")
     height = since_epoch("dropoff") * F.col("slope")
     moved_pickup = F.when(in_a, F.col("pickup") + tolerance).otherwise(F.col("pickup"))
-    sweep = sides.groupBy("a", "b", moved_pickup.alias("at")).agg(
+    sweep = at_corners.groupBy("a", "b", moved_pickup.alias("at")).agg(
         F.max(F.when(in_a, height + tolerance)).alias("reach"), F.min(F.when(~in_a, height)).alias("lowest")
     )
     sweep = sweep.withColumns({"linked": F.col("lowest") <= F.col("reach"), "second": whole_seconds("at")})

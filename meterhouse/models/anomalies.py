@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
 from meterhouse.models.training import is_plausible
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import look_up
 from meterhouse.schema import ROUTE
 from meterhouse.sources.scratch import Stored, store
 
@@ -61,8 +61,7 @@ class OrdinaryTrips:
         largest = F.greatest(*map(F.abs, surprises))
         reason = F.coalesce(*(F.when(F.abs(f"{name}_surprise") == largest, name) for name in _MEASURES))
         return (
-            _with_logs(trips)
-            .join(broadcast_if_small(self.routes), list(ROUTE), "left")
+            _with_logs(look_up(trips, self.routes, ROUTE, "left"))
             .select(*trips.columns, *(surprise.alias(name) for name, surprise in surprises.items()))
             .withColumns({"anomaly_score": score, "is_anomaly": score > ANOMALY_SCORE, "main_reason": reason})
         )

@@ -7,7 +7,7 @@ from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.sources.scratch import Stored, store
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Stored:
     """Label the nodes of an undirected graph, given as edges between the bigint columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, which is the id of one of the component's nodes. In each
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = contractions.pop()
     while contractions:
         labels = store(_relabel(contractions.pop().rows, "component", labels))
-    return labels.rows
+    return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -39,6 +39,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: Stored) -> DataFrame:
     """Replace the nodes in ``column`` by their labels. A node without a label stays."""
-    lookup = broadcast_if_small(labels).select(F.col("node").alias("old"), F.col("component").alias("new"))
-    relabelled = rows.join(lookup, F.col(column) == F.col("old"), "left")
-    return relabelled.withColumn(column, F.coalesce("new", column)).drop("old", "new")
+    by_column = broadcast_if_small(labels).select("node", "component").toDF(column, "label")
+    labelled = rows.join(by_column, column, "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

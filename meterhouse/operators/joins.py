@@ -1,15 +1,20 @@
-"""Joins in which null is a key like any other, and broadcasts depend on a measured size."""
+"""Joins in which null is a key like any other, hot keys do no harm, and broadcasts depend on a measured size."""
 
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.sources.scratch import Stored
+from meterhouse.sources.scratch import Stored, store
 
 # Lookup tables hold a dozen numbers per row at most, so this is well within an executor's memory.
 MAX_BROADCAST_ROWS = 500_000
 
+# Salts are shared out among the buckets, so a salted key holds at most about one row in _SALTS, and
+# a lookup table grows by about _SALTS / _BUCKETS.
+_BUCKETS = 65_536
+_SALTS = 10_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Collection[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, matching null with null. The keys of ``left`` are kept."""
@@ -37,11 +42,37 @@ def unseen(incoming: DataFrame, known: DataFrame, keys: Collection[str], *aggreg
 def broadcast_if_small(table: Stored) -> DataFrame:
     """One side of a join: broadcast if its counted size allows, and otherwise shuffled.
 
-    In a shuffled join, adaptive execution splits the partitions of hot keys.
+    The other side should have distinct rows, whose hot keys adaptive execution can split. For
+    trips, use :func:`look_up`.
     """
     return F.broadcast(table.rows) if table.size <= MAX_BROADCAST_ROWS else table.rows
 
 
+def look_up(rows: DataFrame, table: Stored, keys: Collection[str], how: str = "inner") -> DataFrame:
+    """An inner, left or semi join of trips to a lookup table, however many trips share a key.
+
+    A small table is broadcast. For a large one, the keys are hashed into buckets and the trips in
+    each are counted. A bucket is then salted in proportion to its share, with a copy of its lookup
+    rows for every salt. Adaptive execution would not do: it goes by bytes, and a flood of equal
+    rows compresses to almost none.
+    """
+    if table.size <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(table.rows), keys, how)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    counts = store(rows.groupBy(bucket.alias("bucket")).count(), total=F.sum("count"))
+    n_salts = F.ceil(F.col("count") * _SALTS / (counts.metrics["total"] or 1))
+    one_row_per_bucket = F.broadcast(counts.rows.select("bucket", n_salts.alias("n_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        bucketed = side.join(one_row_per_bucket, bucket == F.col("bucket"))
+        return bucketed.withColumn("salt", salt).drop("bucket", "n_salts")
+
+    # The salt comes from the partition and not from chance, so a task that runs again repeats it.
+    spread = salted(rows, F.spark_partition_id() % F.col("n_salts"))
+    copies = salted(table.rows, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    return join_null_safe(spread, copies, [*keys, "salt"], how).drop("salt")
+
+
 def narrow_to(rows: DataFrame, wanted: Stored, keys: Collection[str]) -> DataFrame:
     """Spare a later shuffle the rows whose key is not wanted, if the wanted keys are few enough to broadcast.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
 from meterhouse.functions.numbers import value_bands
-from meterhouse.operators.joins import broadcast_if_small, join_null_safe
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.sequences import total_before
 from meterhouse.sources.scratch import store
 
@@ -50,8 +50,8 @@ def values_at(
     for band in value_bands("value"):
         banded = remaining.withColumn("band", band)
         wanted = store(_steps_holding(banded, keys, "band", positions), fullest=F.max("entries"))
-        bands = broadcast_if_small(wanted).select(*group, "band", "below")
-        remaining = join_null_safe(banded.drop("n_values", "below"), bands, [*keys, "band"])
+        bands = wanted.derive(wanted.rows.select(*group, "band", "below"))
+        remaining = look_up(banded.drop("n_values", "below"), bands, [*keys, "band"])
         if (wanted.metrics["fullest"] or 0) <= max_values_per_sort:
             break
         remaining = store(remaining.groupBy(*group, "below", "value").agg(F.sum("weight").alias("weight"))).rows

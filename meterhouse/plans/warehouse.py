@@ -76,6 +76,7 @@ class Warehouse:
         The tables are written side by side, each from only the columns that it needs. A month is
         marked finished once all five have it, so a load that stops anywhere is picked up again.
         """
+        self.fact.refuse_if_streamed()
         trips = curated.where(in_months(months))
         write_fact = partial(self.fact.overwrite, star.fact_trip(trips), months)
         concurrently(self.spark, [write_fact, partial(self.add_dimension_keys, trips, months)])

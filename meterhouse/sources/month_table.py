@@ -96,7 +96,7 @@ class MonthTable:
         Spark swaps the folders only after every task has succeeded. It skips a month for which
         there are no rows, so such a month is overwritten with an empty file afterwards.
         """
-        self._refuse_streamed()
+        self.refuse_if_streamed()
         months = set(months)
         if not months:
             return
@@ -115,7 +115,7 @@ class MonthTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the months of ``rows``. Stored files stay as they are."""
-        self._refuse_streamed()
+        self.refuse_if_streamed()
         rows.write.partitionBy(*self.partition).parquet(self.root, "append")
 
     def compact(self) -> list[Month]:
@@ -142,6 +142,11 @@ class MonthTable:
             raise MixedWritersError(f"{self.root} is fed by batch jobs; give the stream a table of its own")
         files.write_text(self.spark, f"{self.root}/{_STREAMED}")
 
+    def refuse_if_streamed(self) -> None:
+        """Stop a batch job from putting files beside a stream's, where they would be invisible or unreadable."""
+        if self._is_streamed():
+            raise MixedWritersError(f"{self.root} is fed by a stream; batch jobs may only read it")
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch in subfolders of its own, which a replay overwrites."""
         self._overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), *self.partition, BATCH_ID)
@@ -167,11 +172,6 @@ class MonthTable:
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.root}/{_STREAMED}")
 
-    def _refuse_streamed(self) -> None:
-        """Files put beside a stream's output would be invisible, or make the table unreadable."""
-        if self._is_streamed():
-            raise MixedWritersError(f"{self.root} is fed by a stream; batch jobs may only read it")
-
     def _subfolder(self, year: int | str, month: int | str) -> str:
         return f"{self.partition[0]}={year}/{self.partition[1]}={month}"
 

@@ -14,10 +14,12 @@ from meterhouse.audits import copies, feeds, resends
 from meterhouse.functions.numbers import value_bands
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.features import curate
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.ranks import nearest_rank, quantiles, values_at
 from meterhouse.operators.sequences import running_extremes, with_previous
 from meterhouse.reports import fleet
 from meterhouse.schema import DROPOFF, PICKUP
+from meterhouse.sources.scratch import store
 from tests.support import INF, assert_rows, at, frame, rows_of, table, trip
 
 
@@ -58,6 +60,15 @@ def test_order_statistics(spark, either_join, max_values_per_sort):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_finds_hot_null_and_rare_keys_once(spark, either_join, how):
+    keys, names = [7] * 300 + [None] * 100 + list(range(50)), {None: "null", 7: "hot", 8: "rare", 99: "unused"}
+    rows = table(spark, enumerate(keys), "id int, key int").repartition(5, "id")
+    lookup = store(table(spark, names.items(), "key int, name string"))
+    joined = [(number, key, names.get(key)) for number, key in enumerate(keys) if key in names or how == "left"]
+    assert_rows(look_up(rows, lookup, ["key"], how), [row[:2] for row in joined] if how == "left_semi" else joined)
+
+
 def test_quantiles_interpolate_like_numpy(spark):
     rng = random.Random(2)
     groups = {size: [float(rng.randint(0, 40)) for _ in range(size)] for size in range(1, 25)}
@@ -94,7 +105,7 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, either_join):
         *((-rng.randint(1, 200), -rng.randint(1, 200)) for _ in range(120)),
     ]
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(table(spark, edges, "a long, b long"))):
+    for node, component in rows_of(connected_components(table(spark, edges, "a long, b long")).rows):
         members[component].append(node)
     assert sorted(members.values()) == groups_of({node for edge in edges for node in edge}, edges)
 

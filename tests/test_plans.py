@@ -61,3 +61,15 @@ def test_only_tables_within_the_bound_are_broadcast(spark, size):
     rows, lookup = session.range(10), Stored(session.range(size), size, {})
     for result in (rows.join(joins.broadcast_if_small(lookup), "id"), joins.narrow_to(rows, lookup, ["id"])):
         assert ("BroadcastExchange" in plan_of(result)) == (size <= joins.MAX_BROADCAST_ROWS)
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(64_000, numPartitions=64).selectExpr("if(id % 2 = 0, 0, id) AS id")
+    lookup = Stored(session.range(64_000), joins.MAX_BROADCAST_ROWS + 1, {})
+    tasks = joins.look_up(rows, lookup, ["id"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 64_000
+    assert max(sizes) < 64_000 / 4

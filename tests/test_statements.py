@@ -16,6 +16,12 @@ def test_query_matches_its_statement(spark, data_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
 
 
+@pytest.mark.parametrize("either_join", ["shuffled"], indirect=True)
+@pytest.mark.parametrize("name", ["fare_outliers_by_route", "reissue_diff", "resent_trip_groups"])
+def test_query_matches_its_statement_without_broadcasts(spark, either_join, awkward_dir, name):
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, statement(name))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -152,3 +152,4 @@ def test_streams_and_batch_jobs_do_not_write_the_same_table(spark, lake, tmp_pat
     layers.feed_warehouse(inbox.arrivals(), lake.warehouse)
     with pytest.raises(MixedWritersError, match="fed by a stream"):
         stages.build_star(lake, months)
+    assert data_files(lake.warehouse.root) == {}
