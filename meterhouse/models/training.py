@@ -92,12 +92,12 @@ def fit(
 ) -> CellModel:
     """Fit the estimator that ``estimator_for`` returns for the total weight of the cells.
 
-    A cell weighs the square root of its trips. Busy cells count for more, but a record that was
-    sent a million times cannot outvote the rest of the city.
+    A cell's weight grows with the logarithm of its trips. Busy cells count for more, but a record
+    that was sent a million times cannot outvote the rest of the city.
     """
     cells = store(
         trips.groupBy(*(value.alias(name) for name, value in inputs.columns().items())).agg(
-            F.avg(label).alias("label"), F.sqrt(F.count("*")).alias("weight")
+            F.avg(label).alias("label"), (1 + F.log(F.count("*"))).alias("weight")
         ),
         weight=F.sum("weight"),
         lowest=F.min("label"),

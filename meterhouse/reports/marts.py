@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import month_number
 from meterhouse.functions.numbers import is_finite, money_sum, revenue, share_of_trips, to_cents, trip_count
+from meterhouse.operators import star
 from meterhouse.operators.ranks import nearest_rank, values_at
 from meterhouse.operators.sequences import calendar_order
 from meterhouse.schema import PICKUP_MONTH, ROUTE
@@ -29,14 +30,22 @@ def _per_month(fact: DataFrame, aggregate: Column, by_year: bool) -> DataFrame:
     return fact.groupBy(*keys).agg(aggregate).orderBy(*keys)
 
 
-def trips_by_vendor(fact: DataFrame, dim_vendor: DataFrame) -> DataFrame:
+def trips_by_vendor(fact: DataFrame, dim_vendor: DataFrame | None = None) -> DataFrame:
     """Trips per vendor name, most first. Trips without a vendor code are left out.
 
-    The fact is counted per code before the join, so the largest vendor is one row in it.
+    The fact is counted per code before the join, so the largest vendor is one row in it. Without a
+    stored ``dim_vendor``, the dimension is built from those counts and not by a second scan.
     """
-    counts = fact.groupBy(F.col("VendorID").alias("vendor_id")).agg(trip_count())
-    named = counts.join(dim_vendor, "vendor_id").groupBy("vendor_name").agg(F.sum("trip_count").alias("trip_count"))
-    return named.orderBy(F.desc("trip_count"), "vendor_name")
+    counts = fact.groupBy("VendorID").agg(trip_count())
+    if dim_vendor is None:
+        counts = store(counts).right_sized()
+        dim_vendor = star.VENDOR.build(counts)
+    return (
+        counts.join(dim_vendor, F.col("VendorID") == F.col("vendor_id"))
+        .groupBy("vendor_name")
+        .agg(F.sum("trip_count").alias("trip_count"))
+        .orderBy(F.desc("trip_count"), "vendor_name")
+    )
 
 
 def peak_hours(fact: DataFrame, top: int = 5) -> DataFrame:

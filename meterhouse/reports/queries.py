@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators import star
 from meterhouse.operators.queries import curated_trips
 from meterhouse.reports import demand, estimates, fleet, marts, routes
 from meterhouse.sources.deliveries import read_zones
@@ -29,8 +28,7 @@ def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per ``vendor_name``, the largest first. Trips without a vendor code are left out.
     """
-    trips = curated_trips(spark, data_dir)
-    return marts.trips_by_vendor(star.fact_trip(trips), star.VENDOR.build(trips))
+    return marts.trips_by_vendor(curated_trips(spark, data_dir))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
