@@ -11,6 +11,7 @@ from meterhouse.operators import star
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.schema import CORE_COLUMNS, CURATED, RAW, REISSUED
 from meterhouse.sources.deliveries import read_zones, table_path
+from meterhouse.sources.layouts import union_all
 from meterhouse.sources.scratch import new_folder
 from meterhouse.streaming import layers, summaries
 from meterhouse.streaming.arrivals import catch_up, read_arrivals
@@ -36,8 +37,10 @@ def stream_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _empty_tables(spark)
     warehouse = tables.warehouse
     catch_up(layers.feed_warehouse(_arriving_trips(spark, data_dir), warehouse), tables.checkpoint("warehouse"))
-    usage = star.key_usage(warehouse.fact.read())
-    return join_null_safe(warehouse.dimension_keys(), usage, usage.drop("fact_rows").columns, "left")
+    codes = warehouse.dimension_keys(star.CODE_DIMENSIONS)
+    counted = join_null_safe(codes, star.key_usage(warehouse.fact.read()), codes.columns, "left")
+    # The dates stay out of the join, in which they would all have the same key.
+    return union_all([warehouse.dimension_keys([star.DATE]), counted])
 
 
 def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
