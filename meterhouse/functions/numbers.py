@@ -37,7 +37,7 @@ def round_to_hundredths(expression: str) -> Column:
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """A ``sum`` of money that is right to the cent however many amounts it adds, in whatever order.
+    """A ``sum`` of money that is right to the cent, in whatever order it adds, for totals up to 90 trillion.
 
     A plain sum of doubles drifts by whole cents over billions of rows. Whole numbers of cents add
     up without error, so they are summed apart from the rest: fractions of a cent, huge amounts,

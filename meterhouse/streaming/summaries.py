@@ -17,7 +17,7 @@ from meterhouse.operators import cleaning, quality
 from meterhouse.operators.features import with_pickup_month
 from meterhouse.operators.joins import with_district
 from meterhouse.operators.sequences import merge_spells
-from meterhouse.schema import BUSY_SPELLS, PICKUP, SOURCE_MONTH
+from meterhouse.schema import BUSY_SPELLS, PICKUP, PICKUP_MONTH, SOURCE_MONTH
 from meterhouse.sources.month_table import BATCH_ID, MonthTable
 from meterhouse.sources.snapshots import Snapshots
 
@@ -54,8 +54,12 @@ def track_district_demand(arrivals: DataFrame, zones: DataFrame, updates: MonthT
     trips = with_district(cleaning.clean(arrivals), zones, "PULocationID", "district")
     periods = trips.groupBy(F.window(PICKUP, "60 minutes", "15 minutes"), "district").agg(trip_count(), revenue())
     totals = periods.withColumn("period_start", F.col("window.start")).drop("window")
-    changes = with_pickup_month(totals, "period_start")
-    return changes.writeStream.outputMode("update").foreachBatch(updates.append_batch)
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        # A month has some 3,000 totals per district. They go into one file, not one per state partition.
+        updates.append_batch(with_pickup_month(batch, "period_start").repartition(*PICKUP_MONTH), batch_id)
+
+    return totals.writeStream.outputMode("update").foreachBatch(write_changes)
 
 
 def current_demand(updates: DataFrame) -> DataFrame:

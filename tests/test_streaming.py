@@ -99,6 +99,8 @@ def test_district_demand(spark, feed_roughly, tables, awkward_dir):
     updates, zones = tables.demand_updates, read_zones(spark, awkward_dir)
     feed_roughly(awkward.first_deliveries(), RAW, summaries.track_district_demand, zones, updates)
     assert_matches_sql(summaries.current_demand(updates.read()), awkward_dir, statement("stream_district_demand"))
+    folders = [path.parent for path in data_files(updates.root)]
+    assert len(folders) == len(set(folders))
 
 
 def test_curating_over_restarts(spark, lake, awkward_dir, tmp_path):
