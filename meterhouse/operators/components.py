@@ -22,10 +22,16 @@ def connected_components(edges: DataFrame) -> Stored:
         contraction = store(_lowest_neighbours(links, seed=len(contractions)))
         contractions.append(contraction)
         ends = _relabel(_relabel(links, "a", contraction), "b", contraction).where(F.col("a") != F.col("b"))
-        remaining = store(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        contracted = store(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        remaining.release()
+        remaining = contracted
+    remaining.release()
     labels = contractions.pop()
     while contractions:
-        labels = store(_relabel(contractions.pop().rows, "component", labels))
+        earlier, later = contractions.pop(), labels
+        labels = store(_relabel(earlier.rows, "component", later))
+        earlier.release()
+        later.release()
     return labels
 
 

@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths below ``root`` that match a glob pattern, relative to ``root``."""
     system, located = _locate(spark, f"{escape(root)}/{pattern}")
@@ -41,9 +47,15 @@ def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file; by default an empty marker."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small binary file, and return its full address."""
     system, located = _locate(spark, path)
     with closing(system.create(located, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+    return system.makeQualified(located).toUri().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

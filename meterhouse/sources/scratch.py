@@ -1,9 +1,10 @@
 """Working space for intermediate results, in storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise SettingError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +41,7 @@ class Stored:
     rows: DataFrame
     size: int
     metrics: dict[str, Any]
+    folder: files.TemporaryFolder
 
     @property
     def tasks(self) -> int:
@@ -57,7 +58,11 @@ class Stored:
 
     def derive(self, rows: DataFrame) -> "Stored":
         """Pass the size on, as an upper bound, to rows that were selected or computed one to one from these."""
-        return Stored(rows, self.size, {})
+        return Stored(rows, self.size, {}, self.folder)
+
+    def release(self) -> None:
+        """Give the space back, once every step that reads these rows has been stored in turn."""
+        self.folder.remove()
 
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
@@ -66,17 +71,27 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     This cuts the lineage: later steps neither recompute the rows nor lose them with an executor.
     The row count and the aggregates in ``metrics`` are observed during the write, at no extra pass.
     """
-    return _write(rows, new_folder(rows.sparkSession, "step"), metrics)
+    spark, observation = rows.sparkSession, Observation()
+    folder = _temporary_folder(spark, "step")
+    path = f"{folder.path}/rows"
+    measured = [metric.alias(name) for name, metric in metrics.items()]
+    try:
+        rows.observe(observation, F.count("*").alias("stored_rows"), *measured).write.parquet(path)
+    except Exception:
+        folder.remove()
+        raise
+    observed = observation.get
+    return Stored(spark.read.schema(rows.schema).parquet(path), observed.pop("stored_rows"), observed, folder)
 
 
 @contextmanager
 def stored_briefly(rows: DataFrame, **metrics: Column) -> Iterator[Stored]:
     """Like :func:`store`, but only for the length of a ``with`` block, as a job that never ends must do."""
-    folder = _temporary_folder(rows.sparkSession, "step")
+    stored = store(rows, **metrics)
     try:
-        yield _write(rows, folder.path, metrics)
+        yield stored
     finally:
-        folder.remove()
+        stored.release()
 
 
 @contextmanager
@@ -92,9 +107,6 @@ def _temporary_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolde
     return files.TemporaryFolder(spark, shared_folder(spark), f"meterhouse-{purpose}")
 
 
-def _write(rows: DataFrame, folder: str, metrics: Mapping[str, Column]) -> Stored:
-    path, observation = f"{folder}/rows", Observation()
-    measured = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("stored_rows"), *measured).write.parquet(path)
-    observed = observation.get
-    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), observed.pop("stored_rows"), observed)
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='meterhouse-')}"
