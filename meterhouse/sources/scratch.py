@@ -41,7 +41,7 @@ class Stored:
     rows: DataFrame
     size: int
     metrics: dict[str, Any]
-    folder: files.TemporaryFolder
+    folder: files.TemporaryFolder | None = None
 
     @property
     def tasks(self) -> int:
@@ -62,7 +62,8 @@ class Stored:
 
     def release(self) -> None:
         """Give the space back, once every step that reads these rows has been stored in turn."""
-        self.folder.remove()
+        if self.folder is not None:
+            self.folder.remove()
 
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
