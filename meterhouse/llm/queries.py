@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm import chat, mixing, topk
+from meterhouse.llm import chat, jaccard, language_model, mixing, repeats, topk
 from meterhouse.llm.tables import read_table
 
 
@@ -12,11 +12,33 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
 def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The conversations that no other one continues or repeats, as ChatML with the spans to train on."""
     return chat.format_chats(read_table(spark, sf_dir, "conversations"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a trigram model, learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_documents(read_table(spark, sf_dir, "documents"), held_out)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice or more, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, the ten others with the highest integer inner product."""
     embeddings = read_table(spark, sf_dir, "embeddings")
