@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm import arrays, counting, set_relations
 from meterhouse.llm.counting import Block
+from meterhouse.llm.expressions import ROW_KEY, precedence, set_aside, text_key
 from meterhouse.llm.set_relations import Family, Postings
-from meterhouse.llm.tasks import ROW_KEY, Columns, checkpoint, map_batches, map_groups, text_key
+from meterhouse.llm.tasks import Columns, checkpoint, map_batches, map_groups
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import broadcast_if_small, join_null_safe
 from meterhouse.sources.scratch import Stored
@@ -58,17 +59,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows without links stay, and so all empty texts do. If ids tie, one of those rows stays.
     """
     linked = checkpoint(_linked_rows(docs, width, percent).where("n_links > 0").select(*ROW_KEY, "group")).rows
-    precedence = F.struct(F.isnull("doc_id"), *ROW_KEY)
-    first = linked.groupBy("group").agg(F.min(precedence).alias("first"))
+    first = linked.groupBy("group").agg(F.min(precedence()).alias("first"))
     verdicts = checkpoint(
         linked.groupBy(*ROW_KEY, "group")
         .count()
         .join(first, "group")
-        .select(*ROW_KEY, (precedence == F.col("first")).alias("stays"), (F.col("count") > 1).alias("is_repeated"))
+        .select(*ROW_KEY, (precedence() == F.col("first")).alias("stays"), (F.col("count") > 1).alias("is_repeated"))
         .where("is_repeated OR NOT stays"),
         n_repeated=F.count_if("stays"),
     )
-    keyed = docs.select(F.struct("*").alias("document"), "doc_id", text_key())
+    keyed = docs.select(set_aside(), "doc_id", text_key())
     kept = join_null_safe(keyed, broadcast_if_small(verdicts), ROW_KEY, "left_anti")
     if verdicts.metrics["n_repeated"]:
         repeated = join_null_safe(keyed, broadcast_if_small(verdicts).where("stays"), ROW_KEY, "left_semi")

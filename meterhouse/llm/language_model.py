@@ -26,7 +26,7 @@ _WORD_KIND, _PHRASE_KIND = 0, 1
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def score_documents(docs: DataFrame, held_out: Column, strengths: Sequence[float] = (60.0, 60.0)) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, strengths: Sequence[float] = (60.0, 10.0)) -> DataFrame:
     """Learn a model from the documents that are not ``held_out``, and score all of them with it.
 
     Tokens are the words of ``text``, with A to Z in lower case, and one end token. A token with

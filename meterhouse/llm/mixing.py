@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm import arrays
+from meterhouse.llm.expressions import restored, set_aside
 from meterhouse.llm.tasks import checkpoint, ship_library
 from meterhouse.operators.joins import look_up
 from meterhouse.sources.scratch import Stored
@@ -43,7 +44,7 @@ def mix_sources(
     has a share. Rows with the same id and text draw the same number. No rows give no rows.
     """
     sized = docs.select(
-        F.struct("*").alias("document"),
+        set_aside(),
         "source",
         F.greatest(F.octet_length("text") if size is None else size, F.lit(0)).cast("double").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"),
@@ -53,8 +54,7 @@ def mix_sources(
     draw = F.shiftrightunsigned("identity", 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     n_copies = F.arrow_udf(_count_copies, "int")(draw, "rate")
     copies = rated.select("document", F.posexplode(F.array_repeat("identity", n_copies)).alias("copy", "identity"))
-    replaced = ("copy", "shuffle_key")
-    passed_on = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in replaced]
+    passed_on = restored(docs, but=["copy", "shuffle_key"])
     mixture = copies.select(*passed_on, "copy", F.xxhash64("identity", "copy").alias("shuffle_key"))
     # Equal rows have equal keys. The partition that read them lets a flood of those span several ranges.
     return mixture.orderBy("shuffle_key", F.spark_partition_id())

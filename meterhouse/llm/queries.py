@@ -1,10 +1,11 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm import chat, jaccard, language_model, mixing, repeats, topk
-from meterhouse.llm.tables import read_table
+from meterhouse.llm import chat, jaccard, language_model, lines, mixing, packing, pii, quality, repeats, topk
+from meterhouse.llm.pii_spans import BASE_KINDS
+from meterhouse.llm.tables import read_table, tokenizer_file
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,6 +18,29 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard.similar_documents(read_table(spark, sf_dir, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, whether it fails the base rules, and whether a model trained on the labels keeps it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return quality.judge_quality(docs, quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))).drop("text")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return pii.redact(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The conversations that no other one continues or repeats, as ChatML with the spans to train on."""
     return chat.format_chats(read_table(spark, sf_dir, "conversations"))
@@ -43,3 +67,15 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, the ten others with the highest integer inner product."""
     embeddings = read_table(spark, sf_dir, "embeddings")
     return topk.top_k(embeddings.where(F.col("vec_id") % 100 == 0), embeddings, k=10)
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line equals or resembles, and how many those were."""
+    return lines.drop_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from meterhouse.llm import arrays, radix
-from meterhouse.llm.tasks import ROW_KEY, Columns, checkpoint, map_batches, map_groups, text_key
+from meterhouse.llm.expressions import ROW_KEY, bound, text_key
+from meterhouse.llm.tasks import Columns, checkpoint, map_batches, map_groups
 from meterhouse.llm.texts import portions_of_text
 from meterhouse.operators.joins import broadcast_if_small, join_null_safe
 from meterhouse.sources.scratch import Stored
@@ -61,7 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
         segments.rows.join(found, list(_SEGMENT))
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
-        .withColumn("spans", _bound(F.col("spans"), _merge_spans))
+        .withColumn("spans", bound(F.col("spans"), _merge_spans))
     )
     segments.release()
     fetched.release()
@@ -72,16 +73,11 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
             "doc_id",
             F.length("text").cast("long").alias("n_bytes"),
             "spans",
-            _bound(F.col("text"), partial(_cut_out, F.col("spans"))).alias("kept"),
+            bound(F.col("text"), partial(_cut_out, F.col("spans"))).alias("kept"),
         )
     )
 
 
-def _bound(value: Column, use) -> Column:
-    """``use(value)`` with the value worked out once, however often a lambda in ``use`` refers to it."""
-    return F.transform(F.array(value), lambda once: use(once))[0]
-
-
 def _list_segments(window: int, anchor_bytes: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     """Cut texts into segments. ``lead`` is the anchor's distance from the segment's ``start``.
 
@@ -140,7 +136,7 @@ def _with_bytes(candidates: DataFrame, texts: DataFrame, window: int) -> DataFra
         content = F.substring(text, segment["start"] + 1, segment["n_windows"] + (window - 1)).alias("bytes")
         return F.struct(*(segment[name].alias(name) for name in (*_SEGMENT, "lead", "has_copies")), content)
 
-    pieces = _bound(F.col("text"), lambda text: F.transform("wanted", lambda segment: piece(text, segment)))
+    pieces = bound(F.col("text"), lambda text: F.transform("wanted", lambda segment: piece(text, segment)))
     cut = join_null_safe(texts, candidates.groupBy(*ROW_KEY).agg(wanted), ROW_KEY).select(F.inline(pieces))
     return cut.withColumns({"bucket": F.col("anchor"), "skipped": F.lit(0)})
 

@@ -1,4 +1,6 @@
-"""Reading the tables of a corpus folder."""
+"""Finding the tables of a corpus folder, and the tokenizer."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +17,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows, size, cores = spark.read.parquet(path), files.size(spark, path), spark.sparkContext.defaultParallelism
     tasks = min(size // _WORTH_A_TASK, cores)
     return rows.repartition(tasks) if size < cores * _SMALLEST_SPLIT and len(rows.inputFiles()) < tasks else rows
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

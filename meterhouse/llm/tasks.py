@@ -6,11 +6,9 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
-import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,19 +19,11 @@ from meterhouse.sources.scratch import Stored, new_folder, store
 # What a task function yields: the columns of some result rows, by name.
 Columns = dict[str, object]
 
-# These tell the rows of a corpus apart even where ids are null or repeated. Rows equal in both are copies.
-ROW_KEY = ("doc_id", "text_key")
-
 _LIBRARY = Path(__file__).parents[1]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def text_key() -> Column:
-    """The second half of :data:`ROW_KEY`."""
-    return F.xxhash64("text").alias("text_key")
-
-
 def ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so they need no installation."""
     if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
