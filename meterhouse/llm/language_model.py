@@ -122,8 +122,8 @@ def _build_automaton(grams: list[_Grams], counts: list[np.ndarray], smoothing: _
     arcs = [(ROOT * n_symbols + np.arange(n_symbols), target, probability)]
     for length, strength in enumerate(smoothing.strengths, 1):
         shorter, current = grams[length - 1], grams[length]
-        seen = np.maximum(counts[length - 1], 1)
-        prior = strength * np.sqrt(seen)
+        seen = counts[length - 1]
+        prior = strength * np.sqrt(np.maximum(seen, 1))
         backoff = prior / (seen + prior)
         failure_weights[first_state[length - 1] : first_state[length]] = np.log10(backoff)
 
