@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import minutes_between, month_number, wall_clock
+from meterhouse.functions.clock import minutes_between, month_number
 from meterhouse.functions.logic import fails
-from meterhouse.months import Month
 from meterhouse.schema import DROPOFF, PICKUP, SOURCE_MONTH
 
 # What a record must satisfy to describe a real ride. Null fails; NaN is above zero in Spark.
@@ -49,21 +48,13 @@ def months_late() -> Column:
     return month_number(*SOURCE_MONTH) - month_number(F.year(PICKUP), F.month(PICKUP))
 
 
-def picked_up_in(month: Month) -> Column:
-    """True for pickups of one month, written as a range so that Parquet can skip row groups."""
-    start, end = wall_clock(f"{month}-01"), wall_clock(f"{month.following()}-01")
-    return (F.col(PICKUP) >= start) & (F.col(PICKUP) < end)
-
-
-def clean(raw: DataFrame, month: Month | None = None) -> DataFrame:
+def clean(raw: DataFrame) -> DataFrame:
     """Keep the sound records that belong in their file, and add ``trip_duration_minutes``.
 
     Each row is held against its own ``src_year`` and ``src_month``, so any number of months are
-    cleaned in one pass. For a single file without those columns, name its ``month``. Records of
-    another month are dropped, not moved. All other columns pass through.
+    cleaned in one pass. Records of another month are dropped, not moved. All other columns pass through.
     """
-    kept = is_kept() if month is None else is_sound() & picked_up_in(month)
-    return raw.where(kept).withColumn("trip_duration_minutes", minutes_between(PICKUP, DROPOFF))
+    return raw.where(is_kept()).withColumn("trip_duration_minutes", minutes_between(PICKUP, DROPOFF))
 
 
 def faults() -> dict[str, Column]:

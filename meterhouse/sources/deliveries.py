@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import schema
 from meterhouse.errors import LayoutError
 from meterhouse.months import Month, filed_under
+from meterhouse.operators.revisions import as_first_delivery
 from meterhouse.sources.archive import month_folders, read_archive
-from meterhouse.sources.layouts import conform
+from meterhouse.sources.layouts import conform, union_all
 
 
 def read_delivery(spark: SparkSession, path: str, months: Collection[Month]) -> DataFrame:
@@ -34,17 +35,24 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every month."""
-    return spark.read.schema(schema.RAW).parquet(table_path(data_dir, "trips"))
+    return _read_records(spark, table_path(data_dir, "trips"), schema.SOURCE_MONTH)
 
 
 def read_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months that were delivered again; each revision is a whole file."""
-    return spark.read.schema(schema.REISSUED).parquet(table_path(data_dir, "trip_reissues"))
+    reissues = _read_records(spark, table_path(data_dir, "trip_reissues"), (*schema.SOURCE_MONTH, "revision"))
+    return reissues.withColumn("revision", reissues["revision"].cast(schema.INT))
 
 
 def read_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in the old file layout, converted to the current one."""
-    return conform(spark.read.parquet(table_path(data_dir, "legacy_trips")))
+    return _read_records(spark, table_path(data_dir, "legacy_trips"), schema.SOURCE_MONTH)
+
+
+def read_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every delivered file, old layout or new, with its ``revision``. A first delivery is revision 0."""
+    first_deliveries = union_all([read_trips(spark, data_dir), read_legacy_trips(spark, data_dir)])
+    return union_all([as_first_delivery(first_deliveries), read_reissues(spark, data_dir)])
 
 
 def read_file_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +63,11 @@ def read_file_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's list of zones and their districts."""
     return spark.read.schema(schema.ZONES).parquet(table_path(data_dir, "zones"))
+
+
+def _read_records(spark: SparkSession, path: str, filing: Collection[str]) -> DataFrame:
+    """Trips with the columns that their files really have: a missing one is refused, and further ones pass."""
+    delivered = spark.read.parquet(path, mergeSchema=True)
+    if missing := sorted(set(filing) - {name.lower() for name in delivered.columns}):
+        raise LayoutError(f"{path} does not say which file a row came in; it lacks {', '.join(missing)}")
+    return conform(delivered)

@@ -38,6 +38,8 @@ def conform(delivered: DataFrame) -> DataFrame:
     missing = sorted(name for name in REQUIRED_COLUMNS if name.lower() not in found)
     if missing:
         raise LayoutError(f"The layout lacks required columns: {', '.join(missing)}")
+    if delivered.schema.fields[: len(RAW)] == RAW.fields:
+        return delivered
     declared = [f"{_conversion(found.pop(field.name.lower(), None), field.dataType)} AS {field.name}" for field in RAW]
     return delivered.selectExpr(*declared, *(quoted(field.name) for field in found.values()))
 

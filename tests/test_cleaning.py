@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse import Month
 from meterhouse.functions import clock
+from meterhouse.months import filed_under
 from meterhouse.operators import cleaning, features, queries, star
 from meterhouse.reports import marts
 from meterhouse.schema import CURATED, PICKUP, SOURCE_MONTH
@@ -48,12 +49,13 @@ def test_only_sound_records_of_the_month_are_kept(january):
 
 
 def test_a_single_file_is_cleaned_by_naming_its_month(january):
-    by_name = cleaning.clean(january.drop(*SOURCE_MONTH), Month(2024, 1))
+    by_name = cleaning.clean(filed_under(january.drop(*SOURCE_MONTH), Month(2024, 1))).drop(*SOURCE_MONTH)
     assert_rows(by_name, cleaning.clean(january).drop(*SOURCE_MONTH))
 
 
 def test_december_ends_with_the_year(january):
-    assert rows_of(cleaning.clean(january, Month(2023, 12)).select(PICKUP)) == [(at("2023-12-31 23:59:59.999999"),)]
+    december = cleaning.clean(filed_under(january, Month(2023, 12)))
+    assert rows_of(december.select(PICKUP)) == [(at("2023-12-31 23:59:59.999999"),)]
 
 
 def test_rejected_records_carry_all_their_faults(january):

@@ -6,6 +6,7 @@ import pytest
 
 from meterhouse import Month
 from meterhouse.catalog import all_queries
+from meterhouse.months import in_months
 from meterhouse.operators import cleaning, joins
 from meterhouse.schema import CORE_COLUMNS, DROPOFF, PICKUP, SOURCE_MONTH
 from meterhouse.sources.deliveries import read_reissues, read_trips
@@ -30,10 +31,9 @@ def test_reports_read_only_their_columns_and_filter_in_the_scan(spark, sample_di
     assert "GreaterThan(fare_amount,0.0)" in plan
 
 
-def test_the_month_of_a_single_file_reaches_the_scan_as_a_range(spark, sample_dir):
-    plan = plan_of(cleaning.clean(read_trips(spark, sample_dir), Month(2024, 12)))
-    assert f"GreaterThanOrEqual({PICKUP},2024-12-01" in plan
-    assert f"LessThan({PICKUP},2025-01-01" in plan
+def test_the_months_of_a_run_reach_the_scan(spark, sample_dir):
+    plan = plan_of(cleaning.clean(read_trips(spark, sample_dir).where(in_months([Month(2024, 12)]))))
+    assert "EqualTo(src_year,2024)" in plan and "EqualTo(src_month,12)" in plan
 
 
 @pytest.mark.parametrize(
