@@ -1,59 +1,66 @@
 """Trips whose distance, duration, fare and route do not fit together.
 
 A trip is judged by three surprises, each in standard deviations of a logarithm: its distance given
-its route, its duration given its distance, and its fare given both. The first comes from the
-route's mean. The other two come from a Gaussian over the three logarithms, whitened by its
-Cholesky factor. The model needs only sums per route, so each fit is a single pass.
+its route, its duration given its distance, and its fare given both. The last two come from a
+Gaussian over the three logarithms, whitened by its Cholesky factor. For the first, what the two
+zones suggest is updated with the route's other trips. A rare route is thereby judged like any
+other, only with a wider spread.
+
+Every trip is learned from, but a record counts by how credible it is, and its copies only by their
+logarithm. So an absurd ride stays absurd however often it was sent.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.logic import present
-from meterhouse.models.training import is_plausible
+from meterhouse.models.training import TYPICAL_MINUTES_PER_MILE, credibility, damped_count
 from meterhouse.operators.joins import look_up
 from meterhouse.schema import ROUTE
-from meterhouse.sources.scratch import Stored, store
+from meterhouse.sources.scratch import Stored, store, stored_briefly
 
 ANOMALY_SCORE = 6.0
 
 _MEASURES = {"distance": "trip_distance", "duration": "trip_duration_minutes", "fare": "fare_amount"}
 _LOGS = tuple(f"log_{name}" for name in _MEASURES)
 _PAIRS = tuple(combinations_with_replacement(range(len(_LOGS)), 2))
-_MIN_ROUTE_TRIPS = 5
 # Values are held within this range, so zero, NaN and infinity get high but finite scores.
 _LEAST_VALUE, _GREATEST_VALUE = 1e-3, 1e9
 # No measure is taken to be more exact than one percent, even if the training trips are all alike.
 _MIN_VARIANCE = 1e-4
+_TYPICAL_FARE_PER_MINUTE = 1.0
 
 
 @dataclass(frozen=True)
 class OrdinaryTrips:
     """What :func:`learn_ordinary_trips` found.
 
-    ``routes`` holds the ``usual_log_distance`` of every familiar route, and ``route_spread`` how far
-    trips stray from it. ``mean`` and ``whitening`` describe the Gaussian.
+    ``routes`` has each route's ``route_weight``, its weighted ``route_sum`` of log distances, and the
+    ``zone_guess`` of their mean. Routes stray from that guess with the variance ``between_routes``,
+    and trips from their route with ``within_routes``. ``mean`` and ``whitening`` describe the Gaussian.
+    What an earlier ``draft`` of the model took for anomalies has had little weight in all of these.
     """
 
     routes: Stored
-    route_spread: float
+    within_routes: float
+    between_routes: float
     mean: np.ndarray
     whitening: np.ndarray
+    draft: "OrdinaryTrips | None"
 
-    def score(self, trips: DataFrame) -> DataFrame:
+    def score(self, trips: DataFrame, were_learned: bool = True) -> DataFrame:
         """Add the three surprises, the ``anomaly_score``, ``is_anomaly`` and the ``main_reason``.
 
-        A surprise is positive where the value is higher than expected. On an unfamiliar route, no
-        distance is a surprise.
+        A surprise is positive where the value is higher than expected. Trips that ``were_learned``
+        from are each held against the other trips of their route, not against themselves.
         """
-        detour = F.zeroifnull(F.col("log_distance") - F.col("usual_log_distance")) / self.route_spread
+        weighed = _with_trust(trips, self.draft) if were_learned else _with_logs(trips).withColumn("trust", F.lit(0.0))
         surprises = {
-            "distance_surprise": detour,
+            "distance_surprise": self._detour(F.col("trust")),
             "duration_surprise": self._whitened("log_duration"),
             "fare_surprise": self._whitened("log_fare"),
         }
@@ -61,11 +68,22 @@ class OrdinaryTrips:
         largest = F.greatest(*map(F.abs, surprises))
         reason = F.coalesce(*(F.when(F.abs(f"{name}_surprise") == largest, name) for name in _MEASURES))
         return (
-            _with_logs(look_up(trips, self.routes, ROUTE, "left"))
+            look_up(weighed, self.routes, ROUTE, "left")
             .select(*trips.columns, *(surprise.alias(name) for name, surprise in surprises.items()))
             .withColumns({"anomaly_score": score, "is_anomaly": score > ANOMALY_SCORE, "main_reason": reason})
         )
 
+    def _detour(self, own: Column) -> Column:
+        """Trips that lack a zone share no real route, so they are held against the zones' guess alone."""
+        others, their_sum = (
+            F.zeroifnull(F.when(present(*ROUTE), total))
+            for total in (F.col("route_weight") - own, F.col("route_sum") - own * F.col("log_distance"))
+        )
+        guess_weight = self.within_routes / self.between_routes
+        guess = F.coalesce("zone_guess", F.lit(float(self.mean[0])))
+        usual = (their_sum + guess_weight * guess) / (others + guess_weight)
+        return (F.col("log_distance") - usual) / F.sqrt(self.within_routes * (1 + 1 / (others + guess_weight)))
+
     def _whitened(self, log: str) -> Column:
         """How far a logarithm is from what the ones before it predict."""
         weights = self.whitening[_LOGS.index(log)].tolist()
@@ -73,11 +91,9 @@ class OrdinaryTrips:
 
 
 def learn_ordinary_trips(trips: DataFrame) -> OrdinaryTrips:
-    """Fit the model to the plausible cleaned trips, and then once more without its own anomalies."""
-    plausible = trips.where(is_plausible())
-    draft = _fit(plausible, weight=F.lit(1))
-    # A filter would be pushed down and recompute the logarithms for every use; a weight is not.
-    return _fit(draft.score(plausible), weight=F.when(F.col("is_anomaly"), 0).otherwise(1))
+    """Fit the model to cleaned trips, and then once more with little weight on its own anomalies."""
+    with stored_briefly(trips.groupBy(*ROUTE, *_MEASURES.values()).agg(damped_count().alias("copies"))) as records:
+        return _fit(records.rows, draft=_fit(records.rows, draft=None))
 
 
 def _with_logs(trips: DataFrame) -> DataFrame:
@@ -85,29 +101,48 @@ def _with_logs(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: F.log(value) for name, value in zip(_LOGS, held)})
 
 
-def _fit(trips: DataFrame, weight: Column) -> OrdinaryTrips:
+def _with_trust(trips: DataFrame, draft: OrdinaryTrips | None) -> DataFrame:
+    """Add the logarithms, and the ``trust`` with which a record is learned from."""
+    pace = credibility(F.col("log_duration") - F.col("log_distance"), TYPICAL_MINUTES_PER_MILE)
+    trust = pace * credibility(F.col("log_fare") - F.col("log_duration"), _TYPICAL_FARE_PER_MINUTE)
+    if draft is None:
+        return _with_logs(trips).withColumn("trust", trust)
+    return _with_logs(draft.score(trips)).withColumn("trust", trust / (1 + (F.col("anomaly_score") / ANOMALY_SCORE) ** 8))
+
+
+def _fit(records: DataFrame, draft: OrdinaryTrips | None) -> OrdinaryTrips:
     """Sum the logarithms and their products per route, and derive the model from the sums."""
     terms = {
-        "trips": weight,
-        **{name: weight * F.col(name) for name in _LOGS},
-        **{f"product_{i}_{j}": weight * F.col(_LOGS[i]) * F.col(_LOGS[j]) for i, j in _PAIRS},
+        "route_weight": F.lit(1.0),
+        "squared_weights": F.col("weight"),
+        **{name: F.col(name) for name in _LOGS},
+        **{f"product_{i}_{j}": F.col(_LOGS[i]) * F.col(_LOGS[j]) for i, j in _PAIRS},
     }
-    is_familiar = present(*ROUTE) & (F.col("trips") >= _MIN_ROUTE_TRIPS)
-    usual = F.col("log_distance") / F.col("trips")
-    squared_detours = F.col("product_0_0") - usual * F.col("log_distance")
-    sums = store(
-        _with_logs(trips).groupBy(*ROUTE).agg(*(F.sum(term).alias(name) for name, term in terms.items())),
-        route_variance=F.sum(F.when(is_familiar, squared_detours)) / F.sum(F.when(is_familiar, F.col("trips") - 1)),
-        **{name: F.zeroifnull(F.try_divide(F.sum(name), F.sum("trips"))) for name in terms},
+    weighted = _with_trust(records, draft).withColumn("weight", F.col("copies") * F.col("trust"))
+    sums = weighted.groupBy(*ROUTE).agg(*(F.sum(term * F.col("weight")).alias(name) for name, term in terms.items()))
+
+    total, is_route = F.col("route_weight"), present(*ROUTE)
+    usual, zones = F.col("log_distance") / total, [Window.partitionBy(zone) for zone in ROUTE]
+    zone_guess = sum(F.sum("log_distance").over(zone) / F.sum(total).over(zone) for zone in zones) / len(zones)
+    freedom = F.sum(F.when(is_route, total - F.col("squared_weights") / total))
+    # Every route counts about once, however busy it is.
+    say = F.when(is_route, total / (1 + total))
+    routes = store(
+        sums.withColumn("zone_guess", zone_guess),
+        within=F.sum(F.when(is_route, F.col("product_0_0") - usual * F.col("log_distance"))) / (freedom + _MIN_VARIANCE),
+        between=F.sum(say * (usual - F.col("zone_guess")) ** 2) / F.sum(say),
+        **{name: F.zeroifnull(F.try_divide(F.sum(name), F.sum(total))) for name in terms},
     )
 
-    mean = np.array([sums.metrics[name] for name in _LOGS])
+    mean = np.array([routes.metrics[name] for name in _LOGS])
     covariance = _MIN_VARIANCE * np.eye(len(_LOGS)) - np.outer(mean, mean)
     for i, j in _PAIRS:
-        covariance[i, j] = covariance[j, i] = covariance[i, j] + sums.metrics[f"product_{i}_{j}"]
+        covariance[i, j] = covariance[j, i] = covariance[i, j] + routes.metrics[f"product_{i}_{j}"]
     return OrdinaryTrips(
-        routes=sums.derive(sums.rows.where(is_familiar).select(*ROUTE, usual.alias("usual_log_distance"))),
-        route_spread=math.sqrt((sums.metrics["route_variance"] or 0) + _MIN_VARIANCE),
+        routes=routes.derive(routes.rows.select(*ROUTE, total, F.col("log_distance").alias("route_sum"), "zone_guess")),
+        within_routes=(routes.metrics["within"] or 0) + _MIN_VARIANCE,
+        between_routes=(routes.metrics["between"] or 0) + _MIN_VARIANCE,
         mean=mean,
         whitening=np.linalg.inv(np.linalg.cholesky(covariance)),
+        draft=draft,
     )

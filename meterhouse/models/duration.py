@@ -5,8 +5,10 @@ factors, and the prediction aims at the median, which a few very slow trips do n
 """
 
 import math
+import sys
+from collections.abc import Mapping
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,15 @@ from meterhouse.models import training
 from meterhouse.models.training import CellModel, Inputs
 
 _SUNDAY, _SATURDAY = 1, 7
-_DEFAULT_MINUTES_PER_MILE = 5.0
+# A trip within one second has a duration of 0, and is taken to last half of that second.
+_SHORTEST_MINUTES = 0.5 / 60
 # A zone or hour seen this many times gets half of its apparent effect.
-_PRIOR_TRIPS = 3
+_PRIOR_TRIPS = 6
 
 
 def fit_pace(trips: DataFrame) -> CellModel:
-    """Learn from the plausible ones among some curated trips."""
-    log_miles = training.log_scale(training.believable_miles(), 0.1, training.MAX_MILES, step=0.1)
+    """Learn from curated trips. One with an incredible speed counts for little."""
+    distance = training.distance_scale(step=0.025)
     weekend = F.col("pickup_weekday").isin(_SUNDAY, _SATURDAY)
     inputs = Inputs(
         categories={
@@ -31,18 +34,21 @@ def fit_pace(trips: DataFrame) -> CellModel:
             "origin": F.col("PULocationID"),
             "destination": F.col("DOLocationID"),
         },
-        numbers={"log_miles": log_miles, "log_miles_squared": log_miles * log_miles},
-    )
-    return training.fit(
-        trips.where(training.is_plausible()),
-        inputs,
-        label=F.log(F.col("trip_duration_minutes") / F.col("trip_distance")),
-        estimator_for=lambda n: LinearRegression(solver="normal", standardization=False, regParam=_PRIOR_TRIPS / n),
-        default=math.log(_DEFAULT_MINUTES_PER_MILE),
+        numbers={"distance": distance, "distance_squared": distance * distance},
     )
+    log_pace = F.log(F.greatest("trip_duration_minutes", F.lit(_SHORTEST_MINUTES))) - F.log(training.usable_miles())
+    typical = training.TYPICAL_MINUTES_PER_MILE
+    return training.fit(trips, inputs, log_pace, _ridge, math.log(typical), training.credibility(log_pace, typical))
 
 
 def predict_minutes(pace: CellModel, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_minutes`` to curated trips. It is finite and positive for any input."""
-    paced = pace.predict(trips, "log_pace")
-    return paced.withColumn("predicted_minutes", F.exp("log_pace") * training.believable_miles()).drop("log_pace")
+    """Add ``predicted_minutes`` to curated trips. It is finite and not negative for any input."""
+    minutes = F.least(F.exp("log_pace") * training.usable_miles(), F.lit(sys.float_info.max))
+    return pace.predict(trips, "log_pace").withColumn("predicted_minutes", minutes).drop("log_pace")
+
+
+def _ridge(cells: DataFrame, totals: Mapping[str, float]) -> LinearRegressionModel:
+    # MLlib divides the penalty by the spread of the labels.
+    penalty = _PRIOR_TRIPS / totals["weight"] * totals["spread"]
+    ridge = LinearRegression(solver="l-bfgs", weightCol="weight", standardization=False, regParam=penalty, tol=1e-4)
+    return ridge.fit(cells)

@@ -1,29 +1,33 @@
 """Daily pickups of every zone, a month ahead.
 
 A forecast is the product of the zone's daily mean, its factor for the weekday, and the city's
-expected level. Days on which the whole city was far from normal, as after a file was cut short,
-are not learned from.
+expected level. A day on which the whole city was far from the days around it, as after a file was
+sent twice, counts for little. A lasting change is soon normal, and is followed.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.logic import present
+from meterhouse.functions.logic import column, present
 from meterhouse.months import Month
 from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.sequences import calendar_order
 from meterhouse.schema import PICKUP
 from meterhouse.sources.scratch import store
 
 _ZONE = "PULocationID"
-# A day is ordinary if its pickups are within this factor of the median day's.
-_ORDINARY_FACTOR = 3
+# A day counts by half if its pickups are off by this factor from the median of the days around it.
+_DOUBTFUL_FACTOR = 3
+_DAYS_AROUND = 7
 # With this many trips expected on a weekday, a zone's own rhythm counts as much as the city's.
 _PRIOR_TRIPS = 100
 _RECENT = timedelta(weeks=4)
 _YEAR = timedelta(weeks=52)
-_MIN_DAYS_FOR_LEVEL = 14
+# A stretch of this many days gets half of its say in the level: the recent one, and those of a year ago.
+_PRIOR_RECENT_DAYS, _PRIOR_SEASON_DAYS = 0.5, 3
 
 
 def forecast_pickups(trips: DataFrame, month: Month) -> DataFrame:
@@ -42,36 +46,48 @@ def forecast_pickups(trips: DataFrame, month: Month) -> DataFrame:
 
 def _weekday_means(history: DataFrame, start: date, end: date) -> DataFrame:
     """The ``forecast_trips`` of every zone in ``history`` on each of the seven weekdays."""
-    city = store(history.groupBy("pickup_date").agg(F.sum("count").alias("pickups")), median=F.median("pickups"))
-    median = city.metrics["median"] or 0
-    ordinary = store(
-        city.rows.where(F.col("pickups").between(median / _ORDINARY_FACTOR, median * _ORDINARY_FACTOR)),
-        level=_expected_level(start, end),
-        mean=F.avg("pickups"),
-    )
-    weekday = F.dayofweek("pickup_date").alias("weekday")
-    city_factor = _shrunk(F.sum("pickups"), F.count("*") * ordinary.metrics["mean"], F.lit(1.0))
-    seven_weekdays = ordinary.rows.groupBy(weekday).agg(F.count("*").alias("days"), city_factor.alias("city_factor"))
+    city = store(_weighted_days(history), level=_expected_level(start, end), mean=_mean_pickups(), days=F.sum("weight"))
+    weekday, days = F.dayofweek("pickup_date").alias("weekday"), F.sum("weight")
+    city_factor = _shrunk(F.sum(F.col("pickups") * F.col("weight")), days * city.metrics["mean"], F.lit(1.0))
+    seven_weekdays = city.rows.groupBy(weekday).agg(days.alias("days"), city_factor.alias("city_factor"))
 
-    seen = history.join(broadcast_if_small(ordinary), "pickup_date", "left_semi").select(_ZONE, weekday, "count")
+    seen = history.join(broadcast_if_small(city), "pickup_date").select(_ZONE, weekday, F.expr("count * weight AS trips"))
     week = history.select(_ZONE).distinct().select(_ZONE, F.explode(F.sequence(F.lit(1), F.lit(7))), F.lit(0))
-    zone_weekdays = seen.union(week).groupBy(_ZONE, "weekday").agg(F.sum("count").alias("trips"))
-    zone_mean = F.sum("trips").over(Window.partitionBy(_ZONE)) / max(ordinary.size, 1)
+    zone_weekdays = seen.union(week).groupBy(_ZONE, "weekday").agg(F.sum("trips").alias("trips"))
+    zone_mean = F.sum("trips").over(Window.partitionBy(_ZONE)) / (city.metrics["days"] or 1)
     factor = _shrunk(F.col("trips"), zone_mean * F.zeroifnull("days"), F.coalesce("city_factor", F.lit(1.0)))
-    forecast = (zone_mean * factor * ordinary.metrics["level"]).alias("forecast_trips")
+    forecast = (zone_mean * factor * city.metrics["level"]).alias("forecast_trips")
     return zone_weekdays.join(F.broadcast(seven_weekdays), "weekday", "left").select(_ZONE, "weekday", forecast)
 
 
+def _weighted_days(history: DataFrame) -> DataFrame:
+    """The city's ``pickups`` on each date, and the date's ``weight``, which is above 0 and at most 1."""
+    days = history.groupBy("pickup_date").agg(F.sum("count").alias("pickups"))
+    around = F.sort_array(F.collect_list("pickups").over(calendar_order("pickup_date").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND)))
+    oddness = F.log(F.col("pickups") / F.expr("around[size(around) div 2]")) / math.log(_DOUBTFUL_FACTOR)
+    return days.withColumn("around", around).select("pickup_date", "pickups", (1 / (1 + oddness**8)).alias("weight"))
+
+
+def _mean_pickups(weight: Column | str = "weight") -> Column:
+    return F.sum(F.col("pickups") * column(weight)) / F.sum(weight)
+
+
 def _expected_level(start: date, end: date) -> Column:
-    """How busy the city will be, relative to its mean: the recent weeks, moved on as they did a year ago."""
+    """How busy the city will be, relative to its mean: the recent weeks, moved on as they did a year ago.
+
+    Each of the two ratios is drawn towards 1 the fewer days it rests on.
+    """
+
+    def stretch(first: date, beyond: date) -> Column:
+        return F.when((F.col("pickup_date") >= first) & (F.col("pickup_date") < beyond), F.col("weight"))
 
-    def mean_between(first: date, beyond: date) -> Column:
-        pickups = F.when((F.col("pickup_date") >= first) & (F.col("pickup_date") < beyond), F.col("pickups"))
-        return F.when(F.count(pickups) >= _MIN_DAYS_FOR_LEVEL, F.avg(pickups))
+    def ratio(later: Column, earlier: Column, prior_days: float) -> Column:
+        days = F.least(F.sum(later), F.sum(earlier))
+        return F.coalesce((_mean_pickups(later) / _mean_pickups(earlier)) ** (days / (days + prior_days)), F.lit(1.0))
 
-    recently = mean_between(start - _RECENT, start) / F.avg("pickups")
-    season = mean_between(start - _YEAR, end - _YEAR) / mean_between(start - _YEAR - _RECENT, start - _YEAR)
-    return F.coalesce(recently * season, recently, F.lit(1.0))
+    then = start - _YEAR
+    recently = ratio(stretch(start - _RECENT, start), F.col("weight"), _PRIOR_RECENT_DAYS)
+    return recently * ratio(stretch(then, end - _YEAR), stretch(then - _RECENT, then), _PRIOR_SEASON_DAYS)
 
 
 def _shrunk(observed: Column, expected: Column, prior: Column) -> Column:

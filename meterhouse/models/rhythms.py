@@ -49,6 +49,8 @@ def _settle(points: DataFrame, clusters: int) -> KMeansModel:
     k_means = KMeans(k=clusters, tol=1e-9, maxIter=_MAX_ITERATIONS, weightCol="weight", predictionCol="cluster")
     for seed in range(_STARTS):
         model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"K-means did not settle in {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"None of {_STARTS} starts of k-means left {clusters} clusters with members")

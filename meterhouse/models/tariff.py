@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.models.training import is_within_limits
 from meterhouse.schema import PICKUP_MONTH
 
 METERED = 1
 MIN_TRIPS = 10
+# Beyond these limits, a record is taken for a meter fault, which least squares could not bear.
+MAX_MILES, MAX_MINUTES, MAX_FARE = 100, 180, 500
 # A share of a variance below this cannot be told from rounding error.
 _NEGLIGIBLE = 1e-12
 
@@ -19,8 +20,9 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
     months. It is null for a month with too few trips, or in which miles and minutes move in step.
     """
     miles, minutes, fare = F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("fare_amount")
+    within_limits = (miles <= MAX_MILES) & (minutes <= MAX_MINUTES) & (fare <= MAX_FARE)
     m = (
-        trips.where((F.col("rate_code") == METERED) & is_within_limits())
+        trips.where((F.col("rate_code") == METERED) & within_limits)
         .groupBy(*PICKUP_MONTH)
         .agg(
             F.count("*").alias("n_trips"),

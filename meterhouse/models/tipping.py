@@ -1,6 +1,9 @@
 """Whether a rider who pays by card will tip. Meters record no other tips."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from collections.abc import Mapping
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,8 @@ from meterhouse.models import training
 from meterhouse.models.training import CellModel, Inputs
 
 CARD = 1
-# Roughly the number of trips after which a category gets half of its apparent effect.
-_PRIOR_TRIPS = 15
+# With this penalty, a category gets half of its apparent effect after some fifteen trips.
+_PENALTY = 2.5
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
@@ -28,17 +31,18 @@ def fit_tipping(labelled: DataFrame) -> CellModel:
             "origin": F.col("PULocationID"),
             "in_company": F.col("passenger_count") > 1,
         },
-        numbers={"log_miles": training.log_scale(training.believable_miles(), 0.1, training.MAX_MILES, step=0.5)},
-    )
-    return training.fit(
-        labelled,
-        inputs,
-        label=F.col("tipped").cast("double"),
-        estimator_for=lambda n: GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_TRIPS / n, tol=1e-2),
-        default=0.5,
+        numbers={"distance": training.distance_scale(step=0.125)},
     )
+    return training.fit(labelled, inputs, F.col("tipped").cast("double"), _logistic, default=0.5)
 
 
 def predict_tipping(model: CellModel, trips: DataFrame) -> DataFrame:
     """Add ``tip_probability`` to curated trips."""
-    return model.predict(trips, "tip_probability")
+    return model.predict(trips, "tip_probability", vector_to_array(F.col("probability"))[1])
+
+
+def _logistic(cells: DataFrame, totals: Mapping[str, float]) -> LogisticRegressionModel:
+    """A cell's label is its share of tips, so it enters once for its tippers and once for the others."""
+    outcomes = cells.selectExpr("features", "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)")
+    penalty = _PENALTY / totals["weight"]
+    return LogisticRegression(weightCol="weight", standardization=False, regParam=penalty, tol=1e-4).fit(outcomes)

@@ -4,54 +4,51 @@ All inputs are categories or coarsely rounded numbers, so trips that look alike
 weighted cell. The trips are read once, and the solver only ever sees the cells.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.features import SPEED_MPH
-from meterhouse.sources.scratch import cached, store
+from meterhouse.functions.logic import column
+from meterhouse.functions.numbers import is_finite
+from meterhouse.sources.layouts import quoted
+from meterhouse.sources.scratch import cached, stored_briefly
 
-# Beyond these limits, a record is taken for a meter fault and nothing is learned from it.
-MAX_MILES = 100
-MAX_MINUTES = 180
-MAX_FARE = 500
-SPEED_RANGE_MPH = (0.5, 90)
-
-# Stands in for a distance that cannot be believed.
+# Stands in for a distance that is null, NaN or infinite.
 TYPICAL_MILES = 3.0
+TYPICAL_MINUTES_PER_MILE = 5.0
 
-# Only this many category values get a coefficient, which bounds the size of a model. Trips with a
-# rarer value are still learned from and scored.
-_MAX_CATEGORY_VALUES = 1_500
+# A ratio that is off by this factor, such as 90 miles an hour, is believed by half.
+_DOUBTFUL_FACTOR = 7.5
+_ANY_NUMBER_OF_VALUES = 2**31 - 1
 
 
-def is_within_limits() -> Column:
-    """True for cleaned trips whose distance, duration and fare can each be believed. NaN cannot."""
-    return (
-        (F.col("trip_distance") <= MAX_MILES)
-        & (F.col("trip_duration_minutes") <= MAX_MINUTES)
-        & (F.col("fare_amount") <= MAX_FARE)
-    )
+def credibility(log_ratio: Column, typical_ratio: float) -> Column:
+    """A weight near 1 for an everyday ratio, which falls smoothly, but never to 0, for what looks like a meter fault."""
+    return 1 / (1 + ((log_ratio - math.log(typical_ratio)) / math.log(_DOUBTFUL_FACTOR)) ** 8)
 
 
-def is_plausible() -> Column:
-    """True for cleaned trips within the limits whose distance and duration also fit each other."""
-    return is_within_limits() & F.expr(SPEED_MPH).between(*SPEED_RANGE_MPH)
+def damped_count() -> Column:
+    """The weight of a group's rows. More count for more, but a record sent a million times cannot outvote the city."""
+    return 1 + F.log(F.count("*"))
 
 
-def believable_miles() -> Column:
-    """The distance, or a typical one if it is null, not positive, NaN or beyond the limit."""
+def usable_miles() -> Column:
+    """The distance if it is positive and finite, and else a typical one."""
     miles = F.col("trip_distance")
-    return F.when((miles > 0) & (miles <= MAX_MILES), miles).otherwise(TYPICAL_MILES)
+    return F.when((miles > 0) & is_finite(miles), miles).otherwise(TYPICAL_MILES)
 
 
-def log_scale(value: Column, low: float, high: float, step: float) -> Column:
-    """The logarithm of a value held between ``low`` and ``high``, in multiples of ``step``."""
-    return F.rint(F.log(F.least(F.greatest(value, F.lit(low)), F.lit(high))) / step) * step
+def distance_scale(step: float) -> Column:
+    """The distance on a scale that is logarithmic for everyday rides and levels off towards -1 and 1.
+
+    Effects that are learned on it stay finite for any distance. ``step`` is its resolution.
+    """
+    return F.rint(F.tanh(F.log(usable_miles()) / 4) / step) * step
 
 
 @dataclass(frozen=True)
@@ -79,39 +76,50 @@ class CellModel:
     fitted: PipelineModel | None
     constant: float
 
-    def predict(self, trips: DataFrame, name: str) -> DataFrame:
-        """Add the prediction as ``name``, without a shuffle. Unseen categories have no effect."""
+    def predict(self, trips: DataFrame, name: str, outcome: Column | str = "prediction") -> DataFrame:
+        """Add the model's ``outcome`` as ``name``, without a shuffle. Unseen categories have no effect."""
         if self.fitted is None:
             return trips.withColumn(name, F.lit(self.constant))
         prepared = trips.withColumns(self.inputs.columns()).withColumn("tokens", self.inputs.tokens())
-        return self.fitted.transform(prepared).select(*trips.columns, F.col("prediction").alias(name))
+        return self.fitted.transform(prepared).select(*map(quoted, trips.columns), column(outcome).alias(name))
 
 
 def fit(
-    trips: DataFrame, inputs: Inputs, label: Column, estimator_for: Callable[[float], Estimator], default: float
+    trips: DataFrame,
+    inputs: Inputs,
+    label: Column,
+    solve: Callable[[DataFrame, Mapping[str, float]], Model],
+    default: float,
+    trust: Column | float = 1.0,
 ) -> CellModel:
-    """Fit the estimator that ``estimator_for`` returns for the total weight of the cells.
+    """Let ``solve`` fit a model, given the cells' ``features``, ``label`` and ``weight``.
 
-    A cell's weight grows with the logarithm of its trips. Busy cells count for more, but a record
-    that was sent a million times cannot outvote the rest of the city.
+    It also gets their total ``weight`` and the ``spread`` of their labels. Every trip is learned from, in proportion to its ``trust``, and every category value gets a coefficient.
     """
-    cells = store(
-        trips.groupBy(*(value.alias(name) for name, value in inputs.columns().items())).agg(
-            F.avg(label).alias("label"), (1 + F.log(F.count("*"))).alias("weight")
-        ),
-        weight=F.sum("weight"),
-        lowest=F.min("label"),
-        highest=F.max("label"),
+    labelled = trips.select(
+        *(value.alias(name) for name, value in inputs.columns().items()), label.alias("label"), F.lit(trust).alias("trust")
+    )
+    summed = labelled.groupBy(*inputs.columns()).agg(
+        (F.sum(F.col("label") * F.col("trust")) / F.sum("trust")).alias("label"),
+        (F.avg("trust") * damped_count()).alias("weight"),
     )
-    if cells.metrics["lowest"] == cells.metrics["highest"]:
-        return CellModel(inputs, None, cells.metrics["lowest"] if cells.size else default)
-    tokenised = cells.rows.withColumn("tokens", inputs.tokens())
-    encoder = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=_MAX_CATEGORY_VALUES),
-            VectorAssembler(inputCols=[*inputs.numbers, "indicators"], outputCol="features"),
-        ]
-    ).fit(tokenised)
-    with cached(encoder.transform(tokenised).select("features", "label", "weight")) as encoded:
-        model = estimator_for(cells.metrics["weight"]).setWeightCol("weight").fit(encoded)
-    return CellModel(inputs, PipelineModel([encoder, model]), default)
+    of_labels = {"lowest": F.min("label"), "highest": F.max("label"), "spread": F.stddev_pop("label")}
+    with stored_briefly(summed, weight=F.sum("weight"), **of_labels) as cells:
+        if cells.metrics["lowest"] == cells.metrics["highest"]:
+            return CellModel(inputs, None, cells.metrics["lowest"] if cells.size else default)
+        tokenised = cells.rows.withColumn("tokens", inputs.tokens())
+        encoder = Pipeline(
+            stages=[
+                CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=_ANY_NUMBER_OF_VALUES),
+                VectorAssembler(inputCols=[*inputs.numbers, "indicators"], outputCol="features"),
+            ]
+        ).fit(tokenised)
+        with cached(encoder.transform(tokenised).select("features", "label", "weight")) as encoded:
+            model = solve(encoded, cells.metrics)
+    return CellModel(inputs, PipelineModel([encoder, _without_summary(model, trips)]), default)
+
+
+def _without_summary(model: Model, rows: DataFrame) -> Model:
+    """A training summary holds on to the session, which cannot be sent to tasks once it has observed metrics."""
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model

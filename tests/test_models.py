@@ -13,7 +13,8 @@ from meterhouse.models import anomalies, duration, forecast, queries, rhythms, t
 from meterhouse.operators.features import curate
 from meterhouse.schema import PICKUP, PICKUP_MONTH
 from meterhouse.sources.deliveries import read_trips
-from tests.support import INF, NAN, assert_rows, at, frame, kept_trips, rows_of, trip
+from meterhouse.statements import with_shared_tables
+from tests.support import INF, NAN, assert_rows, at, frame, kept_trips, rows_of, run_sql, trip
 
 
 def result_of(query, spark, data_dir):
@@ -56,6 +57,23 @@ def test_predicted_durations_beat_a_constant_pace(spark, sample_dir):
     assert error <= 0.5 * (pace * scored.trip_distance - scored.trip_duration_minutes).abs().median()
 
 
+def test_a_very_long_ride_is_not_predicted_as_a_short_one(spark, sample_dir):
+    pace = duration.fit_pace(curate(read_trips(spark, sample_dir)))
+    rides = curate(frame(spark, [trip(trip_distance=miles) for miles in (3.0, 30.0, 100.0, 101.0, 150.0, 1e308)]))
+    minutes = [row[1] for row in rows_of(duration.predict_minutes(pace, rides).select("trip_distance", "predicted_minutes"))]
+    assert minutes == sorted(minutes) and minutes[4] > 100 and minutes[5] < INF
+
+
+def test_a_rare_zone_among_thousands_keeps_its_effect(spark):
+    common = [trip(f"2024-01-07 {hour:02}:00:00", PULocationID=zone) for zone in range(3_000) for hour in range(8)]
+    rare = [trip(f"2024-01-07 {hour:02}:00:00", 5_400, PULocationID=9_999, tip_amount=0.0) for hour in range(7)]
+    history = tipping.card_trips(curate(frame(spark, common + rare)))
+    scored = duration.predict_minutes(duration.fit_pace(history), curate(frame(spark, [common[0], rare[0]])))
+    usual, slow = tipping.predict_tipping(tipping.fit_tipping(history), scored).orderBy("PULocationID").collect()
+    assert slow.predicted_minutes > 1.5 * usual.predicted_minutes
+    assert 1 - slow.tip_probability > 5 * (1 - usual.tip_probability)
+
+
 def assert_tips_are_well_predicted(scored):
     tipped, untipped = scored.tipped.sum(), (~scored.tipped).sum()
     rank_total = scored.tip_probability.rank()[scored.tipped].sum()
@@ -131,6 +149,25 @@ def test_the_forecast_learns_the_week_and_ignores_a_flood_and_the_future(spark):
         assert row.forecast_trips == pytest.approx(60 if row.pickup_date.weekday() == 4 else 30, rel=0.03)
 
 
+def test_the_forecast_follows_a_lasting_fourfold_rise(spark):
+    days = [at("2024-01-01 12:00:00") + timedelta(days=offset) for offset in range(182)]
+    history = [trip(day) for day in days for _ in range(40 if day.month == 6 else 10)]
+    found = forecast.forecast_pickups(curate(frame(spark, history)), Month(2024, 7)).collect()
+    assert all(row.forecast_trips == pytest.approx(40, rel=0.1) for row in found)
+
+
+def test_on_a_busy_city_the_forecast_clearly_beats_the_daily_mean(spark, sample_dir):
+    busy_dir = sample_dir.replace("sf0.01", "sf0.1")
+    earlier = run_sql(
+        busy_dir, with_shared_tables(f"SELECT PULocationID, {PICKUP}::DATE AS day FROM kept_trips WHERE day < '2025-02-01'")
+    ).to_pandas()
+    found = result_of(queries.forecast_zone_demand, spark, busy_dir)
+    daily_mean = found.PULocationID.map(earlier.PULocationID.value_counts() / earlier.day.nunique())
+    assert found.actual_trips.sum() > 20_000
+    error = np.linalg.norm(found.forecast_trips - found.actual_trips)
+    assert error <= 0.95 * np.linalg.norm(daily_mean - found.actual_trips)
+
+
 def test_zone_clusters_are_settled(spark, data_dir):
     trips = kept_trips(data_dir)
     counts = pd.crosstab(trips.PULocationID, trips.pickup_hour)
@@ -167,8 +204,10 @@ def test_planted_anomalies_are_found_and_explained(spark):
         return trip(seconds=60 * minutes, DOLocationID=zone, trip_distance=miles, fare_amount=fare, meter_note=note)
 
     ordinary = [ride(rng.randint(1, 12)) for _ in range(2_000)] + [ride(5) | {"PULocationID": None}]
+    ordinary += [ride(2) | {"PULocationID": 77} for _ in range(3)] + [ride(7) | {"PULocationID": 78}]
     planted = [
         ride(1, "distance", detour=9),
+        ride(2, "distance", detour=5) | {"PULocationID": 77},
         ride(3, "duration", delay=6),
         ride(4, "fare", markup=3),
         ride(8, "fare", markup=0.3),
@@ -188,3 +227,17 @@ def test_absurd_trips_are_anomalies_and_few_others_are(spark, sample_dir):
     assert len(scored) == len(kept_trips(sample_dir))
     assert len(absurd) and absurd.is_anomaly.all()
     assert scored.is_anomaly.mean() < 0.02
+    assert (scored.distance_surprise != 0).all()
+
+
+def test_an_absurd_ride_stays_flagged_when_its_copies_are_a_third_of_all_rows(spark, sample_dir):
+    trips = read_trips(spark, sample_dir)
+    flood = frame(spark, [trip(seconds=420, trip_distance=1.0, fare_amount=300.0, meter_note="flood")] * 15_000)
+
+    def flagged(rows):
+        scored = anomalies.learn_ordinary_trips(curate(rows)).score(curate(rows)).where("is_anomaly")
+        return dict(scored.groupBy(F.col("meter_note").eqNullSafe("flood")).count().collect())
+
+    calm, flooded = flagged(trips), flagged(trips.unionByName(flood))
+    assert flooded[True] == 15_000
+    assert flooded[False] == pytest.approx(calm[False], rel=0.05)
