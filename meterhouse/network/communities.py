@@ -30,6 +30,7 @@ def service_areas(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) ->
     while merged:
         areas, _ = _climb(links, areas, _ZONE, min_gain)
         areas, merged = _climb(links, areas, _AREA, min_gain)
+    links.release()
     return areas.rows.select(_ZONE, _AREA)
 
 
@@ -59,6 +60,7 @@ def _climb(links: Stored, areas: Stored, mover: str, min_gain: float) -> tuple[S
     does not, half as many are tried. The best move is always among them and cannot fail alone.
     """
     current, moved, share, attempt = _appraise(links, areas, mover), False, 1.0, 0
+    areas.release()
     while (best := current.metrics["best"]).gain is not None and best.gain > min_gain:
         attempt += 1
         drawn = F.abs(F.xxhash64(mover, F.lit(attempt)) / _HASH_RANGE) <= share
@@ -68,8 +70,10 @@ def _climb(links: Stored, areas: Stored, mover: str, min_gain: float) -> tuple[S
         label = F.when(moves, F.col("target")).otherwise(F.col(_AREA))
         trial = _appraise(links, current.derive(_regroup(current.right_sized(), label)), mover)
         if trial.metrics["modularity"] >= current.metrics["modularity"] + best.gain / 2:
+            current.release()
             current, moved, share = trial, True, min(1.0, 1.5 * share)
         else:
+            trial.release()
             share /= 2
     return current.derive(current.rows.drop("gain", "target", "modularity")), moved
 

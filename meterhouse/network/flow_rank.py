@@ -24,7 +24,7 @@ def rank_zones(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     zones = moves.rows.where(_is_stay()).select("location_id", F.lit(1.0).alias("cabs"))
     # Cabs that jump into each zone per step. Holding this fixed within a job spares each step a sum
     # over all zones. The limit is the same up to scale, and updating it between jobs gets there sooner.
-    jumping_in = 1 - damping
+    jumping_in, earlier = 1 - damping, None
     while True:
         state = store(
             _drive(zones, moves, damping, jumping_in),
@@ -32,8 +32,11 @@ def rank_zones(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             riding=F.sum(F.when(~F.col("is_dead_end"), F.col("cabs") * damping)),
             change=F.sum(F.abs(F.col("cabs") - F.col("cabs_before"))),
         )
-        zones, total = state.rows, state.metrics["total"]
+        if earlier is not None:
+            earlier.release()
+        earlier, zones, total = state, state.rows, state.metrics["total"]
         if not state.size or 2 * state.metrics["change"] * damping / (1 - damping) < tolerance * total:
+            moves.release()
             return zones.select("location_id", (F.col("cabs") / total).alias("score"))
         jumping_in = (total - state.metrics["riding"]) / state.size
 

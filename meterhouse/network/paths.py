@@ -33,8 +33,9 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     direct = store(legs.select(*_ENDS, F.col("seconds").alias("total_seconds"), F.lit(1).alias("n_legs")))
     paths, reach, extendable = direct, 1, direct.size
     while extendable:
-        paths = store(_extend(paths, reach), extendable=F.count_if(F.col("n_legs") == 2 * reach))
-        reach, extendable = 2 * reach, paths.metrics["extendable"]
+        longer = store(_extend(paths, reach), extendable=F.count_if(F.col("n_legs") == 2 * reach))
+        paths.release()
+        paths, reach, extendable = longer, 2 * reach, longer.metrics["extendable"]
     return paths.rows
 
 

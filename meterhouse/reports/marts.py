@@ -34,15 +34,12 @@ def trips_by_vendor(fact: DataFrame, dim_vendor: DataFrame | None = None) -> Dat
     """Trips per vendor name, most first. Trips without a vendor code are left out.
 
     The fact is counted per code before the join, so the largest vendor is one row in it. Without a
-    stored ``dim_vendor``, the dimension is built from those counts and not by a second scan.
+    stored ``dim_vendor``, the codes are named directly.
     """
-    counts = fact.groupBy("VendorID").agg(trip_count())
-    if dim_vendor is None:
-        counts = store(counts).right_sized()
-        dim_vendor = star.VENDOR.build(counts)
+    counts = fact.where(F.col("VendorID").isNotNull()).groupBy(F.col("VendorID").alias("vendor_id")).agg(trip_count())
+    named = counts.withColumns(star.VENDOR.attributes()) if dim_vendor is None else counts.join(dim_vendor, "vendor_id")
     return (
-        counts.join(dim_vendor, F.col("VendorID") == F.col("vendor_id"))
-        .groupBy("vendor_name")
+        named.groupBy("vendor_name")
         .agg(F.sum("trip_count").alias("trip_count"))
         .orderBy(F.desc("trip_count"), "vendor_name")
     )
