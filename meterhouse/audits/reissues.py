@@ -67,7 +67,7 @@ def stale_dimension_keys(first: DataFrame, reissues: DataFrame) -> DataFrame:
     """The keys that some delivery put into a dimension, but that no month's newest file still uses."""
     latest = revisions.latest_revisions(reissues)
     delivered = first.withColumn("in_force", ~in_months(latest)).unionByName(
-        reissues.withColumn("in_force", revisions.in_revisions(latest)), allowMissingColumns=True
+        reissues.withColumn("in_force", revisions.in_revisions(latest.items())), allowMissingColumns=True
     )
     keys = star.by_dimension_key(cleaning.clean(delivered), F.bool_or("in_force").alias("in_use"))
     return keys.where(~F.col("in_use")).drop("in_use")

@@ -77,11 +77,12 @@ def lake_report_names() -> list[str]:
 
 
 def lake_report(name: str, lake: Lake, months: Collection[Month] | None = None) -> DataFrame:
-    """A report over all stored months of a lake, or over only some."""
+    """A report over all stored months of a lake, or over only some. Its tables must not be missing."""
     if name in RAW_REPORTS:
-        return RAW_REPORTS[name](lake.raw.read(months))
+        return RAW_REPORTS[name](lake.raw.read_stored(months))
     if name in CURATED_REPORTS:
-        return CURATED_REPORTS[name](lake.curated.read(months))
+        return CURATED_REPORTS[name](lake.curated.read_stored(months))
+    lake.warehouse.require_ready()
     fact = lake.warehouse.fact.read(months)
     if name == "trips_by_vendor":
         return marts.trips_by_vendor(fact, lake.warehouse.dimension(star.VENDOR))

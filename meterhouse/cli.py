@@ -60,11 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.star, _lake, _months)
     add(commands.publish, _lake)
     add(commands.reissue, _lake, _source, _months)
+    add(commands.update, _lake).add_argument("data_dir", help="folder with source_files.parquet and the trip tables")
     add(commands.merge, _lake, _source, _merge_options, _months)
     add(commands.recover, _lake)
     add(commands.summarise, _lake, _months)
     add(commands.verify, _lake, _optional_months)
-    add(commands.compact, _lake)
+    add(commands.compact, _lake).add_argument("--target-mb", type=int, default=128, help="the file size to aim at")
     add(commands.stream, _lake, _stream_options)
     add(commands.sql, _lake, _result).add_argument("statement")
     add(commands.report, _lake, _report_name, _optional_months, _result)
@@ -121,7 +122,7 @@ def _merge_options(parser: argparse.ArgumentParser) -> None:
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table", choices=commands.STREAMS)
-    parser.add_argument("--source", required=True, help="folder of Parquet files with src_year and src_month")
+    parser.add_argument("--source", required=True, help="folder of files with month columns or names like x_2024-01.parquet")
     parser.add_argument("--zones", help="Parquet list of zones, for demand_updates")
     parser.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
 

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterhouse import catalog, schema
 from meterhouse.errors import MissingMonthsError, SettingError
 from meterhouse.months import describe, in_months
-from meterhouse.plans import corrections, reconciliation, stages
+from meterhouse.plans import corrections, reconciliation, register, stages
 from meterhouse.plans.lake import Lake
+from meterhouse.sources import compaction
 from meterhouse.sources.database import SETTING_PREFIX, Database, configured_database
-from meterhouse.sources.deliveries import read_delivery
+from meterhouse.sources.deliveries import read_all_records, read_delivery, read_file_register
 from meterhouse.streaming import layers, summaries
 from meterhouse.streaming.arrivals import catch_up, follow, read_arrivals
 from meterhouse.streaming.tables import LiveTables
@@ -77,7 +78,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if args.resume:
         months = lake.warehouse.unfinished(months)
     passed = stages.screen_months(lake.raw.read_finished(months)).passed if args.validate else months
-    stages.run_months(lake.raw.read_finished(passed), lake, passed)
+    if passed:
+        corrections.rebuild_months(lake, passed)
     if database:
         stages.publish(lake.warehouse, database)
     if held := set(months) - set(passed):
@@ -89,6 +91,12 @@ def reissue(spark: SparkSession, args: Namespace) -> None:
     corrections.reissue_months(read_delivery(spark, args.source, args.months), Lake(spark, args.lake), args.months)
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Check and load the files of the delivery register that have not been taken yet."""
+    delivered, records = read_file_register(spark, args.data_dir), read_all_records(spark, args.data_dir)
+    register.load_new_files(delivered, records, Lake(spark, args.lake))
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery, trip by trip, into the table of distinct trips or of current rides."""
     delivery = read_delivery(spark, args.source, args.months).where(in_months(args.months))
@@ -115,9 +123,11 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that repeated appends have left behind."""
-    for table in Lake(spark, args.lake).appended_tables():
-        log.info("%s: compacted %s", table.root, describe(table.compact()))
+    """Merge the small files that appends and streams have left behind. Stop the streams first."""
+    target_bytes = args.target_mb * 2**20
+    appended = {table.root: compaction.compact(table, target_bytes) for table in Lake(spark, args.lake).appended_tables()}
+    for root, months in (appended | LiveTables(spark, args.lake).compact(target_bytes)).items():
+        log.info("%s: compacted %s", root, describe(months))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -25,6 +25,10 @@ class MissingMonthsError(MeterhouseError, LookupError):
     """A job needs months that the layer before it has not finished."""
 
 
+class MissingTablesError(MeterhouseError, LookupError):
+    """A table that a job reads was never written, or has lost its files."""
+
+
 class MixedWritersError(MeterhouseError):
     """A stream and a batch job were pointed at the same table."""
 

@@ -1,7 +1,7 @@
 """Months that the publisher delivered more than once. Every revision is a whole file."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ def latest_revisions(reissues: DataFrame) -> dict[Month, int]:
     return {Month(year, month): revision for year, month, revision in latest.collect()}
 
 
-def in_revisions(revisions: Mapping[Month, int]) -> Column:
-    """True for the rows of the given revision of each month. Unlike a join, this reaches the scan."""
+def in_revisions(revisions: Iterable[tuple[Month, int]]) -> Column:
+    """True for the rows of the given months in the given revisions. Unlike a join, this reaches the scan."""
     months_at = defaultdict(list)
-    for month, revision in revisions.items():
+    for month, revision in revisions:
         months_at[revision].append(month)
     return any_of((F.col("revision") == revision) & in_months(months) for revision, months in months_at.items())
 

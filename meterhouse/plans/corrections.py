@@ -25,7 +25,7 @@ from meterhouse.sources.scratch import store
 def newest_files(reissues: DataFrame) -> tuple[DataFrame, list[Month]]:
     """The rows of each reissued month's highest revision, and the list of those months."""
     latest = revisions.latest_revisions(reissues)
-    return reissues.where(revisions.in_revisions(latest)).drop("revision"), sorted(latest)
+    return reissues.where(revisions.in_revisions(latest.items())).drop("revision"), sorted(latest)
 
 
 def replace_reissued_months(reissues: DataFrame, warehouse: Warehouse) -> list[Month]:
@@ -45,12 +45,28 @@ def reissue_months(delivery: DataFrame, lake: Lake, months: Collection[Month]) -
     rows, found = newest_files(offered) if "revision" in offered.columns else (offered, months_of(offered))
     if missing := set(months) - set(found):
         raise MissingMonthsError(f"The delivery has no rows for {describe(missing)}")
-    lake.raw.replace(rows, months)
-    raw = lake.raw.read(months)
+    replace_in_every_layer(rows, lake, months)
+
+
+def replace_in_every_layer(raw: DataFrame, lake: Lake, months: Collection[Month]) -> None:
+    """Make ``raw`` the content of some months. After a stop, :func:`rebuild_months` or a repeat completes this.
+
+    The later tables are marked first, so none of them counts as finished while it lags behind.
+    """
+    for table in (lake.warehouse.fact, lake.curated, lake.processed, lake.quarantine, lake.daily_summary):
+        table.refuse_if_streamed()
+        table.mark_outdated(months)
+    lake.raw.replace(raw, months)
+    rebuild_months(lake, months)
+
+
+def rebuild_months(lake: Lake, months: Collection[Month]) -> None:
+    """Take stored raw months into the warehouse, and into the optional tables in which they are half-written."""
+    raw = lake.raw.read_finished(months)
+    stages.quarantine(raw, lake, lake.quarantine.half_written_months() & set(months))
+    refresh_daily_summary(raw, lake.daily_summary, lake.daily_summary.half_written_months() & set(months))
+    # The fact comes last, since its marker says that a month is done.
     stages.run_months(raw, lake, months)
-    # These two tables are optional, and are corrected only for the months that they already have.
-    stages.quarantine(raw, lake, lake.quarantine.months() & set(months))
-    refresh_daily_summary(raw, lake.daily_summary, lake.daily_summary.months() & set(months))
 
 
 def append_new_trips(delivery: DataFrame, table: MonthTable) -> None:
@@ -58,15 +74,23 @@ def append_new_trips(delivery: DataFrame, table: MonthTable) -> None:
 
     A delivery may mix revisions; the outcome is that of loading them one by one, oldest first.
     """
+    table.complete_rewrite()
     stored, first_revision = table.read(months_of(delivery)), F.min("revision").alias("first_revision")
-    table.append(with_pickup_month(unseen(cleaning.clean(delivery), stored, CORE_COLUMNS, first_revision)))
+    new = unseen(cleaning.clean(delivery), stored, CORE_COLUMNS, first_revision)
+    table.append(table.in_few_files(with_pickup_month(new)))
 
 
 def upsert_trips(delivery: DataFrame, table: MonthTable) -> None:
-    """Insert the new rides of a delivery and update known ones. Rides that it lacks stay."""
+    """Insert the new rides of a delivery and update known ones. Rides that it lacks stay, also after a stop."""
+    table.complete_rewrite()
     months = months_of(delivery)
     versions = table.read(months).unionByName(cleaning.clean(delivery).select(*table.schema.names))
-    table.replace(with_pickup_month(revisions.newest_versions(versions)), months)
+    newest = with_pickup_month(revisions.newest_versions(versions))
+    if table.months().isdisjoint(months):
+        table.overwrite(table.in_few_files(newest), months)
+    else:
+        table.rewrite(newest, months)
+    table.mark_finished(months)
 
 
 def recover_late_trips(raw: DataFrame, table: MonthTable) -> None:
@@ -75,6 +99,7 @@ def recover_late_trips(raw: DataFrame, table: MonthTable) -> None:
     The file of the pickup month must be part of ``raw``: without it, nobody can tell whether the
     trip was delivered on time as well.
     """
+    table.complete_rewrite()
     months = months_of(raw)
     late = store(
         with_pickup_month(raw.where(cleaning.is_sound() & (cleaning.months_late() > 0)))
@@ -85,7 +110,8 @@ def recover_late_trips(raw: DataFrame, table: MonthTable) -> None:
     on_time = narrow_to(raw.where(cleaning.is_kept()), late, CORE_COLUMNS)
     counted_already = on_time.select(*CORE_COLUMNS).unionByName(table.read(months).select(*CORE_COLUMNS))
     recovered = unseen(late.rows, counted_already, CORE_COLUMNS, F.min("months_late").alias("months_late"))
-    table.append(with_pickup_month(recovered))
+    table.append(table.in_few_files(with_pickup_month(recovered)))
+    late.release()
 
 
 def refresh_daily_summary(raw: DataFrame, table: MonthTable, months: Collection[Month]) -> None:

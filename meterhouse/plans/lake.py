@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from meterhouse import schema
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schema import PICKUP_MONTH, SOURCE_MONTH
+from meterhouse.sources.journal import Journal
 from meterhouse.sources.month_table import MonthTable
 
 
@@ -25,6 +26,7 @@ class Lake:
         self.current_rides = MonthTable(spark, f"{root}/current_rides", schema.CURRENT_RIDES)
         self.late_trips = MonthTable(spark, f"{root}/late_trips", schema.LATE_TRIPS)
         self.daily_summary = MonthTable(spark, f"{root}/daily_summary", schema.DAILY_SUMMARY)
+        self.file_outcomes = Journal(spark, f"{root}/file_outcomes", schema.FILE_OUTCOMES)
 
     def appended_tables(self) -> list[MonthTable]:
         """The tables to which every run adds files, and which therefore need compacting now and then."""

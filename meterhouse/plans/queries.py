@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from meterhouse.functions.numbers import money_sum, revenue, trip_count
 from meterhouse.months import Month, in_months, months_of
 from meterhouse.operators import cleaning, revisions, star
-from meterhouse.operators.joins import join_null_safe
-from meterhouse.plans import corrections, reconciliation, stages
+from meterhouse.operators.joins import broadcast_if_small, join_null_safe
+from meterhouse.plans import corrections, reconciliation, register, stages
 from meterhouse.plans.lake import Lake
 from meterhouse.plans.warehouse import Warehouse
+from meterhouse.reports.analysts import answer_sheet
 from meterhouse.reports.scorecard import VENDOR_SCORECARD
-from meterhouse.schema import FACT_TRIP, PICKUP_MONTH, ROUTE, SOURCE_MONTH
+from meterhouse.schema import FACT_TRIP, PICKUP_MONTH, REISSUED, ROUTE, SOURCE_MONTH
+from meterhouse.sources import compaction
 from meterhouse.sources.database import Database, configured_database
-from meterhouse.sources.deliveries import read_legacy_trips, read_reissues, read_trips
-from meterhouse.sources.layouts import union_all
+from meterhouse.sources.deliveries import read_all_records, read_file_register, read_legacy_trips, read_reissues, read_trips
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import new_folder, store
 from meterhouse.sources.trial_database import trial_database
@@ -266,6 +267,48 @@ def adhoc_warehouse_sql(spark: SparkSession, data_dir: str, statement: str = VEN
     return _loaded_warehouse(spark, data_dir).sql(statement)
 
 
+def run_analyst_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the analysts' four standing statements, unchanged, to the stored warehouse instead of the database.
+
+    Returns their rows by ``statement_no`` and ``row_no``: revenue by month, trips by vendor, the five
+    busiest hours, and the mean fare by weekday. The columns of the other statements are null.
+    """
+    columns = ("pickup_month", "revenue", "vendor_name", "pickup_hour", "trip_count", "pickup_weekday", "avg_fare")
+    return answer_sheet(_loaded_warehouse(spark, data_dir)).select("statement_no", "row_no", *columns)
+
+
+def load_delivery_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work through the register of delivered files, so that each month holds its newest sound revision.
+
+    Returns one row per file: its ``outcome``, whether it is ``in_force``, and its rows and revenue in the fact.
+    """
+    lake = _empty_lake(spark)
+    register.load_new_files(read_file_register(spark, data_dir), read_all_records(spark, data_dir), lake)
+    return register.file_report(lake)
+
+
+def compact_appended_months(
+    spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Keep every delivery as it came, revision after revision, and then merge the small files that this leaves.
+
+    Returns every stored record with its ``revision``, and its month's ``files_before`` and ``files_after``.
+    """
+    table = MonthTable(spark, new_folder(spark, "deliveries"), REISSUED, SOURCE_MONTH)
+    for delivery in _deliveries(spark, data_dir):
+        for (revision,) in sorted(delivery.select("revision").distinct().collect()):
+            table.append(delivery.where(F.col("revision") == revision))
+
+    def file_counts(name: str) -> DataFrame:
+        counts = compaction.data_files(table).groupBy(*SOURCE_MONTH).agg(F.count("*").alias(name))
+        return broadcast_if_small(store(counts))
+
+    before = file_counts("files_before")
+    compaction.compact(table, target_bytes)
+    counted = table.read().join(before, list(SOURCE_MONTH)).join(file_counts("files_after"), list(SOURCE_MONTH))
+    return counted.select(*REISSUED.names, "files_before", "files_after")
+
+
 def _empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_folder(spark, "lake"))
 
@@ -287,10 +330,7 @@ def _database(spark: SparkSession) -> AbstractContextManager[Database]:
 
 
 def _table_sizes(warehouse: Warehouse, name: str) -> DataFrame:
-    return union_all(
-        rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(name))
-        for table, rows in warehouse.tables().items()
-    )
+    return warehouse.inventory().select("table_name", F.col("n_rows").alias(name))
 
 
 def _month_sizes(table: MonthTable, name: str) -> DataFrame:

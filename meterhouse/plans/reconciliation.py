@@ -15,7 +15,8 @@ from meterhouse.functions.logic import all_of, any_of
 from meterhouse.functions.numbers import money_sum, revenue
 from meterhouse.months import Month, describe
 from meterhouse.operators import cleaning, star
-from meterhouse.operators.joins import join_null_safe
+from meterhouse.operators.features import with_pickup_month
+from meterhouse.operators.joins import join_null_safe, unseen
 from meterhouse.plans.lake import Lake
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schema import PICKUP_MONTH, SOURCE_MONTH
@@ -24,14 +25,17 @@ from meterhouse.sources.layouts import union_all
 log = logging.getLogger(__name__)
 
 _LAYER_COUNTS = ("processed_rows", "curated_rows", "fact_rows")
+_LAYER_REVENUES = ("processed_revenue", "curated_revenue", "fact_revenue")
+_KEY_FAULTS = ("orphan_rows", "missing_dates")
 
 
 def reconcile(lake: Lake, months: Collection[Month] | None = None) -> DataFrame:
     """One row per month that any layer holds, or per one of ``months``.
 
     ``kept_rows`` and ``kept_revenue`` are what cleaning the raw layer gives today. A month is
-    ``balanced`` if every later layer has that many rows, the fact has that revenue, and there are no
-    ``orphan_rows``: fact rows with a vendor, payment type or route that its dimension lacks.
+    ``balanced`` if every later layer has that many rows and that revenue, if there are no
+    ``orphan_rows`` (fact rows with a vendor, payment type or route that its dimension lacks), and if
+    there are no ``missing_dates`` (curated pickup times that ``dim_date`` lacks).
     """
     kept = cleaning.is_kept()
     raw = _per_month(
@@ -40,16 +44,16 @@ def reconcile(lake: Lake, months: Collection[Month] | None = None) -> DataFrame:
         kept_rows=F.count_if(kept),
         kept_revenue=revenue(F.when(kept, F.col("total_amount"))),
     )
-    processed = _per_month(lake.processed.read(months), processed_rows=F.count("*"))
-    curated = _per_month(lake.curated.read(months), curated_rows=F.count("*"))
+    processed = _per_month(lake.processed.read(months), processed_rows=F.count("*"), processed_revenue=revenue())
+    curated = _per_month(lake.curated.read(months), curated_rows=F.count("*"), curated_revenue=revenue())
     figures = _per_month(
-        union_all([raw, processed, curated, _fact_figures(lake.warehouse, months)]),
-        **{name: F.zeroifnull(F.max(name)) for name in ("raw_rows", "kept_rows", *_LAYER_COUNTS, "orphan_rows")},
-        **{name: F.max(name) for name in ("kept_revenue", "fact_revenue")},
+        union_all([raw, processed, curated, _fact_figures(lake.warehouse, months), _missing_dates(lake, months)]),
+        **{name: F.zeroifnull(F.max(name)) for name in ("raw_rows", "kept_rows", *_LAYER_COUNTS, *_KEY_FAULTS)},
+        **{name: F.max(name) for name in ("kept_revenue", *_LAYER_REVENUES)},
     )
     same_rows = all_of(F.col(name) == F.col("kept_rows") for name in _LAYER_COUNTS)
-    same_revenue = F.col("fact_revenue").eqNullSafe(F.col("kept_revenue"))
-    return figures.withColumn("balanced", same_rows & same_revenue & (F.col("orphan_rows") == 0))
+    same_revenue = all_of(F.col(name).eqNullSafe(F.col("kept_revenue")) for name in _LAYER_REVENUES)
+    return figures.withColumn("balanced", same_rows & same_revenue & all_of(F.col(name) == 0 for name in _KEY_FAULTS))
 
 
 def require_balanced(lake: Lake, months: Collection[Month] | None = None) -> None:
@@ -65,6 +69,12 @@ def require_balanced(lake: Lake, months: Collection[Month] | None = None) -> Non
     log.info("All layers agree about %s", describe(figures))
 
 
+def _missing_dates(lake: Lake, months: Collection[Month] | None) -> DataFrame:
+    missing = unseen(star.DATE.keys_in(lake.curated.read(months)), lake.warehouse.dates.read(months), star.DATE.keys)
+    filed = with_pickup_month(missing, *star.DATE.keys).withColumnsRenamed(dict(zip(PICKUP_MONTH, SOURCE_MONTH)))
+    return _per_month(filed, missing_dates=F.count("*"))
+
+
 def _fact_figures(warehouse: Warehouse, months: Collection[Month] | None) -> DataFrame:
     """Keys are looked up once per combination of codes, so a busy vendor or route cannot skew the joins."""
     combinations = (

@@ -17,6 +17,7 @@ from meterhouse.operators import cleaning, features, quality, star
 from meterhouse.plans.lake import Lake
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.session import concurrently
+from meterhouse.sources import files
 from meterhouse.sources.database import Database
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import store
@@ -84,17 +85,21 @@ def build_star(lake: Lake, months: Collection[Month]) -> None:
     log.info("Loaded %s into %s", describe(months), lake.warehouse.root)
 
 
-def publish(warehouse: Warehouse, database: Database) -> dict[str, int]:
+def publish(warehouse: Warehouse, database: Database, part_bytes: int = 64 * 2**20) -> dict[str, int]:
     """Replace the five tables of a SQL database with all stored months, dimensions first.
 
-    Returns the row count of each table, as confirmed by the database. Nothing is published while a
-    month is half-written, since analysts would take its figures for final.
+    The fact is loaded month by month, with small months together up to ``part_bytes`` of Parquet.
+    Returns the row count of each table, as confirmed by the database. The database is not touched if
+    a table is missing, nor while a month is half-written, since analysts would take its figures for final.
     """
     if half_written := warehouse.fact.half_written_months():
         raise MissingMonthsError(f"Finish loading {describe(half_written)} before publishing {warehouse.root}")
     counts = {}
     for name, rows in warehouse.tables().items():
-        counts[name] = database.replace(name, rows if name == star.FACT else rows.distinct())
+        if name == star.FACT:
+            counts[name] = database.replace(name, rows, _in_parts(warehouse.fact, part_bytes))
+        else:
+            counts[name] = database.replace(name, rows.distinct())
         log.info("Published %d rows of %s", counts[name], name)
     return counts
 
@@ -146,6 +151,18 @@ def screen_months(raw: DataFrame) -> Screening:
     return Screening(verdicts, passed)
 
 
+def _in_parts(table: MonthTable, part_bytes: int) -> list[str]:
+    """Conditions that each select some whole months, and together all of them."""
+    parts, filled = [[]], 0
+    for month in sorted(table.months()):
+        size = files.size(table.spark, table.folder(month))
+        if filled and filled + size > part_bytes:
+            parts, filled = [*parts, []], 0
+        parts[-1].append(" AND ".join(f"`{name}` = {number}" for name, number in zip(table.partition, month)))
+        filled += size
+    return [" OR ".join(part) or "1 = 1" for part in parts]
+
+
 def _write_layer(
     source: DataFrame, step: Callable[[DataFrame], DataFrame], layer: MonthTable, months: Collection[Month]
 ) -> RowCounts:

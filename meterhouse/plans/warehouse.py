@@ -1,25 +1,38 @@
 """The star schema in storage."""
 
+import re
 from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse import schema
+from meterhouse.errors import MissingTablesError
 from meterhouse.months import Month, in_months, in_spans, spans_of
 from meterhouse.operators import star
 from meterhouse.operators.features import with_pickup_month
-from meterhouse.operators.joins import unseen
-from meterhouse.schema import PICKUP
-from meterhouse.session import concurrently
+from meterhouse.operators.joins import narrow_to, unseen
+from meterhouse.session import concurrently, with_settings
 from meterhouse.sources import files
 from meterhouse.sources.layouts import no_rows, union_all
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import stored_briefly
 
+TABLE_NAMES = (*(dimension.name for dimension in star.DIMENSIONS), star.FACT)
+
 _DATE_KEY = "pickup_datetime"
+# A marker file that tells a table which was loaded without any rows from one that is missing.
+_LOADED_EMPTY = "_LOADED_EMPTY"
+
+_STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+# The first group takes texts, quoted names and comments as they are, so nothing in them is mistaken for a cast.
+_BARE_NUMERIC = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/)"""
+    r"|(::\s*|\bAS\s+(?=\w+\s*\)))(?:numeric|decimal)\b(?!\s*\()",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 class Warehouse:
@@ -45,10 +58,31 @@ class Warehouse:
             return no_rows(self.spark, dimension.schema)
         return self.spark.read.schema(dimension.schema).parquet(path)
 
+    def missing_tables(self) -> list[str]:
+        """The tables that were never loaded or have lost all their files. This only looks, and changes nothing."""
+        return [name for name in TABLE_NAMES if not self._is_stored(name)]
+
+    def require_ready(self) -> None:
+        """Raise :class:`MissingTablesError` unless all five tables are there, be it without rows."""
+        if missing := self.missing_tables():
+            raise MissingTablesError(f"{self.root} is not a loaded warehouse; it lacks {', '.join(missing)}")
+
+    def inventory(self) -> DataFrame:
+        """The ``n_rows`` of each table, null if it is missing, and whether the warehouse is ``accepted`` as ready."""
+        missing = self.missing_tables()
+        return union_all(
+            rows.agg(
+                F.lit(name).alias("table_name"),
+                F.when(F.lit(name not in missing), F.count("*")).alias("n_rows"),
+                F.lit(not missing).alias("accepted"),
+            )
+            for name, rows in self._read_tables().items()
+        )
+
     def tables(self) -> dict[str, DataFrame]:
-        """All five tables by name: the dimensions, then the fact."""
-        dimensions = {dimension.name: self.dimension(dimension) for dimension in star.DIMENSIONS}
-        return {**dimensions, star.FACT: self.fact.read()}
+        """All five tables by name: the dimensions, then the fact. None of them may be missing."""
+        self.require_ready()
+        return self._read_tables()
 
     def dimension_keys(self, dimensions: Collection[star.Dimension] = star.DIMENSIONS) -> DataFrame:
         """The keys of several dimensions in one table, one row per stored row."""
@@ -60,11 +94,16 @@ class Warehouse:
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL over the five tables, which become temporary views under their own names.
 
-        ``parameters`` fill markers such as ``:year``.
+        ``parameters`` fill markers such as ``:year``. Two habits of PostgreSQL are kept, so that
+        statements for the published database give its answers here. Double quotes enclose a name,
+        not a text. And a cast to ``numeric`` without a scale keeps the fraction, NaN and infinity:
+        it gives a double, where Spark's own would round to a whole number.
         """
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=dict(parameters or {}))
+        with_fractions = _BARE_NUMERIC.sub(lambda match: match[1] or f"{match[2]}double", statement)
+        with with_settings(self.spark, _STANDARD_QUOTING):
+            return self.spark.sql(with_fractions, args=dict(parameters or {}))
 
     def unfinished(self, months: Collection[Month]) -> list[Month]:
         """Those of ``months`` that were never loaded, or whose load did not run to its end."""
@@ -80,28 +119,53 @@ class Warehouse:
         trips = curated.where(in_months(months))
         write_fact = partial(self.fact.overwrite, star.fact_trip(trips), months)
         concurrently(self.spark, [write_fact, partial(self.add_dimension_keys, trips, months)])
+        self._mark_empty_tables()
         self.fact.mark_finished(months)
 
     def append_batch(self, curated: DataFrame, batch_id: int) -> None:
         """Add the curated trips of a stream's micro-batch. Replaying the batch adds nothing twice."""
-        spans = spans_of(curated, PICKUP)
         jobs = [
             partial(self.fact.append_batch, star.fact_trip(curated), batch_id),
-            partial(self._add_dates, curated, [span.month for span in spans], in_spans(spans, _DATE_KEY)),
+            partial(self._add_dates_of_batch, curated),
             partial(self._add_codes, curated),
         ]
         concurrently(self.spark, jobs)
+        self._mark_empty_tables()
 
     def add_dimension_keys(self, trips: DataFrame, months: Collection[Month]) -> None:
         """Append the keys that the dimensions lack. ``months`` must cover all pickups of ``trips``."""
-        concurrently(self.spark, [partial(self._add_dates, trips, months), partial(self._add_codes, trips)])
-
-    def _add_dates(self, trips: DataFrame, months: Collection[Month], may_match: Column | bool = True) -> None:
-        new = unseen(star.DATE.keys_in(trips), self.dates.read(months).where(F.lit(may_match)), [_DATE_KEY])
-        if len(months) > 1:
-            # Otherwise every task would write a small file into every month.
-            new = new.repartitionByRange(_DATE_KEY)
-        self.dates.append(with_pickup_month(star.DATE.describe(new), _DATE_KEY))
+        self.dates.complete_rewrite()
+        add_dates = partial(self._add_dates, star.DATE.keys_in(trips), self.dates.read(months), len(months))
+        concurrently(self.spark, [add_dates, partial(self._add_codes, trips)])
+
+    def _read_tables(self) -> dict[str, DataFrame]:
+        dimensions = {dimension.name: self.dimension(dimension) for dimension in star.DIMENSIONS}
+        return {**dimensions, star.FACT: self.fact.read()}
+
+    def _is_stored(self, name: str) -> bool:
+        folder = f"{self.root}/{name}"
+        if not files.exists(self.spark, folder):
+            return False
+        return files.holds_data(self.spark, folder) or files.exists(self.spark, f"{folder}/{_LOADED_EMPTY}")
+
+    def _mark_empty_tables(self) -> None:
+        """Any kept trip gives every dimension a row. So if just some of them are missing, those are lost, not empty."""
+        missing = self.missing_tables()
+        if all(dimension.name in missing for dimension in star.DIMENSIONS):
+            for name in missing:
+                files.write_text(self.spark, f"{self.root}/{name}/{_LOADED_EMPTY}")
+
+    def _add_dates_of_batch(self, trips: DataFrame) -> None:
+        """Of the stored dates, only those that the batch has too are shuffled."""
+        self.dates.complete_rewrite()
+        with stored_briefly(star.DATE.keys_in(trips)) as keys:
+            spans = spans_of(keys.rows, _DATE_KEY)
+            nearby = self.dates.read([span.month for span in spans]).where(in_spans(spans, _DATE_KEY))
+            self._add_dates(keys.rows, narrow_to(nearby, keys, [_DATE_KEY]), len(spans))
+
+    def _add_dates(self, keys: DataFrame, known: DataFrame, n_months: int) -> None:
+        new = with_pickup_month(star.DATE.describe(unseen(keys, known, [_DATE_KEY])), _DATE_KEY)
+        self.dates.append(self.dates.in_few_files(new) if n_months > 1 else new)
 
     def _add_codes(self, trips: DataFrame) -> None:
         """One pass over the trips finds the new keys of all three dimensions."""

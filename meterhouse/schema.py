@@ -135,4 +135,5 @@ FILE_REGISTER = layout(
     received_at=WALL_CLOCK,
     column_names=ArrayType(TEXT),
 )
+FILE_OUTCOMES = layout(file_path=TEXT, src_year=INT, src_month=INT, revision=INT, outcome=TEXT)
 ZONES = layout(location_id=LONG, zone_name=TEXT, district=TEXT)

@@ -1,7 +1,9 @@
 """SQL databases, reached over JDBC."""
 
 import logging
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -20,6 +22,7 @@ NON_FINITE_COLUMN = "non_finite_values"
 
 # Databases whose floating-point columns refuse NaN and infinity.
 _FINITE_ONLY = ("jdbc:derby:", "jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlserver:", "jdbc:db2:")
+_ALL_ROWS = "1 = 1"
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_INSERT = 10_000
 
@@ -42,25 +45,21 @@ class Database:
         if "numpartitions" in map(str.lower, self.options):
             raise SettingError("Limit the parallelism with connections, not with the option numPartitions")
 
-    def replace(self, table: str, rows: DataFrame) -> int:
+    def replace(self, table: str, rows: DataFrame, parts: Sequence[str] = (_ALL_ROWS,)) -> int:
         """Make ``rows`` the whole content of a table, and return how many they are.
 
-        Each task commits its own rows, so a task that runs again after its executor was lost may
-        insert them twice. The table is therefore counted, and loaded anew if the count is off.
+        ``parts`` are conditions of which each row meets exactly one, in SQL that both Spark and the
+        database understand, with names in backticks. They are loaded in turn, which bounds the
+        size of a transaction. Each task commits its own rows, so a task that runs again after its
+        executor was lost may insert them twice. A part is therefore counted, and it alone is loaded
+        anew if the count is off.
         """
         encoded = _set_non_finite_aside(rows) if self.url.startswith(_FINITE_ONLY) else rows
-        for _ in range(_LOAD_ATTEMPTS):
-            written = Observation()
-            self._overwrite(table, encoded.coalesce(self.connections).observe(written, F.count("*").alias("n_rows")))
-            sent, arrived = written.get["n_rows"], self.count(rows.sparkSession, table)
-            if arrived == sent:
-                return sent
-            log.warning("%s holds %d rows, but %d were sent", table, arrived, sent)
-        raise LoadError(f"{table} holds {arrived} rows instead of {sent} after {_LOAD_ATTEMPTS} loads")
+        return sum(self._load_part(table, encoded.where(part), part, number == 0) for number, part in enumerate(parts))
 
-    def count(self, spark: SparkSession, table: str) -> int:
-        """The number of rows in a table, counted by the database."""
-        statement = f"SELECT COUNT(*) AS n_rows FROM {self._qualified(table)}"
+    def count(self, spark: SparkSession, table: str, part: str = _ALL_ROWS) -> int:
+        """The number of rows in a table or a part of it, counted by the database."""
+        statement = f"SELECT COUNT(*) AS n_rows {self._rows_of(spark, table, part)}"
         return int(self._reader(spark).load(query=statement).first()[0])
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -75,10 +74,35 @@ class Database:
             rows = _restore_non_finite(rows)
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
-    def _overwrite(self, table: str, rows: DataFrame) -> None:
+    def _load_part(self, table: str, rows: DataFrame, part: str, is_first: bool) -> int:
+        spark = rows.sparkSession
+        for attempt in range(_LOAD_ATTEMPTS):
+            if attempt and not is_first:
+                self._execute(spark, f"DELETE {self._rows_of(spark, table, part)}")
+            written = Observation()
+            # After a shuffle, only the writers are as few as the connections, not the tasks that make the rows.
+            sending = rows.repartition(self.connections).observe(written, F.count("*").alias("n_rows"))
+            self._write(table, sending, "overwrite" if is_first else "append")
+            sent, arrived = written.get["n_rows"], self.count(spark, table, part)
+            if arrived == sent:
+                return sent
+            log.warning("%s holds %d rows where %s, but %d were sent", table, arrived, part, sent)
+        raise LoadError(f"{table} holds {arrived} rows instead of {sent} where {part}, after {_LOAD_ATTEMPTS} loads")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         options = {"batchsize": _ROWS_PER_INSERT, **self.options}
-        writer = rows.write.format("jdbc").options(url=self.url, **options)
-        writer.save(mode="overwrite", dbtable=self._qualified(table))
+        rows.write.format("jdbc").options(url=self.url, **options).save(mode=mode, dbtable=self._qualified(table))
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update({key: str(value) for key, value in self.options.items()})
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _rows_of(self, spark: SparkSession, table: str, part: str) -> str:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        condition = re.sub("`(.*?)`", lambda name: dialect.quoteIdentifier(name[1]), part)
+        return f"FROM {self._qualified(table)} WHERE {condition}"
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": _ROWS_PER_INSERT, "preferTimestampNTZ": True, **self.options}

@@ -32,9 +32,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+    """The bytes in a file, or in all files below a folder; 0 if there is none."""
     system, located = _locate(spark, path)
-    return system.getContentSummary(located).getLength()
+    return system.getContentSummary(located).getLength() if system.exists(located) else 0
 
 
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:

@@ -3,7 +3,7 @@
 import json
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.errors import MissingMonthsError, MixedWritersError
-from meterhouse.months import Month, describe, in_months, months_of
+from meterhouse.errors import MissingMonthsError, MissingTablesError, MixedWritersError
+from meterhouse.months import Month, describe, in_months
 from meterhouse.schema import PICKUP_MONTH
 from meterhouse.session import concurrently
 from meterhouse.sources import files
 from meterhouse.sources.layouts import no_rows, quoted, union_all
+from meterhouse.sources.staging import Staging
 
 BATCH_ID = "batch_id"
 
@@ -26,8 +27,6 @@ _REPLACING = "_REPLACING"
 _SCHEMA = "_SCHEMA"
 _STREAMED = "_STREAMED"
 
-_SMALL_FILE_BYTES = 8 * 2**20
-
 
 @dataclass(frozen=True)
 class MonthTable:
@@ -51,16 +50,24 @@ class MonthTable:
         return f"{self.root}/{self._subfolder(*month)}"
 
     def months(self) -> set[Month]:
-        """The months that have a folder, finished or not."""
-        return self._months_with("")
+        """The months that are stored, finished or not."""
+        return self._months_with("") | set(self._staging.months())
 
     def finished_months(self) -> set[Month]:
         """The months whose last replacement ran to its end."""
-        return self._months_with(f"/{_FINISHED}") - self._months_with(f"/{_REPLACING}")
+        staged = {month for month, is_finished in self._staging.months().items() if is_finished}
+        return self._months_with(f"/{_FINISHED}") - self._months_with(f"/{_REPLACING}") | staged
 
     def half_written_months(self) -> set[Month]:
         """The months that a batch job began and did not finish. A stream's months are never among them."""
-        return set() if self._is_streamed() else self.months() - self.finished_months()
+        return set() if self.is_streamed() else self.months() - self.finished_months()
+
+    def batches(self) -> dict[Month, list[int]]:
+        """The micro-batches that have a subfolder in each month."""
+        found = defaultdict(list)
+        for year, month, batch_id in self._numbers_in(f"/{BATCH_ID}=*"):
+            found[Month(year, month)].append(batch_id)
+        return dict(found)
 
     def require_finished(self, months: Collection[Month]) -> None:
         """Raise :class:`MissingMonthsError` unless all of ``months`` are finished."""
@@ -69,22 +76,26 @@ class MonthTable:
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """All rows, or those of some months. The files of other months are not opened."""
-        stored = self.months() if months is None else self.months() & set(months)
-        if not stored:
-            return no_rows(self.spark, self.schema)
-        if self._is_streamed():
-            # Only a read from the root consults the stream's log, which hides files it never committed.
-            return self._scan(self.schema, self.root).where(in_months(stored, self.partition))
-        return union_all(
-            self._scan(StructType.fromJson(json.loads(schema)), *folders)
-            for schema, folders in self._folders_by_schema(stored).items()
-        )
+        staged = set(self._staging.months())
+        stored = self._months_with("") - staged
+        if months is not None:
+            staged, stored = staged & set(months), stored & set(months)
+        if not staged:
+            return self._read_in_place(stored)
+        newer = self._staging.read().where(in_months(staged, self.partition))
+        return union_all([self._read_in_place(stored), newer if self.further_columns else newer.to(self.schema)])
 
     def read_finished(self, months: Collection[Month]) -> DataFrame:
         """The rows of months that must all be finished."""
         self.require_finished(months)
         return self.read(months)
 
+    def read_stored(self, months: Collection[Month] | None = None) -> DataFrame:
+        """Like :meth:`read`, but a table that was never written raises :class:`MissingTablesError`."""
+        if not self.months():
+            raise MissingTablesError(f"Nothing is stored in {self.root}")
+        return self.read(months)
+
     def replace(self, rows: DataFrame, months: Collection[Month]) -> None:
         """Make ``rows`` the whole content of ``months``, which then count as finished."""
         self.overwrite(rows, months)
@@ -93,71 +104,116 @@ class MonthTable:
     def overwrite(self, rows: DataFrame, months: Collection[Month]) -> None:
         """Write ``months`` anew in one job and leave other months alone. They are not finished yet.
 
-        Spark swaps the folders only after every task has succeeded. It skips a month for which
-        there are no rows, so such a month is overwritten with an empty file afterwards.
+        A stop can leave them without rows, so use :meth:`rewrite` unless ``rows`` can be had again.
         """
         self.refuse_if_streamed()
-        months = set(months)
-        if not months:
-            return
-        self._mark(months & self.months(), _REPLACING)
-        self._overwrite_partitions(rows.where(in_months(months, self.partition)), *self.partition)
-        # The marker went away with every folder that was swapped.
-        swapped = self.months() - self._months_with(f"/{_REPLACING}")
-        for month in months - swapped:
-            no_rows(self.spark, rows.drop(*self.partition).schema).write.parquet(self.folder(month), "overwrite")
-        if self.further_columns:
-            self._mark(months, _SCHEMA, rows.schema.toNullable().json())
+        self.complete_rewrite()
+        self._swap_in(rows, set(months))
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        months: Collection[Month],
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Replace stored months with rows that were made from them, so that a stop at any point loses nothing.
+
+        The new version is first written beside the table, and one marker makes it the valid one.
+        Readers use it until it has been copied into place, which the next writer does if this one
+        does not get to it. ``arrange`` deals the rows out to the tasks, and so to the files.
+        """
+        self.complete_rewrite()
+        finished = self.finished_months()
+        self._staging.hold(rows, {month: month in finished for month in months})
+        self.complete_rewrite(arrange)
+
+    def complete_rewrite(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Copy into place what a :meth:`rewrite` has staged. Call this before reading months in order to write them."""
+        if staged := self._staging.months():
+            self._swap_in((arrange or self.in_few_files)(self._staging.read()), set(staged))
+            self.mark_finished([month for month, is_finished in staged.items() if is_finished])
+            self._staging.clear()
+
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Gather shuffled rows by month, lest every task write a file into every month. A large month is still split."""
+        return rows.hint("rebalance", *self.partition)
 
     def mark_finished(self, months: Collection[Month]) -> None:
         """Record that everything which belongs to ``months`` has been written."""
         self._mark(set(months), _FINISHED)
 
+    def mark_outdated(self, months: Collection[Month]) -> None:
+        """Let those of ``months`` that are stored count as half-written until they are replaced."""
+        self._mark(self._months_with("") & set(months), _REPLACING)
+
     def append(self, rows: DataFrame) -> None:
         """Add files to the months of ``rows``. Stored files stay as they are."""
         self.refuse_if_streamed()
+        self.complete_rewrite()
         rows.write.partitionBy(*self.partition).parquet(self.root, "append")
 
-    def compact(self) -> list[Month]:
-        """Rewrite the months that appends have left in several small files, and return them.
-
-        The rows stay the same. No other job may write to the table meanwhile.
-        """
-        if not self.months():
-            return []
-        listing = self.spark.read.load(self.root, format="binaryFile", pathGlobFilter="*.parquet")
-        is_splintered = (F.count("*") > 1) & (F.avg("length") < _SMALL_FILE_BYTES)
-        verdicts = listing.groupBy(*self.partition).agg(is_splintered.alias("is_splintered"))
-        months = months_of(verdicts.where("is_splintered"), self.partition)
-        if months:
-            finished = self.finished_months().intersection(months)
-            rows = self.spark.read.option("basePath", self.root).parquet(*map(self.folder, months), mergeSchema=True)
-            self.overwrite(rows.hint("rebalance", *self.partition), months)
-            self.mark_finished(finished)
-        return months
+    def is_streamed(self) -> bool:
+        """Whether a stream has reserved this table."""
+        return files.exists(self.spark, f"{self.root}/{_STREAMED}")
 
     def reserve_for_stream(self) -> None:
         """Declare that a stream feeds this table, which then no batch job may write."""
-        if self.months() and not self._is_streamed():
+        if self.months() and not self.is_streamed():
             raise MixedWritersError(f"{self.root} is fed by batch jobs; give the stream a table of its own")
         files.write_text(self.spark, f"{self.root}/{_STREAMED}")
 
     def refuse_if_streamed(self) -> None:
         """Stop a batch job from putting files beside a stream's, where they would be invisible or unreadable."""
-        if self._is_streamed():
+        if self.is_streamed():
             raise MixedWritersError(f"{self.root} is fed by a stream; batch jobs may only read it")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch in subfolders of its own, which a replay overwrites."""
+        self.complete_rewrite()
         self._overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), *self.partition, BATCH_ID)
 
+    @property
+    def _staging(self) -> Staging:
+        return Staging(self.spark, f"{self.root}/_staging")
+
+    def _swap_in(self, rows: DataFrame, months: set[Month]) -> None:
+        """Spark swaps the folders only after every task has succeeded, and only those for which there are rows."""
+        if not months:
+            return
+        rows = rows.where(in_months(months, self.partition))
+        if BATCH_ID in rows.columns and self.is_streamed():
+            for month in months:
+                of_month = rows.where(in_months([month], self.partition)).drop(*self.partition)
+                writer = of_month.write.option("partitionOverwriteMode", "static")
+                writer.partitionBy(BATCH_ID).parquet(self.folder(month), "overwrite")
+            return
+        self.mark_outdated(months)
+        self._overwrite_partitions(rows, *self.partition)
+        # The marker went away with every folder that was swapped.
+        swapped = self._months_with("") - self._months_with(f"/{_REPLACING}")
+        for month in months - swapped:
+            no_rows(self.spark, rows.drop(*self.partition).schema).write.parquet(self.folder(month), "overwrite")
+        if self.further_columns:
+            self._mark(months, _SCHEMA, rows.schema.toNullable().json())
+
+    def _read_in_place(self, months: set[Month]) -> DataFrame:
+        if not months:
+            return no_rows(self.spark, self.schema)
+        if self.is_streamed():
+            # Only a read from the root consults the stream's log, which hides files it never committed.
+            return self._scan(self.schema, self.root).where(in_months(months, self.partition))
+        return union_all(
+            self._scan(StructType.fromJson(json.loads(schema)), *folders)
+            for schema, folders in self._folders_by_schema(months).items()
+        )
+
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
     def _folders_by_schema(self, months: Collection[Month]) -> dict[str, list[str]]:
         """The folders of some months, grouped by their schema as JSON."""
-        noted = self.finished_months() if self.further_columns else set()
+        noted = self._months_with(f"/{_FINISHED}") if self.further_columns else set()
         groups = defaultdict(list)
         for month in sorted(months):
             folder = self.folder(month)
@@ -169,15 +225,15 @@ class MonthTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*columns).parquet(self.root, "overwrite")
 
-    def _is_streamed(self) -> bool:
-        return files.exists(self.spark, f"{self.root}/{_STREAMED}")
-
     def _subfolder(self, year: int | str, month: int | str) -> str:
         return f"{self.partition[0]}={year}/{self.partition[1]}={month}"
 
-    def _months_with(self, suffix: str) -> set[Month]:
+    def _numbers_in(self, suffix: str) -> list[list[int]]:
         found = files.find(self.spark, self.root, self._subfolder("*", "*") + suffix)
-        return {Month(*map(int, re.findall(r"=(-?\d+)", path))) for path in found}
+        return [[int(number) for number in re.findall(r"=(-?\d+)", path)] for path in found]
+
+    def _months_with(self, suffix: str) -> set[Month]:
+        return {Month(*numbers) for numbers in self._numbers_in(suffix)}
 
     def _mark(self, months: Collection[Month], marker: str, text: str = "") -> None:
         paths = (f"{self.folder(month)}/{marker}" for month in months)

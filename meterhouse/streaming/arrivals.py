@@ -1,25 +1,37 @@
 """Watching a folder for trip files, and running a job on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterhouse.schema import RAW
+from meterhouse.schema import RAW, SOURCE_MONTH
 from meterhouse.sources import files
 
 # Enough to keep a large cluster busy, and few enough that a long backlog is committed in parts.
 FILES_PER_BATCH = 10_000
 
+_MONTH_IN_NAME = r"(?<!\d)(\d{4})[-_](0[1-9]|1[0-2])\.parquet$"
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType = RAW, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the Parquet files in a folder, present and future. ``path`` may also be one file."""
+    """A stream of the Parquet files in a folder, present and future. ``path`` may also be one file.
+
+    Rows without ``src_year`` and ``src_month`` take them from a file name that ends as in
+    ``trips_2024-01.parquet``. If that does not tell either, the batch fails, since cleaning would
+    drop every row of the file.
+    """
     if files.is_file(spark, path):
         # Spark watches only folders and patterns, so the file becomes a pattern with one match.
         folder, separator, name = files.escape(path).rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    arrivals = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    file_name = F.col("_metadata.file_name")
+    refusal = F.raise_error(F.concat(F.lit("Neither its columns nor its name give the month of "), file_name))
+    from_name = (F.regexp_extract(file_name, _MONTH_IN_NAME, group).try_cast("int") for group in (1, 2))
+    return arrivals.withColumns({name: F.coalesce(name, told, refusal) for name, told in zip(SOURCE_MONTH, from_name)})
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:

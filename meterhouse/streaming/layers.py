@@ -5,11 +5,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse.months import in_spans, spans_of
 from meterhouse.operators import cleaning, features
-from meterhouse.operators.joins import unseen
+from meterhouse.operators.joins import narrow_to, unseen
 from meterhouse.plans.warehouse import Warehouse
-from meterhouse.schema import CORE_COLUMNS, FACT_TRIP, PICKUP
+from meterhouse.schema import CORE_COLUMNS, FACT_TRIP, PICKUP, RIDE
 from meterhouse.sources.month_table import MonthTable
-from meterhouse.sources.scratch import cached
+from meterhouse.sources.scratch import Stored, cached, stored_briefly
 
 
 def curate(arrivals: DataFrame, curated: MonthTable) -> DataStreamWriter:
@@ -34,13 +34,20 @@ def deduplicate(arrivals: DataFrame, table: MonthTable) -> DataStreamWriter:
     """Store each kept trip once, however much later it is sent again.
 
     Without a limit on lateness, ``dropDuplicates`` would hold every trip in its state for ever.
-    The table itself is the memory instead. A batch consults only its own months of it, and of
-    each only the stretch from the batch's first pickup to its last.
+    The table itself is the memory instead. A batch reads only its own months of it, of each only
+    the stretch from its first pickup to its last, and shuffles only the trips of rides that it has too.
     """
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        spans = spans_of(batch, PICKUP)
-        stored = table.read([span.month for span in spans]).where(in_spans(spans, PICKUP))
-        table.append(features.with_pickup_month(unseen(batch, stored, CORE_COLUMNS)))
+        table.complete_rewrite()
+        with stored_briefly(batch) as trips:
+            new = unseen(trips.rows, stored_versions(table, trips), CORE_COLUMNS)
+            table.append(table.in_few_files(features.with_pickup_month(new)))
 
     return cleaning.clean(arrivals).select(*CORE_COLUMNS).writeStream.foreachBatch(append)
+
+
+def stored_versions(table: MonthTable, batch: Stored) -> DataFrame:
+    """The stored trips that a trip of the batch could repeat."""
+    spans = spans_of(batch.rows, PICKUP)
+    return narrow_to(table.read([span.month for span in spans]).where(in_spans(spans, PICKUP)), batch, RIDE)

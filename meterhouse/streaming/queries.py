@@ -96,7 +96,7 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _empty_tables(spark)
     job = summaries.track_busy_spells(_arriving_trips(spark, data_dir), tables.busy_spells)
     catch_up(job, tables.checkpoint("busy_spells"))
-    return tables.busy_spells.read()
+    return summaries.current_spells(tables.busy_spells.read())
 
 
 def _arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ small all the same: it has a row per month, day or quarter hour, however many tr
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from meterhouse.schema import BUSY_SPELLS, PICKUP, PICKUP_MONTH, SOURCE_MONTH
 from meterhouse.sources.month_table import BATCH_ID, MonthTable
 from meterhouse.sources.snapshots import Snapshots
 
+MAX_PAUSE_SECONDS = 1_800
+
+_ZONE = "PULocationID"
+
 
 def monitor_quality(arrivals: DataFrame, status: Snapshots) -> DataStreamWriter:
     """Keep a table of ``MONTH_STATUS``: each month's quality measures and its first error, or ``ok``."""
@@ -51,6 +56,7 @@ def track_district_demand(arrivals: DataFrame, zones: DataFrame, updates: MonthT
     Each batch adds only the totals that it changed to a table of ``DEMAND_UPDATES``; see
     :func:`current_demand`.
     """
+    updates.reserve_for_stream()
     trips = with_district(cleaning.clean(arrivals), zones, "PULocationID", "district")
     periods = trips.groupBy(F.window(PICKUP, "60 minutes", "15 minutes"), "district").agg(trip_count(), revenue())
     totals = periods.withColumn("period_start", F.col("window.start")).drop("window")
@@ -68,24 +74,42 @@ def current_demand(updates: DataFrame) -> DataFrame:
     return updates.groupBy("period_start", "district").agg(*latest)
 
 
-def track_busy_spells(arrivals: DataFrame, spells: Snapshots, max_pause_seconds: int = 1_800) -> DataStreamWriter:
-    """Keep a table of ``BUSY_SPELLS``: each zone's stretches of pickups without a longer pause.
+def fold_demand(updates: DataFrame) -> DataFrame:
+    """What compacting leaves of some ``DEMAND_UPDATES``: the latest of each."""
+    return with_pickup_month(current_demand(updates), "period_start")
+
+
+def track_busy_spells(arrivals: DataFrame, pieces: MonthTable) -> DataStreamWriter:
+    """Keep the pieces of each zone's stretches of pickups without a long pause; see :func:`current_spells`.
+
+    A session window would send all pickups of the busiest zone to one task. Here a batch is reduced
+    to one piece per zone and slot as long as the pause, which no break can divide, and adds only
+    those. It reads nothing that is stored, and touches no month but its own.
+    """
+    pieces.reserve_for_stream()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        pieces.append_batch(fold_pieces(batch).repartition(*PICKUP_MONTH), batch_id)
+
+    pickups = cleaning.clean(arrivals).where(present(_ZONE)).select(_ZONE, PICKUP, PICKUP, F.lit(1))
+    return pickups.toDF(*BUSY_SPELLS.names).writeStream.foreachBatch(append)
+
+
+def fold_pieces(pieces: DataFrame) -> DataFrame:
+    """Unite the pieces of spells that lie in the same zone and slot, and add their month."""
+    slot = period_number("first_pickup", MAX_PAUSE_SECONDS)
+    extent = F.min("first_pickup").alias("first_pickup"), F.max("last_pickup").alias("last_pickup")
+    folded = pieces.groupBy(_ZONE, slot).agg(*extent, F.sum("trip_count").alias("trip_count"))
+    return with_pickup_month(folded.select(*BUSY_SPELLS.names), "first_pickup")
+
+
+def current_spells(pieces: DataFrame) -> DataFrame:
+    """The ``BUSY_SPELLS`` that stored pieces add up to, so that a late pickup can unite two of them.
 
-    A session window would send all pickups of the busiest zone to one task. Here a batch is first
-    reduced to one piece per zone and slot as long as the pause, which no break can divide. The
-    pieces are then merged with the stored spells, so a late pickup can unite two of them.
+    A zone's pieces meet month by month. Only spells near the turn of a month meet those of other months.
     """
-    max_pause = F.lit(timedelta(seconds=max_pause_seconds))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        pieces = (
-            batch.groupBy("PULocationID", period_number(PICKUP, max_pause_seconds))
-            .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), trip_count())
-            .select(*BUSY_SPELLS.names)
-        )
-        known = pieces.unionByName(spells.read(before_batch=batch_id))
-        merged = merge_spells(known, ["PULocationID"], "first_pickup", "last_pickup", "trip_count", max_pause)
-        spells.write(merged, batch_id)
-
-    pickups = cleaning.clean(arrivals).where(present("PULocationID")).select("PULocationID", PICKUP)
-    return pickups.writeStream.foreachBatch(merge)
+    max_pause = F.lit(timedelta(seconds=MAX_PAUSE_SECONDS))
+    merge = partial(merge_spells, start="first_pickup", end="last_pickup", size="trip_count", max_gap=max_pause)
+    monthly = merge(fold_pieces(pieces), [_ZONE, *PICKUP_MONTH]).select(*BUSY_SPELLS.names)
+    near_the_turn = F.month(F.col("first_pickup") - max_pause) != F.month(F.col("last_pickup") + max_pause)
+    return monthly.where(~near_the_turn).unionByName(merge(monthly.where(near_the_turn), [_ZONE]))

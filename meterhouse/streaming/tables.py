@@ -3,9 +3,12 @@
 from pyspark.sql import SparkSession
 
 from meterhouse import schema
+from meterhouse.months import Month
 from meterhouse.plans.warehouse import Warehouse
+from meterhouse.sources.compaction import TARGET_FILE_BYTES, compact, fold_batches
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.snapshots import Snapshots
+from meterhouse.streaming import summaries
 
 
 class LiveTables:
@@ -23,8 +26,17 @@ class LiveTables:
         self.demand_updates = MonthTable(spark, f"{root}/demand_updates", schema.DEMAND_UPDATES)
         self.month_status = Snapshots(spark, f"{root}/month_status", schema.MONTH_STATUS)
         self.daily_totals = Snapshots(spark, f"{root}/daily_totals", schema.DAILY_TOTALS)
-        self.busy_spells = Snapshots(spark, f"{root}/busy_spells", schema.BUSY_SPELLS)
+        self.busy_spells = MonthTable(spark, f"{root}/busy_spells", schema.BUSY_SPELLS)
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream remembers its progress. It belongs with the stream's table."""
         return f"{self.root}/checkpoints/{stream}"
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, list[Month]]:
+        """While the streams are stopped, merge what their batches have left. Returns the months by table."""
+        return {
+            self.unique_trips.root: compact(self.unique_trips, target_bytes),
+            self.warehouse.fact.root: fold_batches(self.warehouse.fact),
+            self.demand_updates.root: fold_batches(self.demand_updates, summaries.fold_demand),
+            self.busy_spells.root: fold_batches(self.busy_spells, summaries.fold_pieces),
+        }

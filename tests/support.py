@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,6 +79,19 @@ def data_files(root: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*.parquet")}
 
 
+@contextmanager
+def stopped_at(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, last_act: Callable = lambda: None) -> Iterator[None]:
+    """Expect the job in a ``with`` block to be stopped where it calls the named function."""
+
+    def stop(*_):
+        last_act()
+        raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, name, stop)
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

@@ -4,10 +4,11 @@ import pytest
 
 from meterhouse import Month
 from meterhouse.cli import main
+from meterhouse.plans import stages
 from meterhouse.schema import CORE
 from meterhouse.sources.database import SETTING_PREFIX
 from meterhouse.sources.trial_database import trial_database
-from tests.support import assert_rows, data_files, trip, write_file
+from tests.support import assert_rows, data_files, stopped_at, trip, write_file
 
 
 @pytest.fixture
@@ -38,11 +39,31 @@ def test_one_run_from_archive_to_database(spark, cli, archive):
         publishing = ["--publish", "--conf", f"{setting}={database.url}"]
         try:
             assert cli("run", "--source", archive, *publishing, "2024", "2", "01") == 0
+            assert main(["publish", "--lake", f"{archive}-mistyped"]) == 1
         finally:
             spark.conf.unset(setting)
         assert database.count(spark, "fact_trip") == 2
 
 
+def test_a_lake_that_is_not_there_is_refused_and_not_created(cli, tmp_path):
+    assert cli("sql", "SELECT count(*) FROM fact_trip") == 1
+    assert {cli("report", name) for name in ("peak_hours", "trips_by_vendor", "demand_spikes", "stage_counts")} == {1}
+    assert not (tmp_path / "lake").exists()
+
+
+@pytest.mark.parametrize("stage", ["quarantine", "transform", "build_star"])
+def test_a_stopped_reissue_is_visible_and_is_completed_by_resuming(cli, lake, archive, tmp_path, monkeypatch, stage):
+    assert cli("run", "--source", archive, "2024", "1") == cli("summarise", "2024", "1") == 0
+    corrected = write_file(tmp_path / "corrected.parquet", [trip(total_amount=31.0)], CORE)
+    with stopped_at(monkeypatch, stages, stage):
+        cli("reissue", "--source", corrected, "2024", "1")
+    assert lake.warehouse.fact.half_written_months() == {Month(2024, 1)}
+    assert cli("run", "--resume", "2024", "1") == 0
+    for layer in (lake.processed, lake.curated, lake.warehouse.fact):
+        assert_rows(layer.read().select("total_amount"), [(31.0,)])
+    assert_rows(lake.daily_summary.read().select("revenue"), [(31.0,)])
+
+
 def test_validating_and_resuming(cli, lake, archive, caplog):
     assert cli("run", "--source", archive, "--validate", "2024", "1", "2") == 1
     assert "Held back 2024-02 for quality; loaded 2024-01" in caplog.text
@@ -74,7 +95,7 @@ def test_merging_recovering_and_compacting(cli, lake, tmp_path):
     assert_rows(lake.distinct_trips.read().select("total_amount", "first_revision"), [(30.0, 0), (31.0, 1)])
     assert_rows(lake.current_rides.read().select("total_amount", "revision"), [(31.0, 1)])
     assert_rows(lake.late_trips.read().select("total_amount", "months_late"), [(31.0, 1)])
-    assert len(data_files(lake.distinct_trips.root)) == 1
+    assert len(data_files(lake.distinct_trips.folder(Month(2024, 1)))) == 1
 
 
 def test_verifying_and_reporting(spark, cli, archive, tmp_path):

@@ -46,14 +46,16 @@ def test_a_load_replaces_the_table_of_its_namespace(spark, database):
     assert (database.count(spark, "numbers"), other.count(spark, "numbers")) == (2, 3)
 
 
-def double_first_loads(monkeypatch, loads):
+def double_first_loads(monkeypatch, loads, after=0):
     """Let loads insert their rows twice, as a task does that is run again after it committed."""
-    overwrite, faulty = Database._overwrite, iter([True] * loads)
+    write, faulty, modes = Database._write, iter([False] * after + [True] * loads), []
 
-    def doubling(self, table, rows):
-        overwrite(self, table, rows.union(rows) if next(faulty, False) else rows)
+    def doubling(self, table, rows, mode):
+        modes.append(mode)
+        write(self, table, rows.union(rows) if next(faulty, False) else rows, mode)
 
-    monkeypatch.setattr(Database, "_overwrite", doubling)
+    monkeypatch.setattr(Database, "_write", doubling)
+    return modes
 
 
 def test_rows_inserted_twice_are_noticed_and_loaded_anew(spark, database, monkeypatch):
@@ -61,6 +63,15 @@ def test_rows_inserted_twice_are_noticed_and_loaded_anew(spark, database, monkey
     assert database.replace("numbers", spark.range(4)) == database.count(spark, "numbers") == 4
 
 
+def test_only_the_month_with_doubled_rows_is_loaded_anew(spark, lake, database, monkeypatch):
+    stages.load_directly(frame(spark, [trip(f"2024-0{month}-05 08:00:00") for month in (1, 2, 2, 3)]), lake.warehouse)
+    modes = double_first_loads(monkeypatch, 1, after=5)
+    assert stages.publish(lake.warehouse, database, part_bytes=1)["fact_trip"] == 4
+    assert modes[4:] == ["overwrite", "append", "append", "append"]
+    fact = lake.warehouse.fact.read()
+    assert_rows(database.read(spark, "fact_trip", fact.schema), fact)
+
+
 def test_a_load_that_never_adds_up_fails(spark, database, monkeypatch):
     double_first_loads(monkeypatch, 10)
     with pytest.raises(LoadError, match="8 rows instead of 4"):

@@ -27,6 +27,7 @@ def test_query_matches_its_statement_without_broadcasts(spark, either_join, awkw
     [
         "fares_by_distance_decile",
         "fastest_zone_paths",
+        "load_delivery_register",
         "publish_warehouse",
         "rerun_months",
         "resent_trip_groups",

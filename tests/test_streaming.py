@@ -10,14 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse import LiveTables, Month
 from meterhouse.errors import MixedWritersError
+from meterhouse.operators.features import with_pickup_month
 from meterhouse.plans import stages
-from meterhouse.schema import RAW, REISSUED
+from meterhouse.schema import CORE, RAW, REISSUED
 from meterhouse.sources.deliveries import read_zones
+from meterhouse.sources.scratch import store
 from meterhouse.statements import statement
 from meterhouse.streaming import layers, summaries
 from meterhouse.streaming.arrivals import catch_up, follow, read_arrivals
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, run_sql, trip, write_file
+from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, plan_of, run_sql, trip, write_file
 
 
 class Inbox:
@@ -70,8 +72,11 @@ def feed_roughly(spark, tmp_path, monkeypatch):
     return feed
 
 
-def test_star_schema(feed_roughly, lake, awkward_dir):
+def test_star_schema(feed_roughly, lake, tables, awkward_dir):
     feed_roughly(awkward.first_deliveries(), RAW, layers.feed_warehouse, lake.warehouse)
+    assert_matches_sql(lake.warehouse.fact.read(), awkward_dir, statement("build_star_schema"))
+    assert tables.compact()[lake.warehouse.fact.root]
+    assert max(map(len, lake.warehouse.fact.batches().values())) == 2
     for name, rows in lake.warehouse.tables().items():
         assert_matches_sql(rows, awkward_dir, statement("build_star_schema" if name == "fact_trip" else name))
 
@@ -81,7 +86,6 @@ def test_star_schema(feed_roughly, lake, awkward_dir):
     [
         (layers.deduplicate, "unique_trips", "stream_deduplicate_trips"),
         (summaries.monitor_quality, "month_status", "stream_quality_monitor"),
-        (summaries.track_busy_spells, "busy_spells", "stream_zone_busy_spells"),
     ],
 )
 def test_single_tables(feed_roughly, tables, awkward_dir, job, table, name):
@@ -90,6 +94,45 @@ def test_single_tables(feed_roughly, tables, awkward_dir, job, table, name):
     assert_matches_sql(output.read(), awkward_dir, statement(name))
 
 
+def test_busy_spells(feed_roughly, tables, awkward_dir):
+    pieces = tables.busy_spells
+    feed_roughly(awkward.first_deliveries(), RAW, summaries.track_busy_spells, pieces)
+    assert_matches_sql(summaries.current_spells(pieces.read()), awkward_dir, statement("stream_zone_busy_spells"))
+    assert tables.compact()[pieces.root] and not tables.compact()[pieces.root]
+    assert_matches_sql(summaries.current_spells(pieces.read()), awkward_dir, statement("stream_zone_busy_spells"))
+
+
+@pytest.mark.parametrize(("job", "table"), [(summaries.track_busy_spells, "busy_spells"), (layers.deduplicate, "unique_trips")])
+def test_a_batch_rewrites_nothing_and_adds_only_to_its_own_months(spark, tables, tmp_path, job, table):
+    inbox, output = Inbox(spark, tmp_path), getattr(tables, table)
+    inbox.deliver([trip(), trip("2024-02-02 08:00:00")])
+    inbox.run(job, output)
+    stored, january = data_files(output.root), data_files(output.folder(Month(2024, 1)))
+    inbox.deliver([trip("2024-02-02 08:10:00")])
+    inbox.deliver([trip("2024-03-02 08:00:00")])
+    inbox.run(job, output)
+    assert stored.items() < data_files(output.root).items()
+    assert data_files(output.folder(Month(2024, 1))) == january
+
+
+def test_a_batch_that_spans_a_month_shuffles_only_the_stored_trips_that_it_may_repeat(spark, tables):
+    month = [trip(f"2024-01-{day:02} 08:00:00", VendorID=None) for day in range(1, 32)]
+    tables.unique_trips.append(with_pickup_month(frame(spark, month, CORE)))
+    versions = layers.stored_versions(tables.unique_trips, store(frame(spark, [month[0], month[-1]], CORE)))
+    assert "hashpartitioning" not in plan_of(versions)
+    assert_rows(versions, frame(spark, [month[0], month[-1]], CORE))
+
+
+def test_a_file_without_month_columns_is_filed_by_its_name_or_refused(spark, tables, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    write_file(inbox.folder / "trips_2024-01.parquet", [trip(), trip("2024-02-02 08:00:00")], CORE)
+    inbox.run(layers.curate, tables.curated)
+    assert_rows(tables.curated.read().select("src_year", "src_month"), [(2024, 1)])
+    write_file(inbox.folder / "latest.parquet", [trip()], CORE)
+    with pytest.raises(StreamingQueryException, match="month of latest.parquet"):
+        inbox.run(layers.curate, tables.curated)
+
+
 def test_reissues(feed_roughly, tables, awkward_dir):
     feed_roughly(awkward.reissues(), REISSUED, summaries.track_reissues, tables.daily_totals)
     assert_matches_sql(tables.daily_totals.read(), awkward_dir, statement("stream_corrected_months"))
@@ -137,10 +180,10 @@ def test_a_late_pickup_unites_two_spells_while_the_stream_runs(spark, tables, tm
     try:
         frame(spark, [trip(first), trip(last)]).coalesce(1).write.parquet(str(inbox.folder), "append")
         running.processAllAvailable()
-        assert_rows(spells.read(), [(1, first, first, 1), (1, last, last, 1)])
+        assert_rows(summaries.current_spells(spells.read()), [(1, first, first, 1), (1, last, last, 1)])
         frame(spark, [trip("2024-02-01 00:00:00")]).coalesce(1).write.parquet(str(inbox.folder), "append")
         running.processAllAvailable()
-        assert_rows(spells.read(), [(1, first, last, 3)])
+        assert_rows(summaries.current_spells(spells.read()), [(1, first, last, 3)])
     finally:
         running.stop()
 

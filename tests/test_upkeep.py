@@ -1,16 +1,21 @@
 """A lake survives failures, tells when its layers disagree, and can be tidied up."""
 
+import shutil
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterhouse import Month, Warehouse, catalog
-from meterhouse.errors import MissingMonthsError
-from meterhouse.plans import reconciliation, stages
-from meterhouse.schema import INT
+from meterhouse.errors import MissingMonthsError, MissingTablesError
+from meterhouse.plans import corrections, reconciliation, stages
+from meterhouse.schema import INT, REISSUED
+from meterhouse.sources.compaction import compact
 from meterhouse.sources.deliveries import read_trips
+from meterhouse.sources.month_table import MonthTable
+from meterhouse.sources.staging import Staging
 from meterhouse.statements import statement
-from tests.support import assert_matches_sql, assert_rows, data_files, frame, rows_of, trip
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, rows_of, stopped_at, trip
 
 MONTHS = [Month(2024, number) for number in range(1, 6)]
 
@@ -67,17 +72,84 @@ def test_every_kind_of_drift_unbalances_its_month(lake, trips):
     )
 
 
+def test_changed_amounts_in_the_middle_layers_and_lost_dates_unbalance_their_month(lake, trips):
+    stages.ingest(trips, lake)
+    stages.run_months(trips, lake, MONTHS)
+    for layer, month in ((lake.processed, MONTHS[0]), (lake.curated, MONTHS[1])):
+        layer.replace(layer.read().withColumn("total_amount", 2 * F.col("total_amount")), [month])
+    shutil.rmtree(lake.warehouse.dates.folder(MONTHS[2]))
+    figures = reconciliation.reconcile(lake, MONTHS[:4])
+    assert_rows(
+        figures.select("src_month", "processed_revenue", "curated_revenue", "missing_dates", "balanced"),
+        [(1, 120.0, 60.0, 0, False), (2, 60.0, 120.0, 0, False), (3, 60.0, 60.0, 1, False), (4, 60.0, 60.0, 0, True)],
+    )
+
+
+def test_a_warehouse_without_kept_trips_is_ready_and_one_that_lost_a_table_is_not(spark, lake, trips):
+    warehouse = lake.warehouse
+    stages.load_directly(frame(spark, [trip(fare_amount=0.0)]), warehouse)
+    assert_rows(warehouse.inventory().select("n_rows", "accepted"), [(0, True)] * 5)
+    stages.load_directly(trips, warehouse)
+    shutil.rmtree(f"{warehouse.root}/dim_location")
+    assert warehouse.missing_tables() == ["dim_location"]
+    with pytest.raises(MissingTablesError, match="dim_location"):
+        stages.publish(warehouse, None)
+
+
+@pytest.mark.parametrize("moment", ["staging", "swapping", "clearing"])
+def test_a_stopped_compaction_loses_and_repeats_no_row(lake, trips, monkeypatch, moment):
+    table = lake.raw
+    table.replace(trips, MONTHS)
+    table.append(trips)
+    before = rows_of(table.read())
+    stop = {
+        "staging": (Staging, "hold"),
+        "swapping": (MonthTable, "_overwrite_partitions", lambda: shutil.rmtree(table.folder(MONTHS[1]))),
+        "clearing": (Staging, "clear"),
+    }
+    with stopped_at(monkeypatch, *stop[moment]):
+        compact(table)
+    assert_rows(table.read_finished(MONTHS), before)
+    table.append(trips)
+    assert_rows(table.read_finished(MONTHS), before + rows_of(trips))
+
+
+def test_an_upsert_that_is_stopped_during_its_swap_loses_no_ride(spark, lake, monkeypatch):
+    table = lake.current_rides
+
+    def upsert(vendor):
+        corrections.upsert_trips(frame(spark, [trip(VendorID=vendor, revision=vendor)], REISSUED), table)
+
+    upsert(1)
+    with stopped_at(monkeypatch, MonthTable, "_overwrite_partitions", lambda: shutil.rmtree(table.folder(MONTHS[0]))):
+        upsert(2)
+    assert_rows(table.read().select("VendorID"), [(1,), (2,)])
+    upsert(3)
+    assert_rows(spark.read.parquet(table.root).select("VendorID"), [(1,), (2,), (3,)])
+
+
+def test_a_month_beyond_the_target_size_keeps_several_files(spark, lake):
+    table, target = lake.raw, 200_000
+    notes = spark.range(0, 20_000, numPartitions=30).select(F.md5(F.col("id").cast("string")).alias("meter_note"))
+    table.append(notes.withColumns({"src_year": F.lit(2024), "src_month": F.lit(1)}))
+    assert compact(table, target) == MONTHS[:1]
+    sizes = sorted(path.stat().st_size for path in data_files(table.folder(MONTHS[0])))
+    assert 1 < len(sizes) < 6 and sum(sizes[:2]) >= target / 2
+    assert compact(table, target) == []
+    assert_rows(table.read().select("meter_note"), notes)
+
+
 def test_compacting_keeps_rows_and_markers_and_spares_tidy_months(lake, trips):
-    assert lake.raw.compact() == []
+    assert compact(lake.raw) == []
     lake.raw.replace(trips.coalesce(1), MONTHS[:2])
     for _ in range(2):
         lake.raw.append(trips.where("src_month IN (2, 3)"))
     before, tidy = rows_of(lake.raw.read()), data_files(lake.raw.folder(MONTHS[0]))
 
-    assert lake.raw.compact() == MONTHS[1:3]
-    assert lake.raw.compact() == []
+    assert compact(lake.raw) == MONTHS[1:3]
+    assert compact(lake.raw) == []
     assert_rows(lake.raw.read(), before)
-    assert len(data_files(lake.raw.root)) == 3
+    assert [len(data_files(lake.raw.folder(month))) for month in MONTHS] == [1, 1, 1, 0, 0]
     assert data_files(lake.raw.folder(MONTHS[0])) == tidy
     assert lake.raw.finished_months() == set(MONTHS[:2])
 
