@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterhouse.llm.arrays import run_starts
+from meterhouse.session import with_settings
 from meterhouse.sources import files
 from meterhouse.sources.scratch import Stored, new_folder, store
 
@@ -20,7 +21,7 @@ from meterhouse.sources.scratch import Stored, new_folder, store
 Columns = dict[str, object]
 
 _LIBRARY = Path(__file__).parents[1]
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -39,13 +40,8 @@ def ship_library(spark: SparkSession) -> None:
 
 def checkpoint(rows: DataFrame, **metrics: Column) -> Stored:
     """Store a step in the shared folder, and free at once the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with with_settings(rows.sparkSession, _SHUFFLE_CLEANUP):
         return store(rows, **metrics)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def map_partitions(
