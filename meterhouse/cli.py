@@ -13,6 +13,7 @@ from meterhouse.session import start_session
 log = logging.getLogger("meterhouse")
 
 _SOURCE_HELP = "folders such as 2024/01/, or Parquet data with src_year and src_month, or one month's file"
+_ARRIVALS_HELP = "folder of Parquet files with src_year and src_month, or named like trips_2024-01.parquet"
 _MONTH_HELP = "1 to 12; a leading zero is fine"
 
 
@@ -122,7 +123,7 @@ def _merge_options(parser: argparse.ArgumentParser) -> None:
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table", choices=commands.STREAMS)
-    parser.add_argument("--source", required=True, help="folder of files with month columns or names like x_2024-01.parquet")
+    parser.add_argument("--source", required=True, help=_ARRIVALS_HELP)
     parser.add_argument("--zones", help="Parquet list of zones, for demand_updates")
     parser.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
 

@@ -124,8 +124,8 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that appends and streams have left behind. Stop the streams first."""
-    target_bytes = args.target_mb * 2**20
-    appended = {table.root: compaction.compact(table, target_bytes) for table in Lake(spark, args.lake).appended_tables()}
+    lake, target_bytes = Lake(spark, args.lake), args.target_mb * 2**20
+    appended = {table.root: compaction.compact(table, target_bytes) for table in lake.appended_tables()}
     for root, months in (appended | LiveTables(spark, args.lake).compact(target_bytes)).items():
         log.info("%s: compacted %s", root, describe(months))
 

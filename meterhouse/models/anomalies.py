@@ -107,7 +107,8 @@ def _with_trust(trips: DataFrame, draft: OrdinaryTrips | None) -> DataFrame:
     trust = pace * credibility(F.col("log_fare") - F.col("log_duration"), _TYPICAL_FARE_PER_MINUTE)
     if draft is None:
         return _with_logs(trips).withColumn("trust", trust)
-    return _with_logs(draft.score(trips)).withColumn("trust", trust / (1 + (F.col("anomaly_score") / ANOMALY_SCORE) ** 8))
+    doubt = 1 + (F.col("anomaly_score") / ANOMALY_SCORE) ** 8
+    return _with_logs(draft.score(trips)).withColumn("trust", trust / doubt)
 
 
 def _fit(records: DataFrame, draft: OrdinaryTrips | None) -> OrdinaryTrips:
@@ -124,12 +125,13 @@ def _fit(records: DataFrame, draft: OrdinaryTrips | None) -> OrdinaryTrips:
     total, is_route = F.col("route_weight"), present(*ROUTE)
     usual, zones = F.col("log_distance") / total, [Window.partitionBy(zone) for zone in ROUTE]
     zone_guess = sum(F.sum("log_distance").over(zone) / F.sum(total).over(zone) for zone in zones) / len(zones)
+    squared_detours = F.sum(F.when(is_route, F.col("product_0_0") - usual * F.col("log_distance")))
     freedom = F.sum(F.when(is_route, total - F.col("squared_weights") / total))
     # Every route counts about once, however busy it is.
     say = F.when(is_route, total / (1 + total))
     routes = store(
         sums.withColumn("zone_guess", zone_guess),
-        within=F.sum(F.when(is_route, F.col("product_0_0") - usual * F.col("log_distance"))) / (freedom + _MIN_VARIANCE),
+        within=squared_detours / (freedom + _MIN_VARIANCE),
         between=F.sum(say * (usual - F.col("zone_guess")) ** 2) / F.sum(say),
         **{name: F.zeroifnull(F.try_divide(F.sum(name), F.sum(total))) for name in terms},
     )

@@ -51,7 +51,8 @@ def _weekday_means(history: DataFrame, start: date, end: date) -> DataFrame:
     city_factor = _shrunk(F.sum(F.col("pickups") * F.col("weight")), days * city.metrics["mean"], F.lit(1.0))
     seven_weekdays = city.rows.groupBy(weekday).agg(days.alias("days"), city_factor.alias("city_factor"))
 
-    seen = history.join(broadcast_if_small(city), "pickup_date").select(_ZONE, weekday, F.expr("count * weight AS trips"))
+    weighted = history.join(broadcast_if_small(city), "pickup_date")
+    seen = weighted.select(_ZONE, weekday, (F.col("count") * F.col("weight")).alias("trips"))
     week = history.select(_ZONE).distinct().select(_ZONE, F.explode(F.sequence(F.lit(1), F.lit(7))), F.lit(0))
     zone_weekdays = seen.union(week).groupBy(_ZONE, "weekday").agg(F.sum("trips").alias("trips"))
     zone_mean = F.sum("trips").over(Window.partitionBy(_ZONE)) / (city.metrics["days"] or 1)
@@ -63,7 +64,8 @@ def _weekday_means(history: DataFrame, start: date, end: date) -> DataFrame:
 def _weighted_days(history: DataFrame) -> DataFrame:
     """The city's ``pickups`` on each date, and the date's ``weight``, which is above 0 and at most 1."""
     days = history.groupBy("pickup_date").agg(F.sum("count").alias("pickups"))
-    around = F.sort_array(F.collect_list("pickups").over(calendar_order("pickup_date").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND)))
+    nearby = calendar_order("pickup_date").rowsBetween(-_DAYS_AROUND, _DAYS_AROUND)
+    around = F.sort_array(F.collect_list("pickups").over(nearby))
     oddness = F.log(F.col("pickups") / F.expr("around[size(around) div 2]")) / math.log(_DOUBTFUL_FACTOR)
     return days.withColumn("around", around).select("pickup_date", "pickups", (1 / (1 + oddness**8)).alias("weight"))
 

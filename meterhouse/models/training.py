@@ -28,7 +28,7 @@ _ANY_NUMBER_OF_VALUES = 2**31 - 1
 
 
 def credibility(log_ratio: Column, typical_ratio: float) -> Column:
-    """A weight near 1 for an everyday ratio, which falls smoothly, but never to 0, for what looks like a meter fault."""
+    """A weight near 1 for an everyday ratio, which falls smoothly, but never to 0, for a likely meter fault."""
     return 1 / (1 + ((log_ratio - math.log(typical_ratio)) / math.log(_DOUBTFUL_FACTOR)) ** 8)
 
 
@@ -94,11 +94,11 @@ def fit(
 ) -> CellModel:
     """Let ``solve`` fit a model, given the cells' ``features``, ``label`` and ``weight``.
 
-    It also gets their total ``weight`` and the ``spread`` of their labels. Every trip is learned from, in proportion to its ``trust``, and every category value gets a coefficient.
+    It also gets their total ``weight`` and the ``spread`` of their labels. Every trip is learned from,
+    in proportion to its ``trust``, and every category value gets a coefficient.
     """
-    labelled = trips.select(
-        *(value.alias(name) for name, value in inputs.columns().items()), label.alias("label"), F.lit(trust).alias("trust")
-    )
+    known = (value.alias(name) for name, value in inputs.columns().items())
+    labelled = trips.select(*known, label.alias("label"), F.lit(trust).alias("trust"))
     summed = labelled.groupBy(*inputs.columns()).agg(
         (F.sum(F.col("label") * F.col("trust")) / F.sum("trust")).alias("label"),
         (F.avg("trust") * damped_count()).alias("weight"),

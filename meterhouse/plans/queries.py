@@ -23,7 +23,13 @@ from meterhouse.reports.scorecard import VENDOR_SCORECARD
 from meterhouse.schema import FACT_TRIP, PICKUP_MONTH, REISSUED, ROUTE, SOURCE_MONTH
 from meterhouse.sources import compaction
 from meterhouse.sources.database import Database, configured_database
-from meterhouse.sources.deliveries import read_all_records, read_file_register, read_legacy_trips, read_reissues, read_trips
+from meterhouse.sources.deliveries import (
+    read_all_records,
+    read_file_register,
+    read_legacy_trips,
+    read_reissues,
+    read_trips,
+)
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.scratch import new_folder, store
 from meterhouse.sources.trial_database import trial_database

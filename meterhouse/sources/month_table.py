@@ -135,7 +135,7 @@ class MonthTable:
             self._staging.clear()
 
     def in_few_files(self, rows: DataFrame) -> DataFrame:
-        """Gather shuffled rows by month, lest every task write a file into every month. A large month is still split."""
+        """Gather rows by month, lest every task write a file into every month. A large month is still split."""
         return rows.hint("rebalance", *self.partition)
 
     def mark_finished(self, months: Collection[Month]) -> None:

@@ -80,7 +80,9 @@ def data_files(root: str | Path) -> dict[Path, int]:
 
 
 @contextmanager
-def stopped_at(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, last_act: Callable = lambda: None) -> Iterator[None]:
+def stopped_at(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, last_act: Callable = lambda: None
+) -> Iterator[None]:
     """Expect the job in a ``with`` block to be stopped where it calls the named function."""
 
     def stop(*_):

@@ -31,7 +31,8 @@ def test_the_register_is_worked_off_over_several_runs_and_a_stop(spark, lake, tm
         for day, (name, revision) in enumerate(revisions.items(), 1)
     ]
     files[5]["column_names"] = None
-    records = frame(spark, [trip(VendorID=n, revision=n, fare_amount=-9.0 if n == 4 else 9.0) for n in range(6)], REISSUED)
+    rides = [trip(VendorID=n, revision=n, fare_amount=-9.0 if n == 4 else 9.0) for n in range(6)]
+    records = frame(spark, rides, REISSUED)
 
     def run(known):
         return register.load_new_files(frame(spark, known, FILE_REGISTER), records, lake)

@@ -60,7 +60,7 @@ def test_predicted_durations_beat_a_constant_pace(spark, sample_dir):
 def test_a_very_long_ride_is_not_predicted_as_a_short_one(spark, sample_dir):
     pace = duration.fit_pace(curate(read_trips(spark, sample_dir)))
     rides = curate(frame(spark, [trip(trip_distance=miles) for miles in (3.0, 30.0, 100.0, 101.0, 150.0, 1e308)]))
-    minutes = [row[1] for row in rows_of(duration.predict_minutes(pace, rides).select("trip_distance", "predicted_minutes"))]
+    minutes = [row.predicted_minutes for row in duration.predict_minutes(pace, rides).sort("trip_distance").collect()]
     assert minutes == sorted(minutes) and minutes[4] > 100 and minutes[5] < INF
 
 
@@ -158,9 +158,8 @@ def test_the_forecast_follows_a_lasting_fourfold_rise(spark):
 
 def test_on_a_busy_city_the_forecast_clearly_beats_the_daily_mean(spark, sample_dir):
     busy_dir = sample_dir.replace("sf0.01", "sf0.1")
-    earlier = run_sql(
-        busy_dir, with_shared_tables(f"SELECT PULocationID, {PICKUP}::DATE AS day FROM kept_trips WHERE day < '2025-02-01'")
-    ).to_pandas()
+    days = f"SELECT PULocationID, {PICKUP}::DATE AS day FROM kept_trips WHERE day < '2025-02-01'"
+    earlier = run_sql(busy_dir, with_shared_tables(days)).to_pandas()
     found = result_of(queries.forecast_zone_demand, spark, busy_dir)
     daily_mean = found.PULocationID.map(earlier.PULocationID.value_counts() / earlier.day.nunique())
     assert found.actual_trips.sum() > 20_000

@@ -102,7 +102,9 @@ def test_busy_spells(feed_roughly, tables, awkward_dir):
     assert_matches_sql(summaries.current_spells(pieces.read()), awkward_dir, statement("stream_zone_busy_spells"))
 
 
-@pytest.mark.parametrize(("job", "table"), [(summaries.track_busy_spells, "busy_spells"), (layers.deduplicate, "unique_trips")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(summaries.track_busy_spells, "busy_spells"), (layers.deduplicate, "unique_trips")]
+)
 def test_a_batch_rewrites_nothing_and_adds_only_to_its_own_months(spark, tables, tmp_path, job, table):
     inbox, output = Inbox(spark, tmp_path), getattr(tables, table)
     inbox.deliver([trip(), trip("2024-02-02 08:00:00")])
