@@ -67,7 +67,7 @@ class Words:
 
     def spell(self, numbers: np.ndarray) -> list[str]:
         """The words with these numbers."""
-        lengths = self.lengths[numbers]
-        letters = self.data[arrays.ranges(self.starts[numbers], lengths)]
-        spelled = arrays.binary_column(letters, arrays.offsets_of(lengths)).to_numpy(zero_copy_only=False)
-        return [word.decode(errors="replace") for word in spelled]
+        spaced = self.lengths[numbers] + 1
+        letters = self.data[arrays.ranges(self.starts[numbers], spaced)]
+        letters[np.cumsum(spaced) - 1] = ord(" ")
+        return letters.tobytes().decode(errors="replace").split(" ")[:-1]

@@ -1,5 +1,6 @@
 """Encoding many texts with a ``tokenizers`` vocabulary, where possible once per distinct word."""
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -10,24 +11,42 @@ from tokenizers import Tokenizer
 from meterhouse.llm import arrays
 from meterhouse.llm.texts import Words
 
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 2_000
-_PROBE = "It's a  Test,\tof 12 words:\n\nÉté \r\n 'll  end. "
+_MARKS = ",.!?;:#*$%&"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_PROBE = "It's a  Test,\tof 12 Words:\n\nÉté \r\n 'll  end... " + " ".join(f"No{mark}yes{mark * 2}" for mark in _MARKS)
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """Words with a capital initial made small, and cut between a letter and a mark, which leaves far fewer distinct ones.
+
+    Only ASCII is touched, and no initial that an accent could follow, so no character composes differently.
+    """
+    words = Words.of(texts)
+    data, starts = words.data.copy(), words.starts
+    data[starts[(data[starts] - ord("A") < 26) & (data[starts + 1] < 0x80)]] |= 0x20
+    marks = np.flatnonzero(_IS_MARK.take(data))
+    cuts = marks[(data[marks - 1] | 0x20) - ord("a") < 26]
+    following = np.searchsorted(starts, cuts)
+    starts, ends = np.insert(starts, following, cuts), np.insert(starts + words.lengths, following - 1, cuts)
+    return Words(data, words.text_offsets, starts, ends - starts)
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens.
 
-    A tokenizer that drops white space encodes a text as its words, one after the other. Words
-    repeat, so their ids are remembered, which is many times faster. Any other tokenizer gets whole texts.
+    A tokenizer that drops white space encodes a text as its words, one after the other, and one that
+    also ignores case and sets punctuation apart, as its :func:`plain_words`. Words repeat, so their
+    ids are remembered, which is many times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
+        self._split = next(filter(self._is_blind_to, (plain_words, Words.of)), None)
         self._forget()
 
     @property
@@ -37,12 +56,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's begin. A null text is empty."""
-        if not self._by_word:
+        if self._split is None:
             encoded = [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(encoded), arrays.offsets_of([len(ids) for ids in encoded])
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
-        words = Words.of(texts)
+        words = self._split(texts)
         entries = self._words.get_indexer(words.hashes)
         if len(unknown := np.flatnonzero(entries < 0)):
             hashes, first, number = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
@@ -52,6 +71,12 @@ class Encoder:
         lengths = self._offsets[entries + 1] - starts
         return self._tokens[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)[words.offsets]
 
+    def _is_blind_to(self, split: Callable[[pa.Array], Words]) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+        words = split(pa.array([probe]))
+        return self._ids(probe) == [token for word in words.spell(np.arange(words.counts[0])) for token in self._ids(word)]
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 

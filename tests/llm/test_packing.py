@@ -90,7 +90,8 @@ def test_without_words_there_are_only_end_ids(spark, rows):
     assert [(piece.doc_id, piece.ids) for piece in pieces] == [(doc_id, b"\1\0\0\0") for doc_id, _ in rows]
 
 
-PIECES = st.sampled_from([" ", "\n", " ", "́", "'s", "'", "ΟΣ", "İ", "12", "e", "<|endoftext|>", "!"]) | st.text(max_size=9)
+TRICKY = [" ", "\n", " ", "́", "̌", "J", "'s", "'", "ΟΣ", "İ", "12", "e", "<|endoftext|>", "!", ",", "."]
+PIECES = st.sampled_from(TRICKY) | st.sampled_from(TRICKY) | st.text(max_size=9)
 
 
 @settings(deadline=None, database=None, max_examples=300)
