@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.tasks import checkpoint
-from meterhouse.operators.joins import join_null_safe
+from meterhouse.operators.joins import broadcast_if_small, join_null_safe, look_up
 
-_PART = ("conv_id", "part")
+_PART = ("conv_id", "part", "slice")
 # A prefix is known by two independent 64-bit hashes.
 _HASHES = ("hash_a", "hash_b")
 
@@ -34,28 +34,47 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns are
     compared by role and text, in their order. Of equal conversations, the smallest id stays.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the start and end, in
-    code points, of what the trained roles say, with their closing marker. A conversation has one
-    row for every ``turns_per_part`` turn numbers, which for all but endless ones is a single row.
-    No task ever holds more of a conversation than that.
+    Returns ``conv_id``, ``part``, ``slice``, ``n_turns``, ``text`` and ``trained_spans``: the start and
+    end, in code points, of what the trained roles say, with their closing marker. All but endless
+    conversations are a single row. A longer one has a row for about every ``turns_per_part`` turns,
+    in the order of ``part`` and ``slice``, so that no task ever holds all of it.
 
-    Repeated rows count once. Turns with the same number are ordered by role and text, and those
-    without a number come last, in a null part. A null text is empty, a null role is the template's
-    ``missing_role``, and rows without an id form one conversation. No rows give no rows.
+    Repeated rows count once. Turns with the same number come in an arbitrary but fixed order, and
+    those without a number come last, in a null part. A null text is empty, a null role is the
+    template's ``missing_role``, and rows without an id form one conversation. No rows give no rows.
     """
     tidy = turns.select(
         "conv_id",
-        F.expr(f"turn div {turns_per_part}").alias("part"),
-        F.struct(
-            F.isnull("turn").alias("unnumbered"),
-            "turn",
-            F.coalesce("role", F.lit(template.missing_role)).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        ).alias("turn"),
+        "turn",
+        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    parts = checkpoint(_in_parts(tidy, turns_per_part)).rows
+    superseded = broadcast_if_small(checkpoint(_superseded(_prefix_hashes(parts))))
+    return _render(join_null_safe(parts, superseded, ["conv_id"], "left_anti"), template)
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ordered ``turns`` of each stretch of turn numbers.
+
+    Where numbers repeat so often that a stretch is too large, each number becomes a part of its
+    own, which is sliced by the hash that also orders its turns.
+    """
+    stretch = ["conv_id", "part"]
+    placed = turns.withColumn("part", F.col("turn") - F.col("turn") % turns_per_part)
+    sizes = placed.groupBy(*stretch, "turn").count().groupBy(*stretch)
+    slicing = sizes.agg(F.ceil(F.max("count") / turns_per_part).alias("n_slices"), F.sum("count").alias("size"))
+    crowded = checkpoint(slicing.where(F.col("size") > 2 * turns_per_part))
+    share = F.shiftrightunsigned(F.xxhash64("role", "text"), 32) / float(1 << 32)
+    return (
+        look_up(placed, crowded, stretch, "left")
+        .groupBy(
+            "conv_id",
+            F.when(F.isnull("n_slices"), F.col("part")).otherwise(F.col("turn")).alias("part"),
+            F.floor(share * F.zeroifnull("n_slices")).alias("slice"),
+        )
+        .agg(F.array_sort(F.collect_set(F.struct("turn", share.alias("share"), "role", "text"))).alias("turns"))
     )
-    parts = checkpoint(tidy.groupBy(*_PART).agg(F.array_sort(F.collect_set("turn")).alias("turns"))).rows
-    maximal = join_null_safe(parts, _superseded(_prefix_hashes(parts)), ["conv_id"], "left_anti")
-    return _render(maximal, template)
 
 
 def _prefix_hashes(parts: DataFrame) -> DataFrame:
@@ -65,7 +84,7 @@ def _prefix_hashes(parts: DataFrame) -> DataFrame:
     rolls within a part, and only one value per part is carried along the conversation.
     """
     conversation = Window.partitionBy("conv_id")
-    earlier_parts = conversation.orderBy(F.asc_nulls_last("part")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_parts = conversation.orderBy(F.asc_nulls_last("part"), "slice").rowsBetween(Window.unboundedPreceding, -1)
     digested = parts.select(*_PART, *(_turn_digests(name).alias(name) for name in _HASHES))
     places = parts.select(*_PART, F.size("turns").alias("n_turns")).select(
         *_PART,

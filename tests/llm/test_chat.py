@@ -1,9 +1,11 @@
 """Collapsing chat snapshots against a comparison of all pairs. All turns are made up for the test."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterhouse.llm.chat import format_chats
 from tests.llm.corpus import with_clashing_columns
@@ -17,7 +19,8 @@ def turns(spark, rows):
 @pytest.mark.parametrize("turns_per_part", [1024, 3])
 def test_only_maximal_conversations_are_rendered(spark, turns_per_part):
     chance = random.Random(4)
-    logs = [[(("user", "assistant")[n % 2], chance.choice("ab")) for n in range(chance.randint(1, 8))] for _ in range(150)]
+    roles = ("user", "assistant")
+    logs = [[(roles[n % 2], chance.choice("ab")) for n in range(chance.randint(1, 8))] for _ in range(150)]
     logs += [[("user", "x"), ("user", "y")], [("user", "y"), ("user", "x")], [("use", "rx")], [("user", "x")] * 2]
     rows = [(i, i % 4 + n * (1 + i % 2), *turn) for i, log in enumerate(logs) for n, turn in enumerate(log)]
     chance.shuffle(rows)
@@ -33,18 +36,33 @@ def test_only_maximal_conversations_are_rendered(spark, turns_per_part):
 
 
 def test_the_trained_spans_are_what_the_assistant_says(spark):
-    said = [("system", "Be brief."), ("user", "😀?"), ("assistant", "Oui, ça va."), ("user", "x" * 500_000), ("assistant", "")]
+    said = [("system", "Be brief."), ("user", "😀?"), ("assistant", "Oui, ça va.")]
+    said += [("user", "x" * 500_000), ("assistant", "")]
     (row,) = format_chats(turns(spark, [(1, n, *turn) for n, turn in enumerate(said)])).collect()
     assert [row.text[start:end] for start, end in row.trained_spans] == ["Oui, ça va.<|im_end|>\n", "<|im_end|>\n"]
 
 
-def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+def said_in(chats):
+    said = defaultdict(list)
+    for row in chats.orderBy(F.asc_nulls_last("part"), "slice").collect():
+        said[row.conv_id] += re.findall(r"start\|>(\w*)\n(\w*)", row.text)
+    return said
+
+
+def test_nulls_and_repeated_rows(spark):
+    rows = [(1, None, "user", "last"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
     rows += [(None, 0, "user", "nameless"), (2, 7, "user", "a"), (3, None, "user", "a")]
-    found = format_chats(turns(spark, rows)).selectExpr("conv_id", "part", r"regexp_replace(text, '<.*?>|\n', ' ')")
-    assert_rows(
-        found, [(None, 0, " user nameless  "), (1, None, " user last  "), (1, 0, " user a   user b   unknown   ")]
-    )
+    expected = {None: [("user", "nameless")], 1: [("user", "a"), ("unknown", ""), ("user", "last")]}
+    assert said_in(format_chats(turns(spark, rows))) == expected
+
+
+def test_a_flood_of_turns_with_equal_numbers_is_split_without_changing_their_order(spark):
+    rows = [(1, (0, 1, None)[n % 3], "user", str(n)) for n in range(600)]
+    sliced = format_chats(turns(spark, rows[::-1]), turns_per_part=20)
+    assert sliced.agg(F.max("n_turns")).first()[0] <= 40
+    said = said_in(sliced)
+    assert said == said_in(format_chats(turns(spark, rows)))
+    assert [int(text) % 3 for _, text in said[1]] == [0] * 200 + [1] * 200 + [2] * 200
 
 
 def test_no_rows_give_no_rows(spark):
