@@ -13,22 +13,20 @@ from meterhouse.sources.scratch import Stored
 
 _HALVES = ("low", "high")
 _BITS = 64 * len(_HALVES)
-# One sum counts the votes for two bits: in its lower 32 bits, and in its upper ones.
-_BOTH_LANES = 1 << 32 | 1
-_MAJORITY_BIT = 30
-# A word has a vote for each byte up to this many, so that the short words of all lines count less.
-_MAX_VOTES = 6
+# Shorter words occur in most lines, and would make all SimHashes alike.
+_MIN_WORD_BYTES = 4
+_LANE_BITS = (8, 16, 32)
 
 
 @dataclass(frozen=True)
 class Likeness:
     """When two normalised lines are linked.
 
-    Their 128-bit SimHashes must agree in one of ``blocks`` equal blocks and differ in at most
-    ``max_distance`` bits, and their edit similarity, one minus the Levenshtein distance over the
-    greater length, must be ``percent`` or more. By the pigeonhole principle, hashes that differ in
-    fewer bits than there are blocks always agree in one. More blocks find more lines, but each bit
-    that a block loses doubles the unrelated lines that meet in a bucket.
+    Their 128-bit SimHashes, of their words of four bytes or more, must agree in one of ``blocks``
+    equal blocks and differ in at most ``max_distance`` bits. And their edit similarity, one minus the
+    Levenshtein distance over the greater length, must be ``percent`` or more. By the pigeonhole
+    principle, hashes that differ in fewer bits than there are blocks always agree in one. More blocks
+    find more lines, but each bit that a block loses doubles the unrelated lines that meet in a bucket.
     """
 
     blocks: int = 5
@@ -53,9 +51,11 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
     """
     split = docs.select("doc_id", text_key(), "text").select(*ROW_KEY, F.posexplode(F.split("text", "\n")))
     normalised = split.select(*ROW_KEY, F.col("pos").alias("number"), normalise(F.col("col")).alias("form"))
-    stored = checkpoint(normalised.withColumn("line", F.when(F.col("form") != "", F.xxhash64("form"))))
+    keyed = normalised.withColumn("line", F.when(F.col("form") != "", F.xxhash64("form")))
+    stored = checkpoint(keyed, most_votes=F.max(_most_votes()))
     lines = stored.rows.where("line IS NOT NULL")
-    dropped = checkpoint(_later_occurrences(lines, _line_groups(lines, likeness)))
+    members = _bucket_members(checkpoint(_distinct_lines(lines, stored.metrics["most_votes"] or 0)), likeness.blocks)
+    dropped = checkpoint(_later_occurrences(lines, _line_groups(members, lines, likeness)))
     stored.release()
 
     def remaining(all_lines: Column) -> Column:
@@ -72,38 +72,57 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
 
 def normalise(line: Column) -> Column:
     """A line's runs of letters and digits, in lower case and with single spaces between them."""
-    spaced = F.regexp_replace(F.lower(line), r"[^a-z \p{L}\p{M}\p{N}]+", " ")
-    return F.concat_ws(" ", F.array_remove(F.split(spaced, " "), ""))
+    spaced = F.trim(F.regexp_replace(F.lower(line), r"[^a-z ](?<![\p{L}\p{M}\p{N}]) ?", " "))
+    return bound(spaced, lambda text: F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text))
 
 
-def simhashes(forms: DataFrame) -> DataFrame:
-    """Replace ``form`` by the SimHash of its distinct words, as ``low`` and ``high``. The other columns are its key."""
-    key = [name for name in forms.columns if name != "form"]
-    words = forms.select(*key, F.explode(F.array_distinct(F.split("form", " "))).alias("word")).selectExpr(
-        *key,
-        f"least(octet_length(word), {_MAX_VOTES}) AS votes",
-        *(f"xxhash64(word, {seed}) AS {half}" for seed, half in enumerate(_HALVES)),
+def simhashes(forms: DataFrame, lane_bits: int) -> DataFrame:
+    """Replace ``form`` by the SimHash of its words, as ``low`` and ``high``. The other columns are its key.
+
+    Each sum counts the votes for several bits at once, in lanes of ``lane_bits``. A form must have
+    fewer than ``2 ** (lane_bits - 1)`` words that vote, and one without any gets no row.
+    """
+    key, lanes = [name for name in forms.columns if name != "form"], sum(1 << bit for bit in range(0, 64, lane_bits))
+    words = (
+        forms.select(*key, F.explode(F.split("form", " ")).alias("word"))
+        .where(F.octet_length("word") >= _MIN_WORD_BYTES)
+        .select(*key, F.xxhash64("word").alias("low"))
+        .withColumn("high", F.xxhash64("low"))
     )
-    tallies = [
-        F.expr(f"sum((shiftright({half}, {bit}) & {_BOTH_LANES}) * votes) AS {half}_{bit}")
-        for half in _HALVES
-        for bit in range(32)
-    ]
-    # With this added, a lane reaches its majority bit exactly if it holds more than half of the votes.
-    lift = F.expr(f"({(1 << _MAJORITY_BIT) - 1} - sum(votes) div 2) * {_BOTH_LANES} AS lift")
-    majority = f"shiftleft(shiftright({{0}}_{{1}} + lift, {_MAJORITY_BIT}) & {_BOTH_LANES}, {{1}})"
-    halves = [" | ".join(majority.format(half, bit) for bit in range(32)) + f" AS {half}" for half in _HALVES]
-    return words.groupBy(*key).agg(lift, *tallies).selectExpr(*key, *halves)
-
-
-def _line_groups(lines: DataFrame, likeness: Likeness) -> Stored:
+    tallies = [f"sum(shiftright({half}, {bit}) & {lanes}) AS {half}_{bit}" for half in _HALVES for bit in range(lane_bits)]
+    # With this added, a lane reaches its second highest bit exactly if it holds more than half of the votes.
+    lift = f"({(1 << lane_bits - 2) - 1} - count(*) div 2) * {lanes} AS lift"
+
+    def majorities(half: str) -> str:
+        bits = (f"shiftleft(shiftright({half}_{n} + lift, {lane_bits - 2}) & {lanes}, {n})" for n in range(lane_bits))
+        return f"{' | '.join(bits)} AS {half}"
+
+    return words.groupBy(*key).agg(*map(F.expr, [lift, *tallies])).selectExpr(*key, *map(majorities, _HALVES))
+
+
+def _most_votes() -> Column:
+    return F.expr(f"(octet_length(form) + 1) div {_MIN_WORD_BYTES + 1}")
+
+
+def _distinct_lines(lines: DataFrame, most_votes: int) -> DataFrame:
+    """The ``copies``, ``length`` and SimHash of each ``line``. Most fit narrow lanes, which need far fewer sums."""
+
+    def hashed(some: DataFrame, lane_bits: int) -> DataFrame:
+        forms = some.groupBy("line").agg(F.first("form").alias("form"), F.count("*").alias("copies"))
+        return simhashes(forms.withColumn("length", F.length("form")), lane_bits)
+
+    narrow, wide = _LANE_BITS[0], next(bits for bits in _LANE_BITS if most_votes < 1 << bits - 1)
+    is_short = _most_votes() < 1 << narrow - 1
+    return hashed(lines.where(is_short), narrow).union(hashed(lines.where(~is_short), wide))
+
+
+def _line_groups(members: Stored, lines: DataFrame, likeness: Likeness) -> Stored:
     """The ``component`` of each ``node``, a line that is linked with another.
 
     A bucket of near copies has too many pairs to compare, but needs few to be connected. So each
     line is first compared with its bucket's most frequent line only. After that, the only pairs
     that can change anything have a line outside of that pivot's group, and all those are compared.
     """
-    members = _bucket_members(lines, likeness.blocks)
     pivots, others = members.rows.where("line = pivot"), members.rows.where("line != pivot")
     groups = connected_components(_verified(_plausible_pairs(pivots, others, "line", likeness), lines, likeness))
 
@@ -116,20 +135,15 @@ def _line_groups(lines: DataFrame, likeness: Likeness) -> Stored:
     return connected_components(more.rows.union(groups.rows)) if more.size else groups
 
 
-def _bucket_members(lines: DataFrame, blocks: int) -> Stored:
+def _bucket_members(hashed: Stored, blocks: int) -> Stored:
     """A row for each distinct line and each ``bucket`` that it shares with another, with the bucket's ``pivot``."""
-    forms = lines.groupBy("line").agg(F.first("form").alias("form"), F.count("*").alias("copies"))
-    hashed = checkpoint(simhashes(forms.withColumn("length", F.length("form"))))
     entries = hashed.rows.withColumn("bucket", F.explode(F.array(*(_block(n, _BITS // blocks) for n in range(blocks)))))
-    shared = checkpoint(
-        entries.groupBy("bucket")
-        .agg(F.max_by("line", "copies").alias("pivot"), F.count("*").alias("size"))
-        .where("size > 1")
-        .drop("size")
-    )
-    members = checkpoint(entries.drop("copies").join(broadcast_if_small(shared), "bucket"))
-    hashed.release()
-    shared.release()
+    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1").drop("count"))
+    unled = checkpoint(entries.join(broadcast_if_small(shared), "bucket", "left_semi"))
+    pivots = checkpoint(unled.rows.groupBy("bucket").agg(F.max_by("line", "copies").alias("pivot")))
+    members = checkpoint(unled.rows.drop("copies").join(broadcast_if_small(pivots), "bucket"))
+    for step in (hashed, shared, unled, pivots):
+        step.release()
     return members
 
 
@@ -167,16 +181,26 @@ def edit_similar(one: Column, other: Column, percent: int) -> Column:
     """Whether two normalised lines have an edit similarity of ``percent`` or more.
 
     Levenshtein's distance takes quadratic time. The cost of editing the lines word by word is an
-    upper bound that takes linear time and settles most pairs.
+    upper bound that takes linear time and settles most pairs. The others lose their equal first
+    and last words before they are compared, which never changes a distance.
     """
     allowed = F.floor(F.greatest(F.length(one), F.length(other)).cast("long") * (100 - percent) / 100).cast("int")
+    words = F.split(one, " "), F.split(other, " ")
     word_edits = F.zip_with(
-        F.split(one, " "),
-        F.split(other, " "),
-        lambda a, b: F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b)) + 1)),
+        *words, lambda a, b: F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b)) + 1))
     )
     upper_bound = F.aggregate(word_edits, F.lit(0), lambda total, edits: total + edits)
-    return F.when(upper_bound <= allowed, True).otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+
+    def n_equal(a: Column, b: Column) -> Column:
+        return F.array_position(F.array_append(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False), False) - 1
+
+    def is_within_allowed(ends: Column) -> Column:
+        trimmed = F.least(ends["head"] + ends["tail"], *map(F.size, words))
+        middles = (F.slice(some, ends["head"] + 1, F.size(some) - trimmed) for some in words)
+        return F.call_function("levenshtein", *(F.concat_ws(" ", middle, F.lit("")) for middle in middles), allowed) >= 0
+
+    ends = F.struct(n_equal(*words).alias("head"), n_equal(*map(F.reverse, words)).alias("tail"))
+    return F.when(upper_bound <= allowed, True).otherwise(bound(ends, is_within_allowed))
 
 
 def _with_group(lines: DataFrame, groups: Stored) -> DataFrame:
@@ -187,10 +211,8 @@ def _with_group(lines: DataFrame, groups: Stored) -> DataFrame:
 def _later_occurrences(lines: DataFrame, groups: Stored) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their group, as ``dropped``."""
     grouped = _with_group(lines.drop("form"), groups)
-    firsts = checkpoint(
-        grouped.groupBy("group")
-        .agg(F.min(precedence("number")).alias("first"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    later = grouped.join(broadcast_if_small(firsts), "group").where(precedence("number") != F.col("first"))
+    repeated = checkpoint(grouped.groupBy("group").count().where("count > 1").drop("count"))
+    occurrences = checkpoint(grouped.join(broadcast_if_small(repeated), "group", "left_semi")).rows
+    firsts = checkpoint(occurrences.groupBy("group").agg(F.min(precedence("number")).alias("first")))
+    later = occurrences.join(broadcast_if_small(firsts), "group").where(precedence("number") != F.col("first"))
     return later.groupBy(*ROW_KEY).agg(F.collect_set("number").alias("dropped"))

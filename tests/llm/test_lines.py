@@ -16,13 +16,14 @@ from tests.support import assert_rows, plan_of, table
 SPARK_HASH_SEED = 42
 
 
+def voting_words(form):
+    return [word for word in form.encode().split() if len(word) >= 4]
+
+
 def simhash(form):
-    balance = [0] * 128
-    for word in set(form.encode().split()):
-        of_word = xxh64_intdigest(word, SPARK_HASH_SEED)
-        bits = sum(xxh64_intdigest(struct.pack("<i", half), of_word) << 64 * half for half in range(2))
-        balance = [votes + min(len(word), 6) * (2 * (bits >> bit & 1) - 1) for bit, votes in enumerate(balance)]
-    return sum((votes > 0) << bit for bit, votes in enumerate(balance))
+    halves = [xxh64_intdigest(word, SPARK_HASH_SEED) for word in voting_words(form)]
+    hashes = [low | xxh64_intdigest(struct.pack("<Q", low), SPARK_HASH_SEED) << 64 for low in halves]
+    return sum((2 * sum(bits >> bit & 1 for bits in hashes) > len(hashes)) << bit for bit in range(128))
 
 
 def levenshtein(one, other):
@@ -46,7 +47,7 @@ def brute_force(rows, likeness):
     def form_of(line):
         return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
-    hashes = {form: simhash(form) for _, text in rows for form in map(form_of, text.split("\n")) if form}
+    hashes = {form: simhash(form) for _, text in rows for form in map(form_of, text.split("\n")) if voting_words(form)}
     group, width = {form: {form} for form in hashes}, 128 // likeness.blocks
     for a, b in combinations(hashes, 2):
         differing = hashes[a] ^ hashes[b]
@@ -59,7 +60,7 @@ def brute_force(rows, likeness):
         kept = []
         for line in text.split("\n"):
             kept += [] if form_of(line) in seen else [line]
-            seen |= group.get(form_of(line), set())
+            seen |= group.get(form_of(line), {form_of(line)} - {""})
         yield doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)
 
 
