@@ -111,7 +111,10 @@ def binary_parts(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) ->
 def compress(numbers: np.ndarray) -> bytes:
     """Whole numbers in little space: their bytes are grouped by significance, so unused ones cost nothing."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    # A block of its own gives each plane a code of its own.
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def decompress(packed: bytes, dtype: type = np.int64) -> np.ndarray:

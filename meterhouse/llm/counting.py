@@ -26,8 +26,15 @@ from meterhouse.sources.scratch import Stored
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 3_000_000
 
-# The two lowest bits of a key are its kind. Distinct keys and their counts are also summed by kind.
-N_KINDS = 4
+# The highest bits of a key are its kind. Distinct keys and their counts are also summed by kind.
+_KIND_BITS = 2
+_N_KINDS = 1 << _KIND_BITS
+HASH_BITS = 64 - _KIND_BITS
+
+
+def as_keys(hashes: np.ndarray, kind: int = 0, bits: int = HASH_BITS) -> np.ndarray:
+    """Keys of one kind, from the highest ``bits`` of some hashes and so in their order. Fewer bits take less space."""
+    return hashes >> 64 - bits << HASH_BITS - bits | np.uint64(kind << HASH_BITS)
 
 
 @dataclass(frozen=True)
@@ -59,20 +66,19 @@ def word_blocks(docs: DataFrame) -> Stored:
 def corpus_totals(
     blocks: Stored, count_keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], keys_per_word: int
 ) -> Stored:
-    """Sum over all blocks what ``count_keys`` returns for each: sorted 64-bit keys and their counts.
+    """Sum over all blocks what ``count_keys`` returns for each: sorted keys and their counts.
 
     The metrics ``n_keys`` and ``total`` list for each kind of key how many have a count above
     zero, and the sum of their counts.
     """
     n_shards = blocks.metrics["n_items"] * keys_per_word // KEYS_PER_SHARD + 1
-    requests = map_batches(
-        blocks.rows, partial(_ask_shards, count_keys, n_shards), "shard long, block long, keys binary, counts binary"
-    )
+    asking = partial(_ask_shards, count_keys, n_shards)
+    requests = map_batches(blocks.rows, asking, "shard long, block long, first long, keys binary, counts binary")
     replies = map_each_group(
-        requests, "shard", _answer, "block long, shard long, totals binary, n_keys array<long>, total array<long>"
+        requests, "shard", _answer, "block long, first long, totals binary, n_keys array<long>, total array<long>"
     )
     by_kind = {
-        name: F.array(*(F.coalesce(F.sum(F.col(name)[kind]), F.lit(0)) for kind in range(N_KINDS)))
+        name: F.array(*(F.coalesce(F.sum(F.col(name)[kind]), F.lit(0)) for kind in range(_N_KINDS)))
         for name in ("n_keys", "total")
     }
     return checkpoint(replies, **by_kind)
@@ -84,11 +90,11 @@ def map_with_totals(
     """Run ``work`` on each block with the corpus totals of its keys, in the order in which it named them."""
 
     def reunite(rows: pa.Table) -> Iterable[Columns]:
-        replies = rows.select(["shard", "totals"]).drop_null().sort_by("shard")["totals"].to_pylist()
+        replies = rows.select(["first", "totals"]).drop_null().sort_by("first")["totals"].to_pylist()
         counts = np.concatenate([np.zeros(0, np.int64), *map(arrays.decompress, replies)])
         return work(Block.read(rows["content"].drop_null()[0]), counts)
 
-    replies = totals.rows.select("block", "shard", "totals")
+    replies = totals.rows.select("block", "first", "totals")
     together = blocks.rows.select("block", "content").unionByName(replies, allowMissingColumns=True)
     return map_each_group(together, "block", reunite, schema)
 
@@ -109,11 +115,12 @@ def _pack_blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
 def _ask_shards(count_keys: Callable, n_shards: int, blocks: pa.RecordBatch) -> Iterator[Columns]:
     for number, content in zip(blocks["block"].to_pylist(), blocks["content"]):
         keys, counts = count_keys(Block.read(content))
-        shards = ((keys >> 32) * n_shards >> 32).astype(np.int64)
+        shards = ((keys << _KIND_BITS >> 32) * n_shards >> 32).astype(np.int64)
         starts = arrays.run_starts(shards)
         yield {
             "shard": shards[starts],
             "block": np.full(len(starts), number),
+            "first": starts,
             "keys": [arrays.compress(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts)[1:]],
             "counts": [arrays.compress(part) for part in np.split(counts, starts)[1:]],
         }
@@ -127,12 +134,12 @@ def _answer(requests: pa.Table) -> Iterator[Columns]:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = arrays.run_starts(keys)
-    sums, kinds = np.add.reduceat(counts[order], starts), (keys[starts] % N_KINDS).astype(np.uint8)
+    sums, kinds = np.add.reduceat(counts[order], starts), (keys[starts] >> HASH_BITS).astype(np.uint8)
     counts[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
-    by_kind, on_other_rows = [sums[kinds == kind] for kind in range(N_KINDS)], [None] * (len(requests) - 1)
+    by_kind, on_other_rows = [sums[kinds == kind] for kind in range(_N_KINDS)], [None] * (len(requests) - 1)
     yield {
         "block": requests["block"].to_numpy(),
-        "shard": requests["shard"].to_numpy(),
+        "first": requests["first"].to_numpy(),
         "totals": [arrays.compress(part) for part in np.split(counts, ends[:-1])],
         "n_keys": [[np.count_nonzero(part) for part in by_kind], *on_other_rows],
         "total": [[part.sum() for part in by_kind], *on_other_rows],

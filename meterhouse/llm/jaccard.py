@@ -34,7 +34,7 @@ FAMILY_TOKENS = 1_000_000
 LIST_ENTRIES = 256
 
 # Shingles are counted by this much of their hash. A collision only makes a shingle seem more common.
-_COUNTED_BITS = ~np.uint64(0xFFFF)
+_COUNTED_BITS = 48
 _FAMILY = "members array<long>, copies array<long>, sizes array<long>, n_changes array<long>, pivot binary, changes binary"
 _PREFIX = "token array<long>, size array<long>, reach array<long>"
 
@@ -151,7 +151,7 @@ class _Shingles:
 
 def _document_counts(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     shingles = _Shingles.of(block, width)
-    return shingles.hashes & _COUNTED_BITS, np.bincount(shingles.shingle)
+    return counting.as_keys(shingles.hashes, bits=_COUNTED_BITS), np.bincount(shingles.shingle)
 
 
 def _describe_sets(width: int, percent: int, block: Block, frequencies: np.ndarray) -> Iterator[Columns]:

@@ -21,8 +21,9 @@ from meterhouse.llm.tasks import Columns
 
 # The token that ends a text. As a context, it stands for the start of one.
 _END = np.uint64(1 << 63)
-_KIND_MASK = np.uint64(counting.N_KINDS - 1)
 _WORD_KIND, _PHRASE_KIND = 0, 1
+# Phrases are known by this much of their hash. Even among a trillion, only one in 18,000 shares its count.
+_PHRASE_BITS = 54
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -85,7 +86,8 @@ def _grams_by_length(block: Block, order: int) -> list[_Grams]:
         if length > 1:
             hashes = arrays.chain(np.roll(hashes, 1), tokens)
         positions = np.flatnonzero(context_length >= length - 1).astype(np.int32)
-        keys = hashes[positions] & ~_KIND_MASK | np.uint64(_WORD_KIND if length == 1 else _PHRASE_KIND)
+        kind, bits = (_WORD_KIND, counting.HASH_BITS) if length == 1 else (_PHRASE_KIND, _PHRASE_BITS)
+        keys = counting.as_keys(hashes[positions], kind, bits)
         by_key = np.argsort(keys)
         keys, positions = keys[by_key], positions[by_key]
         is_new, at = arrays.opens_run(keys), np.full(len(tokens), -1, np.int32)
