@@ -1,6 +1,7 @@
 """Logistic regression on a sample of sparse rows that fits in memory."""
 
 from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,29 +23,44 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's inner product with the weights."""
-        products = weights.astype(np.float32).take(self.features) * self.values
-        return arrays.sums_by_part(products, arrays.offsets_of(self.lengths), np.float64)
+        return arrays.sums_by_part(weights[self.features] * self.values, arrays.offsets_of(self.lengths), np.float64)
+
+
+def inner_products(chunks: Sequence[SparseRows], weights: np.ndarray) -> np.ndarray:
+    """The inner product of the weights with each row of each chunk."""
+    return np.concatenate([rows.times(weights) for rows in chunks])
 
 
 def fit_logistic(
-    rows: SparseRows, is_positive: np.ndarray, n_features: int, penalty: float, max_steps: int = 40
+    chunks: Sequence[SparseRows],
+    is_positive: np.ndarray,
+    importance: np.ndarray,
+    n_features: int,
+    penalty: float,
+    max_steps: int = 40,
 ) -> tuple[np.ndarray, float]:
-    """The weights and intercept with the least logistic loss plus L2 penalty, by L-BFGS. Both classes weigh the same."""
-    importance = np.where(is_positive, 0.5 / is_positive.sum(), 0.5 / (~is_positive).sum())
+    """The weights and intercept with the least weighted logistic loss plus L2 penalty, by L-BFGS.
+
+    The working memory is that of one chunk.
+    """
+    chunk_ends = np.cumsum([len(rows.lengths) for rows in chunks])
 
     def loss(point: np.ndarray, margins: np.ndarray) -> float:
         return importance @ (np.logaddexp(0, margins) - is_positive * margins) + penalty / 2 * point @ point
 
     def gradient_at(point: np.ndarray, margins: np.ndarray) -> np.ndarray:
         errors = importance * (sigmoid(margins) - is_positive)
-        by_feature = np.bincount(rows.features, np.repeat(errors, rows.lengths) * rows.values, n_features)
-        return np.append(by_feature, errors.sum()) + penalty * point
+        gradient = penalty * point
+        for rows, own_errors in zip(chunks, np.split(errors, chunk_ends)):
+            np.add.at(gradient, rows.features, np.repeat(own_errors, rows.lengths) * rows.values)
+        gradient[-1] += errors.sum()
+        return gradient
 
     point, margins, history = np.zeros(n_features + 1), np.zeros(len(is_positive)), deque(maxlen=_REMEMBERED_STEPS)
     gradient = gradient_at(point, margins)
     for _ in range(max_steps):
         step = _descent(gradient, history)
-        change = rows.times(step[:-1]) + step[-1]
+        change = inner_products(chunks, step[:-1]) + step[-1]
         while loss(point + step, margins + change) > loss(point, margins) + _SUFFICIENT_FALL * gradient @ step:
             step, change = step / 2, change / 2
         point, margins, earlier = point + step, margins + change, gradient

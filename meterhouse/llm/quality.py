@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from meterhouse.llm import arrays
 from meterhouse.llm.calibration import Calibration
 from meterhouse.llm.expressions import restored, set_aside
-from meterhouse.llm.logistic import SparseRows, fit_logistic
+from meterhouse.llm.logistic import SparseRows, fit_logistic, inner_products
 from meterhouse.llm.tasks import Columns, checkpoint, map_batches, ship_library
 from meterhouse.llm.text_signals import COUNTS, FEATURE_BITS, count_signals, hashed_grams
 from meterhouse.llm.texts import Words, portions_of_text
 
 N_FEATURES = 1 << FEATURE_BITS
 
-_BYTES_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = _ENTRIES_AT_ONCE = 1 << 19
 _CALIBRATION_FOLDS = 4
 _VERDICT = dict.fromkeys(COUNTS, "long") | {"base_failed": "boolean", "kept": "boolean", "probability": "double"}
 
@@ -67,7 +67,7 @@ def fit_quality_model(
 
     The sample is chosen by hash. It has at most ``max_rows`` labelled ids, and fewer if their texts
     hold more than ``max_entries`` distinct features between them. A quarter of the texts are kept
-    back to calibrate the probabilities; copies of a text fall on the same side. Other labels and
+    back to calibrate the probabilities. Copies of a text count once. Other labels and
     null ids are ignored, and the majority decides between several labels of an id, with ties for
     good. Without examples of both kinds, every text gets the smoothed share of good ones, which is
     one half if there are no examples at all.
@@ -82,13 +82,13 @@ def fit_quality_model(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     drawn = labelled.select("text", "is_good", F.xxhash64("text").alias("draw"))
     schema = "draw long, is_good boolean, length long, features binary, shares binary"
-    stored = checkpoint(map_batches(drawn, partial(_examples, thresholds), schema))
-    draws = stored.rows.select("draw", "length").orderBy("draw").limit(max_rows).toArrow()
-    n_rows = int(np.searchsorted(np.cumsum(draws["length"].to_numpy()), max_entries, "right"))
-    fitting = stored.rows.where(F.col("draw") <= draws["draw"][n_rows - 1].as_py()) if n_rows else stored.rows
-    examples = (fitting if n_rows == stored.size else fitting.limit(n_rows)).toArrow()
+    stored = checkpoint(map_batches(drawn.dropDuplicates(["draw", "is_good"]), partial(_examples, thresholds), schema))
+    sizes = stored.rows.select("draw", "length").orderBy("draw").limit(max_rows + 1).toArrow()
+    n_fitting = min(max_rows, int(np.searchsorted(np.cumsum(sizes["length"].to_numpy()), max_entries, "right")))
+    fits = F.col("draw") < sizes["draw"][n_fitting].as_py() if n_fitting < len(sizes) else F.lit(True)
+    examples = stored.rows.where(fits).orderBy("draw", "is_good").toArrow()
     stored.release()
-    return _fit(examples.sort_by([("draw", "ascending"), ("is_good", "ascending")]), penalty)
+    return _fit(examples, penalty)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -116,14 +116,17 @@ def _fit(examples: pa.Table, penalty: float) -> QualityModel:
     if len(set(is_good[~kept_back])) < 2:
         return QualityModel(np.zeros(N_FEATURES, np.float32), np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
 
-    def rows(chosen: np.ndarray) -> SparseRows:
-        features, offsets = arrays.binary_parts(examples["features"].filter(chosen), np.int32)
-        shares, _ = arrays.binary_parts(examples["shares"].filter(chosen), np.float32)
-        return SparseRows(features.astype(np.intp), shares, np.diff(offsets))
-
-    weights, intercept = fit_logistic(rows(~kept_back), is_good[~kept_back], N_FEATURES, penalty)
-    calibration = Calibration.fit(rows(kept_back).times(weights) + intercept, is_good[kept_back])
-    return QualityModel(weights.astype(np.float32), intercept, calibration)
+    def sparse(some: pa.RecordBatch) -> SparseRows:
+        features, offsets = arrays.binary_parts(some["features"], np.int32)
+        return SparseRows(features, arrays.binary_parts(some["shares"], np.float32)[0], np.diff(offsets))
+
+    portions = arrays.portions(examples["length"].to_numpy(), _ENTRIES_AT_ONCE)
+    chunks = [sparse(batch) for rows in portions for batch in examples[rows].to_batches()]
+    # Good and bad texts weigh the same in all. Calibration restores their true shares.
+    importance = sum(0.5 * trains / trains.sum() for trains in (is_good & ~kept_back, ~is_good & ~kept_back))
+    weights, intercept = fit_logistic(chunks, is_good, importance, N_FEATURES, penalty)
+    margins = inner_products(chunks, weights) + intercept
+    return QualityModel(weights.astype(np.float32), intercept, Calibration.fit(margins[kept_back], is_good[kept_back]))
 
 
 def _examples(thresholds: Thresholds, batch: pa.RecordBatch) -> Iterator[Columns]:
