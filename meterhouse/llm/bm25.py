@@ -21,7 +21,8 @@ _COUNT_BITS = 32 - TERM_BITS
 _K1, _B = 1.2, 0.75
 _BYTES_AT_ONCE = 1 << 20
 _FOLD = bytes.maketrans(
-    (string.ascii_uppercase + string.punctuation).encode(), (string.ascii_lowercase + " " * len(string.punctuation)).encode()
+    (string.ascii_uppercase + string.punctuation).encode(),
+    (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 
 
@@ -95,7 +96,8 @@ class InvertedIndex:
         if len(entries) > query_terms:
             entries = entries[np.argsort(-self._worth[entries], kind="stable")[:query_terms]]
         postings = arrays.ranges(self._list_starts[entries], self._list_lengths[entries])
-        return np.bincount(self._docs[postings], self._weights[postings], len(self._offsets) - 1).astype(float, copy=False)
+        scores = np.bincount(self._docs[postings], self._weights[postings], len(self._offsets) - 1)
+        return scores.astype(float, copy=False)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

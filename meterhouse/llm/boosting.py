@@ -62,7 +62,9 @@ def _cut_points(column: np.ndarray) -> np.ndarray:
     return halfway[:: -(-len(halfway) // _MAX_CUTS)]
 
 
-def _split_gains(cells: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, n_leaves: int, n_bins: int) -> np.ndarray:
+def _split_gains(
+    cells: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, n_leaves: int, n_bins: int
+) -> np.ndarray:
     """For each cut of one feature, the fall in loss if every leaf were split there, up to a constant."""
     slope, curvature = (
         np.bincount(cells, values, n_leaves * n_bins).reshape(n_leaves, n_bins).cumsum(axis=1)

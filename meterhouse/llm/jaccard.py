@@ -35,7 +35,8 @@ LIST_ENTRIES = 256
 
 # Shingles are counted by this much of their hash. A collision only makes a shingle seem more common.
 _COUNTED_BITS = 48
-_FAMILY = "members array<long>, copies array<long>, sizes array<long>, n_changes array<long>, pivot binary, changes binary"
+_MEMBERS = "members array<long>, copies array<long>, sizes array<long>"
+_FAMILY = "pivot binary, changes binary, n_changes array<long>"
 _PREFIX = "token array<long>, size array<long>, reach array<long>"
 
 
@@ -157,7 +158,8 @@ def _document_counts(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
 def _describe_sets(width: int, percent: int, block: Block, frequencies: np.ndarray) -> Iterator[Columns]:
     shingles, n_docs = _Shingles.of(block, width), len(block.lengths)
     is_shared = frequencies[shingles.shingle] > 1
-    sizes, n_shared = np.bincount(shingles.doc, minlength=n_docs), np.bincount(shingles.doc[is_shared], minlength=n_docs)
+    sizes = np.bincount(shingles.doc, minlength=n_docs)
+    n_shared = np.bincount(shingles.doc[is_shared], minlength=n_docs)
     shared_shingles, offsets = shingles.shingle[is_shared], arrays.offsets_of(n_shared)
     classes, routes, shared, sent = [None] * n_docs, [None] * n_docs, [None] * n_docs, set()
     for doc in np.flatnonzero((sizes > 0) & (100 * n_shared >= percent * sizes)):
@@ -180,7 +182,7 @@ def _families(classes: DataFrame, percent: int) -> Stored:
     routed = classes.join(broadcast_if_small(crowded), "route", "left").select(
         part.alias("part"), "member", "copies", "n_shingles", "shared"
     )
-    formed = map_groups(routed, "part", partial(_form_families, percent), f"{_FAMILY}, {_PREFIX}")
+    formed = map_groups(routed, "part", partial(_form_families, percent), f"{_MEMBERS}, {_FAMILY}, {_PREFIX}")
     return checkpoint(formed.withColumn("family", F.monotonically_increasing_id()))
 
 

@@ -24,7 +24,9 @@ _END = np.uint64(1 << 63)
 _WORD_KIND, _PHRASE_KIND = 0, 1
 # Phrases are known by this much of their hash. Even among a trillion, only one in 18,000 shares its count.
 _PHRASE_BITS = 54
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_documents(docs: DataFrame, held_out: Column, strengths: Sequence[float] = (60.0, 10.0)) -> DataFrame:

@@ -31,7 +31,9 @@ _WORDS_PER_DOC = 32
 _ROUTES_PER_SHARD = 8
 _SEQUENCE_BITS = 32
 _ENCODED = "shard long, doc_id long, text_key long, n_words long, tokens binary, terms binary"
-_PIECES = "doc_id long, row_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, row_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+)
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """A row per ``sequence_id``, with its ``ids`` and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """A row per ``sequence_id``, with its ``ids`` and the ``doc_ids`` and ``offsets`` of its pieces."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return pieces.groupBy("sequence_id").agg(ordered).select(
         "sequence_id",
@@ -88,7 +90,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def retrieval_order(lengths: np.ndarray, texts: np.ndarray, window: int, more_like: Callable[[int], np.ndarray]) -> list[int]:
+def retrieval_order(
+    lengths: np.ndarray, texts: np.ndarray, window: int, more_like: Callable[[int], np.ndarray]
+) -> list[int]:
     """The order in which documents fill windows. Equal numbers in ``texts`` mark copies."""
     order, filled, is_seed = [], 0, True
     used, has_copies = np.zeros(len(lengths), bool), np.bincount(texts)[texts] > 1

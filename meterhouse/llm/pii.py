@@ -62,18 +62,21 @@ class SpanModel:
         """
         found = [dict.fromkeys(_base_spans(text), 1.0) for text in texts]
         taken = [_covered(text, spans) for text, spans in zip(texts, found)]
-        proposed = ((number, span) for number, text in enumerate(texts) for span in _open_candidates(text, taken[number]))
-        accepted = []
-        while some := list(islice(proposed, _CANDIDATES_AT_ONCE)):
-            rows = np.array([pii_spans.describe(texts[number], span) for number, span in some])
-            scored = zip(some, self.calibration(self.trees.margins(rows)).tolist())
-            accepted += [(s.end - s.start, chance, n, s) for (n, s), chance in scored if chance >= self.thresholds[s.kind]]
-        for length, chance, number, span in sorted(accepted, reverse=True):
+        proposed = ((n, span) for n, text in enumerate(texts) for span in _open_candidates(text, taken[n]))
+        accepted = sorted(self._accepted(texts, proposed), key=lambda hit: (hit[1].start - hit[1].end, -hit[2]))
+        for number, span, chance in accepted:
             if not any(taken[number][span.start : span.end]):
-                taken[number][span.start : span.end] = b"\1" * length
+                _cover(taken[number], span)
                 found[number][span] = chance
         return [{s: spans[s] for s in sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))} for spans in found]
 
+    def _accepted(self, texts: list[str], proposed: Iterator[tuple[int, Span]]) -> Iterator[tuple[int, Span, float]]:
+        while some := list(islice(proposed, _CANDIDATES_AT_ONCE)):
+            rows = np.array([pii_spans.describe(texts[number], span) for number, span in some])
+            for (number, span), chance in zip(some, self.calibration(self.trees.margins(rows)).tolist()):
+                if chance >= self.thresholds[span.kind]:
+                    yield number, span, chance
+
 
 @cache
 def default_model(n_examples: int = 6_000) -> SpanModel:
@@ -84,7 +87,10 @@ def default_model(n_examples: int = 6_000) -> SpanModel:
 def fit_span_model(labelled: DataFrame, max_rows: int = 5_000, min_precision: float = 0.98) -> SpanModel:
     """Train on at most ``max_rows`` passages, chosen by hash, with a ``text`` and its true ``spans``."""
     sample = labelled.where("text IS NOT NULL").select("text", "spans").orderBy(F.xxhash64("text")).limit(max_rows)
-    examples = [(text, [Span(s["kind"], s["start"], s["end"]) for s in spans or () if s]) for text, spans in sample.collect()]
+    examples = (
+        (text, [Span(span["kind"], span["start"], span["end"]) for span in spans or () if span])
+        for text, spans in sample.collect()
+    )
     return SpanModel.fit(examples, min_precision)
 
 
@@ -108,7 +114,8 @@ def _redact_batch(model: SpanModel, batch: pa.RecordBatch) -> Iterator[Columns]:
         for row, own in zip(pc.indices_nonzero(suspect).to_pylist(), found):
             spans[row] = [(*span, chance) for span, chance in own.items()]
         blanked = pa.array(map(_blank_out, texts, found), some["text"].type)
-        yield {"doc_id": some["doc_id"], "spans": spans, "redacted": pc.replace_with_mask(some["text"], suspect, blanked)}
+        redacted = pc.replace_with_mask(some["text"], suspect, blanked)
+        yield {"doc_id": some["doc_id"], "spans": spans, "redacted": redacted}
 
 
 def _base_spans(text: str) -> list[Span]:
@@ -118,10 +125,14 @@ def _base_spans(text: str) -> list[Span]:
 def _covered(text: str, spans: Iterable[Span]) -> bytearray:
     covered = bytearray(len(text))
     for span in spans:
-        covered[span.start : span.end] = b"\1" * (span.end - span.start)
+        _cover(covered, span)
     return covered
 
 
+def _cover(covered: bytearray, span: Span) -> None:
+    covered[span.start : span.end] = b"\1" * (span.end - span.start)
+
+
 def _open_candidates(text: str, covered: bytearray) -> Iterator[Span]:
     proposed = (span for line in pii_spans.suspect_lines(text) for span in pii_spans.candidates(text, *line))
     return (span for span in proposed if not any(covered[span.start : span.end]))

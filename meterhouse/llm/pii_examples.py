@@ -19,8 +19,19 @@ _ALPHABETS = {
 }
 # Shapes that are personal data unless the context says otherwise.
 _TELLING = {
-    "spelled_email": ("~ [at] ~ [dot] com", "~(at)~.org", "~ at ~ dot net", "~.~ @ ~.com", "~ dot ~ at ~ dot co dot uk"),
-    "device": ("2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "fe80::%%%%:%%%%:%%%%", "2001:%%%::%%%%:%", "%%:%%:%%:%%:%%:%%"),
+    "spelled_email": (
+        "~ [at] ~ [dot] com",
+        "~(at)~.org",
+        "~ at ~ dot net",
+        "~.~ @ ~.com",
+        "~ dot ~ at ~ dot co dot uk",
+    ),
+    "device": (
+        "2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%",
+        "fe80::%%%%:%%%%:%%%%",
+        "2001:%%%::%%%%:%",
+        "%%:%%:%%:%%:%%:%%",
+    ),
     "local_phone": (
         "(###) ###-####",
         "###-###-####",

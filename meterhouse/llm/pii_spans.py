@@ -25,7 +25,9 @@ CUES = {
     "national_id": "ssn social taxpayer tin passport ausweis passeport dni pasaporte",
     "birth_date": "born dob birth birthday birthdate geboren geburtsdatum née naissance nacido nacimiento",
     "secret": "token key apikey secret password passwd pwd bearer auth passwort passe clave contraseña",
-    "harmless": "order invoice isbn version ref sku serial commit sha checksum md5 total price published item tracking id",
+    "harmless": (
+        "order invoice isbn version ref sku serial commit sha checksum md5 total price published item tracking id"
+    ),
 }
 
 # How the keys of widely used services begin.
@@ -39,8 +41,10 @@ _BASE_PATTERNS = {
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 }
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| at | @ ?|@ )", r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+_NAME, _LABEL = r"[\w+-]{1,64}", r"[\w-]{1,64}"
+_SPELLED_EMAIL = rf"(?<![\w.+-])((?:{_NAME}{_DOT}){{0,3}}{_NAME}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,5}})"
 _GENERATORS = (
-    ("spelled_email", re.compile(rf"(?<![\w.+-])((?:[\w+-]{{1,64}}{_DOT}){{0,3}}[\w+-]{{1,64}}{_AT}[\w-]{{1,64}}(?:{_DOT}[\w-]{{1,64}}){{1,5}})", re.I)),
+    ("spelled_email", re.compile(_SPELLED_EMAIL, re.I)),
     ("device", re.compile(r"(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?!\w)", re.I)),
     ("account", re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b")),
     ("secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9])([A-Za-z0-9_+/-]{16,}={0,2})")),
@@ -50,7 +54,7 @@ _DIGIT_GROUP = re.compile(r"\([0-9]+\)|[0-9]+")
 _BETWEEN_GROUPS = re.compile(r"[ ./_-]{0,2}")
 _MAX_GROUPS = 6
 # How many digits a number of each kind has.
-_DIGITS = {"birth_date": range(6, 9), "national_id": range(9, 10), "local_phone": range(7, 15), "account": range(13, 20)}
+_DIGITS = {"birth_date": range(6, 9), "national_id": [9], "local_phone": range(7, 15), "account": range(13, 20)}
 
 _TRIGGER = re.compile(TRIGGER)
 _NOT_DIGIT = re.compile(r"[^0-9]")

@@ -21,7 +21,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, whether it fails the base rules, and whether a model trained on the labels keeps it."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return quality.judge_quality(docs, quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))).drop("text")
+    model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    return quality.judge_quality(docs, model).drop("text")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ WINDOWS_AT_ONCE = 1 << 17
 
 # Two 64-bit hashes, of the anchor and of all bytes, tell which segments are equal.
 _SEGMENT = ("anchor", "digest")
+_SEGMENT_LIST = "doc_id long, text_key long, start int, n_windows int, lead int, copies int, anchor long, digest long"
+_REPEATED_RUNS = "anchor long, digest long, first int, last int"
 
 
 def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
@@ -48,13 +50,13 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
     """
     if not 0 < window <= radix.MAX_ANCHORED_BYTES - WINDOWS_AT_ONCE:
         raise ValueError("The window must be at least one byte, and at most a few million")
-    texts = docs.select(F.col("doc_id").cast("long"), text_key(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    encoded = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text_key(), encoded)
     anchor_bytes = -(-window // 4)
-    schema = "doc_id long, text_key long, start int, n_windows int, lead int, copies int, anchor long, digest long"
-    segments = checkpoint(map_batches(texts, partial(_list_segments, window, anchor_bytes), schema))
+    segments = checkpoint(map_batches(texts, partial(_list_segments, window, anchor_bytes), _SEGMENT_LIST))
     fetched = checkpoint(_with_bytes(_distinct_candidates(segments.rows), texts, window))
     pieces = _split_crowded_buckets(fetched, window, anchor_bytes)
-    found = map_groups(pieces, "bucket", partial(_sort_buckets, window), "anchor long, digest long, first int, last int")
+    found = map_groups(pieces, "bucket", partial(_sort_buckets, window), _REPEATED_RUNS)
 
     last_start = F.col("start") + F.col("last") + (F.col("copies") - 1) * F.col("n_windows")
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (last_start + window).alias("end"))
@@ -110,8 +112,8 @@ def _list_segments(window: int, anchor_bytes: int, batch: pa.RecordBatch) -> Ite
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    content = data.tobytes()
-    digests = [xxh3_64_intdigest(content[start:end]) for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+    content, ends = data.tobytes(), starts + lengths
+    digests = [xxh3_64_intdigest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     return np.array(digests, np.uint64).view(np.int64)
 
 
@@ -188,7 +190,7 @@ def _set_copies_apart(pieces: DataFrame) -> DataFrame:
 def _sort_buckets(window: int, pieces: pa.Table) -> Iterator[Columns]:
     """The runs of repeated windows, from ``first`` to ``last``, counted from the start of their segment."""
     data, offsets = arrays.binary_parts(pieces["bytes"])
-    bucket, lead, skipped, has_copies = (pieces[name].to_numpy() for name in ("bucket", "lead", "skipped", "has_copies"))
+    bucket, lead, skipped, has_copies = (pieces[n].to_numpy() for n in ("bucket", "lead", "skipped", "has_copies"))
     names = {name: pieces[name].to_numpy() for name in _SEGMENT}
     n_windows, number = np.diff(offsets) - (window - 1), np.cumsum(arrays.opens_run(bucket))
     bounds = np.append(arrays.run_starts(bucket), len(bucket))

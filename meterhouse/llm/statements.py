@@ -35,7 +35,9 @@ WITH RECURSIVE split AS (
 ), links AS (
     SELECT a, b
     FROM (
-        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y USING (shingle)
+        GROUP BY ALL
     ) JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE a <> b AND 100 * common >= 80 * (x.n_shingles + y.n_shingles - common)
 ), reachable AS (

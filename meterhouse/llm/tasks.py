@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -77,13 +78,12 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Co
 
 def map_each_group(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
     """Like :func:`map_groups`, with one call per group."""
-    return map_groups(rows, key, lambda table: (made for part in split_groups(table, key) for made in work(part)), schema)
 
+    def one_by_one(table: pa.Table) -> Iterator[Columns]:
+        for start, end in pairwise([*run_starts(table[key].to_numpy()), len(table)]):
+            yield from work(table[start:end])
 
-def split_groups(table: pa.Table, key: str) -> Iterator[pa.Table]:
-    """The runs of rows with the same ``key``."""
-    starts = run_starts(table[key].to_numpy()).tolist()
-    return (table.slice(start, end - start) for start, end in zip(starts, [*starts[1:], len(table)]))
+    return map_groups(rows, key, one_by_one, schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -20,7 +20,7 @@ _PROBE = "It's a  Test,\tof 12 Words:\n\nÉté \r\n 'll  end... " + " ".join(f"N
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Words with a capital initial made small, and cut between a letter and a mark, which leaves far fewer distinct ones.
+    """Words with a small initial, cut between a letter and a mark, which leaves far fewer distinct ones.
 
     Only ASCII is touched, and no initial that an accent could follow, so no character composes differently.
     """
@@ -75,13 +75,15 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
         words = split(pa.array([probe]))
-        return self._ids(probe) == [token for word in words.spell(np.arange(words.counts[0])) for token in self._ids(word)]
+        spelled = words.spell(np.arange(words.counts[0]))
+        return self._ids(probe) == [token for word in spelled for token in self._ids(word)]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._words, self._offsets, self._tokens = pd.Index([], np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self._words = pd.Index([], np.uint64)
+        self._offsets, self._tokens = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
         tokens, lengths = [self._tokens], [np.diff(self._offsets)]

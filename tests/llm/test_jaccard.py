@@ -47,7 +47,8 @@ def rows():
     drifting = prose(chance, 400).split()
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 10)]
     long = prose(chance, 60_000)
-    return with_odd_rows([*texts, long, edited(chance, long, 50), "A b C", "a B c", "É b c", "é b c", "a a a a a a", "a " * 9])
+    texts += [long, edited(chance, long, 50)]
+    return with_odd_rows([*texts, "A b C", "a B c", "É b c", "é b c", "a a a a a a", "a " * 9])
 
 
 def test_groups_and_links_equal_brute_force(spark, rows):

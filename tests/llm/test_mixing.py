@@ -50,7 +50,7 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(docs):
 
 
 def test_odd_rows_and_clashing_columns_pass_through(spark):
-    rows = [(1, None, "void"), (2, "", "void"), (None, "a", None), (3, "b" * 1_000_000, None), (4, "c", None), (4, "c", None)]
+    rows = [(1, None, "void"), (2, "", "void"), (None, "a", None), (3, "b" * 1_000_000, None), *[(4, "c", None)] * 2]
     docs = with_clashing_columns(table(spark, rows, COLUMNS))
     mixture = mix_sources(docs, epochs=20)
     assert mixture.columns == [name for name in docs.columns if name != "copy"] + ["copy", "shuffle_key"]

@@ -29,7 +29,8 @@ def encoder(tokenizer):
 
 
 @pytest.mark.parametrize(
-    "vocabulary, packing", [("word_bpe_49k.json", Packing()), ("byte_bpe_50k.json", Packing(window=64, shard_words=5_000))]
+    "vocabulary, packing",
+    [("word_bpe_49k.json", Packing()), ("byte_bpe_50k.json", Packing(window=64, shard_words=5_000))],
 )
 def test_every_id_lies_in_exactly_one_piece_of_a_full_sequence(spark, vocabulary, packing):
     chance = random.Random(12)
@@ -78,10 +79,12 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
     def weight(term, words):
         having = sum(term in other for other in corpus)
         damping = 1.2 * (0.25 + 0.75 * len(words) * len(corpus) / sum(map(len, corpus)))
-        return math.log(1 + (len(corpus) - having + 0.5) / (having + 0.5)) * words.count(term) * 2.2 / (words.count(term) + damping)
+        rarity = math.log(1 + (len(corpus) - having + 0.5) / (having + 0.5))
+        return rarity * words.count(term) * 2.2 / (words.count(term) + damping)
 
     found = InvertedIndex(TermBags.of(pa.array(shard)), statistics).more_like(0, query_terms=64)
-    assert found == pytest.approx([sum(weight(term, words) for term in set(corpus[0])) for words in corpus[:4]], rel=1e-5)
+    expected = [sum(weight(term, words) for term in set(corpus[0])) for words in corpus[:4]]
+    assert found == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

@@ -29,7 +29,7 @@ def brute_force(text):
     return [(kind, *m.span()) for kind, (rule, holds) in rules.items() for m in re.finditer(rule, text) if holds(m[0])]
 
 
-PIECES = ["a", "é", "_", "@", ".", "b.c", " ", "\n", "-", "+1", "(", "0", "25", "256", "1.2.", "4111 1111 1111 1111", "5550100"]
+PIECES = [*"aé_@. \n-(0", "b.c", "+1", "25", "256", "1.2.", "4111 1111 1111 1111", "5550100"]
 
 
 @settings(deadline=None, database=None, max_examples=1_000)
@@ -41,9 +41,9 @@ def test_base_spans_equal_the_plain_patterns(text):
 
 def test_the_model_finds_the_spans_of_unseen_examples():
     texts, truths = zip(*invented_examples(1_500, seed=99))
-    found = pii.default_model().find(list(texts))
-    hits = [any(f.start <= t.start and t.end <= f.end for f in spans) for spans, truth in zip(found, truths) for t in truth]
-    false_alarms = [any(f.kind in pii_spans.LEARNT_KINDS for f in spans) for spans, truth in zip(found, truths) if not truth]
+    cases = list(zip(pii.default_model().find(list(texts)), truths))
+    hits = [any(f.start <= t.start and t.end <= f.end for f in found) for found, truth in cases for t in truth]
+    false_alarms = [any(f.kind in pii_spans.LEARNT_KINDS for f in found) for found, truth in cases if not truth]
     assert sum(hits) / len(hits) > 0.95
     assert sum(false_alarms) / len(false_alarms) < 0.02
 

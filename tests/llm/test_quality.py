@@ -52,7 +52,8 @@ def test_counts_equal_brute_force_and_without_labels_only_the_rules_reject(spark
 def test_the_model_is_accurate_and_calibrated_on_unseen_documents(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(docs, labels.where("doc_id % 4 != 0"))
-    unseen = judge_quality(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id").where("NOT base_failed").toPandas()
+    judged = judge_quality(docs, model).where("NOT base_failed")
+    unseen = judged.join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
     assert (unseen.quality == 0).sum() >= 3
     assert (unseen.kept == (unseen.quality == 1)).mean() >= 0.98
     assert ((unseen.probability - unseen.quality) ** 2).mean() < 0.02

@@ -35,7 +35,10 @@ def texts(small_dir):
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.near_duplicates, statements.NEAR_DUPLICATES_SQL), (queries.nearest_vectors, statements.NEAREST_VECTORS_SQL)],
+    [
+        (queries.near_duplicates, statements.NEAR_DUPLICATES_SQL),
+        (queries.nearest_vectors, statements.NEAREST_VECTORS_SQL),
+    ],
     ids=["near_duplicates", "nearest_vectors"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, statement):

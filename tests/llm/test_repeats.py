@@ -41,7 +41,8 @@ def test_copies_passages_and_periodic_text(spark):
     for start, end in ((0, 399), (400, 800), (800, 1_201)):
         texts += [f"{prose(chance, 30)}{mark}{passage[start:end]}{mark}{prose(chance, 30)}" for mark in "12"]
     halves = prose(chance, 80)
-    texts += [halves, halves[:300], halves[300:], "z" * 400, "y" * 401, "ab" * 100_000, f"{texts[5]}|{prose(chance, 40_000)}{texts[6]}"]
+    texts += [halves, halves[:300], halves[300:], "z" * 400, "y" * 401, "ab" * 100_000]
+    texts.append(f"{texts[5]}|{prose(chance, 40_000)}{texts[6]}")
     assert_equals_brute_force(spark, with_odd_rows(texts), 400)
 
 
@@ -56,7 +57,8 @@ def test_splitting_crowded_buckets_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BUCKET_SEGMENTS", 3)
     chance = random.Random(7)
     passage = prose(chance, 12)
-    texts = [prose(chance, 4, 3) + passage[chance.randint(0, 40) : chance.randint(50, 90)] + prose(chance, 4, 3) for _ in range(80)]
+    excerpts = (passage[chance.randint(0, 40) : chance.randint(50, 90)] for _ in range(80))
+    texts = [prose(chance, 4, 3) + excerpt + prose(chance, 4, 3) for excerpt in excerpts]
     assert_equals_brute_force(spark, with_odd_rows(texts) + [(500, prose(chance, 9))] * 6, 40)
 
 

@@ -31,12 +31,13 @@ def assert_equals_brute_force(spark, rows, k, **settings):
 @pytest.mark.parametrize("tile", [(1024, 4096), (7, 40)])
 def test_a_third_of_the_vectors_are_equal(spark, tile):
     chance = random.Random(8)
-    rows = [(n * 7_001 - 900_000, [0.5] * 6 if n % 3 == 0 else [chance.gauss(0, 0.3) for _ in range(6)]) for n in range(300)]
+    vectors = [[0.5] * 6 if n % 3 == 0 else [chance.gauss(0, 0.3) for _ in range(6)] for n in range(300)]
+    rows = [(n * 7_001 - 900_000, vector) for n, vector in enumerate(vectors)]
     assert_equals_brute_force(spark, [*rows, (10, [0.0] * 6)], 10, tile=tile)
 
 
 def test_odd_vectors(spark):
-    rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, None), (2, [None, 1.0]), (30, [math.nan, 1.0]), (4, [-math.inf])]
+    rows = [*[(0, [1.0, -0.0001])] * 2, (1, None), (2, [None, 1.0]), (30, [math.nan, 1.0]), (4, [-math.inf])]
     rows += [(None, [9.0, 9.0]), (10, []), (5, [2.0]), (5, [3.0]), (6, [1.0, 2.0, 3.0]), (20, [1e6 + 0.37, 3e5])]
     rows += [(7, [2e6 + 0.11, 1.0]), (8, [3e38, 0.0]), (40, [-3e38, 1.0]), (2**63 - 1, [2.0]), (-(2**63), [2.0])]
     assert_equals_brute_force(spark, rows, 5)
