@@ -1,5 +1,6 @@
 """NumPy idioms that the operators share."""
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ import zstandard
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_HEADER = struct.Struct("<QQ")
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
@@ -109,15 +112,20 @@ def binary_parts(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) ->
 
 
 def compress(numbers: np.ndarray) -> bytes:
-    """Whole numbers in little space: their bytes are grouped by significance, so unused ones cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    """Whole numbers of 0 or more in little space: their bytes are grouped by significance, and unused ones left out."""
+    least = int(numbers.min()) if len(numbers) else 0
+    excess = (numbers - least).astype("<u8", copy=False)
+    planes = excess.view(np.uint8).reshape(-1, 8).T[: -(-int(excess.max(initial=0)).bit_length() // 8)]
     stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     # A block of its own gives each plane a code of its own.
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
+    return b"".join([_HEADER.pack(least, len(numbers)), *blocks, stream.flush()])
 
 
 def decompress(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     """The reverse of :func:`compress`, as signed or unsigned 64-bit numbers."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).reshape(-1).view(dtype)
+    (least, count), planes = _HEADER.unpack_from(packed), zstandard.decompress(packed[_HEADER.size :])
+    excess = np.zeros(count, "<u8")
+    for number in range(len(planes) // max(count, 1)):
+        excess.view(np.uint8)[number::8] = np.frombuffer(planes, np.uint8, count, number * count)
+    return (excess + least).view(dtype)

@@ -7,7 +7,7 @@ the shards are even whatever the skew, and sorted keys travel as compressed diff
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,19 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from meterhouse.llm import arrays
+from meterhouse.llm import arrays, exchange
+from meterhouse.llm.exchange import PARCELS, Route
 from meterhouse.llm.tasks import Columns, checkpoint, map_batches, map_each_group
 from meterhouse.llm.texts import Words, portions_of_text
 from meterhouse.sources.scratch import Stored
 
 # These bound a task's memory. No result depends on them.
 BLOCK_BYTES = 4 << 20
-KEYS_PER_SHARD = 3_000_000
+KEYS_PER_SHARD = 2_000_000
 
 # The highest bits of a key are its kind. Distinct keys and their counts are also summed by kind.
 _KIND_BITS = 2
-_N_KINDS = 1 << _KIND_BITS
 HASH_BITS = 64 - _KIND_BITS
+_POSITION_BITS = 33
 
 
 def as_keys(hashes: np.ndarray, kind: int = 0, bits: int = HASH_BITS) -> np.ndarray:
@@ -59,29 +60,36 @@ def word_blocks(docs: DataFrame) -> Stored:
     schema = StructType.fromDDL("n_items long, lengths array<long>, vocabulary binary, words binary")
     packed = map_batches(docs, _pack_blocks, schema.add("docs", ArrayType(others.toNullable())))
     content = F.struct("docs", "lengths", "vocabulary", "words").alias("content")
-    numbered = packed.select(F.monotonically_increasing_id().alias("block"), "n_items", content)
-    return checkpoint(numbered, n_items=F.coalesce(F.sum("n_items"), F.lit(0)))
+    # An id is a partition and a position in it. The blocks get numbers with few gaps once both ranges are known.
+    partition, position = F.shiftright("id", _POSITION_BITS), F.col("id") % (1 << _POSITION_BITS)
+    measures = {"n_items": F.sum("n_items"), "partitions": F.max(partition) + 1, "longest": F.max(position) + 1}
+    stored = checkpoint(
+        packed.select(F.monotonically_increasing_id().alias("id"), "n_items", content),
+        **{name: F.zeroifnull(measure) for name, measure in measures.items()},
+    )
+    numbered = stored.rows.select((partition * stored.metrics["longest"] + position).alias("block"), "content")
+    return replace(stored, rows=numbered, size=stored.metrics["partitions"] * stored.metrics["longest"])
 
 
 def corpus_totals(
-    blocks: Stored, count_keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], keys_per_word: int
+    blocks: Stored, count_keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], n_kinds: int = 1, per_word: int = 1
 ) -> Stored:
     """Sum over all blocks what ``count_keys`` returns for each: sorted keys and their counts.
 
-    The metrics ``n_keys`` and ``total`` list for each kind of key how many have a count above
-    zero, and the sum of their counts.
+    A word may give up to ``per_word`` keys of each kind. The metrics ``n_keys`` and ``total`` list for
+    each kind how many keys have a count above zero, and the sum of their counts.
     """
-    n_shards = blocks.metrics["n_items"] * keys_per_word // KEYS_PER_SHARD + 1
-    asking = partial(_ask_shards, count_keys, n_shards)
-    requests = map_batches(blocks.rows, asking, "shard long, block long, first long, keys binary, counts binary")
-    replies = map_each_group(
-        requests, "shard", _answer, "block long, first long, totals binary, n_keys array<long>, total array<long>"
-    )
+    shards_per_kind = blocks.metrics["n_items"] * per_word // KEYS_PER_SHARD + 1
+    n_shards = n_kinds * shards_per_kind
+    there, back = Route.to(n_shards, partial(_shard_of, shards_per_kind)), Route.to(blocks.size)
+    requests = there.relay(map_batches(blocks.rows, partial(_ask, count_keys, there), PARCELS), blocks.size)
+    schema = f"{PARCELS}, kind int, n_keys long, total long"
     by_kind = {
-        name: F.array(*(F.coalesce(F.sum(F.col(name)[kind]), F.lit(0)) for kind in range(_N_KINDS)))
+        name: F.array(*(F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col(name)))) for kind in range(n_kinds)))
         for name in ("n_keys", "total")
     }
-    return checkpoint(replies, **by_kind)
+    replies = checkpoint(map_each_group(requests, "target", n_shards, partial(_answer, back), schema), **by_kind)
+    return replace(replies, rows=back.relay(replies.rows.select("source", "target", "columns"), n_shards))
 
 
 def map_with_totals(
@@ -90,13 +98,12 @@ def map_with_totals(
     """Run ``work`` on each block with the corpus totals of its keys, in the order in which it named them."""
 
     def reunite(rows: pa.Table) -> Iterable[Columns]:
-        replies = rows.select(["first", "totals"]).drop_null().sort_by("first")["totals"].to_pylist()
-        counts = np.concatenate([np.zeros(0, np.int64), *map(arrays.decompress, replies)])
+        replies = rows.select(["source", "columns"]).drop_null()
+        counts = exchange.unpack(replies)[1] if len(replies) else np.zeros(0, np.int64)
         return work(Block.read(rows["content"].drop_null()[0]), counts)
 
-    replies = totals.rows.select("block", "first", "totals")
-    together = blocks.rows.select("block", "content").unionByName(replies, allowMissingColumns=True)
-    return map_each_group(together, "block", reunite, schema)
+    together = blocks.rows.withColumnRenamed("block", "target").unionByName(totals.rows, allowMissingColumns=True)
+    return map_each_group(together, "target", blocks.size, reunite, schema)
 
 
 def _pack_blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -112,35 +119,23 @@ def _pack_blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
         }
 
 
-def _ask_shards(count_keys: Callable, n_shards: int, blocks: pa.RecordBatch) -> Iterator[Columns]:
+def _shard_of(shards_per_kind: int, keys: np.ndarray) -> np.ndarray:
+    return (keys >> HASH_BITS - 32) * shards_per_kind >> 32
+
+
+def _ask(count_keys: Callable, route: Route, blocks: pa.RecordBatch) -> Iterator[Columns]:
     for number, content in zip(blocks["block"].to_pylist(), blocks["content"]):
         keys, counts = count_keys(Block.read(content))
-        shards = ((keys << _KIND_BITS >> 32) * n_shards >> 32).astype(np.int64)
-        starts = arrays.run_starts(shards)
-        yield {
-            "shard": shards[starts],
-            "block": np.full(len(starts), number),
-            "first": starts,
-            "keys": [arrays.compress(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, starts)[1:]],
-            "counts": [arrays.compress(part) for part in np.split(counts, starts)[1:]],
-        }
+        yield route.pack(number, keys, [counts, np.full(len(keys), number)])
 
 
-def _answer(requests: pa.Table) -> Iterator[Columns]:
-    asked = [arrays.decompress(packed.as_py(), np.uint64).cumsum() for packed in requests["keys"]]
-    ends, keys = np.cumsum([len(part) for part in asked]), np.concatenate(asked)
-    del asked
-    counts = np.concatenate([arrays.decompress(packed.as_py()) for packed in requests["counts"]])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = arrays.run_starts(keys)
-    sums, kinds = np.add.reduceat(counts[order], starts), (keys[starts] >> HASH_BITS).astype(np.uint8)
+def _answer(route: Route, requests: pa.Table) -> Iterator[Columns]:
+    keys, counts, blocks = exchange.unpack(requests)
+    kind, order = int(keys[0] >> HASH_BITS), np.argsort(keys, kind="stable")
+    starts = arrays.run_starts(keys[order])
+    sums = np.add.reduceat(counts[order], starts)
     counts[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
-    by_kind, on_other_rows = [sums[kinds == kind] for kind in range(_N_KINDS)], [None] * (len(requests) - 1)
-    yield {
-        "block": requests["block"].to_numpy(),
-        "first": requests["first"].to_numpy(),
-        "totals": [arrays.compress(part) for part in np.split(counts, ends[:-1])],
-        "n_keys": [[np.count_nonzero(part) for part in by_kind], *on_other_rows],
-        "total": [[part.sum() for part in by_kind], *on_other_rows],
-    }
+    summary = {"kind": kind, "n_keys": np.count_nonzero(sums), "total": sums.sum()}
+    del keys, order, starts, sums
+    replies = route.pack(requests["target"][0].as_py(), *exchange.by_address(blocks, counts))
+    yield replies | {name: [value] + [None] * (len(replies["target"]) - 1) for name, value in summary.items()}

@@ -120,7 +120,7 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> Stored:
     At least one row of each class has its ``shared`` shingles, rarest first.
     """
     blocks = counting.word_blocks(docs.select(F.col("doc_id").cast("long"), text_key(), "text"))
-    totals = counting.corpus_totals(blocks, partial(_document_counts, width), keys_per_word=1)
+    totals = counting.corpus_totals(blocks, partial(_document_counts, width))
     schema = "doc_id long, text_key long, n_shingles long, class binary, route long, shared binary"
     sets = checkpoint(counting.map_with_totals(blocks, totals, partial(_describe_sets, width, percent), schema))
     blocks.release()

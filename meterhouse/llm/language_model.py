@@ -51,7 +51,7 @@ def score_documents(docs: DataFrame, held_out: Column, strengths: Sequence[float
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     blocks = counting.word_blocks(docs.select(F.col("doc_id").cast("long"), flag, "text"))
     order = len(strengths) + 1
-    totals = counting.corpus_totals(blocks, partial(_training_counts, order), keys_per_word=order)
+    totals = counting.corpus_totals(blocks, partial(_training_counts, order), n_kinds=2, per_word=max(order - 1, 1))
     smoothing = _Smoothing(totals.metrics["total"][_WORD_KIND], totals.metrics["n_keys"][_WORD_KIND], tuple(strengths))
     return counting.map_with_totals(blocks, totals, partial(_score_block, smoothing), _SCORES)
 

@@ -57,6 +57,11 @@ class _Job:
     statistics: Broadcast
     id_type: type
 
+    @property
+    def n_shards(self) -> int:
+        corpus = self.statistics.value
+        return (corpus.n_words + _WORDS_PER_DOC * corpus.n_docs) // self.packing.shard_words + 1
+
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
     """Encode each ``text``, add the end id, and place every id in exactly one sequence.
@@ -76,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     id_type = np.uint16 if max(encoder_for(definition).n_ids - 1, packing.end_id) < 1 << 16 else np.uint32
     job = _Job(packing, context.broadcast(definition), context.broadcast(Statistics.of(texts)), id_type)
     encoded = map_partitions(texts, partial(_encode, job), _ENCODED)
-    return map_each_group(encoded, "shard", partial(_pack_shard, job), _PIECES)
+    return map_each_group(encoded, "shard", job.n_shards, partial(_pack_shard, job), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -153,8 +158,7 @@ def _choose_shards(job: _Job, bags: TermBags, row_hashes: np.ndarray) -> np.ndar
     worst_load = statistics.frequencies[terms] * (bags.lengths[docs] + float(_WORDS_PER_DOC))
     n_salts = np.ceil(worst_load * _ROUTES_PER_SHARD / job.packing.shard_words).astype(np.uint64)
     routes[docs] = arrays.chain(terms.view(np.uint64), row_hashes[docs] % n_salts)
-    n_shards = (statistics.n_words + _WORDS_PER_DOC * statistics.n_docs) // job.packing.shard_words + 1
-    return (routes % n_shards).view(np.int64)
+    return (routes % job.n_shards).view(np.int64)
 
 
 def _pack_shard(job: _Job, shard: pa.Table) -> Iterator[Columns]:

@@ -23,6 +23,8 @@ Columns = dict[str, object]
 
 _LIBRARY = Path(__file__).parents[1]
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_GROUPS_PER_TASK = 2
+_MAX_TASKS = 100_000
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -62,7 +64,9 @@ def map_batches(
     return map_partitions(rows, lambda batches: (made for batch in batches for made in work(batch)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str, tasks: int | None = None
+) -> DataFrame:
     """Run ``work`` on tables that hold some whole groups, one after the other, of the bigint column ``key``.
 
     A call for each of millions of tiny groups would cost more than the work. The caller bounds the
@@ -73,17 +77,21 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Co
         for table in _whole_groups(batches, key):
             yield from work(table)
 
-    return map_partitions(rows.repartition(key).sortWithinPartitions(key), regroup, schema)
+    dealt = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+    return map_partitions(dealt.sortWithinPartitions(key), regroup, schema)
 
 
-def map_each_group(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
-    """Like :func:`map_groups`, with one call per group."""
+def map_each_group(
+    rows: DataFrame, key: str, n_groups: int, work: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, with one call for each of about ``n_groups`` large groups, and a few to a task."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_groups // _GROUPS_PER_TASK)
 
     def one_by_one(table: pa.Table) -> Iterator[Columns]:
         for start, end in pairwise([*run_starts(table[key].to_numpy()), len(table)]):
             yield from work(table[start:end])
 
-    return map_groups(rows, key, one_by_one, schema)
+    return map_groups(rows, key, one_by_one, schema, min(tasks, _MAX_TASKS))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.llm import counting, queries
+from meterhouse.llm import counting, exchange, queries
 from meterhouse.llm.language_model import score_documents
 from tests.llm.corpus import documents, edited, prose, with_odd_rows, words_of
 from tests.support import assert_rows
@@ -46,9 +46,10 @@ class PlainModel:
         )
 
 
-@pytest.mark.parametrize("strengths", [(), (2.0,), (60.0, 10.0), (3.0, 2.0, 1.0)])
-def test_scores_equal_brute_force(spark, strengths, monkeypatch):
+@pytest.mark.parametrize("strengths, fan_out", [((), 99), ((2.0,), 2), ((60.0, 10.0), 99), ((3.0, 2.0, 1.0), 6)])
+def test_scores_equal_brute_force(spark, strengths, fan_out, monkeypatch):
     monkeypatch.setattr(counting, "KEYS_PER_SHARD", 10_000)
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
     chance = random.Random(5)
     texts = [prose(chance, chance.randint(1, 200), chance.choice([4, 30, 5_000])) for _ in range(60)]
     rows = with_odd_rows([*texts, *(edited(chance, text, 3).title() for text in texts), prose(chance, 30_000, 200)])
