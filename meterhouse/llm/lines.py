@@ -16,6 +16,11 @@ _BITS = 64 * len(_HALVES)
 # Shorter words occur in most lines, and would make all SimHashes alike.
 _MIN_WORD_BYTES = 4
 _LANE_BITS = (8, 16, 32)
+_LONGEST_LINE_BY_CHARACTERS = 200
+# A four-byte UTF-8 character, and the 19 bits in it that may be set freely.
+_WIDE_CHARACTER, _FREE_BITS = 0xF2808080, 0x013F3F3F
+# Beyond this many lines, it pays to look for a few links that spare comparing all pairs. No result depends on it.
+_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -24,9 +29,12 @@ class Likeness:
 
     Their 128-bit SimHashes, of their words of four bytes or more, must agree in one of ``blocks``
     equal blocks and differ in at most ``max_distance`` bits. And their edit similarity, one minus the
-    Levenshtein distance over the greater length, must be ``percent`` or more. By the pigeonhole
-    principle, hashes that differ in fewer bits than there are blocks always agree in one. More blocks
-    find more lines, but each bit that a block loses doubles the unrelated lines that meet in a bucket.
+    Levenshtein distance over the greater length, must be ``percent`` or more. Edits are counted in
+    characters if both lines have at most 200, and otherwise in words.
+
+    By the pigeonhole principle, hashes that differ in fewer bits than there are blocks always agree
+    in one. More blocks find more lines, but each bit that a block loses doubles the unrelated lines
+    that meet in a bucket. Beyond some ten billion distinct lines, use four blocks.
     """
 
     blocks: int = 5
@@ -54,7 +62,7 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
     keyed = normalised.withColumn("line", F.when(F.col("form") != "", F.xxhash64("form")))
     stored = checkpoint(keyed, most_votes=F.max(_most_votes()))
     lines = stored.rows.where("line IS NOT NULL")
-    members = _bucket_members(checkpoint(_distinct_lines(lines, stored.metrics["most_votes"] or 0)), likeness.blocks)
+    members = _bucket_members(checkpoint(_distinct_lines(lines, stored.metrics["most_votes"] or 0)), likeness)
     dropped = checkpoint(_later_occurrences(lines, _line_groups(members, lines, likeness)))
     stored.release()
 
@@ -120,33 +128,77 @@ def _line_groups(members: Stored, lines: DataFrame, likeness: Likeness) -> Store
     """The ``component`` of each ``node``, a line that is linked with another.
 
     A bucket of near copies has too many pairs to compare, but needs few to be connected. So each
-    line is first compared with its bucket's most frequent line only. After that, the only pairs
-    that can change anything have a line outside of that pivot's group, and all those are compared.
+    line is first compared with its bucket's pivots only. Where that leaves a crowd apart, as with
+    the fillings of a template, each is compared with the next in alphabetical order. After that,
+    the only pairs that can change anything have a line outside of their bucket's largest group, and
+    all those are compared.
     """
-    pivots, others = members.rows.where("line = pivot"), members.rows.where("line != pivot")
-    groups = connected_components(_verified(_plausible_pairs(pivots, others, "line", likeness), lines, likeness))
-
-    labelled = checkpoint(_with_group(members.rows, groups)).rows
-    members.release()
-    of_pivot = labelled.where("line = pivot").select("bucket", "group")
-    others = labelled.where("line != pivot")
-    outsiders = checkpoint(others.join(of_pivot, ["bucket", "group"], "left_anti")).rows
-    more = checkpoint(_verified(_plausible_pairs(outsiders, others, "group", likeness), lines, likeness))
-    return connected_components(more.rows.union(groups.rows)) if more.size else groups
+    pivots, others = members.rows.where("is_pivot"), members.rows.where("NOT is_pivot")
+    with_pivots = checkpoint(_plausible_pairs(pivots, members.rows, "x.line != y.line", likeness)).rows
+    forms = _forms_of(with_pivots, lines)
+    groups = connected_components(_verified(with_pivots, forms, likeness))
+
+    placed = _with_standing(others, groups)
+    if placed.metrics["most_outsiders"] > _CROWD:
+        neighbours = _alphabetical_neighbours(placed.rows.where(f"n_outsiders > {_CROWD}"), forms, likeness)
+        groups = _merged(groups, _verified(neighbours, forms, likeness))
+        placed = _with_standing(others, groups)
+
+    each_once = "x.group != y.group AND (x.line < y.line OR NOT y.is_outsider)"
+    remaining = checkpoint(_plausible_pairs(placed.rows.where("is_outsider"), placed.rows, each_once, likeness))
+    if not remaining.size:
+        return groups
+    return _merged(groups, _verified(remaining.rows, _forms_of(remaining.rows, lines), likeness))
 
 
-def _bucket_members(hashed: Stored, blocks: int) -> Stored:
-    """A row for each distinct line and each ``bucket`` that it shares with another, with the bucket's ``pivot``."""
-    entries = hashed.rows.withColumn("bucket", F.explode(F.array(*(_block(n, _BITS // blocks) for n in range(blocks)))))
-    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1").drop("count"))
+def _bucket_members(hashed: Stored, likeness: Likeness) -> Stored:
+    """A row for each distinct line and each ``bucket`` that it shares with another.
+
+    A bucket's most frequent line ``is_pivot``. In a crowded one a random line is too, and so
+    probably one of the crowd.
+    """
+    blocks = (_block(number, _BITS // likeness.blocks) for number in range(likeness.blocks))
+    entries = hashed.rows.withColumn("bucket", F.explode(F.array(*blocks)))
+    # Most buckets with company hold two lines that met by chance. The XOR of their hashes tells so at once.
+    are_close = f"{_distance('bit_xor({0})')} <= {likeness.max_distance}"
+    worthwhile = entries.groupBy("bucket").agg(F.expr(f"count(*) > 2 OR count(*) = 2 AND {are_close} AS worthwhile"))
+    shared = checkpoint(worthwhile.where("worthwhile").select("bucket"))
     unled = checkpoint(entries.join(broadcast_if_small(shared), "bucket", "left_semi"))
-    pivots = checkpoint(unled.rows.groupBy("bucket").agg(F.max_by("line", "copies").alias("pivot")))
-    members = checkpoint(unled.rows.drop("copies").join(broadcast_if_small(pivots), "bucket"))
+    choices = F.max_by("line", "copies").alias("frequent"), F.when(F.count("*") > _CROWD, F.min("line")).alias("random")
+    pivots = checkpoint(unled.rows.groupBy("bucket").agg(*choices))
+    is_pivot = F.expr("line = frequent OR line <=> random").alias("is_pivot")
+    led = unled.rows.join(broadcast_if_small(pivots), "bucket")
+    members = checkpoint(led.select("bucket", "line", "length", *_HALVES, is_pivot))
     for step in (hashed, shared, unled, pivots):
         step.release()
     return members
 
 
+def _with_standing(members: DataFrame, groups: Stored) -> Stored:
+    """Add each line's ``group``, whether it ``is_outsider`` to its bucket's largest, and how many there are."""
+    grouped = _with_group(members, groups)
+    largest, n_outsiders = F.max(F.struct("count", "group"))["group"], F.sum("count") - F.max("count")
+    sizes = grouped.groupBy("bucket", "group").count()
+    buckets = checkpoint(sizes.groupBy("bucket").agg(largest.alias("largest"), n_outsiders.alias("n_outsiders")))
+    unsettled = grouped.join(broadcast_if_small(buckets).where("n_outsiders > 0"), "bucket")
+    return checkpoint(
+        unsettled.withColumn("is_outsider", F.col("group") != F.col("largest")),
+        most_outsiders=F.zeroifnull(F.max("n_outsiders")),
+    )
+
+
+def _alphabetical_neighbours(members: DataFrame, forms: DataFrame, likeness: Likeness) -> DataFrame:
+    ordered = members.join(forms, "line").orderBy("bucket", "form").drop("form")
+    numbered = checkpoint(ordered.withColumn("place", F.monotonically_increasing_id())).rows
+    sides = (numbered.withColumn("bucket", F.array("bucket", F.col("place") + step)) for step in (0, 1))
+    return _plausible_pairs(*sides, "x.group != y.group", likeness)
+
+
+def _merged(groups: Stored, links: DataFrame) -> Stored:
+    more = checkpoint(links)
+    return connected_components(more.rows.union(groups.rows)) if more.size else groups
+
+
 def _block(number: int, width: int) -> Column:
     """A block of the SimHash, with its number in the bits above it."""
     start = number * width
@@ -156,51 +208,74 @@ def _block(number: int, width: int) -> Column:
     return bits.bitwiseAND((1 << width) - 1) + (number << width)
 
 
-def _plausible_pairs(some: DataFrame, others: DataFrame, differing: str, likeness: Likeness) -> DataFrame:
-    """The lines ``a`` < ``b`` of a bucket that differ in the named column, and are close in hash and length."""
-    distance = " + ".join(f"bit_count(x.{half} ^ y.{half})" for half in _HALVES)
+def _distance(differing_bits: str) -> str:
+    return " + ".join(f"bit_count({differing_bits.format(half)})" for half in _HALVES)
+
+
+def _plausible_pairs(some: DataFrame, others: DataFrame, wanted: str, likeness: Likeness) -> DataFrame:
+    """The lines ``a`` < ``b`` of a bucket that are close in hash and length, and ``wanted`` as ``x`` and ``y``."""
     close = F.expr(
-        f"x.bucket = y.bucket AND x.`{differing}` != y.`{differing}` AND {distance} <= {likeness.max_distance}"
+        f"x.bucket = y.bucket AND {wanted} AND {_distance('x.{0} ^ y.{0}')} <= {likeness.max_distance}"
         f" AND 100L * least(x.length, y.length) >= {likeness.percent}L * greatest(x.length, y.length)"
     )
     met = some.alias("x").join(others.alias("y"), close)
     return met.selectExpr("least(x.line, y.line) AS a", "greatest(x.line, y.line) AS b").distinct()
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose edit similarity is high enough."""
-    pairs = checkpoint(candidates).rows
+def _forms_of(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     found = lines.select("line", "form").join(broadcast_if_small(wanted), "line", "left_semi")
-    forms = checkpoint(found.dropDuplicates(["line"])).rows
+    return checkpoint(found.dropDuplicates(["line"])).rows
+
+
+def _verified(pairs: DataFrame, forms: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs whose edit similarity is high enough."""
     spelled = pairs.join(forms.toDF("a", "form_a"), "a").join(forms.toDF("b", "form_b"), "b")
     return spelled.where(edit_similar(F.col("form_a"), F.col("form_b"), likeness.percent)).select("a", "b")
 
 
 def edit_similar(one: Column, other: Column, percent: int) -> Column:
-    """Whether two normalised lines have an edit similarity of ``percent`` or more.
+    """Whether two normalised lines have an edit similarity of ``percent`` or more; see :class:`Likeness`."""
+    length, words = F.greatest(F.length(one), F.length(other)), F.array(F.split(one, " "), F.split(other, " "))
+    by_characters = _within(one, other, _allowed_edits(length, percent))
+    by_words = bound(words, lambda both: _similar_in_words(both[0], both[1], percent))
+    return F.when(length <= _LONGEST_LINE_BY_CHARACTERS, by_characters).otherwise(by_words)
+
+
+def _similar_in_words(one: Column, other: Column, percent: int) -> Column:
+    """Levenshtein's distance takes quadratic time, so counting the places that differ settles most pairs first.
 
-    Levenshtein's distance takes quadratic time. The cost of editing the lines word by word is an
-    upper bound that takes linear time and settles most pairs. The others lose their equal first
-    and last words before they are compared, which never changes a distance.
+    The others lose their equal first and last words, which never changes a distance. Each remaining
+    word is then hashed to one character.
     """
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)).cast("long") * (100 - percent) / 100).cast("int")
-    words = F.split(one, " "), F.split(other, " ")
-    word_edits = F.zip_with(
-        *words, lambda a, b: F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b)) + 1))
-    )
-    upper_bound = F.aggregate(word_edits, F.lit(0), lambda total, edits: total + edits)
+    allowed = _allowed_edits(F.greatest(F.size(one), F.size(other)), percent)
+
+    def agreement(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
+
+    def n_leading(agrees: Column) -> Column:
+        return F.array_position(F.array_append(agrees, False), False) - 1
+
+    def as_characters(words: Column) -> Column:
+        codes = F.transform(words, lambda word: F.hex(F.xxhash64(word).bitwiseAND(_FREE_BITS) + _WIDE_CHARACTER))
+        return F.unhex(F.array_join(codes, "")).cast("string")
+
+    def middles_within_allowed(ends: Column) -> Column:
+        trimmed = F.least(ends[0] + ends[1], F.size(one), F.size(other))
+        middles = (F.slice(words, ends[0] + 1, F.size(words) - trimmed) for words in (one, other))
+        return _within(*map(as_characters, middles), allowed)
+
+    ends = F.array(n_leading(agreement(one, other)), n_leading(agreement(F.reverse(one), F.reverse(other))))
+    n_differing = F.size(F.array_remove(agreement(one, other), True))
+    return F.when(n_differing <= allowed, True).otherwise(bound(ends, middles_within_allowed))
+
 
-    def n_equal(a: Column, b: Column) -> Column:
-        return F.array_position(F.array_append(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False), False) - 1
+def _allowed_edits(length: Column, percent: int) -> Column:
+    return F.floor(length.cast("long") * (100 - percent) / 100).cast("int")
 
-    def is_within_allowed(ends: Column) -> Column:
-        trimmed = F.least(ends["head"] + ends["tail"], *map(F.size, words))
-        middles = (F.slice(some, ends["head"] + 1, F.size(some) - trimmed) for some in words)
-        return F.call_function("levenshtein", *(F.concat_ws(" ", middle, F.lit("")) for middle in middles), allowed) >= 0
 
-    ends = F.struct(n_equal(*words).alias("head"), n_equal(*map(F.reverse, words)).alias("tail"))
-    return F.when(upper_bound <= allowed, True).otherwise(bound(ends, is_within_allowed))
+def _within(one: Column, other: Column, edits: Column) -> Column:
+    return F.call_function("levenshtein", one, other, edits) >= 0
 
 
 def _with_group(lines: DataFrame, groups: Stored) -> DataFrame:

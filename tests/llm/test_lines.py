@@ -40,6 +40,8 @@ def levenshtein(one, other):
 
 
 def is_similar(one, other, percent):
+    if max(len(one), len(other)) > 200:
+        one, other = one.split(), other.split()
     return 100 * levenshtein(one, other) <= (100 - percent) * max(len(one), len(other))
 
 
@@ -78,6 +80,14 @@ def test_kept_lines_equal_brute_force(spark, likeness):
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
 
 
+def test_the_fillings_of_a_template_are_grouped_as_by_brute_force(spark):
+    chance = random.Random(15)
+    stamps = {"posted at " + " ".join(str(chance.randrange(100, 102)) for _ in range(9)) for _ in range(110)}
+    rows = list(enumerate(sorted(stamps, key=lambda stamp: stamp[::-1])))
+    found = drop_repeated_lines(documents(spark, rows), Likeness(percent=97))
+    assert_rows(found.select("doc_id", "text", "n_lines_dropped"), list(brute_force(rows, Likeness(percent=97))))
+
+
 def test_odd_rows_and_very_long_lines(spark):
     chance = random.Random(10)
     long, many = prose(chance, 80_000, 10**6), "\n".join(["same"] * 50_000)
@@ -95,8 +105,9 @@ def test_no_rows_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_the_quick_bound_never_changes_a_verdict(spark):
+def test_the_short_cuts_never_change_a_verdict(spark):
     chance = random.Random(11)
-    pairs = [(line, edited(chance, line, 2)) for line in (prose(chance, chance.randint(1, 15), 20) for _ in range(400))]
+    lines = [prose(chance, chance.randint(1, 60), chance.choice([2, 20])) for _ in range(600)]
+    pairs = [(line, edited(chance, line, chance.randint(0, 14))) for line in lines]
     verdicts = table(spark, pairs, "a string, b string").select("*", edit_similar(F.col("a"), F.col("b"), 85))
     assert_rows(verdicts, [(a, b, is_similar(a, b, 85)) for a, b in pairs])
