@@ -51,16 +51,14 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pool = checkpoint(
-        _usable(candidates), norm=F.max(_norm_bound(scale)), min_id=F.min("vec_id"), max_id=F.max("vec_id")
-    )
-    number = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(pool.size // tile[1] + 1)).alias("number")
-    blocks = checkpoint(pool.rows.groupBy(number).agg(F.collect_list(F.struct("vec_id", "vector")).alias("candidates")))
-    pool.release()
+    pool = _usable(candidates)
+    size, norm, *id_range = pool.agg(F.count("*"), F.max(_norm_bound(scale)), F.min("vec_id"), F.max("vec_id")).first()
+    number = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(size // tile[1] + 1)).alias("number")
+    blocks = checkpoint(pool.groupBy(number).agg(F.collect_set(F.struct("vec_id", "vector")).alias("candidates")))
 
-    bound = F.ceil(F.least(_norm_bound(scale) * (pool.metrics["norm"] or 0.0) + 1, F.lit(float(MAX_SCORE))))
+    bound = F.ceil(F.least(_norm_bound(scale) * (norm or 0.0) + 1, F.lit(float(MAX_SCORE))))
     cuts = checkpoint(
-        _usable(queries).select(
+        _usable(queries).distinct().select(
             F.monotonically_increasing_id().alias("query"),
             F.col("vec_id").alias("query_id"),
             "vector",
@@ -74,10 +72,10 @@ def top_k(
     )
     n_queries, settled = cuts.size, [cuts.rows.where("settled")]
     while cuts.metrics["n_open"]:
-        still_open = cuts.rows.where("NOT settled")
+        still_open = cuts.right_sized().where("NOT settled")
         tiles = _tiles(still_open, cuts.metrics["n_open"], blocks, tile[0])
         bins = map_batches(tiles, partial(_histograms, k, scale), "query long, bin long, n long, min long, max long")
-        narrowed = _narrow(still_open, bins, k, pool.metrics["min_id"], pool.metrics["max_id"])
+        narrowed = _narrow(still_open, bins, k, cuts.metrics["n_open"] // tile[0] + 1, *id_range)
         cuts = checkpoint(narrowed, n_open=F.count_if(~F.col("settled")))
         settled.append(cuts.rows.where("settled"))
 
@@ -90,7 +88,7 @@ def top_k(
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite)
-    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector")).distinct()
+    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
 def _norm_bound(scale: int) -> Column:
@@ -112,9 +110,10 @@ def _tiles(cuts: DataFrame, n_queries: int, blocks: Stored, block_rows: int) ->
     return offered.join(asking, ["block", "lane"]).select("queries", "candidates")
 
 
-def _narrow(cuts: DataFrame, bins: DataFrame, k: int, min_id: int | None, max_id: int | None) -> DataFrame:
+def _narrow(cuts: DataFrame, bins: DataFrame, k: int, tasks: int, min_id: int | None, max_id: int | None) -> DataFrame:
     """Move each cut to the keys in the bin that holds the k-th candidate, or the last one if there are fewer."""
-    totals = bins.groupBy("query", "bin").agg(F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"))
+    summed = F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max")
+    totals = bins.groupBy("query", "bin").agg(*summed).coalesce(tasks)
     in_order = Window.partitionBy("query").orderBy("bin")
     through = F.col("before") + F.col("through")
     chosen = (
