@@ -97,7 +97,7 @@ def simhashes(forms: DataFrame, lane_bits: int) -> DataFrame:
         .select(*key, F.xxhash64("word").alias("low"))
         .withColumn("high", F.xxhash64("low"))
     )
-    tallies = [f"sum(shiftright({half}, {bit}) & {lanes}) AS {half}_{bit}" for half in _HALVES for bit in range(lane_bits)]
+    tallies = [f"sum(shiftright({half}, {n}) & {lanes}) AS {half}_{n}" for half in _HALVES for n in range(lane_bits)]
     # With this added, a lane reaches its second highest bit exactly if it holds more than half of the votes.
     lift = f"({(1 << lane_bits - 2) - 1} - count(*) div 2) * {lanes} AS lift"
 

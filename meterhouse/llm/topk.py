@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with distributed histogram selection.
 
 Queries and candidates meet in tiles, each a matrix product in one task. Scores never leave their
-tile. Instead, each round sums the tiles' histograms, and narrows for each query the range that
+tile. Instead, each pass sums the tiles' histograms, and narrows for each query the range that
 holds its k-th best score. Once that is a single score which too many candidates share, the same
-rounds go on over their ids. A last pass lets through just the k candidates before the cut.
+passes go on over their ids. A last one lets through just the k candidates before the cut.
 """
 
 from collections.abc import Iterator
