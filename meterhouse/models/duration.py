@@ -50,5 +50,5 @@ def predict_minutes(pace: CellModel, trips: DataFrame) -> DataFrame:
 def _ridge(cells: DataFrame, totals: Mapping[str, float]) -> LinearRegressionModel:
     # MLlib divides the penalty by the spread of the labels.
     penalty = _PRIOR_TRIPS / totals["weight"] * totals["spread"]
-    ridge = LinearRegression(solver="l-bfgs", weightCol="weight", standardization=False, regParam=penalty, tol=1e-4)
+    ridge = LinearRegression(solver="l-bfgs", weightCol="weight", standardization=False, regParam=penalty, tol=1e-2)
     return ridge.fit(cells)

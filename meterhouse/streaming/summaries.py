@@ -110,6 +110,7 @@ def current_spells(pieces: DataFrame) -> DataFrame:
     """
     max_pause = F.lit(timedelta(seconds=MAX_PAUSE_SECONDS))
     merge = partial(merge_spells, start="first_pickup", end="last_pickup", size="trip_count", max_gap=max_pause)
-    monthly = merge(fold_pieces(pieces), [_ZONE, *PICKUP_MONTH]).select(*BUSY_SPELLS.names)
-    near_the_turn = F.month(F.col("first_pickup") - max_pause) != F.month(F.col("last_pickup") + max_pause)
-    return monthly.where(~near_the_turn).unionByName(merge(monthly.where(near_the_turn), [_ZONE]))
+    monthly = merge(fold_pieces(pieces), [_ZONE, *PICKUP_MONTH])
+    is_inner = F.month(F.col("first_pickup") - max_pause) == F.month(F.col("last_pickup") + max_pause)
+    apart = monthly.withColumns({name: F.when(is_inner, F.col(name)) for name in PICKUP_MONTH})
+    return merge(apart, [_ZONE, *PICKUP_MONTH]).select(*BUSY_SPELLS.names)
