@@ -100,7 +100,9 @@ def candidates(text: str, start: int, end: int) -> Iterator[Span]:
         n_digits = 0
         for first in reversed(run):
             n_digits += len(first[0].strip("()"))
-            yield from (Span(kind, first.start(), group.end()) for kind, fits in _DIGITS.items() if n_digits in fits)
+            kinds = [kind for kind, fits in _DIGITS.items() if n_digits in fits]
+            if kinds and not _is_amid_numbers(text, first.start(), group.end()):
+                yield from (Span(kind, first.start(), group.end()) for kind in kinds)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -121,6 +123,12 @@ def describe(text: str, span: Span) -> list[float]:
     return [*kind, *_format_features(text[span.start : span.end]), *_context_features(span.kind, before, after)]
 
 
+def _is_amid_numbers(text: str, start: int, end: int) -> bool:
+    """Whether more numbers follow on both sides, set off just as the span's own groups are, as in a table."""
+    before, after = text[max(0, start - 2) : start], text[end : end + 2]
+    return before[:1].isdigit() and after[1:].isdigit() and before[1:] == after[0] and after[0] in text[start:end]
+
+
 def _is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(len(number := part.lstrip("0")) <= 3 and int(number or 0) <= 255 for part in value.split("."))
