@@ -5,6 +5,7 @@ Rows stay the same, also after a stop at any point. No other job may write to th
 
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +70,11 @@ def _files_wanted(table: MonthTable, target_bytes: int) -> dict[Month, int]:
 
 def _into_files(table: MonthTable, wanted: Mapping[Month, int], rows: DataFrame) -> DataFrame:
     """Rows are dealt by their place in the staged files, so even a flood of equal ones is spread evenly."""
-    n_files = F.coalesce(*(F.when(in_months([month], table.partition), n) for month, n in wanted.items()))
-    origin = rows.metadataColumn("_metadata")
-    number = F.pmod(F.xxhash64(origin["file_name"], origin["row_index"]), n_files)
-    numbered = rows.select(F.struct("*").alias("row"), *table.partition, number.alias("number"))
-    return numbered.repartitionByRange(sum(wanted.values()), *table.partition, "number").select("row.*")
+    origin, firsts = rows.metadataColumn("_metadata"), [0, *accumulate(wanted.values())]
+    place = F.hash(origin["file_name"], origin["row_index"])
+    numbers = (
+        F.when(in_months([month], table.partition), first + F.pmod(place, F.lit(n_files)))
+        for (month, n_files), first in zip(wanted.items(), firsts)
+    )
+    numbered = rows.select(F.struct("*").alias("row"), F.coalesce(*numbers).alias("number"))
+    return numbered.repartitionById(firsts[-1], "number").select("row.*")
