@@ -8,6 +8,7 @@ from meterhouse.plans import stages
 from meterhouse.schema import CORE
 from meterhouse.sources.database import SETTING_PREFIX
 from meterhouse.sources.trial_database import trial_database
+from tests import awkward
 from tests.support import assert_rows, data_files, stopped_at, trip, write_file
 
 
@@ -98,6 +99,11 @@ def test_merging_recovering_and_compacting(cli, lake, tmp_path):
     assert len(data_files(lake.distinct_trips.folder(Month(2024, 1)))) == 1
 
 
+def test_updating_from_the_register_leaves_a_lake_that_verifies(cli, lake, awkward_dir):
+    assert cli("update", awkward_dir) == cli("update", awkward_dir) == cli("verify") == 0
+    assert lake.file_outcomes.read().count() == len(awkward.file_register())
+
+
 def test_verifying_and_reporting(spark, cli, archive, tmp_path):
     assert cli("verify") == 1
     assert cli("ingest", "--source", archive, "2024", "1", "2") == cli("run", "2024", "2") == 0
