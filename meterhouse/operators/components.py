@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.sources.scratch import Stored, store
+from meterhouse.sources.scratch import Stored, store, stored_briefly
 
 
 def connected_components(edges: DataFrame) -> Stored:
@@ -35,6 +35,21 @@ def connected_components(edges: DataFrame) -> Stored:
     return labels
 
 
+def extend_components(labels: Stored, edges: DataFrame) -> Stored:
+    """The result of :func:`connected_components` for a labelled graph that gains more edges.
+
+    Each known component counts as one node, so the steps follow the new edges and not the whole graph.
+    """
+    ends = _relabel(_relabel(edges.select("a", "b"), "a", labels), "b", labels)
+    with stored_briefly(ends.where(F.col("a") != F.col("b"))) as bridges:
+        if not bridges.size:
+            return labels
+        unions = connected_components(bridges.rows)
+    extended = store(_relabel(labels.rows, "component", unions).unionByName(unions.rows).distinct())
+    unions.release()
+    return extended
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = F.least(
         *(F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in ("a", "b"))
