@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.expressions import ROW_KEY, bound, precedence, restored, set_aside, text_key
 from meterhouse.llm.tasks import checkpoint
-from meterhouse.operators.components import connected_components
+from meterhouse.operators.components import connected_components, extend_components
 from meterhouse.operators.joins import broadcast_if_small, join_null_safe
 from meterhouse.sources.scratch import Stored
 
-_HALVES = ("low", "high")
-_BITS = 64 * len(_HALVES)
+_BLOCK_BITS = 32
+_BLOCK_MASK = (1 << _BLOCK_BITS) - 1
 # Shorter words occur in most lines, and would make all SimHashes alike.
 _MIN_WORD_BYTES = 4
 _LANE_BITS = (8, 16, 32)
@@ -27,23 +27,27 @@ _CROWD = 32
 class Likeness:
     """When two normalised lines are linked.
 
-    Their 128-bit SimHashes, of their words of four bytes or more, must agree in one of ``blocks``
-    equal blocks and differ in at most ``max_distance`` bits. And their edit similarity, one minus the
-    Levenshtein distance over the greater length, must be ``percent`` or more. Edits are counted in
-    characters if both lines have at most 200, and otherwise in words.
+    A line's SimHash has ``blocks`` blocks of 32 bits. Each of its distinct words of four bytes or more
+    votes in just one block, chosen by the word's hash. So an edit spoils at most two blocks, and by the
+    pigeonhole principle fewer than ``blocks / 2`` edits always leave some untouched.
 
-    By the pigeonhole principle, hashes that differ in fewer bits than there are blocks always agree
-    in one. More blocks find more lines, but each bit that a block loses doubles the unrelated lines
-    that meet in a bucket. Beyond some ten billion distinct lines, use four blocks.
+    Two hashes must agree in a run of adjacent blocks with ``min_voters`` voters, where the first block
+    follows the last, or else in all blocks. They must differ in at most ``max_distance`` bits. And the
+    lines' edit similarity, one minus the Levenshtein distance over the greater length, must be
+    ``percent`` or more. Edits are counted in characters if both have at most 200, and otherwise in words.
+
+    More blocks find more of the long lines with many edits. Fewer voters find more of the short
+    lines, but let more unrelated ones meet in a bucket.
     """
 
-    blocks: int = 5
-    max_distance: int = 28
+    blocks: int = 8
+    max_distance: int = 56
     percent: int = 85
+    min_voters: int = 4
 
     def __post_init__(self) -> None:
-        if not (3 <= self.blocks <= 32 and 0 < self.percent <= 100):
-            raise ValueError("Blocks must be between 3 and 32, and the percentage between 1 and 100")
+        if not (3 <= self.blocks <= 32 and 0 < self.percent <= 100 and self.min_voters > 0):
+            raise ValueError("Blocks must be between 3 and 32, the percentage between 1 and 100, and voters at least 1")
 
 
 def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -62,7 +66,8 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
     keyed = normalised.withColumn("line", F.when(F.col("form") != "", F.xxhash64("form")))
     stored = checkpoint(keyed, most_votes=F.max(_most_votes()))
     lines = stored.rows.where("line IS NOT NULL")
-    members = _bucket_members(checkpoint(_distinct_lines(lines, stored.metrics["most_votes"] or 0)), likeness)
+    hashed = checkpoint(_distinct_lines(lines, stored.metrics["most_votes"] or 0, likeness))
+    members = _bucket_members(hashed, likeness)
     dropped = checkpoint(_later_occurrences(lines, _line_groups(members, lines, likeness)))
     stored.release()
 
@@ -84,44 +89,47 @@ def normalise(line: Column) -> Column:
     return bound(spaced, lambda text: F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text))
 
 
-def simhashes(forms: DataFrame, lane_bits: int) -> DataFrame:
-    """Replace ``form`` by the SimHash of its words, as ``low`` and ``high``. The other columns are its key.
+def simhashes(forms: DataFrame, lane_bits: int, likeness: Likeness) -> DataFrame:
+    """Replace ``form`` by its SimHash, as ``block_0`` and so on. The other columns are its key.
 
-    Each sum counts the votes for several bits at once, in lanes of ``lane_bits``. A form must have
-    fewer than ``2 ** (lane_bits - 1)`` words that vote, and one without any gets no row.
+    A block holds the number of its voters above its 32 bits. Each sum counts the votes for several
+    bits at once, in lanes of ``lane_bits``. A form must have fewer than ``2 ** (lane_bits - 1)`` words
+    that vote, and one without any gets no row.
     """
-    key, lanes = [name for name in forms.columns if name != "form"], sum(1 << bit for bit in range(0, 64, lane_bits))
-    words = (
-        forms.select(*key, F.explode(F.split("form", " ")).alias("word"))
+    key, n_sums = [name for name in forms.columns if name != "form"], lane_bits // 2
+    lanes = sum(1 << bit for bit in range(0, 64, lane_bits))
+    # The upper lanes of a sum count the bits that its lower ones do not reach.
+    spread = f"hash & {_BLOCK_MASK} | shiftleft(shiftright(hash, {n_sums}), {_BLOCK_BITS})"
+    gathered = f"won & {_BLOCK_MASK} | shiftleft(shiftright(won, {_BLOCK_BITS}), {n_sums})"
+    votes = (
+        forms.select(*key, F.explode(F.array_distinct(F.split("form", " "))).alias("word"))
         .where(F.octet_length("word") >= _MIN_WORD_BYTES)
-        .select(*key, F.xxhash64("word").alias("low"))
-        .withColumn("high", F.xxhash64("low"))
+        .select(*key, F.xxhash64("word").alias("hash"))
+        .selectExpr(*key, f"shiftrightunsigned(hash, {_BLOCK_BITS}) % {likeness.blocks} AS block", f"{spread} AS vote")
     )
-    tallies = [f"sum(shiftright({half}, {n}) & {lanes}) AS {half}_{n}" for half in _HALVES for n in range(lane_bits)]
     # With this added, a lane reaches its second highest bit exactly if it holds more than half of the votes.
-    lift = f"({(1 << lane_bits - 2) - 1} - count(*) div 2) * {lanes} AS lift"
+    lift = f"({(1 << lane_bits - 2) - 1} - count(*) div 2) * {lanes}"
+    tallies = (f"sum(shiftright(vote, {n}) & {lanes}) + {lift}" for n in range(n_sums))
+    won = (f"shiftleft(shiftright({tally}, {lane_bits - 2}) & {lanes}, {n})" for n, tally in enumerate(tallies))
+    counted = votes.groupBy(*key, "block").agg(F.count("*").alias("voters"), F.expr(" | ".join(won)).alias("won"))
+    filled = counted.withColumn("bits", F.expr(f"shiftleft(voters, {_BLOCK_BITS}) | {gathered}"))
+    blocks = (F.expr(f"max(if(block = {n}, bits, 0)) AS {name}") for n, name in enumerate(_block_names(likeness)))
+    return filled.groupBy(*key).agg(*blocks)
 
-    def majorities(half: str) -> str:
-        bits = (f"shiftleft(shiftright({half}_{n} + lift, {lane_bits - 2}) & {lanes}, {n})" for n in range(lane_bits))
-        return f"{' | '.join(bits)} AS {half}"
 
-    return words.groupBy(*key).agg(*map(F.expr, [lift, *tallies])).selectExpr(*key, *map(majorities, _HALVES))
+def _block_names(likeness: Likeness) -> list[str]:
+    return [f"block_{number}" for number in range(likeness.blocks)]
 
 
 def _most_votes() -> Column:
     return F.expr(f"(octet_length(form) + 1) div {_MIN_WORD_BYTES + 1}")
 
 
-def _distinct_lines(lines: DataFrame, most_votes: int) -> DataFrame:
-    """The ``copies``, ``length`` and SimHash of each ``line``. Most fit narrow lanes, which need far fewer sums."""
-
-    def hashed(some: DataFrame, lane_bits: int) -> DataFrame:
-        forms = some.groupBy("line").agg(F.first("form").alias("form"), F.count("*").alias("copies"))
-        return simhashes(forms.withColumn("length", F.length("form")), lane_bits)
-
-    narrow, wide = _LANE_BITS[0], next(bits for bits in _LANE_BITS if most_votes < 1 << bits - 1)
-    is_short = _most_votes() < 1 << narrow - 1
-    return hashed(lines.where(is_short), narrow).union(hashed(lines.where(~is_short), wide))
+def _distinct_lines(lines: DataFrame, most_votes: int, likeness: Likeness) -> DataFrame:
+    """The ``copies``, ``length`` and SimHash of each ``line``. The narrowest lanes that fit need the fewest sums."""
+    forms = lines.groupBy("line").agg(F.first("form").alias("form"), F.count("*").alias("copies"))
+    lane_bits = next(bits for bits in _LANE_BITS if most_votes < 1 << bits - 1)
+    return simhashes(forms.withColumn("length", F.length("form")), lane_bits, likeness)
 
 
 def _line_groups(members: Stored, lines: DataFrame, likeness: Likeness) -> Stored:
@@ -141,14 +149,14 @@ def _line_groups(members: Stored, lines: DataFrame, likeness: Likeness) -> Store
     placed = _with_standing(others, groups)
     if placed.metrics["most_outsiders"] > _CROWD:
         neighbours = _alphabetical_neighbours(placed.rows.where(f"n_outsiders > {_CROWD}"), forms, likeness)
-        groups = _merged(groups, _verified(neighbours, forms, likeness))
+        groups = extend_components(groups, _verified(neighbours, forms, likeness))
         placed = _with_standing(others, groups)
 
     each_once = "x.group != y.group AND (x.line < y.line OR NOT y.is_outsider)"
     remaining = checkpoint(_plausible_pairs(placed.rows.where("is_outsider"), placed.rows, each_once, likeness))
     if not remaining.size:
         return groups
-    return _merged(groups, _verified(remaining.rows, _forms_of(remaining.rows, lines), likeness))
+    return extend_components(groups, _verified(remaining.rows, _forms_of(remaining.rows, lines), likeness))
 
 
 def _bucket_members(hashed: Stored, likeness: Likeness) -> Stored:
@@ -157,18 +165,14 @@ def _bucket_members(hashed: Stored, likeness: Likeness) -> Stored:
     A bucket's most frequent line ``is_pivot``. In a crowded one a random line is too, and so
     probably one of the crowd.
     """
-    blocks = (_block(number, _BITS // likeness.blocks) for number in range(likeness.blocks))
-    entries = hashed.rows.withColumn("bucket", F.explode(F.array(*blocks)))
-    # Most buckets with company hold two lines that met by chance. The XOR of their hashes tells so at once.
-    are_close = f"{_distance('bit_xor({0})')} <= {likeness.max_distance}"
-    worthwhile = entries.groupBy("bucket").agg(F.expr(f"count(*) > 2 OR count(*) = 2 AND {are_close} AS worthwhile"))
-    shared = checkpoint(worthwhile.where("worthwhile").select("bucket"))
+    entries = _with_buckets(hashed.rows, likeness)
+    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     unled = checkpoint(entries.join(broadcast_if_small(shared), "bucket", "left_semi"))
     choices = F.max_by("line", "copies").alias("frequent"), F.when(F.count("*") > _CROWD, F.min("line")).alias("random")
     pivots = checkpoint(unled.rows.groupBy("bucket").agg(*choices))
     is_pivot = F.expr("line = frequent OR line <=> random").alias("is_pivot")
     led = unled.rows.join(broadcast_if_small(pivots), "bucket")
-    members = checkpoint(led.select("bucket", "line", "length", *_HALVES, is_pivot))
+    members = checkpoint(led.select("bucket", "line", "length", *_block_names(likeness), is_pivot))
     for step in (hashed, shared, unled, pivots):
         step.release()
     return members
@@ -194,28 +198,29 @@ def _alphabetical_neighbours(members: DataFrame, forms: DataFrame, likeness: Lik
     return _plausible_pairs(*sides, "x.group != y.group", likeness)
 
 
-def _merged(groups: Stored, links: DataFrame) -> Stored:
-    more = checkpoint(links)
-    return connected_components(more.rows.union(groups.rows)) if more.size else groups
+def _with_buckets(hashed: DataFrame, likeness: Likeness) -> DataFrame:
+    """A row for each block of a line, whose ``bucket`` is the shortest run from that block with enough voters.
 
+    A line with too few voters has one bucket, of all its blocks.
+    """
+    names = _block_names(likeness)
+    run = [f"run_{name}" for name in names]
 
-def _block(number: int, width: int) -> Column:
-    """A block of the SimHash, with its number in the bits above it."""
-    start = number * width
-    bits = F.shiftrightunsigned(_HALVES[start // 64], start % 64)
-    if start < 64 < start + width:
-        bits = bits.bitwiseOR(F.shiftleft("high", 64 - start))
-    return bits.bitwiseAND((1 << width) - 1) + (number << width)
-
+    def have_enough(blocks: list[str]) -> Column:
+        return sum(F.shiftright(block, _BLOCK_BITS) for block in blocks) >= likeness.min_voters
 
-def _distance(differing_bits: str) -> str:
-    return " + ".join(f"bit_count({differing_bits.format(half)})" for half in _HALVES)
+    rotations = ", ".join(f"{start}, {', '.join(names[start:] + names[:start])}" for start in range(len(names)))
+    rotated = hashed.selectExpr("*", f"stack({len(names)}, {rotations}) AS (start, {', '.join(run)})")
+    shorter = (F.when(have_enough(run[:n]), F.xxhash64("start", *run[:n])) for n in range(1, len(run)))
+    bucket = F.coalesce(*shorter, F.xxhash64("start", *run)).alias("bucket")
+    return rotated.where(have_enough(names) | (F.col("start") == 0)).select(*hashed.columns, bucket)
 
 
 def _plausible_pairs(some: DataFrame, others: DataFrame, wanted: str, likeness: Likeness) -> DataFrame:
     """The lines ``a`` < ``b`` of a bucket that are close in hash and length, and ``wanted`` as ``x`` and ``y``."""
+    differing = (f"bit_count((x.{name} ^ y.{name}) & {_BLOCK_MASK})" for name in _block_names(likeness))
     close = F.expr(
-        f"x.bucket = y.bucket AND {wanted} AND {_distance('x.{0} ^ y.{0}')} <= {likeness.max_distance}"
+        f"x.bucket = y.bucket AND {wanted} AND {' + '.join(differing)} <= {likeness.max_distance}"
         f" AND 100L * least(x.length, y.length) >= {likeness.percent}L * greatest(x.length, y.length)"
     )
     met = some.alias("x").join(others.alias("y"), close)

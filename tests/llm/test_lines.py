@@ -2,14 +2,13 @@
 
 import random
 import re
-import struct
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterhouse.llm.lines import Likeness, drop_repeated_lines, edit_similar
+from meterhouse.llm.lines import Likeness, drop_repeated_lines, edit_similar, simhashes
 from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_rows, plan_of, table
 
@@ -17,13 +16,26 @@ SPARK_HASH_SEED = 42
 
 
 def voting_words(form):
-    return [word for word in form.encode().split() if len(word) >= 4]
+    return {word for word in form.encode().split() if len(word) >= 4}
 
 
-def simhash(form):
-    halves = [xxh64_intdigest(word, SPARK_HASH_SEED) for word in voting_words(form)]
-    hashes = [low | xxh64_intdigest(struct.pack("<Q", low), SPARK_HASH_SEED) << 64 for low in halves]
-    return sum((2 * sum(bits >> bit & 1 for bits in hashes) > len(hashes)) << bit for bit in range(128))
+def simhash(form, n_blocks):
+    """Each block as its number of voters and its bits."""
+    hashes = [xxh64_intdigest(word, SPARK_HASH_SEED) for word in voting_words(form)]
+    blocks = [[vote for vote in hashes if (vote >> 32) % n_blocks == number] for number in range(n_blocks)]
+    return [
+        (len(votes), sum((2 * sum(vote >> bit & 1 for vote in votes) > len(votes)) << bit for bit in range(32)))
+        for votes in blocks
+    ]
+
+
+def are_close(one, other, likeness):
+    in_run = most_voters = 0
+    for block, counterpart in zip(one * 2, other * 2):
+        in_run = in_run + block[0] if block == counterpart else 0
+        most_voters = max(most_voters, in_run)
+    distance = sum((a ^ b).bit_count() for (_, a), (_, b) in zip(one, other))
+    return (one == other or most_voters >= likeness.min_voters) and distance <= likeness.max_distance
 
 
 def levenshtein(one, other):
@@ -49,12 +61,10 @@ def brute_force(rows, likeness):
     def form_of(line):
         return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
-    hashes = {form: simhash(form) for _, text in rows for form in map(form_of, text.split("\n")) if voting_words(form)}
-    group, width = {form: {form} for form in hashes}, 128 // likeness.blocks
+    forms = {form for _, text in rows for form in map(form_of, text.split("\n")) if voting_words(form)}
+    hashes, group = {form: simhash(form, likeness.blocks) for form in forms}, {form: {form} for form in forms}
     for a, b in combinations(hashes, 2):
-        differing = hashes[a] ^ hashes[b]
-        meet = any(differing >> n * width & (1 << width) - 1 == 0 for n in range(likeness.blocks))
-        if meet and differing.bit_count() <= likeness.max_distance and b not in group[a]:
+        if b not in group[a] and are_close(hashes[a], hashes[b], likeness):
             if is_similar(a, b, likeness.percent):
                 group |= dict.fromkeys(group[a] | group[b], group[a] | group[b])
     seen = set()
@@ -80,6 +90,25 @@ def test_kept_lines_equal_brute_force(spark, likeness):
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
 
 
+@pytest.mark.parametrize("lane_bits", [8, 16, 32])
+def test_every_lane_width_gives_the_plain_majorities(spark, lane_bits):
+    chance = random.Random(16)
+    forms = list(enumerate(prose(chance, n_words) for n_words in range(7, 128, 6)))
+    found = simhashes(table(spark, forms, "line long, form string"), lane_bits, Likeness())
+    assert_rows(found, [(line, *(voters << 32 | bits for voters, bits in simhash(form, 8))) for line, form in forms])
+
+
+def test_nine_in_ten_similar_lines_are_found_and_unrelated_ones_stay(spark):
+    chance = random.Random(17)
+    originals = [prose(chance, chance.randint(10, 120)) for _ in range(400)]
+    variants = [(line, edited(chance, line, 1 + line.count(" ") // 12)) for line in originals]
+    alike = [variant for line, variant in variants if variant != line and is_similar(line, variant, 85)]
+    found = drop_repeated_lines(documents(spark, [(1, "\n".join(originals)), (2, "\n".join(alike))]))
+    dropped = dict(found.select("doc_id", "n_lines_dropped").collect())
+    assert dropped[1] == 0
+    assert dropped[2] >= 0.9 * len(alike) > 300
+
+
 def test_the_fillings_of_a_template_are_grouped_as_by_brute_force(spark):
     chance = random.Random(15)
     stamps = {"posted at " + " ".join(str(chance.randrange(100, 102)) for _ in range(9)) for _ in range(110)}
