@@ -1,5 +1,6 @@
 """Removing lines that the corpus holds more than once, exactly or nearly. This is all Spark SQL."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ _BLOCK_MASK = (1 << _BLOCK_BITS) - 1
 # Shorter words occur in most lines, and would make all SimHashes alike.
 _MIN_WORD_BYTES = 4
 _LANE_BITS = (8, 16, 32)
+# The blocks of a finer SimHash grow in number with the line, so each has few voters.
+_FINER_LANE_BITS = 16
 _LONGEST_LINE_BY_CHARACTERS = 200
 # A four-byte UTF-8 character, and the 19 bits in it that may be set freely.
 _WIDE_CHARACTER, _FREE_BITS = 0xF2808080, 0x013F3F3F
@@ -36,8 +39,10 @@ class Likeness:
     lines' edit similarity, one minus the Levenshtein distance over the greater length, must be
     ``percent`` or more. Edits are counted in characters if both have at most 200, and otherwise in words.
 
-    More blocks find more of the long lines with many edits. Fewer voters find more of the short
-    lines, but let more unrelated ones meet in a bucket.
+    A long line has finer SimHashes too: the blocks are doubled until there are more than its allowed
+    word edits can spoil. An equal run in one of these suffices, whatever ``max_distance`` is.
+
+    Fewer voters find more lines with many edits, but let more unrelated ones meet in a bucket.
     """
 
     blocks: int = 8
@@ -66,8 +71,7 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
     keyed = normalised.withColumn("line", F.when(F.col("form") != "", F.xxhash64("form")))
     stored = checkpoint(keyed, most_votes=F.max(_most_votes()))
     lines = stored.rows.where("line IS NOT NULL")
-    hashed = checkpoint(_distinct_lines(lines, stored.metrics["most_votes"] or 0, likeness))
-    members = _bucket_members(hashed, likeness)
+    members = _bucket_members(*_hashes(lines, stored.metrics["most_votes"] or 0, likeness), likeness)
     dropped = checkpoint(_later_occurrences(lines, _line_groups(members, lines, likeness)))
     stored.release()
 
@@ -96,25 +100,35 @@ def simhashes(forms: DataFrame, lane_bits: int, likeness: Likeness) -> DataFrame
     bits at once, in lanes of ``lane_bits``. A form must have fewer than ``2 ** (lane_bits - 1)`` words
     that vote, and one without any gets no row.
     """
-    key, n_sums = [name for name in forms.columns if name != "form"], lane_bits // 2
+    key = [name for name in forms.columns if name != "form"]
+    filled = _voted_blocks(_word_hashes(forms), str(likeness.blocks), lane_bits)
+    blocks = (F.expr(f"max(if(block = {n}, bits, 0)) AS {name}") for n, name in enumerate(_block_names(likeness)))
+    return filled.groupBy(*key).agg(*blocks)
+
+
+def _word_hashes(forms: DataFrame) -> DataFrame:
+    """Replace ``form`` by a row for the ``hash`` of each word that votes."""
+    words = forms.withColumn("word", F.explode(F.array_distinct(F.split("form", " "))))
+    voting = words.where(F.octet_length("word") >= _MIN_WORD_BYTES)
+    return voting.withColumn("hash", F.xxhash64("word")).drop("form", "word")
+
+
+def _voted_blocks(hashes: DataFrame, n_blocks: str, lane_bits: int) -> DataFrame:
+    """The ``bits`` of each ``block`` that a ``hash`` votes in, and its ``marks``, in which each voter sets one bit."""
+    key, n_sums = [name for name in hashes.columns if name != "hash"], lane_bits // 2
     lanes = sum(1 << bit for bit in range(0, 64, lane_bits))
     # The upper lanes of a sum count the bits that its lower ones do not reach.
     spread = f"hash & {_BLOCK_MASK} | shiftleft(shiftright(hash, {n_sums}), {_BLOCK_BITS})"
     gathered = f"won & {_BLOCK_MASK} | shiftleft(shiftright(won, {_BLOCK_BITS}), {n_sums})"
-    votes = (
-        forms.select(*key, F.explode(F.array_distinct(F.split("form", " "))).alias("word"))
-        .where(F.octet_length("word") >= _MIN_WORD_BYTES)
-        .select(*key, F.xxhash64("word").alias("hash"))
-        .selectExpr(*key, f"shiftrightunsigned(hash, {_BLOCK_BITS}) % {likeness.blocks} AS block", f"{spread} AS vote")
-    )
+    block = f"shiftrightunsigned(hash, {_BLOCK_BITS}) % {n_blocks}"
+    votes = hashes.selectExpr("*", f"{block} AS block", f"{spread} AS vote")
     # With this added, a lane reaches its second highest bit exactly if it holds more than half of the votes.
     lift = f"({(1 << lane_bits - 2) - 1} - count(*) div 2) * {lanes}"
     tallies = (f"sum(shiftright(vote, {n}) & {lanes}) + {lift}" for n in range(n_sums))
     won = (f"shiftleft(shiftright({tally}, {lane_bits - 2}) & {lanes}, {n})" for n, tally in enumerate(tallies))
-    counted = votes.groupBy(*key, "block").agg(F.count("*").alias("voters"), F.expr(" | ".join(won)).alias("won"))
-    filled = counted.withColumn("bits", F.expr(f"shiftleft(voters, {_BLOCK_BITS}) | {gathered}"))
-    blocks = (F.expr(f"max(if(block = {n}, bits, 0)) AS {name}") for n, name in enumerate(_block_names(likeness)))
-    return filled.groupBy(*key).agg(*blocks)
+    totals = "count(*) AS voters", f"{' | '.join(won)} AS won", "bit_or(shiftleft(1L, int(hash & 63))) AS marks"
+    counted = votes.groupBy(*key, "block").agg(*map(F.expr, totals))
+    return counted.withColumn("bits", F.expr(f"shiftleft(voters, {_BLOCK_BITS}) | {gathered}"))
 
 
 def _block_names(likeness: Likeness) -> list[str]:
@@ -125,11 +139,55 @@ def _most_votes() -> Column:
     return F.expr(f"(octet_length(form) + 1) div {_MIN_WORD_BYTES + 1}")
 
 
-def _distinct_lines(lines: DataFrame, most_votes: int, likeness: Likeness) -> DataFrame:
-    """The ``copies``, ``length`` and SimHash of each ``line``. The narrowest lanes that fit need the fewest sums."""
+def _hashes(lines: DataFrame, most_votes: int, likeness: Likeness) -> tuple[Stored, Stored]:
+    """The SimHash of each distinct ``line``, and its finer ones. The narrowest lanes that fit need the fewest sums."""
     forms = lines.groupBy("line").agg(F.first("form").alias("form"), F.count("*").alias("copies"))
     lane_bits = next(bits for bits in _LANE_BITS if most_votes < 1 << bits - 1)
-    return simhashes(forms.withColumn("length", F.length("form")), lane_bits, likeness)
+    hashed = checkpoint(simhashes(forms.withColumn("length", F.length("form")), lane_bits, likeness))
+    return hashed, checkpoint(_finer_by_words(forms, likeness))
+
+
+def _finer_by_words(forms: DataFrame, likeness: Likeness) -> DataFrame:
+    """The finer SimHashes of the lines whose allowed word edits could spoil all of the usual blocks."""
+    counted = forms.withColumn("length", F.length("form") - F.length(F.replace("form", F.lit(" "))) + 1)
+    classed = _in_length_classes(counted, lambda length: 2 * _allowed_edits(length, likeness.percent) + 1, likeness)
+    return _finer_hashes(_word_hashes(classed.where(F.col("n_blocks") > likeness.blocks)), 1, likeness)
+
+
+def _in_length_classes(forms: DataFrame, blocks_needed: Callable[[Column], Column], likeness: Likeness) -> DataFrame:
+    """A row for each ``n_blocks`` of a line: its own, and that of any longer line which could be similar to it."""
+
+    def doublings(length: Column) -> Column:
+        return F.ceil(F.log2(F.greatest(blocks_needed(length) / likeness.blocks, F.lit(1)))).cast("int")
+
+    longest = F.expr(f"100L * length div {likeness.percent}")
+    classed = forms.withColumn("n_blocks", F.explode(F.sequence(doublings(F.col("length")), doublings(longest))))
+    return classed.withColumn("n_blocks", F.expr(f"shiftleft({likeness.blocks}L, n_blocks)"))
+
+
+def _finer_hashes(hashes: DataFrame, voters_per_edit: int, likeness: Likeness) -> DataFrame:
+    """For each line and ``n_blocks``, the ``buckets``: from each filled block, the shortest run with enough voters.
+
+    The block columns hold the voters' marks. The allowed edits can clear at most ``slack`` of these.
+    """
+    names, key = _block_names(likeness), ("line", "copies", "length")
+    marks = (F.expr(f"bit_or(if(block % {len(names)} = {n}, marks, 0)) AS {name}") for n, name in enumerate(names))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "bits", "voters"))).alias("filled")
+    gathered = _voted_blocks(hashes, "n_blocks", _FINER_LANE_BITS).groupBy(*key, "n_blocks").agg(in_order, *marks)
+
+    def bucket(first: Column, start: Column) -> Column:
+        run = [first, *(F.col("filled")[(start + step) % F.size("filled")] for step in range(1, likeness.min_voters))]
+
+        def hashed(n: int) -> Column:
+            return F.xxhash64(F.lit(voters_per_edit), "n_blocks", *(block["bits"] for block in run[:n]))
+
+        def have_enough(n: int) -> Column:
+            return sum(block["voters"] for block in run[:n]) >= likeness.min_voters
+
+        return F.coalesce(*(F.when(have_enough(n), hashed(n)) for n in range(1, len(run))), hashed(len(run)))
+
+    slack = voters_per_edit * _allowed_edits(F.col("length"), likeness.percent)
+    return gathered.select(*key, *names, slack.alias("slack"), F.transform("filled", bucket).alias("buckets"))
 
 
 def _line_groups(members: Stored, lines: DataFrame, likeness: Likeness) -> Stored:
@@ -159,21 +217,22 @@ def _line_groups(members: Stored, lines: DataFrame, likeness: Likeness) -> Store
     return extend_components(groups, _verified(remaining.rows, _forms_of(remaining.rows, lines), likeness))
 
 
-def _bucket_members(hashed: Stored, likeness: Likeness) -> Stored:
+def _bucket_members(hashed: Stored, finer: Stored, likeness: Likeness) -> Stored:
     """A row for each distinct line and each ``bucket`` that it shares with another.
 
     A bucket's most frequent line ``is_pivot``. In a crowded one a random line is too, and so
     probably one of the crowd.
     """
-    entries = _with_buckets(hashed.rows, likeness)
+    finer_entries = finer.rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    entries = _with_buckets(hashed.rows, likeness).unionByName(finer_entries, allowMissingColumns=True)
     shared = checkpoint(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     unled = checkpoint(entries.join(broadcast_if_small(shared), "bucket", "left_semi"))
     choices = F.max_by("line", "copies").alias("frequent"), F.when(F.count("*") > _CROWD, F.min("line")).alias("random")
     pivots = checkpoint(unled.rows.groupBy("bucket").agg(*choices))
     is_pivot = F.expr("line = frequent OR line <=> random").alias("is_pivot")
     led = unled.rows.join(broadcast_if_small(pivots), "bucket")
-    members = checkpoint(led.select("bucket", "line", "length", *_block_names(likeness), is_pivot))
-    for step in (hashed, shared, unled, pivots):
+    members = checkpoint(led.select("bucket", "line", "length", "slack", *_block_names(likeness), is_pivot))
+    for step in (hashed, finer, shared, unled, pivots):
         step.release()
     return members
 
@@ -218,9 +277,15 @@ def _with_buckets(hashed: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _plausible_pairs(some: DataFrame, others: DataFrame, wanted: str, likeness: Likeness) -> DataFrame:
     """The lines ``a`` < ``b`` of a bucket that are close in hash and length, and ``wanted`` as ``x`` and ``y``."""
-    differing = (f"bit_count((x.{name} ^ y.{name}) & {_BLOCK_MASK})" for name in _block_names(likeness))
+
+    def n_bits(of_block: str) -> str:
+        return " + ".join(f"bit_count({of_block.format(name)})" for name in _block_names(likeness))
+
+    differing = n_bits(f"(x.{{0}} ^ y.{{0}}) & {_BLOCK_MASK}")
+    cleared = f"greatest({n_bits('x.{0} & ~y.{0}')}, {n_bits('y.{0} & ~x.{0}')})"
     close = F.expr(
-        f"x.bucket = y.bucket AND {wanted} AND {' + '.join(differing)} <= {likeness.max_distance}"
+        f"x.bucket = y.bucket AND {wanted}"
+        f" AND if(x.slack IS NULL, {differing} <= {likeness.max_distance}, {cleared} <= greatest(x.slack, y.slack))"
         f" AND 100L * least(x.length, y.length) >= {likeness.percent}L * greatest(x.length, y.length)"
     )
     met = some.alias("x").join(others.alias("y"), close)

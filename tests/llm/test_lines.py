@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -20,8 +21,11 @@ def voting_words(form):
 
 
 def simhash(form, n_blocks):
+    return voted([xxh64_intdigest(word, SPARK_HASH_SEED) for word in voting_words(form)], n_blocks)
+
+
+def voted(hashes, n_blocks):
     """Each block as its number of voters and its bits."""
-    hashes = [xxh64_intdigest(word, SPARK_HASH_SEED) for word in voting_words(form)]
     blocks = [[vote for vote in hashes if (vote >> 32) % n_blocks == number] for number in range(n_blocks)]
     return [
         (len(votes), sum((2 * sum(vote >> bit & 1 for vote in votes) > len(votes)) << bit for bit in range(32)))
@@ -38,6 +42,27 @@ def are_close(one, other, likeness):
     return (one == other or most_voters >= likeness.min_voters) and distance <= likeness.max_distance
 
 
+def length_classes(length, blocks_needed, likeness):
+    sizes = [likeness.blocks << n for n in range(20)]
+    least, most = (min(n for n in sizes if n >= blocks_needed(x)) for x in (length, 100 * length // likeness.percent))
+    return {n for n in sizes if least <= n <= most}
+
+
+def runs(blocks, likeness):
+    filled = [block for block in blocks if block[0]]
+    for start in range(len(filled)):
+        run = []
+        while sum(voters for voters, _ in run) < likeness.min_voters:
+            run.append(filled[(start + len(run)) % len(filled)])
+        yield len(blocks), *run
+
+
+@cache
+def finer_buckets(form, likeness):
+    sizes = length_classes(len(form.split()), lambda n: 2 * (n * (100 - likeness.percent) // 100) + 1, likeness)
+    return {run for n in sizes - {likeness.blocks} for run in runs(simhash(form, n), likeness)}
+
+
 def levenshtein(one, other):
     while one and other and one[0] == other[0]:
         one, other = one[1:], other[1:]
@@ -64,7 +89,8 @@ def brute_force(rows, likeness):
     forms = {form for _, text in rows for form in map(form_of, text.split("\n")) if voting_words(form)}
     hashes, group = {form: simhash(form, likeness.blocks) for form in forms}, {form: {form} for form in forms}
     for a, b in combinations(hashes, 2):
-        if b not in group[a] and are_close(hashes[a], hashes[b], likeness):
+        meet = are_close(hashes[a], hashes[b], likeness) or finer_buckets(a, likeness) & finer_buckets(b, likeness)
+        if b not in group[a] and meet:
             if is_similar(a, b, likeness.percent):
                 group |= dict.fromkeys(group[a] | group[b], group[a] | group[b])
     seen = set()
@@ -109,6 +135,22 @@ def test_nine_in_ten_similar_lines_are_found_and_unrelated_ones_stay(spark):
     assert dropped[2] >= 0.9 * len(alike) > 300
 
 
+def n_dropped(spark, originals, variants):
+    found = drop_repeated_lines(documents(spark, [(1, "\n".join(originals)), (2, "\n".join(variants))]))
+    return [row.n_lines_dropped for row in found.orderBy("doc_id").collect()]
+
+
+def test_long_lines_are_found_with_all_the_edits_allowed(spark):
+    chance = random.Random(18)
+    originals, variants = [prose(chance, n) for n in (200, 213, 322, 1_000, 5_000) for _ in range(6)], []
+    # Made-up near copies, in which words are replaced, or added so that some lines change their length class.
+    for number, words in enumerate(map(str.split, originals)):
+        for place in chance.sample(range(len(words)), len(words) * 15 // 100):
+            words[place] = f"{words[place]} new{place}" if number % 2 else f"new{place}"
+        variants.append(" ".join(words))
+    assert n_dropped(spark, originals, variants) == [0, len(variants)]
+
+
 def test_the_fillings_of_a_template_are_grouped_as_by_brute_force(spark):
     chance = random.Random(15)
     stamps = {"posted at " + " ".join(str(chance.randrange(100, 102)) for _ in range(9)) for _ in range(110)}
