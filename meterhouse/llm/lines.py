@@ -20,6 +20,8 @@ _LANE_BITS = (8, 16, 32)
 # The blocks of a finer SimHash grow in number with the line, so each has few voters.
 _FINER_LANE_BITS = 16
 _LONGEST_LINE_BY_CHARACTERS = 200
+_GRAM = 3
+_LONGEST_LINE_BY_DELETIONS = 40
 # A four-byte UTF-8 character, and the 19 bits in it that may be set freely.
 _WIDE_CHARACTER, _FREE_BITS = 0xF2808080, 0x013F3F3F
 # Beyond this many lines, it pays to look for a few links that spare comparing all pairs. No result depends on it.
@@ -42,6 +44,10 @@ class Likeness:
     A long line has finer SimHashes too: the blocks are doubled until there are more than its allowed
     word edits can spoil. An equal run in one of these suffices, whatever ``max_distance`` is.
 
+    So it does for a line with at most three times ``min_voters`` words that vote, whose finer SimHashes
+    are voted by all its character trigrams. Lines of up to 40 characters have few even of those, and
+    also meet whenever they are one edit apart.
+
     Fewer voters find more lines with many edits, but let more unrelated ones meet in a bucket.
     """
 
@@ -144,7 +150,8 @@ def _hashes(lines: DataFrame, most_votes: int, likeness: Likeness) -> tuple[Stor
     forms = lines.groupBy("line").agg(F.first("form").alias("form"), F.count("*").alias("copies"))
     lane_bits = next(bits for bits in _LANE_BITS if most_votes < 1 << bits - 1)
     hashed = checkpoint(simhashes(forms.withColumn("length", F.length("form")), lane_bits, likeness))
-    return hashed, checkpoint(_finer_by_words(forms, likeness))
+    finer = _finer_by_words(forms, likeness).unionByName(_finer_by_characters(forms, likeness))
+    return hashed, checkpoint(finer.unionByName(_deletions(forms, likeness)))
 
 
 def _finer_by_words(forms: DataFrame, likeness: Likeness) -> DataFrame:
@@ -154,6 +161,30 @@ def _finer_by_words(forms: DataFrame, likeness: Likeness) -> DataFrame:
     return _finer_hashes(_word_hashes(classed.where(F.col("n_blocks") > likeness.blocks)), 1, likeness)
 
 
+def _finer_by_characters(forms: DataFrame, likeness: Likeness) -> DataFrame:
+    """The finer SimHashes of the lines with so few voting words that one edit may spoil every run of them."""
+
+    def grams(letters: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(letters) - _GRAM)
+        return F.transform(starts, lambda start: F.xxhash64(*(letters[start + step] for step in range(_GRAM))))
+
+    voting = F.array_distinct(F.filter(F.split("form", " "), lambda word: F.octet_length(word) >= _MIN_WORD_BYTES))
+    short = forms.where(F.size(voting) <= 3 * likeness.min_voters).withColumn("length", F.length("form"))
+    classed = _in_length_classes(short, lambda length: length / likeness.min_voters, likeness)
+    letters = F.split(F.concat(F.lit(" "), "form", F.lit(" ")), "")
+    hashes = classed.withColumn("hash", F.explode(F.array_distinct(bound(letters, grams)))).drop("form")
+    return _finer_hashes(hashes, _GRAM, likeness)
+
+
+def _deletions(forms: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``buckets`` of the shortest lines, whole and less each character. Lines one edit apart always share one."""
+    shortest = forms.withColumn("length", F.length("form")).where(F.col("length") <= _LONGEST_LINE_BY_DELETIONS)
+    editable = shortest.where(_allowed_edits(F.col("length") + 1, likeness.percent) > 0)
+    variants = "transform(sequence(0, length), n -> xxhash64(left(form, n) || substring(form, n + 2)))"
+    unmarked = "0 AS slack", *(f"0L AS {name}" for name in _block_names(likeness))
+    return editable.selectExpr("line", "copies", "length", *unmarked, f"array_distinct({variants}) AS buckets")
+
+
 def _in_length_classes(forms: DataFrame, blocks_needed: Callable[[Column], Column], likeness: Likeness) -> DataFrame:
     """A row for each ``n_blocks`` of a line: its own, and that of any longer line which could be similar to it."""
 

@@ -2,7 +2,7 @@
 
 import random
 import re
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 
 import pytest
@@ -39,7 +39,7 @@ def are_close(one, other, likeness):
         in_run = in_run + block[0] if block == counterpart else 0
         most_voters = max(most_voters, in_run)
     distance = sum((a ^ b).bit_count() for (_, a), (_, b) in zip(one, other))
-    return (one == other or most_voters >= likeness.min_voters) and distance <= likeness.max_distance
+    return (one == other and most_voters > 0 or most_voters >= likeness.min_voters) and distance <= likeness.max_distance
 
 
 def length_classes(length, blocks_needed, likeness):
@@ -60,7 +60,15 @@ def runs(blocks, likeness):
 @cache
 def finer_buckets(form, likeness):
     sizes = length_classes(len(form.split()), lambda n: 2 * (n * (100 - likeness.percent) // 100) + 1, likeness)
-    return {run for n in sizes - {likeness.blocks} for run in runs(simhash(form, n), likeness)}
+    buckets = {run for n in sizes - {likeness.blocks} for run in runs(simhash(form, n), likeness)}
+    if len(voting_words(form)) <= 3 * likeness.min_voters:
+        grams = {f" {form} "[start : start + 3] for start in range(len(form))}
+        hashes = [reduce(lambda seed, x: xxh64_intdigest(x.encode(), seed), gram, SPARK_HASH_SEED) for gram in grams]
+        sizes = length_classes(len(form), lambda n: n / likeness.min_voters, likeness)
+        buckets |= {run for n in sizes for run in runs(voted(hashes, n), likeness)}
+    if len(form) <= 40:
+        buckets |= {form[:n] + form[n + 1 :] for n in range(len(form) + 1)}
+    return buckets
 
 
 def levenshtein(one, other):
@@ -86,7 +94,7 @@ def brute_force(rows, likeness):
     def form_of(line):
         return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
-    forms = {form for _, text in rows for form in map(form_of, text.split("\n")) if voting_words(form)}
+    forms = {form for _, text in rows for form in map(form_of, text.split("\n")) if form}
     hashes, group = {form: simhash(form, likeness.blocks) for form in forms}, {form: {form} for form in forms}
     for a, b in combinations(hashes, 2):
         meet = are_close(hashes[a], hashes[b], likeness) or finer_buckets(a, likeness) & finer_buckets(b, likeness)
@@ -151,6 +159,18 @@ def test_long_lines_are_found_with_all_the_edits_allowed(spark):
     assert n_dropped(spark, originals, variants) == [0, len(variants)]
 
 
+def test_short_lines_are_found_with_a_changed_character(spark):
+    chance = random.Random(19)
+    lines = [line for n_words in range(2, 7) for _ in range(60) if len(line := prose(chance, n_words)) >= 7]
+    # Made-up typos: one character is replaced or left out.
+    places = [chance.randrange(len(line)) for line in lines]
+    typos = [line[:n] + chance.choice(["0", ""]) + line[n + 1 :] for line, n in zip(lines, places)]
+    numbers = " ".join(map(str, range(100, 140)))
+    lines += ["Copyright 2023 Example Corp", "to be or not to be", numbers]
+    typos += ["Copyright 2024 Example Corp", "to be or not to go", numbers.replace("7", "0")]
+    assert n_dropped(spark, lines, typos) == [0, len(typos)]
+
+
 def test_the_fillings_of_a_template_are_grouped_as_by_brute_force(spark):
     chance = random.Random(15)
     stamps = {"posted at " + " ".join(str(chance.randrange(100, 102)) for _ in range(9)) for _ in range(110)}
