@@ -20,7 +20,7 @@ _LANE_BITS = (8, 16, 32)
 # The blocks of a finer SimHash grow in number with the line, so each has few voters.
 _FINER_LANE_BITS = 16
 _LONGEST_LINE_BY_CHARACTERS = 200
-_GRAM = 3
+_GRAM, _STRETCH = 3, 128
 _LONGEST_LINE_BY_DELETIONS = 40
 # A four-byte UTF-8 character, and the 19 bits in it that may be set freely.
 _WIDE_CHARACTER, _FREE_BITS = 0xF2808080, 0x013F3F3F
@@ -39,7 +39,7 @@ class Likeness:
     Two hashes must agree in a run of adjacent blocks with ``min_voters`` voters, where the first block
     follows the last, or else in all blocks. They must differ in at most ``max_distance`` bits. And the
     lines' edit similarity, one minus the Levenshtein distance over the greater length, must be
-    ``percent`` or more. Edits are counted in characters if both have at most 200, and otherwise in words.
+    ``percent`` or more. Edits are counted in characters. If a line has over 200, words will do as well.
 
     A long line has finer SimHashes too: the blocks are doubled until there are more than its allowed
     word edits can spoil. An equal run in one of these suffices, whatever ``max_distance`` is.
@@ -338,9 +338,27 @@ def _verified(pairs: DataFrame, forms: DataFrame, likeness: Likeness) -> DataFra
 def edit_similar(one: Column, other: Column, percent: int) -> Column:
     """Whether two normalised lines have an edit similarity of ``percent`` or more; see :class:`Likeness`."""
     length, words = F.greatest(F.length(one), F.length(other)), F.array(F.split(one, " "), F.split(other, " "))
-    by_characters = _within(one, other, _allowed_edits(length, percent))
+    allowed = _allowed_edits(length, percent)
+    by_characters = _within(one, other, allowed)
     by_words = bound(words, lambda both: _similar_in_words(both[0], both[1], percent))
-    return F.when(length <= _LONGEST_LINE_BY_CHARACTERS, by_characters).otherwise(by_words)
+    by_either = F.when(by_words, True).when(_lacks_too_much(one, other, allowed), False).otherwise(by_characters)
+    return F.when(length <= _LONGEST_LINE_BY_CHARACTERS, by_characters).otherwise(by_either)
+
+
+def _lacks_too_much(one: Column, other: Column, allowed: Column) -> Column:
+    """A cheap proof that ``allowed`` character edits are too few.
+
+    A line cut into pieces needs an edit for each piece that the other does not have nearby.
+    """
+    reach = F.shiftright(allowed + F.abs(F.length(one) - F.length(other)), 1)
+
+    def n_lacking(stretch: Column, number: Column) -> Column:
+        nearby = F.substring(other, F.greatest(number * _STRETCH - reach, F.lit(0)) + 1, _STRETCH + 2 * reach)
+        pieces = F.regexp_extract_all(stretch, F.lit(".{4}"), 0)
+        return bound(nearby, lambda text: F.size(F.filter(pieces, lambda piece: ~text.contains(piece))))
+
+    stretches = F.regexp_extract_all(one, F.lit(f".{{1,{_STRETCH}}}"), 0)
+    return F.aggregate(F.transform(stretches, n_lacking), F.lit(0), lambda total, n: total + n) > allowed
 
 
 def _similar_in_words(one: Column, other: Column, percent: int) -> Column:

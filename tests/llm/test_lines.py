@@ -85,9 +85,10 @@ def levenshtein(one, other):
 
 
 def is_similar(one, other, percent):
-    if max(len(one), len(other)) > 200:
-        one, other = one.split(), other.split()
-    return 100 * levenshtein(one, other) <= (100 - percent) * max(len(one), len(other))
+    def within(a, b):
+        return 100 * levenshtein(a, b) <= (100 - percent) * max(len(a), len(b))
+
+    return max(len(one), len(other)) > 200 and within(one.split(), other.split()) or within(one, other)
 
 
 def brute_force(rows, likeness):
@@ -171,6 +172,13 @@ def test_short_lines_are_found_with_a_changed_character(spark):
     assert n_dropped(spark, lines, typos) == [0, len(typos)]
 
 
+def test_a_long_line_is_found_with_a_typo_in_every_fifth_word(spark):
+    line = prose(random.Random(20), 300)
+    # The typos are made up for the test.
+    typos = " ".join(word if n % 5 else word[:-1] + "0" for n, word in enumerate(line.split()))
+    assert n_dropped(spark, [line], [typos]) == [0, 1]
+
+
 def test_the_fillings_of_a_template_are_grouped_as_by_brute_force(spark):
     chance = random.Random(15)
     stamps = {"posted at " + " ".join(str(chance.randrange(100, 102)) for _ in range(9)) for _ in range(110)}
