@@ -88,13 +88,10 @@ class InvertedIndex:
         lengths = np.diff(starts, append=len(order))
         self._list_starts, self._list_lengths = np.empty_like(order), np.empty_like(order)
         self._list_starts[order], self._list_lengths[order] = np.repeat(starts, lengths), np.repeat(lengths, lengths)
-        self._worth = np.where(self._list_lengths > 1, weights, 0)
 
-    def more_like(self, doc: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query of the weightiest terms that ``doc`` shares with any other."""
+    def more_like(self, doc: int) -> np.ndarray:
+        """Every document's score for a query of all the terms of ``doc``."""
         entries = np.arange(self._offsets[doc], self._offsets[doc + 1])
-        if len(entries) > query_terms:
-            entries = entries[np.argsort(-self._worth[entries], kind="stable")[:query_terms]]
         postings = arrays.ranges(self._list_starts[entries], self._list_lengths[entries])
         scores = np.bincount(self._docs[postings], self._weights[postings], len(self._offsets) - 1)
         return scores.astype(float, copy=False)

@@ -38,15 +38,14 @@ _PIECES = (
 
 @dataclass(frozen=True)
 class Packing:
-    """The length of a sequence, the id that ends a document, and the sizes of a query and of an average shard."""
+    """The length of a sequence, the id that ends a document, and the size of a shard."""
 
     window: int = 2048
     end_id: int = 1
-    query_terms: int = 64
     shard_words: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if min(self.window, self.query_terms, self.shard_words) < 1 or self.end_id < 0:
+        if min(self.window, self.shard_words) < 1 or self.end_id < 0:
             raise ValueError("Sizes must be at least 1, and the end id must not be negative")
 
 
@@ -165,7 +164,7 @@ def _pack_shard(job: _Job, shard: pa.Table) -> Iterator[Columns]:
     docs, window = shard.sort_by([("doc_id", "ascending"), ("text_key", "ascending")]), job.packing.window
     tokens, offsets = arrays.binary_parts(docs["tokens"], job.id_type)
     bags = TermBags(*arrays.binary_parts(docs["terms"], np.uint32), docs["n_words"].to_numpy())
-    more_like = partial(InvertedIndex(bags, job.statistics.value).more_like, query_terms=job.packing.query_terms)
+    more_like = InvertedIndex(bags, job.statistics.value).more_like
     lengths, texts = np.diff(offsets), np.unique(docs["text_key"].to_numpy(), return_inverse=True)[1]
     order = np.array(retrieval_order(lengths, texts, window, more_like))
 

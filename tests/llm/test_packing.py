@@ -82,11 +82,18 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
         rarity = math.log(1 + (len(corpus) - having + 0.5) / (having + 0.5))
         return rarity * words.count(term) * 2.2 / (words.count(term) + damping)
 
-    found = InvertedIndex(TermBags.of(pa.array(shard)), statistics).more_like(0, query_terms=64)
+    found = InvertedIndex(TermBags.of(pa.array(shard)), statistics).more_like(0)
     expected = [sum(weight(term, words) for term in set(corpus[0])) for words in corpus[:4]]
     assert found == pytest.approx(expected, rel=1e-5)
 
 
+def test_even_the_lightest_term_of_a_long_seed_finds_a_neighbour(spark):
+    rare = " ".join(f"term{n}" for n in range(100))
+    texts = [f"{rare} common", rare, "unrelated", "common", "common too"]
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), tokenizer_file())
+    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == [0, 1, 3, 4, 2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_without_words_there_are_only_end_ids(spark, rows):
     pieces = pack_documents(documents(spark, rows), tokenizer_file()).orderBy("offset").collect()
