@@ -1,7 +1,7 @@
 """BM25 retrieval: statistics of the whole corpus, and an inverted index over one shard of it."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,8 @@ _N_TERMS = 1 << TERM_BITS
 _COUNT_BITS = 32 - TERM_BITS
 _K1, _B = 1.2, 0.75
 _BYTES_AT_ONCE = 1 << 20
+# A term in more than one of this many documents is scored faster as a row of a matrix. No result depends on it.
+_DENSE_FROM = 24
 _FOLD = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
@@ -86,6 +88,7 @@ class InvertedIndex:
         order, starts = by_term & 0xFFFFFFFF, arrays.run_starts(by_term >> 32)
         self._docs, self._weights = arrays.owners_of(np.diff(bags.offsets))[order], weights[order]
         lengths = np.diff(starts, append=len(order))
+        self._terms, self._starts, self._lengths = by_term[starts] >> 32, starts, lengths
         self._list_starts, self._list_lengths = np.empty_like(order), np.empty_like(order)
         self._list_starts[order], self._list_lengths[order] = np.repeat(starts, lengths), np.repeat(lengths, lengths)
 
@@ -96,6 +99,27 @@ class InvertedIndex:
         scores = np.bincount(self._docs[postings], self._weights[postings], len(self._offsets) - 1)
         return scores.astype(float, copy=False)
 
+    def scores_for(self, queries: Sequence[bytes], at_once: int) -> Iterator[np.ndarray]:
+        """Every document's score for each query, which holds the :class:`TermBags` entries of a text from anywhere."""
+        n_docs, list_of = len(self._offsets) - 1, np.full(_N_TERMS, -1, np.int32)
+        list_of[self._terms] = np.arange(len(self._terms))
+        is_dense = self._lengths > n_docs // _DENSE_FROM + 1
+        dense, dense_row = np.flatnonzero(is_dense), np.cumsum(is_dense) - 1
+        matrix = self._summed(dense, np.arange(len(dense)), len(dense))
+        sizes = np.array([len(query) // 4 for query in queries])
+        for some in arrays.portions(sizes * (n_docs // _DENSE_FROM + 1) // 4 + n_docs + len(dense), at_once):
+            lists = list_of[np.frombuffer(b"".join(queries[some]), np.uint32) >> _COUNT_BITS]
+            askers, lists = arrays.owners_of(sizes[some])[lists >= 0], lists[lists >= 0]
+            asked, in_matrix = np.zeros((len(sizes[some]), len(dense))), is_dense[lists]
+            asked[askers[in_matrix], dense_row[lists[in_matrix]]] = 1
+            yield from asked @ matrix + self._summed(lists[~in_matrix], askers[~in_matrix], len(asked))
+
+    def _summed(self, lists: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+        """A matrix with a column per document, where the weights of each posting list are added to the given row."""
+        n_docs, postings = len(self._offsets) - 1, arrays.ranges(self._starts[lists], self._lengths[lists])
+        cells = np.repeat(rows * n_docs, self._lengths[lists]) + self._docs[postings]
+        return np.bincount(cells, self._weights[postings], n_rows * n_docs).reshape(n_rows, n_docs)
+
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A partition's counters: one for each term, and after those, one of documents and one of words."""

@@ -1,12 +1,9 @@
 """Packing documents into training sequences, each filled with the BM25 neighbours of its first document.
 
-Which documents are still unused changes with every window, so the search cannot be spread over
-tasks that do not talk to each other. The index is therefore sharded by document, and a seed asks
-its own shard. Documents are sent to shards by a term drawn in proportion to its weight, so that
-those with much in common tend to share one, and all shards score with corpus-wide statistics.
+A seed's neighbours come from the whole corpus. One task packs a corpus that fits into a shard. For a
+larger one, :mod:`meterhouse.llm.lanes` sends each seed's query to all shards.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,16 +18,16 @@ from pyspark.sql import functions as F
 from meterhouse.llm import arrays
 from meterhouse.llm.bm25 import InvertedIndex, Statistics, TermBags
 from meterhouse.llm.expressions import text_key
-from meterhouse.llm.tasks import Columns, map_each_group, map_partitions
+from meterhouse.llm.lanes import fill_lanes
+from meterhouse.llm.tasks import Columns, checkpoint, map_batches, map_each_group, map_partitions
 from meterhouse.llm.texts import portions_of_text
 from meterhouse.llm.tokenizing import encoder_for
 
 _BYTES_AT_ONCE = 1 << 21
 # A document takes this much of a shard besides its words, so that empty ones fill shards too.
 _WORDS_PER_DOC = 32
-_ROUTES_PER_SHARD = 8
-_SEQUENCE_BITS = 32
-_ENCODED = "shard long, doc_id long, text_key long, n_words long, tokens binary, terms binary"
+_SHARDS_PER_TASK = 4
+_ENCODED = "row long, doc_id long, text_key long, n_words long, doc_tokens long, tokens binary, terms binary"
 _PIECES = (
     "doc_id long, row_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -67,7 +64,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
     A window starts with a seed, and takes the seed's best unused neighbours until it is full. The
     document that runs over is cut, and its rest seeds the next window. Copies of a text that is
-    already in the window come last. Only the last sequence of a shard is shorter than the window.
+    already in the window come last. A corpus of several shards is packed in many lanes at once, whose
+    unfinished last windows are joined. Only the very last sequence is shorter than the window.
 
     Returns a row per piece: ``doc_id``, ``row_id`` (which tells repeated ids apart), ``start`` and
     ``length`` within the document's ``doc_tokens`` ids, ``sequence_id``, ``offset`` within the
@@ -79,8 +77,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), F.col("text").cast("string"))
     id_type = np.uint16 if max(encoder_for(definition).n_ids - 1, packing.end_id) < 1 << 16 else np.uint32
     job = _Job(packing, context.broadcast(definition), context.broadcast(Statistics.of(texts)), id_type)
-    encoded = map_partitions(texts, partial(_encode, job), _ENCODED)
-    return map_each_group(encoded, "shard", job.n_shards, partial(_pack_shard, job), _PIECES)
+    if job.n_shards > 1:
+        return _pack_in_lanes(job, texts)
+    encoded = map_partitions(texts.withColumn("row", F.monotonically_increasing_id()), partial(_encode, job), _ENCODED)
+    whole = encoded.withColumn("shard", F.lit(0).cast("long"))
+    return map_each_group(whole, "shard", 1, partial(_pack_shard, job), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -116,48 +117,63 @@ def retrieval_order(
 
 
 def _encode(job: _Job, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    encoder, seen = encoder_for(job.tokenizer.value), Counter()
+    encoder = encoder_for(job.tokenizer.value)
     for batch in batches:
         for some in portions_of_text(batch, _BYTES_AT_ONCE):
             ids, offsets = encoder.encode(some["text"])
             ended = np.insert(ids.astype(job.id_type), offsets[1:], job.packing.end_id)
             bags = TermBags.of(some["text"])
             yield {
-                "shard": _choose_shards(job, bags, _row_hashes(some, seen)),
+                "row": some["row"],
                 "doc_id": some["doc_id"],
                 "text_key": some["text_key"],
                 "n_words": bags.lengths,
+                "doc_tokens": np.diff(offsets) + 1,
                 "tokens": arrays.binary_column(ended, offsets + np.arange(len(offsets))),
                 "terms": arrays.binary_column(bags.entries, bags.offsets),
             }
 
 
-def _row_hashes(docs: pa.RecordBatch, seen: Counter) -> np.ndarray:
-    """A hash of each row's id and text, and of how often the partition has had these before."""
-    ids, texts = (docs[name].fill_null(0).to_numpy().view(np.uint64) for name in ("doc_id", "text_key"))
-    hashes, repeats = arrays.chain(ids, texts), []
-    for key in hashes.tolist():
-        repeats.append(seen[key])
-        seen[key] += 1
-    return arrays.chain(hashes, np.array(repeats, np.uint64))
-
+def _pack_in_lanes(job: _Job, texts: DataFrame) -> DataFrame:
+    window, order = job.packing.window, (F.asc_nulls_last("doc_id"), "text_key")
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, job.n_shards // _SHARDS_PER_TASK)
+    ordered = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    numbered = ordered.withColumn("row", F.monotonically_increasing_id())
+    docs = checkpoint(map_partitions(numbered, partial(_encode, job), _ENCODED), n_tokens=F.sum("doc_tokens"))
+    places, lengths = fill_lanes(docs.rows, docs.metrics["n_tokens"], job.statistics, window, job.packing.shard_words)
+    placed = docs.rows.select("row", "doc_id", "tokens").join(places, "row")
+    return map_batches(placed, partial(_cut_pieces, job, lengths), _PIECES)
+
+
+def _cut_pieces(job: _Job, lane_lengths: np.ndarray, docs: pa.RecordBatch) -> Iterator[Columns]:
+    """Cut documents where their lanes' windows end. The unfinished windows, one after the other, are a further lane."""
+    window, (tokens, offsets) = job.packing.window, arrays.binary_parts(docs["tokens"], job.id_type)
+    doc, start, length = _cut_at_windows(docs["position"].to_numpy(), np.diff(offsets), window)
+    lane, position = docs["lane"].to_numpy()[doc], docs["position"].to_numpy()[doc] + start
+    is_unfinished = position // window == lane_lengths[lane] // window
+    position = np.where(is_unfinished, arrays.offsets_of(lane_lengths % window)[lane] + position % window, position)
+    lane = np.where(is_unfinished, len(lane_lengths), lane)
+    piece, skipped, length = _cut_at_windows(position, length, window)
+    doc, position = doc[piece], position[piece] + skipped
+    yield {
+        "doc_id": docs["doc_id"].take(doc),
+        "row_id": docs["row"].take(doc),
+        "start": start[piece] + skipped,
+        "length": length,
+        "doc_tokens": np.diff(offsets)[doc],
+        "sequence_id": arrays.offsets_of(lane_lengths // window)[lane[piece]] + position // window,
+        "offset": position % window,
+        "ids": arrays.binary_column(tokens.astype("<u4"), arrays.offsets_of(length)),
+    }
 
-def _choose_shards(job: _Job, bags: TermBags, row_hashes: np.ndarray) -> np.ndarray:
-    """Route each document by the term that wins a race, in which weightier terms tend to run faster.
 
-    No more documents can choose a term than contain it. Its route is salted so that even all of
-    those would fill only part of a shard. Documents without a shared term go anywhere.
-    """
-    statistics, routes = job.statistics.value, row_hashes.copy()
-    luck = (arrays.mix(bags.terms + arrays.GOLDEN) >> 41).astype(np.float32)
-    speed = statistics.weights(bags) / -np.log((luck + 0.5) / (1 << 23)) * (statistics.frequencies[bags.terms] > 1)
-    with_terms = np.flatnonzero(np.diff(bags.offsets))
-    best = np.maximum.reduceat(speed.view(np.int32).astype(np.int64) << 32 | bags.terms, bags.offsets[with_terms])
-    docs, terms = with_terms[best >> 32 > 0], best[best >> 32 > 0] & 0xFFFFFFFF
-    worst_load = statistics.frequencies[terms] * (bags.lengths[docs] + float(_WORDS_PER_DOC))
-    n_salts = np.ceil(worst_load * _ROUTES_PER_SHARD / job.packing.shard_words).astype(np.uint64)
-    routes[docs] = arrays.chain(terms.view(np.uint64), row_hashes[docs] % n_salts)
-    return (routes % job.n_shards).view(np.int64)
+def _cut_at_windows(positions: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """For each piece of some stretches, the number of its stretch, its start in that, and its length."""
+    firsts, ends = positions // window, positions + lengths
+    counts = (ends - 1) // window - firsts + 1
+    owners, bounds = arrays.owners_of(counts), arrays.ranges(firsts, counts) * window
+    starts = np.maximum(bounds, positions[owners])
+    return owners, starts - positions[owners], np.minimum(bounds + window, ends[owners]) - starts
 
 
 def _pack_shard(job: _Job, shard: pa.Table) -> Iterator[Columns]:
@@ -173,14 +189,13 @@ def _pack_shard(job: _Job, shard: pa.Table) -> Iterator[Columns]:
     doc_starts = arrays.offsets_of(lengths[order])
     cuts = np.union1d(doc_starts, np.arange(0, len(stream), window))
     place = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-    first_number = shard["shard"][0].as_py() << _SEQUENCE_BITS
     yield {
         "doc_id": docs["doc_id"].combine_chunks().take(order[place]),
-        "row_id": first_number + place,
+        "row_id": place,
         "start": cuts[:-1] - doc_starts[place],
         "length": np.diff(cuts),
         "doc_tokens": lengths[order[place]],
-        "sequence_id": first_number + cuts[:-1] // window,
+        "sequence_id": cuts[:-1] // window,
         "offset": cuts[:-1] % window,
         "ids": arrays.binary_column(stream, cuts),
     }

@@ -65,6 +65,25 @@ def test_a_window_is_filled_from_its_own_topic(spark):
     assert sum(len(found) == 1 for found in topics) / len(topics) > 0.85
 
 
+def test_neighbours_are_found_in_every_shard(spark):
+    chance = random.Random(21)
+    docs = documents(spark, [(n, prose(chance, 20, 300)) for n in range(150)])
+
+    def layout(shard_words):
+        pieces = pack_documents(docs, tokenizer_file(), Packing(shard_words=shard_words))
+        return pieces.drop("row_id").orderBy("sequence_id", "offset").collect()
+
+    assert layout(200) == layout(1_000_000)
+
+
+def test_lanes_that_want_the_same_documents_take_each_once(spark):
+    rows = [(n, "one and the same" if n % 3 else None) for n in range(1_200)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_file(), Packing(window=128, shard_words=500)).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == list(range(1_200))
+    n_tokens = sum(piece.length for piece in pieces)
+    assert len({piece.sequence_id for piece in pieces}) == math.ceil(n_tokens / 128)
+
+
 def test_the_best_unused_neighbours_come_first_and_copies_last():
     scores = np.array([[9, 1, 5, 9, 3], [0] * 5, [0] * 5, [0] * 5, [0, 2, 8, 1, 9]], float)
     order = retrieval_order(np.array([4, 4, 4, 4, 4]), np.array([0, 1, 2, 0, 3]), 10, lambda doc: scores[doc].copy())
