@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import pii_spans
 from meterhouse.llm.boosting import BoostedTrees
 from meterhouse.llm.calibration import Calibration
-from meterhouse.llm.pii_examples import invented_examples
+from meterhouse.llm.pii_examples import invented_examples, invented_number_rows
 from meterhouse.llm.pii_spans import KINDS, LEARNT_KINDS, Span
 from meterhouse.llm.tasks import Columns, map_batches
 from meterhouse.llm.texts import portions_of_text
@@ -80,8 +80,8 @@ class SpanModel:
 
 @cache
 def default_model(n_examples: int = 6_000) -> SpanModel:
-    """A model trained on ``n_examples`` invented sentences. It is the same in every run."""
-    return SpanModel.fit(invented_examples(n_examples))
+    """A model trained on ``n_examples`` invented sentences and some rows of numbers. It is the same in every run."""
+    return SpanModel.fit([*invented_examples(n_examples), *invented_number_rows(n_examples // 20)])
 
 
 def fit_span_model(labelled: DataFrame, max_rows: int = 5_000, min_precision: float = 0.98) -> SpanModel:

@@ -68,6 +68,7 @@ _NEVER_PERSONAL = (
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
     "https://~.com/~/~-#######",
 )
+_LISTED_PHONES = ("### ### ####", "0## #### ####", "0### ######")
 _AFTER_CUE = (" {}", ": {}", " = {}", "={}", ' = "{}"', ": '{}'", " is {}", " number {}", " me on {}")
 
 
@@ -84,6 +85,23 @@ def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Spa
         yield before + value + after, [Span(kind, len(before), len(before) + len(value))] if is_personal else []
 
 
+def invented_number_rows(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+    """Rows of numbers with one separator throughout: lists of phones with their spans, and tables without any."""
+    chance = random.Random(seed)
+    for _ in range(count):
+        if chance.random() < 0.5:
+            shape, cue = chance.choice(_LISTED_PHONES), chance.choice(CUES["local_phone"].split())
+            before = _words(chance) + chance.choice([f" {cue}: ", f" {cue} ", " "])
+            row = " ".join(_fill(chance, shape) for _ in range(chance.randint(3, 4)))
+            starts = range(len(before), len(before + row), len(shape) + 1)
+            spans = [Span("local_phone", start, start + len(shape)) for start in starts]
+        else:
+            before, spans, widths = f"{_words(chance)} ", [], chance.choices(range(1, 6), k=chance.choice([1, 1, 5]))
+            cells = [_fill(chance, "#" * chance.choice(widths)) for _ in range(chance.randint(6, 12))]
+            row = chance.choice("    .-/").join(cells)
+        yield f"{before}{row} {_words(chance)}", spans
+
+
 def _personal(chance: random.Random, kind: str) -> tuple[str, str | None]:
     if kind == "birth_date" or chance.random() < 0.5:
         return _fill(chance, chance.choice(_AMBIGUOUS[kind])), kind

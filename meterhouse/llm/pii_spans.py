@@ -100,9 +100,7 @@ def candidates(text: str, start: int, end: int) -> Iterator[Span]:
         n_digits = 0
         for first in reversed(run):
             n_digits += len(first[0].strip("()"))
-            kinds = [kind for kind, fits in _DIGITS.items() if n_digits in fits]
-            if kinds and not _is_amid_numbers(text, first.start(), group.end()):
-                yield from (Span(kind, first.start(), group.end()) for kind in kinds)
+            yield from (Span(kind, first.start(), group.end()) for kind, fits in _DIGITS.items() if n_digits in fits)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -120,7 +118,8 @@ def describe(text: str, span: Span) -> list[float]:
     """The features of a candidate: its kind, its format and its context."""
     before, after = text[max(0, span.start - _CONTEXT) : span.start], text[span.end : span.end + _CONTEXT]
     kind = [span.kind == kind for kind in LEARNT_KINDS]
-    return [*kind, *_format_features(text[span.start : span.end]), *_context_features(span.kind, before, after)]
+    context = [*_context_features(span.kind, before, after), _is_amid_numbers(text, span.start, span.end)]
+    return [*kind, *_format_features(text[span.start : span.end]), *context]
 
 
 def _is_amid_numbers(text: str, start: int, end: int) -> bool:

@@ -39,12 +39,18 @@ def test_base_spans_equal_the_plain_patterns(text):
     assert sorted(found) == sorted(brute_force(text))
 
 
-def test_a_table_of_numbers_gives_few_candidates_and_a_list_of_phones_gives_each():
+def test_a_table_of_numbers_gives_no_spans_and_a_list_of_phones_gives_each():
     table, phones = "1234 " * 1_000, "202-555-0147 202-555-0148 202-555-0149"
-    assert len(list(pii_spans.candidates(table, 0, len(table)))) < 20
+    assert pii.default_model().find([table]) == [{}]
     assert {("local_phone", start, start + 12) for start in (0, 13, 26)} <= set(pii_spans.candidates(phones, 0, 38))
 
 
+def test_a_phone_amid_others_is_proposed_and_found():
+    phones = "555 123 4567 555 987 6543 555 222 3333"
+    assert ("local_phone", 13, 25) in pii_spans.candidates(phones, 0, len(phones))
+    assert list(pii.default_model().find([phones])[0]) == [("local_phone", start, start + 12) for start in (0, 13, 26)]
+
+
 def test_the_model_finds_the_spans_of_unseen_examples():
     texts, truths = zip(*invented_examples(1_500, seed=99))
     cases = list(zip(pii.default_model().find(list(texts)), truths))
