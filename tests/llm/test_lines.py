@@ -39,7 +39,7 @@ def are_close(one, other, likeness):
         in_run = in_run + block[0] if block == counterpart else 0
         most_voters = max(most_voters, in_run)
     distance = sum((a ^ b).bit_count() for (_, a), (_, b) in zip(one, other))
-    return (one == other and most_voters > 0 or most_voters >= likeness.min_voters) and distance <= likeness.max_distance
+    return most_voters >= (1 if one == other else likeness.min_voters) and distance <= likeness.max_distance
 
 
 def length_classes(length, blocks_needed, likeness):
