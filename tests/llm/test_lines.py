@@ -125,6 +125,15 @@ def test_kept_lines_equal_brute_force(spark, likeness):
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
 
 
+def test_small_passes_keep_the_same_lines(spark):
+    chance = random.Random(22)
+    lines = [prose(chance, chance.randint(3, 40)) for _ in range(150)]
+    lines += [edited(chance, chance.choice(lines[:8]), chance.randint(1, 4)) for _ in range(50)]
+    rows = [(n, "\n".join(lines[n::20])) for n in range(20)]
+    found = drop_repeated_lines(documents(spark, rows), pass_bytes=50_000)
+    assert_rows(found.select("doc_id", "text", "n_lines_dropped"), list(brute_force(rows, Likeness())))
+
+
 @pytest.mark.parametrize("lane_bits", [8, 16, 32])
 def test_every_lane_width_gives_the_plain_majorities(spark, lane_bits):
     chance = random.Random(16)
