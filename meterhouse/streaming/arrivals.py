@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterhouse.schema import RAW, SOURCE_MONTH
+from meterhouse.session import unsorted_writes
 from meterhouse.sources import files
 
 # Enough to keep a large cluster busy, and few enough that a long backlog is committed in parts.
@@ -36,7 +37,8 @@ def read_arrivals(
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     """Process the files that arrived since the last run with this ``checkpoint``, and stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    with unsorted_writes(job._spark):
+        job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def follow(job: DataStreamWriter, checkpoint: str, interval: str = "1 minute") -> StreamingQuery:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterhouse.schema import RAW
+from meterhouse.session import with_settings
 from meterhouse.statements import with_shared_tables
 
 TABLES = ("trips", "trip_reissues", "legacy_trips", "source_files", "zones")
@@ -94,6 +95,27 @@ def stopped_at(
         yield
 
 
+def alternating_months() -> list[dict]:
+    """Trips of January and February in turn."""
+    return [trip(f"2024-0{month}-1{day} 08:00:00") for day in range(5) for month in (1, 2)]
+
+
+@contextmanager
+def written_as_they_come(spark: SparkSession, *roots: str) -> Iterator[None]:
+    """Expect :func:`alternating_months` to reach some tables without being held and sorted, under Spark's defaults.
+
+    Each row gets a file of its own, so a sort would finish January's files before February's.
+    """
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    with with_settings(spark, {open_files: "0", "spark.sql.files.maxRecordsPerFile": "1"}):
+        yield
+        assert spark.conf.get(open_files) == "0"
+    for root in roots:
+        written = data_files(root).items()
+        january, february = ([time for path, time in written if path.parent.name.endswith(f"={n}")] for n in (1, 2))
+        assert min(february) < max(january)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

@@ -18,7 +18,7 @@ from meterhouse.sources.scratch import store
 from meterhouse.statements import statement
 from meterhouse.streaming import layers, summaries
 from meterhouse.streaming.arrivals import catch_up, follow, read_arrivals
-from tests import awkward
+from tests import awkward, support
 from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, plan_of, run_sql, trip, write_file
 
 
@@ -200,3 +200,11 @@ def test_streams_and_batch_jobs_do_not_write_the_same_table(spark, lake, tmp_pat
     with pytest.raises(MixedWritersError, match="fed by a stream"):
         stages.build_star(lake, months)
     assert data_files(lake.warehouse.root) == {}
+
+
+def test_curating_writes_trips_without_holding_them(spark, tables, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(support.alternating_months())
+    with support.written_as_they_come(spark, tables.curated.root):
+        inbox.run(layers.curate, tables.curated)
+    assert tables.curated.read().count() == 10
