@@ -15,6 +15,7 @@ from meterhouse.sources.deliveries import read_trips
 from meterhouse.sources.month_table import MonthTable
 from meterhouse.sources.staging import Staging
 from meterhouse.statements import statement
+from tests import support
 from tests.support import assert_matches_sql, assert_rows, data_files, frame, rows_of, stopped_at, trip
 
 MONTHS = [Month(2024, number) for number in range(1, 6)]
@@ -160,3 +161,11 @@ def test_every_report_finds_its_columns_in_the_stored_layers(lake, trips):
     reports = {name: catalog.lake_report(name, lake, MONTHS[:2]) for name in catalog.lake_report_names()}
     assert_rows(reports["trips_by_vendor"], [("Creative Mobile Technologies", 2)])
     assert_rows(reports["revenue_by_month"], [(1, 60.0), (2, 60.0)])
+
+
+def test_replacing_months_does_not_hold_their_rows(spark, lake):
+    delivery = frame(spark, support.alternating_months()).coalesce(1)
+    with support.written_as_they_come(spark, lake.raw.root, lake.processed.root):
+        lake.raw.replace(delivery, MONTHS[:2])
+        stages.clean_with_quarantine(delivery, lake, MONTHS[:2])
+    assert lake.processed.read().count() == 10
