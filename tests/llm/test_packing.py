@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from meterhouse.llm import bm25, lanes
 from meterhouse.llm.bm25 import InvertedIndex, Statistics, TermBags
 from meterhouse.llm.packing import Packing, assemble_sequences, pack_documents, retrieval_order
 from meterhouse.llm.tables import tokenizer_file
+from meterhouse.llm.tasks import checkpoint
 from meterhouse.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, prose, with_odd_rows, word
 
@@ -84,6 +86,31 @@ def test_lanes_that_want_the_same_documents_take_each_once(spark):
     assert len({piece.sequence_id for piece in pieces}) == math.ceil(n_tokens / 128)
 
 
+def test_the_corpus_is_not_copied_for_every_window(spark, monkeypatch):
+    copied = []
+
+    def counting(rows):
+        stored = checkpoint(rows)
+        copied.append(stored.size if "terms" in rows.columns else 0)
+        return stored
+
+    monkeypatch.setattr(lanes, "checkpoint", counting)
+    docs = documents(spark, [(n, prose(random.Random(n), 20)) for n in range(10)])
+    pieces = pack_documents(docs, tokenizer_file(), Packing(window=16, shard_words=100))
+    assert pieces.where("start = 0").count() == 10
+    assert sum(copied) <= 3 * 10
+
+
+def test_indexed_queries_score_exactly_as_indexed_documents():
+    chance = random.Random(23)
+    bags = TermBags.of(pa.array(["", *(f"{prose(chance, 10, 30)} {prose(chance, 40, 600)}" for _ in range(299))]))
+    statistics = Statistics(np.bincount(bags.terms, minlength=1 << bm25.TERM_BITS), 300, int(bags.lengths.sum()))
+    queries = [entries.tobytes() for entries in np.split(bags.entries, bags.offsets[1:-1])]
+    expected = list(map(InvertedIndex(bags, statistics).more_like, range(300)))
+    assert np.array_equal(bm25.QueryIndex(queries, statistics).scores(bags).T, expected)
+    assert not bm25.QueryIndex([b""], statistics).scores(bags).any()
+
+
 def test_the_best_unused_neighbours_come_first_and_copies_last():
     scores = np.array([[9, 1, 5, 9, 3], [0] * 5, [0] * 5, [0] * 5, [0, 2, 8, 1, 9]], float)
     order = retrieval_order(np.array([4, 4, 4, 4, 4]), np.array([0, 1, 2, 0, 3]), 10, lambda doc: scores[doc].copy())
