@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -111,6 +112,32 @@ def test_indexed_queries_score_exactly_as_indexed_documents():
     assert not bm25.QueryIndex([b""], statistics).scores(bags).any()
 
 
+def numbered(rows):
+    docs = np.zeros(len(rows), lanes._NEIGHBOUR)
+    docs["row"] = rows
+    return docs
+
+
+def test_documents_that_their_own_shard_beats_are_not_listed():
+    scores, leaders = np.random.default_rng(25).random((1_000, 200)), lanes._Leaders(200, 8)
+    tracemalloc.start()
+    leaders.offer(numbered(range(1_000)), scores)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * scores.nbytes
+
+
+@pytest.mark.parametrize("n_docs", [3, 60, 900])
+@pytest.mark.parametrize("n_different_scores", [1, 4, 10**6])
+def test_the_lists_hold_the_best_documents_with_ties_to_the_smaller_row(n_docs, n_different_scores):
+    chance, leaders = np.random.default_rng(26), lanes._Leaders(9, 5)
+    rows, scores = chance.permutation(n_docs), chance.integers(n_different_scores, size=(n_docs, 9)).astype(float)
+    for start in range(0, n_docs, 4):
+        leaders.offer(numbered(rows[start : start + 4]), scores[start : start + 4])
+    expected = [sorted(rows[np.lexsort((rows, -of_query))[:5]]) for of_query in scores.T]
+    assert [sorted(found["row"]) for found in leaders.lists()] == expected
+
+
 def test_the_best_unused_neighbours_come_first_and_copies_last():
     scores = np.array([[9, 1, 5, 9, 3], [0] * 5, [0] * 5, [0] * 5, [0, 2, 8, 1, 9]], float)
     order = retrieval_order(np.array([4, 4, 4, 4, 4]), np.array([0, 1, 2, 0, 3]), 10, lambda doc: scores[doc].copy())
