@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterhouse.llm.lines import Likeness, drop_repeated_lines, edit_similar, simhashes
+from meterhouse.llm.lines import Likeness, _stored_pairs, drop_repeated_lines, edit_similar, simhashes
 from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_rows, plan_of, table
 
@@ -196,6 +196,19 @@ def test_the_fillings_of_a_template_are_grouped_as_by_brute_force(spark):
     assert_rows(found.select("doc_id", "text", "n_lines_dropped"), list(brute_force(rows, Likeness(percent=97))))
 
 
+def test_edit_distances_are_worked_out_only_for_pairs_that_pass_the_cheap_tests(spark, monkeypatch):
+    conditions = []
+
+    def noting(met, *used):
+        conditions.extend(line for line in plan_of(met).splitlines() if "levenshtein" in line)
+        return _stored_pairs(met, *used)
+
+    monkeypatch.setattr("meterhouse.llm.lines._stored_pairs", noting)
+    assert n_dropped(spark, ["chapter 1"], ["chapter 2", "chapter 3"]) == [0, 2]
+    assert conditions
+    assert all(line.rindex("bit_count") < line.index("levenshtein") for line in conditions)
+
+
 def test_odd_rows_and_very_long_lines(spark):
     chance = random.Random(10)
     long, many = prose(chance, 80_000, 10**6), "\n".join(["same"] * 50_000)
