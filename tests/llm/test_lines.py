@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterhouse.llm.lines import Likeness, _stored_pairs, drop_repeated_lines, edit_similar, simhashes
+from meterhouse.llm.lines import Likeness, _line_groups, _stored_pairs, drop_repeated_lines, edit_similar, simhashes
+from meterhouse.llm.tasks import checkpoint
 from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_rows, plan_of, table
 
@@ -134,6 +135,36 @@ def test_small_passes_keep_the_same_lines(spark):
     assert_rows(found.select("doc_id", "text", "n_lines_dropped"), list(brute_force(rows, Likeness())))
 
 
+def test_passes_over_the_buckets_do_not_work_them_out_again(spark, monkeypatch):
+    plans, chance = [], random.Random(27)
+
+    def noting(rows, **metrics):
+        plans.append(plan_of(rows))
+        return checkpoint(rows, **metrics)
+
+    monkeypatch.setattr("meterhouse.llm.lines.checkpoint", noting)
+    lines = [prose(chance, 30) for _ in range(60)]
+    # The spellings of a line fall into either of the two passes over the text.
+    lines += [other for line in lines[:6] for other in (line.title(), line + "!", edited(chance, line, 2))]
+    rows = [(n, "\n".join(lines[n::7])) for n in range(7)]
+    found = drop_repeated_lines(documents(spark, rows), pass_bytes=sum(map(len, lines)) // 2)
+    assert_rows(found.select("doc_id", "text", "n_lines_dropped"), list(brute_force(rows, Likeness())))
+    assert sum("posexplode(filled" in plan for plan in plans) == 2
+
+
+def test_near_copies_meet_once_for_each_family_of_hashes(spark, monkeypatch):
+    n_members = []
+
+    def noting(members, *settings):
+        n_members.append(members.size)
+        return _line_groups(members, *settings)
+
+    monkeypatch.setattr("meterhouse.llm.lines._line_groups", noting)
+    line = prose(random.Random(28), 300)
+    assert n_dropped(spark, [line], [line + " more"]) == [0, 1]
+    assert n_members == [2 * 2]
+
+
 @pytest.mark.parametrize("lane_bits", [8, 16, 32])
 def test_every_lane_width_gives_the_plain_majorities(spark, lane_bits):
     chance = random.Random(16)
