@@ -112,6 +112,23 @@ def test_indexed_queries_score_exactly_as_indexed_documents():
     assert not bm25.QueryIndex([b""], statistics).scores(bags).any()
 
 
+def test_terms_that_no_query_has_are_not_weighed():
+    bags = TermBags.of(pa.array(["rare", *(prose(random.Random(n), 500) for n in range(40)), "rare too"]))
+    statistics = Statistics(np.bincount(bags.terms, minlength=1 << bm25.TERM_BITS), 42, int(bags.lengths.sum()))
+    index = bm25.QueryIndex([bags.entries[:1].tobytes()], statistics)
+    tracemalloc.start()
+    scores = index.scores(bags)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(scores[:, 0], InvertedIndex(bags, statistics).more_like(0))
+    assert peak < 5 * bags.entries.nbytes
+
+
+@pytest.mark.parametrize("n_shards, n_tasks", [(0, 6), (260, 6), (400, 12), (19_300, 600)])
+def test_a_search_has_equally_many_tasks_for_each_core(n_shards, n_tasks):
+    assert lanes._n_tasks(n_shards, n_cores=6) == n_tasks
+
+
 def numbered(rows):
     docs = np.zeros(len(rows), lanes._NEIGHBOUR)
     docs["row"] = rows
