@@ -48,25 +48,28 @@ def reissue_months(delivery: DataFrame, lake: Lake, months: Collection[Month]) -
     replace_in_every_layer(rows, lake, months)
 
 
-def replace_in_every_layer(raw: DataFrame, lake: Lake, months: Collection[Month]) -> None:
+def replace_in_every_layer(
+    raw: DataFrame, lake: Lake, months: Collection[Month], displaced: DataFrame | None = None
+) -> None:
     """Make ``raw`` the content of some months. After a stop, :func:`rebuild_months` or a repeat completes this.
 
     The later tables are marked first, so none of them counts as finished while it lags behind.
+    ``displaced`` holds kept trips of earlier versions of these months, which only add dimension keys.
     """
     for table in (lake.warehouse.fact, lake.curated, lake.processed, lake.quarantine, lake.daily_summary):
         table.refuse_if_streamed()
         table.mark_outdated(months)
     lake.raw.replace(raw, months)
-    rebuild_months(lake, months)
+    rebuild_months(lake, months, displaced)
 
 
-def rebuild_months(lake: Lake, months: Collection[Month]) -> None:
+def rebuild_months(lake: Lake, months: Collection[Month], displaced: DataFrame | None = None) -> None:
     """Take stored raw months into the warehouse, and into the optional tables in which they are half-written."""
     raw = lake.raw.read_finished(months)
     stages.quarantine(raw, lake, lake.quarantine.half_written_months() & set(months))
     refresh_daily_summary(raw, lake.daily_summary, lake.daily_summary.half_written_months() & set(months))
     # The fact comes last, since its marker says that a month is done.
-    stages.run_months(raw, lake, months)
+    stages.run_months(raw, lake, months, displaced)
 
 
 def append_new_trips(delivery: DataFrame, table: MonthTable) -> None:

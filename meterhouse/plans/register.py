@@ -47,13 +47,11 @@ def load_new_files(register: DataFrame, records: DataFrame, lake: Lake) -> dict[
             newest[month] = revision
             loaded.append((month, revision))
 
-    in_force = dict(loaded)
-    if displaced := sorted(set(loaded) - set(in_force.items())):
-        trips = cleaning.clean(offered.where(revisions.in_revisions(displaced)))
-        lake.warehouse.add_dimension_keys(trips, {month for month, _ in displaced})
-    if in_force:
+    if in_force := dict(loaded):
+        earlier = sorted(set(loaded) - set(in_force.items()))
+        displaced = cleaning.clean(offered.where(revisions.in_revisions(earlier))) if earlier else None
         newest_rows = offered.where(revisions.in_revisions(in_force.items())).drop("revision")
-        corrections.replace_in_every_layer(newest_rows, lake, sorted(in_force))
+        corrections.replace_in_every_layer(newest_rows, lake, sorted(in_force), displaced)
     lake.file_outcomes.append([(*file, outcomes[file.file_path]) for file in arrivals])
     return outcomes
 

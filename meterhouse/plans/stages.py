@@ -79,9 +79,9 @@ def transform(lake: Lake, months: Collection[Month]) -> RowCounts:
     return _write_layer(lake.processed.read_finished(months), features.add_features, lake.curated, months)
 
 
-def build_star(lake: Lake, months: Collection[Month]) -> None:
-    """Load some curated months into the warehouse."""
-    lake.warehouse.load(lake.curated.read_finished(months), months)
+def build_star(lake: Lake, months: Collection[Month], displaced: DataFrame | None = None) -> None:
+    """Load some curated months into the warehouse, along with the keys of any trips that they ``displaced``."""
+    lake.warehouse.load(lake.curated.read_finished(months), months, displaced)
     log.info("Loaded %s into %s", describe(months), lake.warehouse.root)
 
 
@@ -104,11 +104,11 @@ def publish(warehouse: Warehouse, database: Database, part_bytes: int = 64 * 2**
     return counts
 
 
-def run_months(raw: DataFrame, lake: Lake, months: Collection[Month]) -> None:
+def run_months(raw: DataFrame, lake: Lake, months: Collection[Month], displaced: DataFrame | None = None) -> None:
     """Take some raw months through the processed and curated layers into the warehouse."""
     clean(raw, lake, months)
     transform(lake, months)
-    build_star(lake, months)
+    build_star(lake, months, displaced)
 
 
 def run_all(offered: DataFrame, lake: Lake, database: Database, months: Collection[Month]) -> None:

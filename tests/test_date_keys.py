@@ -6,7 +6,7 @@ from meterhouse.months import Month
 from meterhouse.operators import joins, star
 from meterhouse.schema import PICKUP
 from meterhouse.session import with_settings
-from tests.support import assert_rows, frame, table, trip
+from tests.support import assert_rows, counting_reads, frame, table, trip
 
 
 def test_new_pickup_times_are_shared_among_tasks_by_their_number(spark, lake):
@@ -27,3 +27,20 @@ def test_keys_that_are_dealt_out_are_still_new_just_once(spark, monkeypatch):
     for known, new in (((2, 2, 9), (1, 3, None)), ((None, 1), (2, 3))):
         found = joins.unseen_among_many(incoming, table(spark, [(key,) for key in known], "key int"), "key")
         assert_rows(found, [(key,) for key in new])
+
+
+def test_trips_take_no_pass_of_their_own_to_be_counted(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "KEYS_PER_TASK", 2)
+    rides = [trip(VendorID=None), trip(VendorID=None), trip("2024-01-08 10:00:00")]
+    for delivered in ([], rides, rides, []):
+        trips, reads = counting_reads(frame(spark, delivered))
+        lake.warehouse.add_dimension_keys(trips, [Month(2024, 1)])
+        assert reads.value == 2 * len(delivered)
+    sizes = lake.warehouse.dimension_keys().groupBy("dimension").count()
+    assert_rows(sizes, [("dim_date", 2), ("dim_location", 1), ("dim_payment", 1), ("dim_vendor", 2)])
+
+
+def test_trips_need_only_their_key_columns(spark, lake):
+    trips = frame(spark, [trip()]).select(PICKUP, *star.CODE_KEYS.values())
+    lake.warehouse.add_dimension_keys(trips, [Month(2024, 1)])
+    assert lake.warehouse.dimension_keys().count() == len(star.DIMENSIONS)

@@ -7,7 +7,7 @@ from meterhouse.operators import star
 from meterhouse.plans import queries, register, stages
 from meterhouse.schema import CORE, DOUBLE, FILE_REGISTER, RAW, REISSUED, layout
 from meterhouse.sources.journal import Journal
-from tests.support import assert_rows, at, data_files, frame, stopped_at, trip, write_file
+from tests.support import assert_rows, at, counting_reads, data_files, frame, stopped_at, trip, write_file
 
 
 @pytest.mark.parametrize("missing", ["total_amount", "src_month"])
@@ -48,3 +48,24 @@ def test_the_register_is_worked_off_over_several_runs_and_a_stop(spark, lake, tm
         assert_rows(layer.read().select("VendorID"), [(3,)])
     assert_rows(lake.warehouse.dimension(star.VENDOR).select("vendor_id"), [(0,), (2,), (3,)])
     assert_rows(register.file_report(lake).where("in_force OR fact_rows > 0"), [("fourth", "loaded", True, 1, 30.0)])
+
+
+@pytest.mark.parametrize("newest_fare", [9.0, 0.0], ids=["newest is kept", "newest is dropped"])
+def test_displaced_files_add_their_keys_in_the_same_merge_as_the_newest(spark, lake, newest_fare):
+    files = [dict(zip(FILE_REGISTER.names, (f"v{n}", 2024, 1, n, at("2024-02-01"), CORE.names))) for n in (0, 1)]
+    rides = [
+        *[trip("2024-01-05", VendorID=None, PULocationID=None, revision=0)] * 2,
+        trip("2024-01-06", seconds=None, VendorID=7, revision=0),
+        trip("2024-01-07", fare_amount=newest_fare, revision=1),
+    ]
+    records, reads = counting_reads(frame(spark, rides, REISSUED))
+    register.load_new_files(frame(spark, files, FILE_REGISTER), records, lake)
+
+    # Once each for the checks, the raw layer, the codes and the pickup times.
+    assert reads.value == 4 * len(rides)
+    warehouse, n_keys = lake.warehouse, 2 if newest_fare else 1
+    assert len(data_files(f"{warehouse.root}/dim_vendor")) == 1
+    assert_rows(warehouse.dimension(star.VENDOR).select("vendor_id"), [(None,), (1,)][:n_keys])
+    assert_rows(warehouse.dimension(star.LOCATION), [(None, 2), (1, 2)][:n_keys])
+    assert_rows(warehouse.dimension(star.DATE).selectExpr("day(pickup_datetime)"), [(5,), (7,)][:n_keys])
+    assert warehouse.fact.read().count() == n_keys - 1
