compact_appended_months: drop the extra passes over the rows

Symptom: Compaction shuffled every row after copying it and then listed all months again, and the first delivery was scanned just to learn that it is revision 0.
Evidence: On 0.10 GB: 21,496,632 rows read in 26 stages, 198 MB shuffled, 0.49 GB of disk, 79 CPU seconds.
Fix: Each month's files are merged as they are read, only months left with several files are listed again, and the first delivery is appended directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 588 s, shuffle 2.36 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.34 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3120 -> 2574 s, shuffle 14.37 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.29 -> 26.10 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 629 -> 680 s, shuffle 2.35 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.34 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -301,9 +301,10 @@ def compact_appended_months(
     Returns every stored record with its ``revision``, and its month's ``files_before`` and ``files_after``.
     """
     table = MonthTable(spark, new_folder(spark, "deliveries"), REISSUED, SOURCE_MONTH)
-    for delivery in _deliveries(spark, data_dir):
-        for (revision,) in sorted(delivery.select("revision").distinct().collect()):
-            table.append(delivery.where(F.col("revision") == revision))
+    first, reissues = _deliveries(spark, data_dir)
+    table.append(first)
+    for (revision,) in sorted(reissues.select("revision").distinct().collect()):
+        table.append(reissues.where(F.col("revision") == revision))
 
     def file_counts(name: str) -> DataFrame:
         counts = compaction.data_files(table).groupBy(*SOURCE_MONTH).agg(F.count("*").alias(name))

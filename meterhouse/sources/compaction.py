@@ -4,23 +4,27 @@ Rows stay the same, also after a stop at any point. No other job may write to th
 """
 
 from collections.abc import Callable, Collection, Mapping
-from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.months import Month, in_months
 from meterhouse.schema import INT, LONG, layout
-from meterhouse.sources.layouts import no_rows
+from meterhouse.session import with_settings
+from meterhouse.sources.layouts import no_rows, union_all
 from meterhouse.sources.month_table import BATCH_ID, MonthTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A new file is made of whole input splits. The more of them it takes, the closer it comes to the target size.
+_SPLITS_PER_FILE = 8
+# How many tiny files fill a split, as under Spark's defaults.
+_FILES_PER_SPLIT = 32
 
-def data_files(table: MonthTable) -> DataFrame:
-    """The month and ``length`` of each data file, as they are now. No file is opened."""
-    if not (folders := [table.folder(month) for month in table.months()]):
+
+def data_files(table: MonthTable, months: Collection[Month] | None = None) -> DataFrame:
+    """The month and ``length`` of each data file of all or some stored months, as they are now. No file is opened."""
+    if not (folders := [table.folder(month) for month in (table.months() if months is None else months)]):
         return no_rows(table.spark, layout(**dict.fromkeys(table.partition, INT), length=LONG))
     listing = table.spark.read.load(folders, format="binaryFile", pathGlobFilter="*.parquet", basePath=table.root)
     return listing.select(*table.partition, "length")
@@ -30,11 +34,13 @@ def compact(table: MonthTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Mo
     """Rewrite the months in which two files together are under half the target size, and return them."""
     table.refuse_if_streamed()
     table.complete_rewrite()
-    compacted = set()
-    # Tiny files shrink so much when they are merged that their sizes can ask for too many new ones.
-    while wanted := _files_wanted(table, target_bytes):
-        table.rewrite(_all_columns(table, wanted), wanted, partial(_into_files, table, wanted))
+    compacted, months = set(), table.months()
+    while months and (wanted := _files_wanted(table, months, target_bytes)):
+        with with_settings(table.spark, _merge_settings(target_bytes)):
+            table.rewrite(_into_files(table, wanted, _all_columns(table, wanted)), wanted, arranged=True)
         compacted.update(wanted)
+        # Tiny files shrink so much when they are merged that their sizes can ask for too many new ones.
+        months = {month for month, n_files in wanted.items() if n_files > 1}
     return sorted(compacted)
 
 
@@ -60,21 +66,26 @@ def _all_columns(table: MonthTable, months: Collection[Month]) -> DataFrame:
     return table.spark.read.option("basePath", table.root).parquet(*map(table.folder, months), mergeSchema=True)
 
 
-def _files_wanted(table: MonthTable, target_bytes: int) -> dict[Month, int]:
+def _files_wanted(table: MonthTable, months: Collection[Month], target_bytes: int) -> dict[Month, int]:
     """How many files each month with something to merge should have. That is always fewer than it has."""
     smallest = F.slice(F.sort_array(F.collect_list("length")), 1, 2).alias("smallest")
     n_wanted = F.least(F.ceil(F.sum("length") / target_bytes), F.count("*") - 1).alias("n_wanted")
-    months = data_files(table).groupBy(*table.partition).agg(smallest, n_wanted).collect()
-    return {Month(year, month): n for year, month, smallest, n in months if n and sum(smallest) < target_bytes / 2}
+    sizes = data_files(table, months).groupBy(*table.partition).agg(smallest, n_wanted).collect()
+    return {Month(year, month): n for year, month, smallest, n in sizes if n and sum(smallest) < target_bytes / 2}
 
 
 def _into_files(table: MonthTable, wanted: Mapping[Month, int], rows: DataFrame) -> DataFrame:
-    """Rows are dealt by their place in the staged files, so even a flood of equal ones is spread evenly."""
-    origin, firsts = rows.metadataColumn("_metadata"), [0, *accumulate(wanted.values())]
-    place = F.hash(origin["file_name"], origin["row_index"])
-    numbers = (
-        F.when(in_months([month], table.partition), first + F.pmod(place, F.lit(n_files)))
-        for (month, n_files), first in zip(wanted.items(), firsts)
+    """One partition per new file, made of whole splits of its month's old files, so that no row is shuffled."""
+    return union_all(
+        rows.where(in_months([month], table.partition)).coalesce(n_files) for month, n_files in wanted.items()
     )
-    numbered = rows.select(F.struct("*").alias("row"), F.coalesce(*numbers).alias("number"))
-    return numbered.repartitionById(firsts[-1], "number").select("row.*")
+
+
+def _merge_settings(target_bytes: int) -> dict[str, str]:
+    split_bytes = target_bytes // _SPLITS_PER_FILE + 1
+    return {
+        "spark.sql.files.maxPartitionBytes": f"{split_bytes:.0f}",
+        "spark.sql.files.openCostInBytes": f"{split_bytes // _FILES_PER_SPLIT + 1:.0f}",
+        # Otherwise a union of months that get one file each would run as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }

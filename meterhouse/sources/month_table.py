@@ -3,7 +3,7 @@
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from meterhouse.errors import MissingMonthsError, MissingTablesError, MixedWritersError
 from meterhouse.months import Month, describe, in_months
 from meterhouse.schema import PICKUP_MONTH
-from meterhouse.session import concurrently, unsorted_writes
+from meterhouse.session import concurrently, unsorted_writes, with_settings
 from meterhouse.sources import files
 from meterhouse.sources.layouts import no_rows, quoted, union_all
 from meterhouse.sources.staging import Staging
@@ -27,6 +27,9 @@ _REPLACING = "_REPLACING"
 _SCHEMA = "_SCHEMA"
 _STREAMED = "_STREAMED"
 
+# With these, Spark neither splits a file nor gives two files to one task.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 @dataclass(frozen=True)
 class MonthTable:
@@ -110,27 +113,26 @@ class MonthTable:
         self.complete_rewrite()
         self._swap_in(rows, set(months))
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        months: Collection[Month],
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def rewrite(self, rows: DataFrame, months: Collection[Month], arranged: bool = False) -> None:
         """Replace stored months with rows that were made from them, so that a stop at any point loses nothing.
 
         The new version is first written beside the table, and one marker makes it the valid one.
         Readers use it until it has been copied into place, which the next writer does if this one
-        does not get to it. ``arrange`` deals the rows out to the tasks, and so to the files.
+        does not get to it. Rows that are ``arranged`` have one partition per file, and are not shuffled.
         """
         self.complete_rewrite()
         finished = self.finished_months()
         self._staging.hold(rows, {month: month in finished for month in months})
-        self.complete_rewrite(arrange)
+        self.complete_rewrite(arranged)
 
-    def complete_rewrite(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def complete_rewrite(self, arranged: bool = False) -> None:
         """Copy into place what a :meth:`rewrite` has staged. Call this before reading months in order to write them."""
         if staged := self._staging.months():
-            self._swap_in((arrange or self.in_few_files)(self._staging.read()), set(staged))
+            if arranged:
+                with with_settings(self.spark, _TASK_PER_FILE):
+                    self._swap_in(self._staging.read(), set(staged))
+            else:
+                self._swap_in(self.in_few_files(self._staging.read()), set(staged))
             self.mark_finished([month for month, is_finished in staged.items() if is_finished])
             self._staging.clear()
 
