merge_dimensions: stop reading trips and stored keys again

Symptom: Both inputs were scanned just to list their months, and all stored keys were read twice, shuffled and sorted to tell which were added.
Evidence: On 0.10 GB: 30,853,915 rows read in 35 scans and 42 stages, 196 MB shuffled, 54 CPU seconds; the last join was the costliest stage.
Fix: The months come from the pass that finds new codes, and a key counts as added if its file is new, so the stored keys are read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 448 s, shuffle 1.62 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.35 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 101 MB; at 6 GB of input CPU 1821 -> 1336 s, shuffle 6.40 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 13.15 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 653 -> 452 s, shuffle 1.63 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.34 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -211,14 +211,13 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _empty_lake(spark).warehouse
     trips, reissues = read_trips(spark, data_dir), read_reissues(spark, data_dir)
-    warehouse.add_dimension_keys(cleaning.clean(trips), months_of(trips))
-    # A DataFrame reads the files that were there when it was made, and merges only add others.
-    before = warehouse.dimension_keys()
-    reissued_months = months_of(reissues)
+    warehouse.add_dimension_keys(cleaning.clean(trips))
+    # Merges put new keys into files with new names, so a row's file tells whether its key was there before.
+    known = _file_names(warehouse.dimension_keys()).withColumn("added", F.lit(False))
     for _ in range(2):
-        warehouse.add_dimension_keys(cleaning.clean(reissues), reissued_months)
-    known = before.withColumn("added", F.lit(False))
-    return join_null_safe(warehouse.dimension_keys(), known, before.columns, "left").fillna(True, ["added"])
+        warehouse.add_dimension_keys(cleaning.clean(reissues))
+    keys = warehouse.dimension_keys().withColumn("file_name", F.substring_index(F.input_file_name(), "/", -1))
+    return join_null_safe(keys, known, ["file_name"], "left").drop("file_name").fillna(True, ["added"])
 
 
 def append_trips_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +335,13 @@ def _database(spark: SparkSession) -> AbstractContextManager[Database]:
     return nullcontext(configured) if configured else trial_database(spark)
 
 
+def _file_names(rows: DataFrame) -> DataFrame:
+    """Each distinct ``file_name`` among the files that ``rows`` would read. No file is opened."""
+    names = sorted({path.rpartition("/")[2] for path in rows.inputFiles()})
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.explode(F.lit(names).cast("array<string>")).alias("file_name"))
+
+
 def _table_sizes(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.inventory().select("table_name", F.col("n_rows").alias(name))
 

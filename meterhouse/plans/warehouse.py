@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse import schema
 from meterhouse.errors import MissingTablesError
 from meterhouse.functions.numbers import trip_count
-from meterhouse.months import Month, in_months, in_spans, spans_of
+from meterhouse.months import Month, in_months, in_spans, months_of, spans_of
 from meterhouse.operators import star
 from meterhouse.operators.features import with_pickup_month
 from meterhouse.operators.joins import narrow_to, unseen, unseen_among_many
@@ -143,10 +143,14 @@ class Warehouse:
         concurrently(self.spark, jobs)
         self._mark_empty_tables()
 
-    def add_dimension_keys(self, trips: DataFrame, months: Collection[Month]) -> None:
-        """Append the keys that the dimensions lack. ``months`` must cover all pickups of ``trips``."""
+    def add_dimension_keys(self, trips: DataFrame, months: Collection[Month] | None = None) -> None:
+        """Append the keys that the dimensions lack. ``months`` must cover all pickups of ``trips``.
+
+        By default they are the trips' source months, in which all pickups of kept trips lie.
+        """
         self.dates.complete_rewrite()
         with self._new_codes(trips) as new:
+            months = months_of(new.right_sized().where(_IS_MONTH)) if months is None else months
             times, n_trips = star.DATE.keys_in(trips), new.metrics["n_trips"]
             add_dates = partial(self._add_dates, times, self.dates.read(months), len(months), n_trips)
             concurrently(self.spark, [add_dates, partial(self._add_codes, new)])

@@ -8,10 +8,11 @@ from meterhouse import Month
 from meterhouse.catalog import all_queries
 from meterhouse.months import in_months
 from meterhouse.operators import cleaning, joins
-from meterhouse.schema import CORE_COLUMNS, DROPOFF, PICKUP, SOURCE_MONTH
+from meterhouse.plans import queries
+from meterhouse.schema import CORE_COLUMNS, DROPOFF, PICKUP, REISSUED, SOURCE_MONTH
 from meterhouse.sources.deliveries import read_reissues, read_trips
 from meterhouse.sources.scratch import Stored
-from tests.support import plan_of
+from tests.support import assert_rows, counting_reads, frame, plan_of, trip
 
 CLEANING_COLUMNS = {PICKUP, DROPOFF, "fare_amount", "trip_distance", *SOURCE_MONTH}
 
@@ -73,3 +74,24 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark):
     sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 64_000
     assert max(sizes) < 64_000 / 4
+
+
+@pytest.mark.parametrize(
+    ("n_first", "n_reissued", "vendors"),
+    [(2, 2, [(None, False), (2, True)]), (0, 2, [(None, True), (2, True)]), (2, 0, [(None, False)]), (0, 0, [])],
+)
+def test_merged_keys_are_marked_without_a_shuffle(spark, monkeypatch, n_first, n_reissued, vendors):
+    rides = [trip(f"2024-0{month}-05", VendorID=None) for month in (1, 2)]
+    reissued = [ride | {"revision": 1} for ride in (*rides, trip(VendorID=2))] * n_reissued
+    first, first_reads = counting_reads(frame(spark, rides * n_first))
+    reissues, reissue_reads = counting_reads(frame(spark, reissued, REISSUED))
+    monkeypatch.setattr(queries, "read_trips", lambda *_: first)
+    monkeypatch.setattr(queries, "read_reissues", lambda *_: reissues)
+
+    keys = queries.merge_dimensions(spark, "unused")
+    assert shuffles(plan_of(keys)) == 0
+    assert_rows(keys.where("dimension = 'dim_vendor'").select("vendor_id", "added"), vendors)
+    dates = [(added,) for vendor, added in vendors for _ in range(1 if vendor else len(rides))]
+    assert_rows(keys.where("dimension = 'dim_date'").select("added"), dates)
+    # A merge reads its trips once for the codes and once for the pickup times.
+    assert (first_reads.value, reissue_reads.value) == (2 * len(rides) * n_first, 4 * len(reissued))
